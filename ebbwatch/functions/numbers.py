@@ -7,16 +7,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType, StructField
 
 
-def is_finite(value: Column) -> Column:
-    """False for NaN and both infinities, null for null. Spark sorts NaN above infinity."""
-    return F.abs(value) < math.inf
+def is_floating(field: StructField) -> bool:
+    """Whether a column can hold NaN and infinity."""
+    return isinstance(field.dataType, (FloatType, DoubleType))
 
 
 def finite(value: Column) -> Column:
-    """The value, with NaN and both infinities turned into null."""
-    return F.when(is_finite(value), value)
+    """The value, with both infinities and NaN, which Spark sorts above them, turned into null."""
+    return F.when(F.abs(value) < math.inf, value)
 
 
 def nan_to_null(value: Column | str) -> Column:
@@ -60,6 +61,11 @@ def round_half_even(value: Column, places: int) -> Column:
     return F.rint(value * 10**places) / 10**places
 
 
+def settled(value: Column) -> Column:
+    """The value to nine decimals, so that results which differ only by summation order tie."""
+    return round_half_even(value, 9)
+
+
 def sigmoid(margin: Column) -> Column:
     """The probability that belongs to a log-odds ``margin``."""
     return 1 / (1 + F.exp(-margin))

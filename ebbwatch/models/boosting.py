@@ -66,8 +66,8 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     Single precision drops the last bits of sums, which depend on the order of adding. A user then
     takes the same path through a tree whether their features came from a table or a stream.
     """
-    values = F.array(*align_features(rows, features)).cast("array<float>")
-    return rows.withColumn("features", array_to_vector(values))
+    values = F.array(*features).cast("array<float>")
+    return align_features(rows, features).withColumn("features", array_to_vector(values))
 
 
 def fit_boosted(examples: DataFrame, params: TreeParams, seed: int) -> GBTClassificationModel:

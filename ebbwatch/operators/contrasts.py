@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ebbwatch.functions.aggregates import correlation, varies
-from ebbwatch.functions.numbers import finite, or_zero
+from ebbwatch.functions.numbers import or_zero, settled
 from ebbwatch.operators.behaviour import CATEGORICAL_FEATURES
+from ebbwatch.operators.encoding import settle_features
 from ebbwatch.operators.profile import equal_width_bins
 from ebbwatch.operators.quantiles import exact_quantiles
 from ebbwatch.operators.ranking import top_rows
-from ebbwatch.operators.reshape import melt, melt_finite
+from ebbwatch.operators.reshape import COLUMN_NO, melt, melt_present, name_columns
 from ebbwatch.sources.scratch import materialize
 
 BY_CLASS = ["feature", "churned"]
@@ -47,7 +48,7 @@ def continuous_features(matrix: DataFrame) -> list[str]:
 
 
 def _values(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    return melt_finite(matrix, features, "feature", ["user_id", "churned"])
+    return melt_present(matrix, features, ["user_id", "churned"])
 
 
 def _of_class(label: int, column: str) -> Column:
@@ -63,10 +64,12 @@ def quantile_trim(
     matrix: DataFrame, features: Sequence[str], low: float = 0.05, high: float = 0.95
 ) -> DataFrame:
     """Each feature's values between two of its quantiles, both included, classes pooled."""
+    matrix = settle_features(matrix, features)
     values = _values(matrix, features)
-    limits = exact_quantiles(values, ["feature"], {"low": low, "high": high})
+    limits = exact_quantiles(matrix, features, {"low": low, "high": high})
     inside = F.col("value").between(F.col("low"), F.col("high"))
-    return values.join(F.broadcast(limits), "feature").where(inside).select(values.columns)
+    kept = values.join(F.broadcast(limits), COLUMN_NO).where(inside).select(values.columns)
+    return name_columns(kept, features, "feature")
 
 
 def trimmed_class_means(trimmed: DataFrame) -> DataFrame:
@@ -116,12 +119,14 @@ def feature_density(trimmed: DataFrame, points: int = 200) -> DataFrame:
 
 def box_stats(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """Quartiles, whiskers and the number of outliers per feature and class."""
+    matrix = settle_features(matrix, features)
     values, value, q1, q3 = _values(matrix, features), F.col("value"), F.col("q1"), F.col("q3")
-    boxes = exact_quantiles(values, BY_CLASS, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
+    boxes = exact_quantiles(matrix, features, quartiles, by=["churned"])
     reach = WHISKER_REACH * (q3 - q1)
     ordinary = value.between(q1 - reach, q3 + reach)
-    return (
-        values.join(F.broadcast(boxes), BY_CLASS)
+    stats = (
+        values.join(F.broadcast(boxes), [COLUMN_NO, "churned"])
         .groupBy(boxes.columns)
         .agg(
             F.least(F.min(F.when(ordinary, value)), q1).alias("whisker_low"),
@@ -129,6 +134,7 @@ def box_stats(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
             F.count_if(~ordinary).alias("outliers"),
         )
     )
+    return name_columns(stats, features, "feature")
 
 
 def median_gap(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -137,10 +143,12 @@ def median_gap(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     ``band`` is ``high`` above 10%, ``raised`` above 5% and otherwise ``low``, so a feature that
     falls before users leave is ``low``.
     """
+    matrix = settle_features(matrix, features)
     churned, retained, gap = F.col("churned_median"), F.col("retained_median"), F.col("gap_percent")
     percent = F.when(retained == 0, 0.0).otherwise((churned - retained) / retained * 100)
+    medians = exact_quantiles(matrix, features, {"median": 0.5}, by=["churned"])
     return (
-        exact_quantiles(_values(matrix, features), BY_CLASS, {"median": 0.5})
+        name_columns(medians, features, "feature")
         .groupBy("feature")
         .agg(
             F.max(_of_class(1, "median")).alias("churned_median"),
@@ -168,19 +176,20 @@ def churn_crosstab(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEAT
 
 def class_histograms(matrix: DataFrame, features: Sequence[str], bins: int = 20) -> DataFrame:
     """A density histogram per feature and class over the complete rows, each on its own range."""
-    values = _values(complete_rows(matrix, features), features)
+    complete = settle_features(complete_rows(matrix, features), features)
     size = F.sum("row_count").over(Window.partitionBy(*BY_CLASS))
     area = size * (F.col("bin_high") - F.col("bin_low"))
-    binned = equal_width_bins(values, BY_CLASS, bins)
+    binned = name_columns(equal_width_bins(complete, features, bins, ["churned"]), features, "feature")
     return binned.withColumn("density", F.try_divide("row_count", area))
 
 
 def top_by_mean_gap(matrix: DataFrame, count: int = 15) -> DataFrame:
     """The features whose class means lie furthest apart, each in its own unit."""
     churned, retained = F.avg(_of_class(1, "value")), F.avg(_of_class(0, "value"))
+    features = numeric_features(matrix)
     gaps = (
-        _values(matrix, numeric_features(matrix))
-        .groupBy("feature")
+        _values(matrix, features)
+        .groupBy(COLUMN_NO)
         .agg(
             churned.alias("churned_mean"),
             retained.alias("retained_mean"),
@@ -188,26 +197,26 @@ def top_by_mean_gap(matrix: DataFrame, count: int = 15) -> DataFrame:
         )
         .dropna()
     )
-    return _strongest(gaps, "mean_gap", count)
+    return _strongest(name_columns(gaps, features, "feature"), "mean_gap", count)
 
 
 def top_by_correlation(matrix: DataFrame, count: int = 4) -> DataFrame:
     """The features most strongly correlated with the label, in either direction."""
-    value = finite(F.col("value"))
+    value = F.col("value")
     label = F.when(value.isNotNull(), F.col("churned"))
     strength = F.when(F.count("*") > TOO_FEW_USERS, correlation(value, label))
+    features = numeric_features(matrix)
     stats = (
-        melt(matrix, numeric_features(matrix), "feature", ["churned"])
-        .groupBy("feature")
+        melt(matrix, features, ["churned"])
+        .groupBy(COLUMN_NO)
         .agg(F.count(value).alias("n"), strength.alias("correlation"))
         .withColumn("abs_correlation", F.abs("correlation"))
     )
-    return _strongest(stats.dropna(), "abs_correlation", count)
+    return _strongest(name_columns(stats.dropna(), features, "feature"), "abs_correlation", count)
 
 
 def _strongest(stats: DataFrame, measure: str, count: int) -> DataFrame:
-    """Rank on nine decimals, so that features which are equal but for summation order tie."""
-    ranked = top_rows(stats, count, "feature_rank", F.round(measure, 9).desc(), "feature")
+    ranked = top_rows(stats, count, "feature_rank", settled(F.col(measure)).desc(), "feature")
     return ranked.select("feature", "feature_rank", *stats.drop("feature").columns)
 
 

@@ -2,37 +2,41 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.types import StructType
 
 from ebbwatch.errors import TrainingDataError
-from ebbwatch.functions.numbers import finite, flag, or_zero
+from ebbwatch.functions.numbers import flag, is_floating, settled
 
 # A text column with more values than this is an id, not a category, and is refused.
 MAX_CATEGORIES = 10_000
 
 
-def _clean(schema: T.StructType, name: str) -> Column:
-    if name not in schema.names:
-        return F.lit(0)
-    is_float = isinstance(schema[name].dataType, (T.FloatType, T.DoubleType))
-    return or_zero(finite(F.col(name)) if is_float else name)
-
-
 def sanitize_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     """Turn null, NaN and both infinities into 0 in the given numeric columns."""
     schema = rows.schema
-    return rows.withColumns({name: _clean(schema, name) for name in features})
+    inexact = [name for name in features if is_floating(schema[name])]
+    return rows.replace([math.inf, -math.inf], 0.0, inexact).fillna(0, list(features))
+
+
+def settle_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Apply ``settled`` to those of the features that are floating-point numbers."""
+    schema = rows.schema
+    inexact = [name for name in features if is_floating(schema[name])]
+    return rows.withColumns({name: settled(F.col(name)) for name in inexact})
 
 
-def align_features(rows: DataFrame, features: Sequence[str]) -> list[Column]:
-    """The features as finite doubles in the given order; one that ``rows`` lacks is 0."""
+def align_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
+    """Give ``rows`` a value for each of a model's features; null or absent ones are 0."""
     schema = rows.schema
-    return [_clean(schema, name).cast("double").alias(name) for name in features]
+    absent = {name: F.lit(0) for name in features if name not in schema.names}
+    nullable = [name for name in features if name not in absent and schema[name].nullable]
+    return rows.withColumns(absent).fillna(0, nullable)
 
 
 @dataclass(frozen=True)
@@ -66,14 +70,16 @@ class OneHotEncoder:
         """The name of each position of ``encode``'s array."""
         return [*self.numeric, *(f"{column}_{value}" for column, value in self._indicators())]
 
-    def encode(self, rows: DataFrame) -> Column:
-        """The features of ``rows`` as an array. Null and unseen values set no indicator."""
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Add the array ``encoded``. Null and unseen values set no indicator."""
         indicators = [flag(F.col(column) == value) for column, value in self._indicators()]
-        return F.array(*align_features(rows, self.numeric), *indicators).cast("array<double>")
+        encoded = F.array(*self.numeric, *indicators).cast("array<double>")
+        numbers = sanitize_features(align_features(rows, self.numeric), self.numeric)
+        return numbers.withColumn("encoded", encoded)
 
     def encode_long(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per input row and feature, with the feature's name and its place from 1."""
-        return rows.select(*keys, F.posexplode(self.encode(rows))).select(
+        return self.encode(rows).select(*keys, F.posexplode("encoded")).select(
             *keys,
             F.get(F.lit(self.features), F.col("pos")).alias("feature"),
             (F.col("pos") + 1).alias("feature_no"),

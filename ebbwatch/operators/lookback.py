@@ -79,4 +79,5 @@ class Cohort:
 
     def materialized(self) -> Cohort:
         """The same cohort with its lookback written out, so that the log is joined only once."""
-        return replace(self, lookback=materialize(self.lookback))
+        unread = ("level", "gender", "registration", "reference_date")
+        return replace(self, lookback=materialize(self.lookback.drop(*unread)))

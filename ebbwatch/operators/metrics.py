@@ -81,7 +81,7 @@ def approx_roc_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     cuts = rows.where(F.col("churned") == 1).groupBy(*group).agg(quantiles.alias("cuts"))
     width = NARROW_ROW_BYTES + 8 * len(shares)
     placed = join_lookup(rows, cuts, group, "left", spread_by=rows.columns, row_bytes=width)
-    placed = with_cuts_passed(placed, "passed", score, F.col("cuts"), len(shares))
+    placed = with_cuts_passed(placed, "passed", "score", "cuts", len(shares))
     between_cuts = 1 - flag(F.get("cuts", F.col("passed") - 1) == score)
     cells = placed.groupBy(*group, "passed", between_cuts.alias("open")).agg(*_class_counts())
 

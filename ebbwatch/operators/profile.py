@@ -1,7 +1,7 @@
 """Exact profiles of a table: its shape, each column's distribution, and repeated rows.
 
-Columns are melted into one long table and grouped by name, so a profile takes the same number of
-passes however many columns it covers.
+Counts are combined inside each task before they are shuffled, so a value that fills a third of a
+column costs no more than any other.
 """
 
 from __future__ import annotations
@@ -13,12 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ebbwatch.functions.aggregates import correlation, total, varies
-from ebbwatch.functions.numbers import bin_index, finite, nan_to_null, or_zero
+from ebbwatch.functions.aggregates import total, varies
+from ebbwatch.functions.numbers import bin_index, is_floating, nan_to_null, or_zero
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.operators.quantiles import exact_quantiles
 from ebbwatch.operators.ranking import ShardedOrder
-from ebbwatch.operators.reshape import as_number, melt, melt_finite, stack
+from ebbwatch.operators.reshape import COLUMN_NO, as_number, melt, melt_present, name_columns, stack
 from ebbwatch.sources.frames import small_frame
 from ebbwatch.sources.scratch import materialize
 
@@ -43,18 +43,11 @@ def text_columns(rows: DataFrame) -> list[str]:
 
 def present_value(field: T.StructField) -> Column:
     """The column, with NaN counted as missing."""
-    if isinstance(field.dataType, (T.FloatType, T.DoubleType)):
+    if is_floating(field):
         return nan_to_null(field.name).cast(field.dataType)
     return F.col(field.name)
 
 
-def _for_each(stats: DataFrame, columns: Sequence[str], counts: Sequence[str]) -> DataFrame:
-    """Give every column a row of ``stats``, even if the table is empty."""
-    names = [{"column_name": column} for column in columns]
-    listed = small_frame(stats.sparkSession, names, "column_name string")
-    return listed.join(stats, "column_name", "left").fillna(0, list(counts))
-
-
 def column_roles(rows: DataFrame) -> DataFrame:
     """One row per column with its type, its role and how many rows have a value in it."""
     described = [
@@ -74,89 +67,102 @@ def table_shape(rows: DataFrame) -> DataFrame:
     return rows.agg(F.count("*").alias("row_count"), F.lit(len(rows.columns)).alias("column_count"))
 
 
+def _value_counts(rows: DataFrame, field: T.StructField) -> DataFrame:
+    """Rows per ``value`` of one column. The scan reads nothing but that column."""
+    return rows.groupBy(present_value(field).alias("value")).count()
+
+
+def _rows_where(condition: Column) -> Column:
+    """Aggregate over value counts: the number of rows whose value meets the condition."""
+    return total(F.when(condition, F.col("count")))
+
+
 def distinct_counts(rows: DataFrame) -> DataFrame:
     """Per column, its role and its exact numbers of rows, missing values and distinct values."""
-    fields = rows.schema.fields
-    # One slot per data type keeps the shuffled rows narrow without turning values into text.
-    kinds = list(dict.fromkeys(field.dataType for field in fields))
-
-    def cell(number: int, field: T.StructField) -> Column:
-        slots = [
-            present_value(field) if kind == field.dataType else F.lit(None).cast(kind)
-            for kind in kinds
-        ]
-        labelled = [slot.alias(f"slot_{index}") for index, slot in enumerate(slots)]
-        return F.struct(F.lit(number).alias("column_no"), *labelled)
-
-    cells = rows.select(F.inline(F.array(*itertools.starmap(cell, enumerate(fields)))))
-    filled = F.greatest(F.lit(False), *(F.col(slot).isNotNull() for slot in cells.columns[1:]))
-    stats = (
-        cells.groupBy(cells.columns)
-        .count()
-        .groupBy(F.get(F.lit(rows.columns), F.col("column_no")).alias("column_name"))
-        .agg(
-            F.sum("count").alias("row_count"),
-            total(F.when(~filled, F.col("count"))).alias("missing"),
-            F.count_if(filled).alias("distinct_values"),
+    counts = [
+        total("count").alias("row_count"),
+        _rows_where(F.isnull("value")).alias("missing"),
+        F.count("value").alias("distinct_values"),
+    ]
+    return stack(
+        _value_counts(rows, field).agg(
+            F.lit(field.name).alias("column_name"),
+            F.lit(column_role(field)).alias("column_role"),
+            *counts,
         )
-    )
-    roles = F.map_from_arrays(F.lit(rows.columns), F.lit([column_role(f) for f in fields]))
-    counts = ["row_count", "missing", "distinct_values"]
-    return _for_each(stats, rows.columns, counts).select(
-        "column_name", roles[F.col("column_name")].alias("column_role"), *counts
+        for field in rows.schema
     )
 
 
 def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Absolute Pearson correlation of every two columns, over the rows where both are finite.
 
-    All cells come from one pass with a single aggregate, and no row is shuffled.
+    One pass updates the running moments of each cell of the upper triangle, and only those moments
+    are shuffled. A single wide aggregate would be too long for the JVM to compile.
     """
-    schema = rows.schema
-    numbers = rows.select([finite(as_number(schema[name])).alias(name) for name in columns])
-    cells = []
-    for a, b in itertools.combinations_with_replacement(columns, 2):
-        x, y = F.when(F.col(b).isNotNull(), F.col(a)), F.when(F.col(a).isNotNull(), F.col(b))
-        strength = F.when(varies(x), 1.0) if a == b else F.abs(correlation(x, y))
-        measures = [F.count(x).alias("pair_rows"), strength.alias("abs_correlation")]
-        for first, second in dict.fromkeys([(a, b), (b, a)]):
-            names = [F.lit(first).alias("column_a"), F.lit(second).alias("column_b")]
-            cells.append(F.struct(*names, *measures))
-    return numbers.agg(F.array(*cells).alias("cells")).select(F.inline("cells"))
-
-
-def equal_width_bins(values: DataFrame, group: Sequence[str], bins: int) -> DataFrame:
-    """Count each group's ``value`` in equal bins over its own range, empty bins included.
-
-    A constant is given a range of 0.5 to either side. Groups stand for columns and classes, so
-    the broadcast table of ranges is bounded by the schema.
+    schema, x, y = rows.schema, F.col("x"), F.col("y")
+    triangle = itertools.combinations_with_replacement(range(len(columns)), 2)
+    cells = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in triangle))
+    off_diagonal = F.when(F.col("a") != F.col("b"), F.sqrt(F.regr_r2(x, y)))
+    measured = (
+        rows.select(F.array(*(as_number(schema[name]) for name in columns)).alias("numbers"))
+        .select("numbers", F.inline(cells))
+        .select("a", "b", F.get("numbers", "a").alias("x"), F.get("numbers", "b").alias("y"))
+        .where(x.isNotNull() & y.isNotNull())
+        .groupBy("a", "b")
+        .agg(
+            F.count("*").alias("pair_rows"),
+            F.when(varies(x) & varies(y), F.least(off_diagonal, F.lit(1.0))).alias("abs_correlation"),
+        )
+    )
+    matrix = small_frame(
+        rows.sparkSession,
+        (
+            {"column_a": columns[a], "column_b": columns[b], "a": min(a, b), "b": max(a, b)}
+            for a, b in itertools.product(range(len(columns)), repeat=2)
+        ),
+        "column_a string, column_b string, a int, b int",
+    )
+    return matrix.join(measured, ["a", "b"], "left").fillna(0, "pair_rows").drop("a", "b")
+
+
+def equal_width_bins(
+    rows: DataFrame, columns: Sequence[str], bins: int, by: Sequence[str] = ()
+) -> DataFrame:
+    """Count each column's finite values in equal bins over its own range, empty bins included.
+
+    A constant is given a range of 0.5 to either side. With a class label ``by``, every class has
+    its own range. The broadcast table of ranges has one row per column and class.
     """
+    values, group = melt_present(rows, columns, by), [COLUMN_NO, *by]
     low, high, number = F.col("low"), F.col("high"), F.col("bin")
     margin = F.when(varies("value"), 0.0).otherwise(0.5)
-    ranges = values.groupBy(*group).agg(
+    ranges = values.groupBy(group).agg(
         (F.min("value") - margin).alias("low"), (F.max("value") + margin).alias("high")
     )
     counts = (
-        values.join(F.broadcast(ranges), list(group))
-        .groupBy(*group, low, high, bin_index(F.col("value"), low, high, bins).alias("bin"))
-        .count()
+        values.join(F.broadcast(ranges), group)
+        .groupBy(*group, bin_index(F.col("value"), low, high, bins).alias("bin"))
+        .agg(F.count("*").alias("count"), F.min(low).alias("low"), F.max(high).alias("high"))
         .groupBy(*group, low, high)
         .agg(F.map_from_entries(F.collect_list(F.struct("bin", "count"))).alias("counts"))
     )
+
+    def edge(index: Column) -> Column:
+        return F.when(index == bins, high).otherwise(low + (high - low) * index / bins)
+
     return counts.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1)))).select(
         *group,
         "bin",
-        (low + (high - low) * number / bins).alias("bin_low"),
-        F.when(number == bins - 1, high)
-        .otherwise(low + (high - low) * (number + 1) / bins)
-        .alias("bin_high"),
+        edge(number).alias("bin_low"),
+        edge(number + 1).alias("bin_high"),
         or_zero(F.try_element_at("counts", number)).alias("row_count"),
     )
 
 
 def histograms(rows: DataFrame, columns: Sequence[str], bins: int = 10) -> DataFrame:
     """An equal-width histogram of each column's finite values."""
-    return equal_width_bins(melt_finite(rows, columns, "column_name"), ["column_name"], bins)
+    return name_columns(equal_width_bins(rows, columns, bins), columns, "column_name")
 
 
 def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -164,9 +170,8 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     n = F.count("value").cast("double")
     adjusted_skew = F.skewness("value") * F.sqrt(n * (n - 1)) / (n - 2)
     moments = (
-        melt(rows, columns, "column_name")
-        .withColumn("value", finite(F.col("value")))
-        .groupBy("column_name")
+        melt(rows, columns)
+        .groupBy(COLUMN_NO)
         .agg(
             F.count("value").alias("present"),
             (F.count("*") - F.count("value")).alias("missing"),
@@ -179,10 +184,15 @@ def numeric_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         )
     )
     shares = {f"p{percent:02}": percent / 100 for percent in PROFILE_PERCENTS}
-    quantiles = exact_quantiles(melt_finite(rows, columns, "column_name"), ["column_name"], shares)
-    stats = moments.join(quantiles, "column_name", "left")
-    ordered = stats.select(*moments.drop("skew").columns, *shares, "skew")
-    return _for_each(ordered, columns, ["present", "missing", "zeros"])
+    stats = (
+        rows.sparkSession.range(len(columns))
+        .select(F.col("id").cast("int").alias(COLUMN_NO))
+        .join(moments, COLUMN_NO, "left")
+        .join(exact_quantiles(rows, columns, shares), COLUMN_NO, "left")
+        .select(*moments.drop("skew").columns, *shares, "skew")
+        .fillna(0, ["present", "missing", "zeros"])
+    )
+    return name_columns(stats, columns, "column_name")
 
 
 def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -190,24 +200,21 @@ def text_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     value, count, chars = F.col("value"), F.col("count"), F.char_length("value")
     present = value.isNotNull()
     top = F.min(F.when(present, F.struct((-count).alias("rarity"), value)))
-    stats = (
-        rows.unpivot([], list(columns), "column_name", "value")
-        .groupBy("column_name", "value")
-        .count()
-        .groupBy("column_name")
-        .agg(
-            F.sum(F.when(~present, count)).alias("missing"),
-            F.sum(F.when(value == "", count)).alias("empty_values"),
-            F.count(value).alias("distinct_values"),
-            F.count_if(present & (count == 1)).alias("single_values"),
-            F.min(chars).alias("min_chars"),
-            F.max(chars).alias("max_chars"),
-            F.try_divide(F.sum(chars * count), F.sum(F.when(present, count))).alias("mean_chars"),
-            top["value"].alias("top_value"),
-            (-top["rarity"]).alias("top_count"),
-        )
+    stats = [
+        _rows_where(~present).alias("missing"),
+        _rows_where(value == "").alias("empty_values"),
+        F.count(value).alias("distinct_values"),
+        F.count_if(present & (count == 1)).alias("single_values"),
+        F.min(chars).alias("min_chars"),
+        F.max(chars).alias("max_chars"),
+        F.try_divide(F.sum(chars * count), _rows_where(present)).alias("mean_chars"),
+        top["value"].alias("top_value"),
+        (-top["rarity"]).alias("top_count"),
+    ]
+    return stack(
+        _value_counts(rows, rows.schema[name]).agg(F.lit(name).alias("column_name"), *stats)
+        for name in columns
     )
-    return _for_each(stats, columns, ["missing", "empty_values", "distinct_values", "single_values"])
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

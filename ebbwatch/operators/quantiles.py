@@ -1,65 +1,100 @@
-"""Exact quantiles that neither sort all values nor hold a group's values in one task.
+"""Exact quantiles that neither sort all values nor hold a column's values in one task.
 
-Spark's ``percentile`` keeps every distinct value of a group in memory. Here rows are only counted
-per shard of the sort order; the counts tell which shards hold the wanted positions, and just those
-are sorted. Groups stand for columns and classes, so their number is bounded by the schema.
+Spark's ``percentile`` keeps every distinct value of a group in memory. Here a sample cuts each
+column into many shards, and values are only counted per shard. The counts tell which few shards
+hold the wanted positions, and just those are shuffled and sorted.
+
+Results have one row per ``COLUMN_NO`` and value of ``by``, a class label. The tables
+that are broadcast have a few rows for each of those, so the schema bounds their size.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import or_zero
-from ebbwatch.operators.ranking import SHARD, ShardedOrder, before, throughout, up_to_here
+from ebbwatch.operators.ranking import (
+    SHARD,
+    before,
+    evenly_spaced,
+    sample_for_cuts,
+    shard_count,
+    throughout,
+    up_to_here,
+    with_cuts_passed,
+)
+from ebbwatch.operators.reshape import COLUMN_NO, melt_present
+from ebbwatch.sources.scratch import materialize
+
+# The finer the shards, the smaller the share of the values that is shuffled.
+FINE_SHARDS = 1_024
+
+
+def _sharded_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    values, size = melt_present(rows, columns, by), rows.count()
+    shards = shard_count(size, FINE_SHARDS)
+    if shards == 1:
+        return values.withColumn(SHARD, F.lit(0))
+    cuts = materialize(
+        melt_present(sample_for_cuts(rows, size, shards), columns, by)
+        .groupBy(COLUMN_NO, *by)
+        .agg(F.sort_array(F.collect_list("value")).alias("sample"))
+        .select(COLUMN_NO, *by, evenly_spaced("sample", shards).alias("cuts"))
+    )
+    with_cuts = values.join(F.broadcast(cuts), [COLUMN_NO, *by], "left")
+    return with_cuts_passed(with_cuts, SHARD, "value", "cuts", shards - 1).drop("cuts")
 
 
 def order_statistics(
-    values: DataFrame, group: Sequence[str], positions: Callable[[Column], list[Column]]
+    rows: DataFrame,
+    columns: Sequence[str],
+    positions: Callable[[Column], list[Column]],
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Per group, its size ``n`` and the array ``picks`` of the values at the sorted positions.
+    """Each column's number ``n`` of finite values, and as ``picks`` those at the sorted positions.
 
-    ``values`` has a non-null ``value`` column. ``positions`` maps a size to positions from 1.
+    ``positions`` maps ``n`` to positions from 1. ``rows`` is read several times.
     """
-    order = ShardedOrder.of(values, group, ["value"])
-    sharded, across = order.assign(values), order.across_shards()
-    wanted = positions(F.col("n"))
-    first, last = F.col("below") + 1, F.col("below") + F.col("count")
-    shards = (
+    group, wanted = [COLUMN_NO, *by], F.array(*positions(F.col("n")))
+    sharded = _sharded_values(rows, columns, by)
+    across = Window.partitionBy(*group).orderBy(SHARD)
+    within = Window.partitionBy(*group, SHARD).orderBy("value")
+    below, count = F.col("below"), F.col("count")
+    holders = (
         sharded.groupBy(*group, SHARD)
         .count()
-        .withColumns(
-            {
-                "below": or_zero(F.sum("count").over(before(across))),
-                "n": F.sum("count").over(throughout(across)),
-            }
-        )
-        .where(F.exists(F.array(*wanted), lambda position: position.between(first, last)))
+        .withColumn("below", or_zero(F.sum(count).over(before(across))))
+        .withColumn("n", F.sum(count).over(throughout(across)))
+        .where(F.exists(wanted, lambda position: position.between(below + 1, below + count)))
         .drop("count")
     )
-    tallies = (
-        order.attach(sharded, shards, "inner")
-        .groupBy(*group, SHARD, "below", "n", "value")
+    return (
+        sharded.join(F.broadcast(holders), [*group, SHARD])
+        .groupBy(*holders.columns, "value")
         .count()
-        .withColumn("reach", F.col("below") + F.sum("count").over(up_to_here(order.within_shard())))
+        .withColumn("reach", below + F.sum(count).over(up_to_here(within)))
+        .select("*", F.posexplode(wanted).alias("pick", "position"))
+        .where(F.col("position").between(F.col("reach") - count + 1, F.col("reach")))
+        .groupBy(*group, "n")
+        .agg(F.sort_array(F.collect_list(F.struct("pick", "value")))["value"].alias("picks"))
     )
-    picks = [F.min(F.when(F.col("reach") >= position, F.col("value"))) for position in wanted]
-    return tallies.groupBy(*group, "n").agg(F.array(*picks).alias("picks"))
 
 
 def exact_quantiles(
-    values: DataFrame, group: Sequence[str], shares: Mapping[str, float]
+    rows: DataFrame, columns: Sequence[str], shares: Mapping[str, float], by: Sequence[str] = ()
 ) -> DataFrame:
-    """Per group, ``n`` and one column per named share, interpolated linearly between values."""
+    """Each column's ``n``, and its quantile at each named share, interpolated linearly."""
 
     def neighbours(n: Column) -> list[Column]:
-        return [side(share * (n - 1)) + 1 for share in shares.values() for side in (F.floor, F.ceil)]
+        sides = (F.floor, F.ceil)
+        return [side(share * (n - 1)) + 1 for share in shares.values() for side in sides]
 
     quantiles = []
-    for index, (name, share) in enumerate(shares.items()):
+    for index, (label, share) in enumerate(shares.items()):
         low, high = F.col("picks")[2 * index], F.col("picks")[2 * index + 1]
         position = share * (F.col("n") - 1)
-        quantiles.append((low + (high - low) * (position - F.floor(position))).alias(name))
-    return order_statistics(values, group, neighbours).select(*group, "n", *quantiles)
+        quantiles.append((low + (high - low) * (position - F.floor(position))).alias(label))
+    return order_statistics(rows, columns, neighbours, by).select(COLUMN_NO, *by, "n", *quantiles)

@@ -23,25 +23,37 @@ MAX_SHARDS = 50_000
 SAMPLES_PER_SHARD = 20
 
 
-def with_cuts_passed(
-    rows: DataFrame, name: str, value: Column, cuts: Column, max_cuts: int
-) -> DataFrame:
+def with_cuts_passed(rows: DataFrame, name: str, value: str, cuts: str, max_cuts: int) -> DataFrame:
     """Add how many entries of the sorted array ``cuts`` are at most ``value``, by bisection."""
     passed = F.col(name)
     rows = rows.withColumn(name, F.lit(0))
-    for bit in reversed(range(max_cuts.bit_length())):
-        further = passed + 2**bit
-        reached = F.get(cuts, further - 1) <= value
-        rows = rows.withColumn(name, F.when(reached, further).otherwise(passed))
-    return rows
+    for step in (2**bit for bit in reversed(range(max_cuts.bit_length()))):
+        reached = F.get(cuts, passed + (step - 1)) <= F.col(value)
+        rows = rows.withColumn(name, passed + F.when(reached, step).otherwise(0))
+    # The optimiser traces join keys back through projections, here at a cost that doubles with
+    # every step. It does not look behind a generator.
+    return rows.withColumn(name, F.explode(F.array(passed)))
 
 
-def shard_count(rows: int, parallelism: int) -> int:
-    """Enough shards to occupy every core and keep each one small, but no trivial ones."""
-    wanted = max(4 * parallelism, math.ceil(rows / TARGET_SHARD_ROWS))
+def shard_count(rows: int, wanted: int) -> int:
+    """The ``wanted`` number of shards, or more to keep each one small, but no trivial ones."""
+    wanted = max(wanted, math.ceil(rows / TARGET_SHARD_ROWS))
     return max(1, min(wanted, rows // MIN_SHARD_ROWS, MAX_SHARDS))
 
 
+def sample_for_cuts(rows: DataFrame, size: int, shards: int) -> DataFrame:
+    """A few of ``size`` rows per shard: about a million at most, however many there are."""
+    return rows.sample(min(1.0, shards * SAMPLES_PER_SHARD / size), seed=0)
+
+
+def evenly_spaced(sample: str, shards: int) -> Column:
+    """The entries that cut the sorted array ``sample`` into ``shards`` equal parts."""
+    return F.transform(
+        F.sequence(F.lit(1), F.lit(shards - 1)),
+        lambda shard: F.get(sample, (shard / shards * F.size(sample)).cast("int")),
+    )
+
+
 @dataclass(frozen=True)
 class ShardedOrder:
     """The ascending order of ``order`` within each ``group``, cut into contiguous shards.
@@ -56,56 +68,30 @@ class ShardedOrder:
 
     @classmethod
     def of(cls, rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> ShardedOrder:
-        """Choose cuts from a bounded sample of ``rows``.
+        """Choose cuts from a bounded sample of ``rows``, for at least a few shards per core.
 
         The cuts only balance the work and never change a result, so they also serve any frame
         derived from ``rows`` that has the same key columns.
         """
         spark = rows.sparkSession
         size = rows.count()
-        shards = shard_count(size, spark.sparkContext.defaultParallelism)
+        shards = shard_count(size, 4 * spark.sparkContext.defaultParallelism)
         cuts = None
         if shards > 1:
             keys = rows.select(F.struct(*group, *order).alias("key"))
-            sample = keys.sample(min(1.0, shards * SAMPLES_PER_SHARD / size), seed=0)
+            sample = sample_for_cuts(keys, size, shards)
             ordered = sample.agg(F.sort_array(F.collect_list("key")).alias("keys"))
-            evenly_spaced = F.transform(
-                F.sequence(F.lit(1), F.lit(shards - 1)),
-                lambda shard: F.get("keys", (shard / shards * F.size("keys")).cast("int")),
-            )
-            picked = ordered.select(evenly_spaced.alias("cuts"))
+            picked = ordered.select(evenly_spaced("keys", shards).alias("cuts"))
             cuts = spark.createDataFrame(picked.toArrow(), picked.schema)
         return cls(tuple(group), tuple(order), shards, cuts)
 
-    def assign(self, rows: DataFrame) -> DataFrame:
-        """Add each row's shard number."""
-        if self.cuts is None:
-            return rows.withColumn(SHARD, F.lit(0))
-        key = F.struct(*self.group, *self.order)
-        return with_cuts_passed(rows, SHARD, key, self.cuts.scalar(), self.shards - 1)
-
-    def within_shard(self) -> WindowSpec:
-        """A group's rows inside one shard, in order."""
-        return Window.partitionBy(*self.group, SHARD).orderBy(*self.order)
-
-    def across_shards(self) -> WindowSpec:
-        """A group's per-shard summaries, in order: at most ``MAX_SHARDS`` rows."""
-        return Window.partitionBy(*self.group).orderBy(SHARD)
-
-    def attach(self, sharded: DataFrame, summaries: DataFrame, how: str) -> DataFrame:
-        """Join rows to summaries by group and shard; the caller bounds the summaries' number."""
-        cell = F.struct(*self.group, SHARD)
-        small = summaries.withColumn("_cell", cell).drop(*self.group, SHARD)
-        joined = sharded.withColumn("_cell", cell).join(F.broadcast(small), "_cell", how)
-        return joined.drop("_cell")
-
     def running_totals(self, rows: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
         """Add ``<name>``, each amount's sum up to the row, and ``<name>_total``, its group's sum.
 
         The order must be unique within a group.
         """
-        sharded = self.assign(rows)
-        across, within = self.across_shards(), self.within_shard()
+        sharded = self._assign(rows)
+        across, within = self._across_shards(), self._within_shard()
         carried, results = [], []
         for name, amount in amounts.items():
             carried += [
@@ -124,18 +110,41 @@ class ShardedOrder:
         # Only a shard's first and last group can reach into another: two rows per shard at most.
         spread = (F.count("*").over(throughout(across)) > 1).alias("_spread")
         carry = sums.select(*self.group, SHARD, *carried, spread).where("_spread").drop("_spread")
-        return self.attach(sharded, carry, "left").select(*rows.columns, *results)
+        return self._attach(sharded, carry).select(*rows.columns, *results)
 
     def previous(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the previous row's value of the first order column, which must not be null."""
-        sharded, leading = self.assign(rows), self.order[0]
+        sharded, leading = self._assign(rows), self.order[0]
         ends = sharded.groupBy(*self.group, SHARD).agg(F.max(leading).alias("_end"))
         # Only a shard's first group can have rows in an earlier one: one row per shard at most.
-        carry = ends.withColumn("_end", F.lag("_end").over(self.across_shards()))
-        joined = self.attach(sharded, carry.where(F.col("_end").isNotNull()), "left")
-        value = F.coalesce(F.lag(leading).over(self.within_shard()), "_end")
+        carry = ends.withColumn("_end", F.lag("_end").over(self._across_shards()))
+        joined = self._attach(sharded, carry.where(F.col("_end").isNotNull()))
+        value = F.coalesce(F.lag(leading).over(self._within_shard()), "_end")
         return joined.select(*rows.columns, value.alias(name))
 
+    def _assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's shard number."""
+        if self.cuts is None:
+            return rows.withColumn(SHARD, F.lit(0))
+        keyed = rows.withColumns(
+            {"_key": F.struct(*self.group, *self.order), "_cuts": self.cuts.scalar()}
+        )
+        return with_cuts_passed(keyed, SHARD, "_key", "_cuts", self.shards - 1).drop("_key", "_cuts")
+
+    def _within_shard(self) -> WindowSpec:
+        """A group's rows inside one shard, in order."""
+        return Window.partitionBy(*self.group, SHARD).orderBy(*self.order)
+
+    def _across_shards(self) -> WindowSpec:
+        """A group's per-shard summaries, in order: at most ``MAX_SHARDS`` rows."""
+        return Window.partitionBy(*self.group).orderBy(SHARD)
+
+    def _attach(self, sharded: DataFrame, carry: DataFrame) -> DataFrame:
+        """Join by group and shard. ``carry`` has at most ``2 * MAX_SHARDS`` rows."""
+        cell = F.struct(*self.group, SHARD)
+        small = carry.withColumn("_cell", cell).drop(*self.group, SHARD)
+        return sharded.withColumn("_cell", cell).join(F.broadcast(small), "_cell", "left")
+
 
 def before(window: WindowSpec) -> WindowSpec:
     """The rows ahead of the current one."""

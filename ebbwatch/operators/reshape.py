@@ -9,15 +9,22 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, TimestampNTZType
 
-from ebbwatch.functions.numbers import is_finite
+from ebbwatch.functions.numbers import finite, is_floating
 from ebbwatch.functions.times import epoch_seconds
 
+COLUMN_NO = "column_no"
+
 
 def named(columns: Mapping[str, Column]) -> list[Column]:
     """The columns, each under its name, for ``select`` and ``agg``."""
     return [column.alias(name) for name, column in columns.items()]
 
 
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of strings, possibly empty."""
+    return F.lit(list(texts)).cast("array<string>")
+
+
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matching columns by name; a column that a frame lacks is null."""
     return functools.reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
@@ -29,21 +36,30 @@ def stack_sources(frames: Mapping[str, DataFrame], name: str = "source_table") -
 
 
 def as_number(field: StructField) -> Column:
-    """A column as a double; timestamps count as seconds since 1970."""
+    """A column as a finite double or null; timestamps count as seconds since 1970."""
     if field.dataType == TimestampNTZType():
         return epoch_seconds(field.name)
-    return F.col(field.name).cast("double")
+    number = F.col(field.name).cast("double")
+    return finite(number) if is_floating(field) else number
 
 
-def melt(rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()) -> DataFrame:
-    """One row per input row and column: the column's name in ``name``, its number in ``value``."""
+def melt(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and column: its place as ``COLUMN_NO``, ``as_number`` as ``value``.
+
+    Grouping and joining by a number is much cheaper than by a name. This explodes an array because
+    the code that ``unpivot`` generates for a few dozen columns is too long for the JVM to compile.
+    """
     schema = rows.schema
-    numbers = rows.select(*keep, *(as_number(schema[column]).alias(column) for column in columns))
-    return numbers.unpivot(list(keep), list(columns), name, "value")
+    numbers = F.array(*(as_number(schema[column]) for column in columns)).cast("array<double>")
+    return rows.select(*keep, F.posexplode(numbers).alias(COLUMN_NO, "value"))
+
+
+def melt_present(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+    """``melt`` without the null, NaN and infinite values."""
+    return melt(rows, columns, keep).where(F.col("value").isNotNull())
 
 
-def melt_finite(
-    rows: DataFrame, columns: Sequence[str], name: str, keep: Sequence[str] = ()
-) -> DataFrame:
-    """``melt`` without null, NaN and infinite values."""
-    return melt(rows, columns, name, keep).where(is_finite(F.col("value")))
+def name_columns(melted: DataFrame, columns: Sequence[str], name: str) -> DataFrame:
+    """Replace ``COLUMN_NO`` by ``name``, which holds the name of the column that it stood for."""
+    label = F.get(text_array(columns), F.col(COLUMN_NO))
+    return melted.withColumn(COLUMN_NO, label).withColumnRenamed(COLUMN_NO, name)

@@ -7,13 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.operators.encoding import settle_features
 from ebbwatch.operators.quantiles import order_statistics
 from ebbwatch.operators.ranking import top_rows
-from ebbwatch.operators.reshape import melt, stack
+from ebbwatch.operators.reshape import COLUMN_NO, melt_present, name_columns, stack, text_array
 
 BINS = 10
-# Values that differ only by the order in which they were summed must fall in the same bin.
-VALUE_DECIMALS = 9
 # Less information than this, in nats, is floating-point noise.
 NOISE_DECIMALS = 12
 
@@ -23,31 +22,31 @@ def mutual_information(examples: DataFrame, features: Sequence[str]) -> DataFram
 
     Ties merge bins; ``bins`` says how many are left. ``examples`` is read several times.
     """
-    settled = examples.withColumns({name: F.round(name, VALUE_DECIMALS) for name in features})
-    values = melt(settled, features, "feature", ["churned"])
+    examples = settle_features(examples, features)
+    values = melt_present(examples, features, ["churned"])
 
     def decile_positions(n: Column) -> list[Column]:
         return [F.ceil(n * cut / BINS) for cut in range(1, BINS)]
 
-    cuts = order_statistics(values, ["feature"], decile_positions)
+    cuts = order_statistics(examples, features, decile_positions)
     cuts_below = sum((F.col("picks")[cut] < F.col("value")).cast("int") for cut in range(BINS - 1))
     # One row of cuts per feature; what follows is at most features x bins x 2 rows.
     cells = (
-        values.join(F.broadcast(cuts), "feature")
-        .groupBy("feature", cuts_below.alias("bin"), "churned")
+        values.join(F.broadcast(cuts), COLUMN_NO)
+        .groupBy(COLUMN_NO, cuts_below.alias("bin"), "churned")
         .count()
     )
 
     def rows_per(*keys: str) -> Column:
-        return F.sum("count").over(Window.partitionBy("feature", *keys))
+        return F.sum("count").over(Window.partitionBy(COLUMN_NO, *keys))
 
     joint = F.col("count") / rows_per()
     independent = (rows_per("bin") / rows_per()) * (rows_per("churned") / rows_per())
     information = F.sum("term")
-    return (
-        cells.repartition("feature")
+    measured = (
+        cells.repartition(COLUMN_NO)
         .withColumn("term", joint * F.log(joint / independent))
-        .groupBy("feature")
+        .groupBy(COLUMN_NO)
         .agg(
             F.count_distinct("bin").cast("int").alias("bins"),
             F.when(information >= 10**-NOISE_DECIMALS, information)
@@ -55,6 +54,7 @@ def mutual_information(examples: DataFrame, features: Sequence[str]) -> DataFram
             .alias("mutual_info"),
         )
     )
+    return name_columns(measured, features, "feature")
 
 
 def select_top_features(
@@ -64,7 +64,7 @@ def select_top_features(
     order = [F.round("mutual_info", NOISE_DECIMALS).desc(), "feature"]
     best = top_rows(mutual_information(examples, candidates), count, "feature_rank", *order)
     # Attached to one example, so that without examples nothing is selected.
-    kept = examples.limit(1).select(F.posexplode(F.lit(list(always)).cast("array<string>")))
+    kept = examples.limit(1).select(F.posexplode(text_array(always)))
     first_free_rank = min(count, len(candidates)) + 1
     return stack(
         [

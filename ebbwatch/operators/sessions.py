@@ -35,6 +35,19 @@ def session_rollup(
     )
 
 
+def merge_sessions(parts: DataFrame) -> DataFrame:
+    """Combine rollups of different events of the same sessions; the mean position is left out."""
+    start, end = F.min("session_start"), F.max("session_end")
+    return parts.groupBy(*SESSION_KEYS).agg(
+        start.alias("session_start"),
+        end.alias("session_end"),
+        elapsed_seconds(start, end).alias("duration_seconds"),
+        F.sum("event_count").alias("event_count"),
+        F.sum("songs_played").alias("songs_played"),
+        F.max("max_item").alias("max_item"),
+    )
+
+
 def session_gaps(sessions: DataFrame) -> DataFrame:
     """Seconds from the start of a user's previous session to that of each one; null at first."""
     starts = materialize(sessions.select(*SESSION_KEYS, "session_start"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.operators.events import identified
 from ebbwatch.operators.profile import PROFILE_PERCENTS, present_value
-from ebbwatch.operators.reshape import melt_finite, named
+from ebbwatch.operators.reshape import COLUMN_NO, melt_present, name_columns, named
 from ebbwatch.operators.window_features import TRAILING_DAYS
 from ebbwatch.operators.windows import WINDOW_KEYS, WindowGrid
 
@@ -27,6 +27,11 @@ def _distinct_sketch(value: Column, bits: int) -> Column:
     return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), bits)
 
 
+def _estimate(sketch: Column) -> Column:
+    """Aggregate: the number of distinct values in all of a group's sketches together."""
+    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+
+
 def daily_sketches(dated: DataFrame, date: str = "event_date") -> DataFrame:
     """Per date and other column, the number of values ``present`` and a distinct-count sketch."""
     summaries = [
@@ -49,9 +54,7 @@ def distinct_estimates(sketches: DataFrame, date: str = "event_date") -> DataFra
         .groupBy("column_name", "period")
         .agg(
             F.sum("present").alias("present"),
-            F.least(F.hll_sketch_estimate(F.hll_union_agg("sketch")), F.sum("present")).alias(
-                "approx_distinct"
-            ),
+            F.least(_estimate(F.col("sketch")), F.sum("present")).alias("approx_distinct"),
         )
     )
 
@@ -61,32 +64,40 @@ def approx_quantiles(
 ) -> DataFrame:
     """Per column and percent, a value of the column close to that rank, from one pass."""
     shares = [percent / 100 for percent in percents]
-    return (
-        melt_finite(rows, columns, "column_name")
-        .groupBy("column_name")
+    estimates = (
+        melt_present(rows, columns)
+        .groupBy(COLUMN_NO)
         .agg(
             F.count("*").alias("n"),
             F.percentile_approx("value", shares, QUANTILE_ACCURACY).alias("approx_value"),
         )
         .withColumn("pct", F.lit(list(percents)))
-        .select("column_name", "n", F.inline(F.arrays_zip("pct", "approx_value")))
-        .select("column_name", "pct", "n", "approx_value")
+        .select(COLUMN_NO, "n", F.inline(F.arrays_zip("pct", "approx_value")))
+        .select(COLUMN_NO, "pct", "n", "approx_value")
     )
+    return name_columns(estimates, columns, "column_name")
 
 
 def approx_trailing_distincts(log: DataFrame, grid: WindowGrid) -> DataFrame:
-    """Estimates of the model's nine distinct counts per window and user, in a single shuffle.
+    """Estimates of the model's nine distinct counts per window and user.
 
-    However heavy an account is, each task sends at most one bounded sketch per count for it.
+    Events are sketched once, per user and day, and every span merges its days' sketches. However
+    heavy an account is, a task sends two bounded sketches per day for it.
     """
-
-    def estimate(value: Column) -> Column:
-        return F.hll_sketch_estimate(_distinct_sketch(value, USER_SKETCH_BITS))
-
-    counts = {"observed_events": F.count("*"), "total_sessions": estimate(F.col("session_id"))}
-    for days in TRAILING_DAYS:
-        recent = F.col("age") < days
-        counts[f"sessions_{days}d"] = estimate(F.when(recent, F.col("session_id")))
-        counts[f"unique_songs_{days}d"] = estimate(F.when(recent, F.col("song")))
-    observed = grid.per_observing_window(grid.observed_days(identified(log)))
-    return observed.groupBy(*WINDOW_KEYS).agg(*named(counts))
+    sketched = {"sessions": "session_id", "unique_songs": "song"}
+    days = (
+        grid.observed_days(identified(log))
+        .groupBy("user_id", "day")
+        .agg(
+            F.count("*").alias("events"),
+            *(
+                _distinct_sketch(F.col(column), USER_SKETCH_BITS).alias(name)
+                for name, column in sketched.items()
+            ),
+        )
+    )
+    counts = {"observed_events": F.sum("events"), "total_sessions": _estimate(F.col("sessions"))}
+    for span in TRAILING_DAYS:
+        for name in sketched:
+            counts[f"{name}_{span}d"] = _estimate(F.when(F.col("age") < span, F.col(name)))
+    return grid.per_observing_window(days).groupBy(*WINDOW_KEYS).agg(*named(counts))

@@ -8,11 +8,13 @@ whichever of them a caller's columns do not use.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.aggregates import earliest, latest, total
-from ebbwatch.functions.numbers import encode_values, or_zero, smoothed_ratio
+from ebbwatch.functions.aggregates import earliest, latest
+from ebbwatch.functions.numbers import encode_values, smoothed_ratio
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import (
     DAYPARTS,
@@ -79,27 +81,31 @@ def day_measures(pages: Pages = PAGES) -> list[Column]:
 def _window_totals(totals: DataFrame, grid: WindowGrid) -> DataFrame:
     tenure = elapsed_seconds(F.min("first_registration")["value"], grid.obs_end())
     sums = {
-        "observed_events": total("events"),
-        "total_length": total("duration"),
+        "observed_events": F.sum("events"),
+        "total_length": F.sum("duration"),
         "level": encode_values(F.max("last_level")["value"], {"paid": 1}, default=0),
-        "days_since_reg": or_zero(tenure / SECONDS_PER_DAY),
-        **{name: total(name) for name in DAYPART_FEATURES + PAGE_FEATURES},
+        "days_since_reg": tenure / SECONDS_PER_DAY,
+        **{name: F.sum(name) for name in DAYPART_FEATURES + PAGE_FEATURES},
     }
     for days in TRAILING_DAYS:
         for measure in ("duration", "actions"):
-            sums[f"{measure}_{days}d"] = total(F.when(F.col("age") < days, F.col(measure)))
+            sums[f"{measure}_{days}d"] = F.sum(F.when(F.col("age") < days, F.col(measure)))
     return grid.per_observing_window(totals).groupBy(*WINDOW_KEYS).agg(*named(sums))
 
 
-def _window_distincts(sightings: DataFrame, grid: WindowGrid, column: str, name: str) -> DataFrame:
-    """A value counts in every span that reaches back to the last day it was seen on."""
+def _window_distincts(
+    sightings: DataFrame, grid: WindowGrid, column: str, spans: Mapping[str, int]
+) -> DataFrame:
+    """Count a value in each named span of days that reaches back to the last day it was seen on."""
+    end = grid.spec.observe_days
+    start = max(0, end - max(spans.values()))
     last_seen = (
-        grid.per_observing_window(sightings.where(F.col(column).isNotNull()))
+        grid.per_window(sightings.where(F.col(column).isNotNull()), start, end)
         .groupBy(*WINDOW_KEYS, column)
         .agg(F.min("age").alias("age"))
     )
-    spans = {f"{name}_{days}d": F.count_if(F.col("age") < days) for days in TRAILING_DAYS}
-    return last_seen.groupBy(*WINDOW_KEYS).agg(F.count("*").alias(f"total_{name}"), *named(spans))
+    counts = {name: F.count_if(F.col("age") < days) for name, days in spans.items()}
+    return last_seen.groupBy(*WINDOW_KEYS).agg(*named(counts))
 
 
 def engagement_ratios(features: DataFrame) -> DataFrame:
@@ -127,14 +133,14 @@ def features_from_days(totals: DataFrame, sightings: DataFrame, grid: WindowGrid
     not. Batch jobs pass the events themselves as sightings, and streams their stored digests.
     """
     keys = list(WINDOW_KEYS)
-    sessions = _window_distincts(sightings, grid, "session_id", "sessions")
-    songs = _window_distincts(sightings, grid, "song", "unique_songs")
-    counts = [name for name in sessions.columns + songs.columns if name not in keys]
+    songs = {f"unique_songs_{days}d": days for days in TRAILING_DAYS}
+    sessions = {f"sessions_{days}d": days for days in TRAILING_DAYS}
+    sessions["total_sessions"] = grid.spec.observe_days
     joined = (
         _window_totals(totals, grid)
-        .join(sessions, keys, "left")
-        .join(songs, keys, "left")
-        .fillna(0, counts)
+        .join(_window_distincts(sightings, grid, "session_id", sessions), keys, "left")
+        .join(_window_distincts(sightings, grid, "song", songs), keys, "left")
+        .fillna(0, list(BASE_FEATURES + TRAILING_FEATURES))
     )
     return engagement_ratios(joined).select(*keys, "observed_events", *MODEL_FEATURES)
 

@@ -14,7 +14,7 @@ def _quantile(share: float) -> str:
 _VALUES = f"""
 WITH matrix AS MATERIALIZED ({USER_FEATURE_MATRIX}),
 finite AS (
-    SELECT user_id, churned, feature, value
+    SELECT user_id, churned, feature, round_even(value * 1e9, 0) / 1e9 AS value
     FROM (SELECT user_id, churned, COLUMNS(* EXCLUDE (user_id, churned, level, gender))::DOUBLE
           FROM matrix)
     UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (user_id, churned))))

@@ -30,7 +30,8 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duration, plays and depth of every session of the training log."""
     log = stream_log(spark, table_path(data_dir, "train_log"))
-    return track_sessions(log, scratch_folder(spark, "sessions")).result().drop("start_date")
+    sessions = track_sessions(log, scratch_folder(spark, "sessions")).result()
+    return sessions.drop("micro_batch", "start_date")
 
 
 def stream_sliding_engagement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,6 +25,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return system.isFile(location)
 
 
+def any_match(spark: SparkSession, pattern: str) -> bool:
+    """Whether a glob pattern matches any file or folder."""
+    system, location = _locate(spark, pattern)
+    return bool(system.globStatus(location))
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document, replacing an earlier one."""
     system, location = _locate(spark, path)

@@ -40,12 +40,10 @@ class Table:
 
     def read(self, partitions: Iterable[object] | None = None) -> DataFrame:
         """The whole table, or some partitions of it without listing the others."""
-        wanted = [self.path] if partitions is None else map(self._folder, partitions)
-        folders = [folder for folder in wanted if files.exists(self.spark, folder)]
-        if not folders:
-            return small_frame(self.spark, [], self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
-        return reader.parquet(*folders).select(self.schema.names)
+        if partitions is None:
+            return self._read_matching(self.path)
+        alternatives = ",".join(map(str, partitions))
+        return self._read_matching(self._folder(f"{{{alternatives}}}"))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -58,6 +56,12 @@ class Table:
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition}={value}"
 
+    def _read_matching(self, pattern: str) -> DataFrame:
+        if not files.any_match(self.spark, pattern):
+            return small_frame(self.spark, [], self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        return reader.parquet(pattern).select(self.schema.names)
+
     def _writer(self, rows: DataFrame, scope: str) -> DataFrameWriter:
         # Rebalancing gathers a small partition into one file and splits a large one over tasks.
         balanced = rows.select(self.schema.names).hint("rebalance", self.partition)
@@ -99,10 +103,11 @@ class KeyedTable(Table):
     ) -> None:
         """Insert or replace rows by key. ``changes`` holds at most one row per key.
 
-        ``resolve(changes, stored)`` may drop or complete changes in view of the stored rows.
+        ``resolve(changes, stored)`` may drop or complete changes in view of the stored rows of
+        the partitions that they touch.
         """
         if not self.is_loaded():
-            self.replace_partitions(resolve(changes, self.read([])) if resolve else changes)
+            self.replace_partitions(changes)
             self._note_pending([])
             return
         self.recover()

@@ -11,12 +11,12 @@ from ebbwatch.functions.times import date_of
 from ebbwatch.operators.events import identified
 from ebbwatch.operators.joins import join_lookup
 from ebbwatch.operators.reshape import stack
-from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import KeyedTable, partition_values
 from ebbwatch.streaming.journal import Journal
 from ebbwatch.streaming.runner import LiveTable, start
 
 DAY_KEYS = ["user_id", "date"]
+DIGEST_KEYS = [*DAY_KEYS, "session_id", "artist"]
 
 
 def _digest(events: DataFrame, pages: Pages) -> DataFrame:
@@ -33,13 +33,19 @@ def _digest(events: DataFrame, pages: Pages) -> DataFrame:
     return stack([sessions, artists])
 
 
-def _user_days(digests: DataFrame) -> DataFrame:
+def _merged(digests: DataFrame) -> DataFrame:
+    """One digest from several, with each session and artist of a user-day once again."""
+    sums = digests.drop(*DIGEST_KEYS).columns
+    return digests.groupBy(DIGEST_KEYS).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _user_days(digest: DataFrame) -> DataFrame:
     page_counts = ("songs_played", "thumbs_up", "thumbs_down", "bad_pages")
-    return digests.groupBy(DAY_KEYS).agg(
+    return digest.groupBy(DAY_KEYS).agg(
         total("events").alias("daily_events"),
-        F.count_distinct("session_id").alias("daily_sessions"),
+        F.count("session_id").alias("daily_sessions"),
         *(total(name).alias(f"daily_{name}") for name in page_counts),
-        F.count_distinct("artist").alias("daily_unique_artists"),
+        F.count("artist").alias("daily_unique_artists"),
         total("length").alias("total_length"),
     )
 
@@ -58,13 +64,13 @@ def track_daily_activity(
     )
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        known = fresh = materialize(_digest(batch, pages))
-        digests.append(fresh, batch_id)
+        digests.append(_digest(batch, pages), batch_id)
+        known = fresh = digests.of_batch(batch_id)
         if batch_id > 0:
             earlier = digests.before(batch_id, partition_values(fresh, "date"))
             changed = fresh.select(DAY_KEYS).distinct()
-            spread_by = ["session_id", "artist"]
-            known = stack([fresh, join_lookup(earlier, changed, DAY_KEYS, "left_semi", spread_by)])
+            relevant = join_lookup(earlier, changed, DAY_KEYS, "left_semi", spread_by=DIGEST_KEYS)
+            known = _merged(stack([fresh, relevant]))
         table.upsert(_user_days(known))
 
     return LiveTable(start(events, apply_batch, out_dir, poll_seconds), table)

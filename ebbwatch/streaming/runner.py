@@ -18,9 +18,13 @@ class LiveTable:
     query: StreamingQuery
     table: Table
 
-    def result(self) -> DataFrame:
-        """Wait until the stream has ended, then read the table."""
+    def wait(self) -> None:
+        """Block until the stream has ended, and raise its error if it failed."""
         self.query.awaitTermination()
+
+    def result(self) -> DataFrame:
+        """The table once the stream has ended."""
+        self.wait()
         return self.table.read()
 
 

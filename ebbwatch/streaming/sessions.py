@@ -2,32 +2,21 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import date_of
-from ebbwatch.operators.sessions import SESSION_KEYS, session_rollup
+from ebbwatch.operators.sessions import SESSION_KEYS, merge_sessions, session_rollup
 from ebbwatch.sources.tables import KeyedTable
+from ebbwatch.streaming.journal import MICRO_BATCH
 from ebbwatch.streaming.runner import LiveTable, start
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
-@contextmanager
-def _state_off_heap(spark: SparkSession) -> Iterator[None]:
-    """Streams started in here keep state in RocksDB, unless the session has chosen a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _as_stored(sessions: DataFrame, batch_id: int) -> DataFrame:
+    return sessions.drop("avg_item").withColumns(
+        {MICRO_BATCH: F.lit(batch_id).cast("bigint"), "start_date": date_of("session_start")}
+    )
 
 
 def track_sessions(
@@ -35,15 +24,23 @@ def track_sessions(
 ) -> LiveTable:
     """Upsert into ``sessions`` the sessions that each micro-batch adds events to.
 
-    A session is a few numbers and may be resumed on any day, which suits Spark's state store: a
-    micro-batch looks up only its own sessions. A late event can move a session to an earlier date.
+    A stored session is all the state there is: a micro-batch's part of it is merged in. The row
+    remembers the last micro-batch that it contains, so a replay is not added twice. A late event
+    can move a session to an earlier date.
     """
-    spark = log.sparkSession
-    sessions = session_rollup(log, pages).drop("avg_item")
-    dated = sessions.withColumn("start_date", date_of("session_start"))
+    keys = list(SESSION_KEYS)
+    events = log.select(*keys, "ts", "page", "item_in_session")
+    schema = _as_stored(session_rollup(events, pages), 0).schema
     table = KeyedTable(
-        spark, f"{out_dir}/sessions", dated.schema, "start_date", SESSION_KEYS, movable=True
+        log.sparkSession, f"{out_dir}/sessions", schema, "start_date", keys, movable=True
     )
-    with _state_off_heap(spark):
-        query = start(dated, lambda changed, _: table.upsert(changed), out_dir, poll_seconds)
-    return LiveTable(query, table)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        def merged_in(parts: DataFrame, stored: DataFrame) -> DataFrame:
+            new = parts.join(stored.where(F.col(MICRO_BATCH) == batch_id), keys, "left_anti")
+            so_far = stored.join(new, keys, "left_semi")
+            return _as_stored(merge_sessions(new.unionByName(so_far)), batch_id)
+
+        table.upsert(_as_stored(session_rollup(batch, pages), batch_id), merged_in)
+
+    return LiveTable(start(events, apply_batch, out_dir, poll_seconds), table)

@@ -50,6 +50,12 @@ def _digest(events: DataFrame, grid: WindowGrid, pages: Pages) -> DataFrame:
     return stack([sessions, songs])
 
 
+def _remember(digest: DataFrame, out_dir: str, batch_id: int) -> Journal:
+    digests = Journal.like(digest, f"{out_dir}/digests", "day")
+    digests.append(digest, batch_id)
+    return digests
+
+
 def _features(digests: DataFrame, grid: WindowGrid) -> DataFrame:
     return features_from_days(digests.where(F.col("events").isNotNull()), digests, grid)
 
@@ -77,9 +83,8 @@ def track_engagement(
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         # No engagement figure depends on songs, which would be most of the digests.
         songless = batch.withColumn("song", F.lit(None).cast("string"))
-        fresh = materialize(_digest(songless, grid, settings.pages))
-        digests = Journal.like(fresh, f"{out_dir}/digests", "day")
-        digests.append(fresh, batch_id)
+        digests = _remember(_digest(songless, grid, settings.pages), out_dir, batch_id)
+        fresh = digests.of_batch(batch_id)
         if batch_id == 0:
             features = _features(fresh, grid)
         else:
@@ -111,9 +116,8 @@ def track_risk(
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         users = distinct_users(batch)
-        known = fresh = materialize(_digest(batch, grid, settings.pages))
-        digests = Journal.like(fresh, f"{out_dir}/digests", "day")
-        digests.append(fresh, batch_id)
+        digests = _remember(_digest(batch, grid, settings.pages), out_dir, batch_id)
+        known = fresh = digests.of_batch(batch_id)
         if batch_id > 0:
             known = _with_earlier(fresh, digests, batch_id, users, grid.days_observed_by([0]))
         decided = ensemble.decide(for_all_users(users, _features(known, grid)))
