@@ -12,9 +12,9 @@ from ebbwatch.queries.shared_sql import (
     seconds,
 )
 
-INGESTED_FEED = f"SELECT DISTINCT * FROM {ACCEPTED_FEED}"
+STREAM_INGEST_FEED = f"SELECT DISTINCT * FROM {ACCEPTED_FEED}"
 
-DAILY_ACTIVITY = f"""
+STREAM_DAILY_ACTIVITY = f"""
 SELECT user_id, ts::DATE AS date, count(*) AS daily_events,
        count(DISTINCT session_id) AS daily_sessions, {rows_where(PLAY)} AS daily_songs_played,
        {page_rows("Thumbs Up")} AS daily_thumbs_up,
@@ -25,7 +25,7 @@ FROM {TRAIN_EVENTS}
 GROUP BY ALL
 """
 
-SESSIONS = f"""
+STREAM_SESSIONS = f"""
 SELECT user_id, session_id, min(ts) AS session_start, max(ts) AS session_end,
        {seconds("min(ts)", "max(ts)")} AS duration_seconds, count(*) AS event_count,
        {rows_where(PLAY)} AS songs_played, max(item_in_session) AS max_item
@@ -34,7 +34,7 @@ WHERE session_id IS NOT NULL
 GROUP BY user_id, session_id
 """
 
-SLIDING_ENGAGEMENT = f"""
+STREAM_SLIDING_ENGAGEMENT = f"""
 WITH window_ends AS (
     SELECT {AS_OF} + to_days(7 * unnest(range(first_day // 7 - 1, last_day // 7 + 5))) AS obs_end
     FROM (SELECT date_diff('day', {AS_OF}, min(ts)) AS first_day,

@@ -41,3 +41,13 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             pairs = zip(actual.to_pylist(), expected.to_pylist())
             first, second = next((a, b) for a, b in pairs if a[name] != b[name])
             raise AssertionError(f"{name} differs:\n{first}\n{second}")
+
+
+def read_csv_folder(folder: Path, header: str) -> list[tuple[int, ...]]:
+    """The sorted integer rows of a folder's CSV files, each of which must start with ``header``."""
+    rows = []
+    for path in folder.glob("*.csv"):
+        first, *lines = path.read_text().splitlines()
+        assert first == header
+        rows += [tuple(map(int, line.split(","))) for line in lines]
+    return sorted(rows)

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from ebbwatch.operators import joins, ranking
 from ebbwatch.session import build_session
+from tests.made_up import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
 
@@ -44,3 +45,9 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     yield
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """A data folder of made-up tables full of nulls, ties, repeats and boundary values."""
+    return str(write_odd_tables(tmp_path_factory.mktemp("odd")))
