@@ -18,6 +18,7 @@ from ebbwatch.session import build_session
 from ebbwatch.settings import DEFAULTS, QUICK, Settings
 from ebbwatch.sources.feed import stream_feed
 from ebbwatch.sources.logs import read_log, stream_log
+from ebbwatch.sources.scratch import temporary_tables
 from ebbwatch.sources.tables import store
 from ebbwatch.streaming.daily import track_daily_activity
 from ebbwatch.streaming.ingest import ingest_feed
@@ -48,7 +49,9 @@ def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
 
 def _score(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Flag a log's users with a saved ensemble."""
-    scoring.score_with_saved_model(spark, args.model, args.log, settings.as_of, args.out, settings)
+    scoring.score_with_saved_model(
+        spark, args.model, args.log, settings.as_of, args.out, settings.epoch_unit
+    )
 
 
 def _publish(spark: SparkSession, args: Namespace, _: Settings) -> None:
@@ -64,13 +67,13 @@ def _train_sequences(spark: SparkSession, args: Namespace, settings: Settings) -
 def _training_curve(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Follow the sequence network's loss and accuracy through its training passes."""
     curve = sequence_training.training_curve(_log(spark, args, settings), settings)
-    store(curve, f"{args.out}/training_curve").orderBy("pass_no").show(settings.sequences.passes)
+    store(curve, args.out, "training_curve").orderBy("pass_no").show(settings.sequences.passes)
 
 
 def _compare_models(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Weigh the sequence network against the boosted ensemble."""
     families = comparison.compare_model_families(_log(spark, args, settings), settings)
-    store(families, f"{args.out}/model_families").show(vertical=True)
+    store(families, args.out, "model_families").show(vertical=True)
 
 
 def _normalize_feed(spark: SparkSession, args: Namespace, _: Settings) -> None:
@@ -91,7 +94,7 @@ def _order_log(spark: SparkSession, args: Namespace, settings: Settings) -> None
 def _sketch_log(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Refresh a log's daily sketches, and estimate its distinct counts from them."""
     estimates = upkeep.refresh_distinct_counts(_log(spark, args, settings), args.out)
-    store(estimates, f"{args.out}/distinct_counts")
+    store(estimates, args.out, "distinct_counts")
 
 
 def _stream_feed(spark: SparkSession, args: Namespace, _: Settings) -> None:
@@ -118,7 +121,7 @@ def _stream_engagement(spark: SparkSession, args: Namespace, settings: Settings)
 def _stream_risk(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep each user's risk score current with a saved ensemble."""
     log = stream_log(spark, args.log)
-    track_risk(log, args.model, args.out, settings, args.poll_seconds).wait()
+    track_risk(log, args.model, args.out, settings.as_of, args.poll_seconds).wait()
 
 
 _OPTIONS = {
@@ -183,13 +186,15 @@ def _settings(args: Namespace) -> Settings:
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one job. Returns 0, or 2 after a one-line message if its input or settings are at fault."""
+    """Run one job. Returns 0, or 2 with a message if its input or settings are at fault."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("ebbwatch").setLevel(logging.INFO)
     try:
         settings = _settings(args)
-        args.job(SparkSession.getActiveSession() or build_session(args.cores), args, settings)
+        spark = SparkSession.getActiveSession() or build_session(args.cores)
+        with temporary_tables(spark):
+            args.job(spark, args, settings)
     except EbbwatchError as error:
         print(f"ebbwatch: {error}", file=sys.stderr)
         return 2

@@ -7,7 +7,7 @@ probability.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from statistics import fmean
 
 from py4j.protocol import Py4JJavaError
@@ -17,37 +17,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import SavedModelError
+from ebbwatch.functions.pages import Pages
 from ebbwatch.models.boosting import TreeParams, fit_boosted, with_feature_vector
 from ebbwatch.models.fitting import concurrently, with_probability
 from ebbwatch.operators.decisions import DEFAULT_INACTIVE_RATE, DEFAULT_THRESHOLD, decide_churn
-from ebbwatch.settings import TrainingSpec
+from ebbwatch.settings import DEFAULTS, Settings, WindowSpec
 from ebbwatch.sources import files
 from ebbwatch.sources.frames import small_frame
 
-_MANIFEST_FIELDS = ("seeds", "features", "threshold", "inactive_rate")
+_MANIFEST_FIELDS = ("seeds", "features", "windows", "pages", "threshold", "inactive_rate")
 
 
 @dataclass(frozen=True)
 class Ensemble:
-    """The fitted ``members`` by seed, and all that is needed to decide about a user with them."""
+    """The fitted ``members`` by seed, and all that is needed to decide about a user with them.
+
+    That includes the ``windows`` and ``pages`` of training, so that a later run measures its
+    features the same way whatever its own settings are.
+    """
 
     members: Mapping[int, GBTClassificationModel]
     features: Sequence[str]
+    windows: WindowSpec
+    pages: Pages
     threshold: float = DEFAULT_THRESHOLD
     inactive_rate: float = DEFAULT_INACTIVE_RATE
 
     @classmethod
     def fit(
-        cls, examples: DataFrame, features: Sequence[str], params: TreeParams, spec: TrainingSpec
+        cls, examples: DataFrame, features: Sequence[str], params: TreeParams, settings: Settings
     ) -> Ensemble:
         """Fit one member per seed on all examples, whose vector holds ``features``."""
         members = concurrently(
             examples.sparkSession,
             lambda seed: (seed, fit_boosted(examples, params, seed)),
-            spec.member_seeds,
-            spec.parallel_fits,
+            settings.training.member_seeds,
+            settings.training.parallel_fits,
         )
-        return cls(dict(members), list(features))
+        return cls(dict(members), list(features), settings.windows, settings.pages)
 
     def member_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``score_<seed>`` for each member. A feature that ``rows`` lacks counts as 0."""
@@ -67,10 +74,10 @@ class Ensemble:
 
     def importances(self, count: int = 15) -> list[dict]:
         """The features with the highest mean share of split gain, with each member's own share."""
-        shares = {
-            f"importance_{seed}": dict(zip(self.features, model.featureImportances.toArray().tolist()))
-            for seed, model in self.members.items()
-        }
+        shares = {}
+        for seed, member in self.members.items():
+            gains = member.featureImportances.toArray().tolist()
+            shares[f"importance_{seed}"] = dict(zip(self.features, gains))
         mean = {name: fmean(member[name] for member in shares.values()) for name in self.features}
         best = sorted(self.features, key=lambda name: (-mean[name], name))[:count]
         return [
@@ -101,6 +108,8 @@ class Ensemble:
         manifest = {
             "seeds": list(self.members),
             "features": list(self.features),
+            "windows": asdict(self.windows),
+            "pages": asdict(self.pages),
             "threshold": self.threshold,
             "inactive_rate": self.inactive_rate,
         }
@@ -125,8 +134,15 @@ class Ensemble:
                 raise SavedModelError(f"{complaint} was fitted on other features")
             return seed, member
 
-        members = dict(concurrently(spark, load_member, seeds, len(seeds)))
-        return cls(members, features, manifest["threshold"], manifest["inactive_rate"])
+        trained = DEFAULTS.updated({name: manifest[name] for name in ("windows", "pages")})
+        return cls(
+            members=dict(concurrently(spark, load_member, seeds, len(seeds))),
+            features=features,
+            windows=trained.windows,
+            pages=trained.pages,
+            threshold=manifest["threshold"],
+            inactive_rate=manifest["inactive_rate"],
+        )
 
 
 def _manifest_path(folder: str) -> str:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -29,7 +30,8 @@ def pin_examples(examples: DataFrame, keys: Sequence[str], size: int) -> DataFra
     losing an executor.
     """
     cores = examples.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
+    worthwhile = min(cores, size // MIN_PARTITION_ROWS)
+    partitions = max(1, worthwhile, math.ceil(size / MAX_PARTITION_ROWS))
     return checkpoint(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
@@ -38,7 +40,10 @@ def concurrently(
 ) -> list[Result]:
     """Submit each item's Spark jobs from its own thread, so that they fill each other's pauses."""
     with ThreadPoolExecutor(at_once) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
         return [future.result() for future in running]
 
 

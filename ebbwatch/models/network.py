@@ -65,12 +65,13 @@ class SequenceTrainer:
         spec: SequenceSpec,
         seed: int,
     ) -> SequenceTrainer:
-        """Prepare ``sequences`` of both classes. The perceptron takes no weights, so rows repeat."""
+        """Prepare ``sequences`` of both classes. Rows repeat, as the network takes no weights."""
         positives, negatives = class_sizes(sequences)
         weight = negatives / positives
         vectors = with_sequence_vector(sequences.select(*keys, "churned", "steps"), scaler)
         evened = even_out_classes(vectors, keys, weight, seed)
-        return cls(pin_examples(evened, keys, 2 * max(positives, negatives)), scaler, weight, spec, seed)
+        examples = pin_examples(evened, keys, size=2 * max(positives, negatives))
+        return cls(examples, scaler, weight, spec, seed)
 
     def fit(self) -> SequenceModel:
         """Train for all passes without a break."""

@@ -86,9 +86,10 @@ def cross_validate(
     """Each candidate's exact ROC area on each fold."""
     folds, at_once = settings.search.folds, settings.training.parallel_fits
     scored = materialize(out_of_fold_scores(examples, candidates, folds, settings.seed, at_once))
-    areas = roc_auc(scored, ["candidate", "fold"]).collect()
-    by_fold = {(row.candidate, row.fold): row.auc for row in areas}
-    return [[by_fold.get((index, fold)) for fold in range(folds)] for index in range(len(candidates))]
+    areas: list[list[float | None]] = [[None] * folds for _ in candidates]
+    for row in roc_auc(scored, ["candidate", "fold"]).collect():
+        areas[row.candidate][row.fold] = row.auc
+    return areas
 
 
 def _study_id(examples: DataFrame, features: Sequence[str], settings: Settings) -> str:

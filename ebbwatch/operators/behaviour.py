@@ -200,10 +200,10 @@ def _summary() -> dict[str, Column]:
 
 
 def _activity() -> dict[str, Column]:
-    has_sessions = F.col("num_sessions") > 0
+    songs_per_session = F.when(F.col("num_sessions") > 0, F.col("plays_per_playing_session"))
     return {
         **_volume(),
-        "avg_songs_per_session": F.when(has_sessions, F.col("plays_per_playing_session")).otherwise(0),
+        "avg_songs_per_session": songs_per_session.otherwise(0),
         "avg_time_between_sessions_seconds": F.col("mean_gap"),
         "songs_per_day": ratio_or_zero("plays", "days_active"),
         "sessions_per_day": ratio_or_zero("num_sessions", "days_active"),

@@ -74,7 +74,9 @@ def quantile_trim(
 
 def trimmed_class_means(trimmed: DataFrame) -> DataFrame:
     """Size and mean of each feature and class of ``quantile_trim``'s values."""
-    return trimmed.groupBy(BY_CLASS).agg(F.count("*").alias("n"), F.avg("value").alias("mean_value"))
+    return trimmed.groupBy(BY_CLASS).agg(
+        F.count("*").alias("n"), F.avg("value").alias("mean_value")
+    )
 
 
 def feature_density(trimmed: DataFrame, points: int = 200) -> DataFrame:
@@ -177,10 +179,11 @@ def churn_crosstab(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEAT
 def class_histograms(matrix: DataFrame, features: Sequence[str], bins: int = 20) -> DataFrame:
     """A density histogram per feature and class over the complete rows, each on its own range."""
     complete = settle_features(complete_rows(matrix, features), features)
-    size = F.sum("row_count").over(Window.partitionBy(*BY_CLASS))
+    size = F.sum("row_count").over(Window.partitionBy(COLUMN_NO, "churned"))
     area = size * (F.col("bin_high") - F.col("bin_low"))
-    binned = name_columns(equal_width_bins(complete, features, bins, ["churned"]), features, "feature")
-    return binned.withColumn("density", F.try_divide("row_count", area))
+    binned = equal_width_bins(complete, features, bins, by=["churned"])
+    densities = binned.withColumn("density", F.try_divide("row_count", area))
+    return name_columns(densities, features, "feature")
 
 
 def top_by_mean_gap(matrix: DataFrame, count: int = 15) -> DataFrame:

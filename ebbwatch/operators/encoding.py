@@ -8,10 +8,10 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from ebbwatch.errors import TrainingDataError
 from ebbwatch.functions.numbers import flag, is_floating, settled
+from ebbwatch.operators.reshape import text_array
 
 # A text column with more values than this is an id, not a category, and is refused.
 MAX_CATEGORIES = 10_000
@@ -68,23 +68,25 @@ class OneHotEncoder:
     @property
     def features(self) -> list[str]:
         """The name of each position of ``encode``'s array."""
-        return [*self.numeric, *(f"{column}_{value}" for column, value in self._indicators())]
+        learned = self.categories.items()
+        return [*self.numeric, *(f"{name}_{value}" for name, values in learned for value in values)]
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Add the array ``encoded``. Null and unseen values set no indicator."""
-        indicators = [flag(F.col(column) == value) for column, value in self._indicators()]
-        encoded = F.array(*self.numeric, *indicators).cast("array<double>")
-        numbers = sanitize_features(align_features(rows, self.numeric), self.numeric)
-        return numbers.withColumn("encoded", encoded)
+        numbers = F.array(*self.numeric).cast("array<double>")
+        encoded = F.concat(numbers, *map(self._indicators, self.categories))
+        finite = sanitize_features(align_features(rows, self.numeric), self.numeric)
+        return finite.withColumn("encoded", encoded)
 
     def encode_long(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         """One row per input row and feature, with the feature's name and its place from 1."""
         return self.encode(rows).select(*keys, F.posexplode("encoded")).select(
             *keys,
-            F.get(F.lit(self.features), F.col("pos")).alias("feature"),
+            F.get(text_array(self.features), F.col("pos")).alias("feature"),
             (F.col("pos") + 1).alias("feature_no"),
             F.col("col").alias("feature_value"),
         )
 
-    def _indicators(self) -> list[tuple[str, str]]:
-        return [(column, value) for column, values in self.categories.items() for value in values]
+    def _indicators(self, column: str) -> Column:
+        values = text_array(self.categories[column])
+        return F.transform(values, lambda value: flag(F.col(column) == value).cast("double"))

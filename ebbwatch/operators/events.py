@@ -21,6 +21,7 @@ from ebbwatch.functions.times import (
 from ebbwatch.operators.joins import join_lookup
 from ebbwatch.operators.ranking import with_row_number
 from ebbwatch.operators.reshape import named
+from ebbwatch.sources.scratch import materialize
 
 
 def identified(log: DataFrame) -> DataFrame:
@@ -82,7 +83,8 @@ def events_of(log: DataFrame, users: DataFrame) -> DataFrame:
 
 def user_events(log: DataFrame, users: DataFrame) -> DataFrame:
     """The listed users' full histories, each numbered in time order as ``history_no``."""
-    return with_row_number(events_of(log, users), "history_no", EVENT_ORDER, ["user_id"])
+    histories = materialize(events_of(log, users))
+    return with_row_number(histories, "history_no", EVENT_ORDER, ["user_id"])
 
 
 def min_active_days(rows: DataFrame, day: Column, minimum: int) -> DataFrame:

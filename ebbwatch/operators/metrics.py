@@ -52,7 +52,7 @@ def _pair_share(negatives_per_positive: Column) -> Column:
 
 
 def roc_auc(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """The exact area under each group's ROC curve, ties counting half; null without both classes."""
+    """Each group's exact area under the ROC curve, ties counting half; null with one class."""
     rows = usable(scored)
     per_score = rows.groupBy(*group, "score").agg(*_class_counts())
     running = ShardedOrder.of(rows, group, ["score"]).running_totals(
@@ -124,7 +124,7 @@ def _operating_points(scored: DataFrame, group: Sequence[str]) -> DataFrame:
 
 
 def pr_curve(scored: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Precision and recall at every distinct score; recall is null for a group without positives."""
+    """Precision and recall at every distinct score; recall is null without positives."""
     return _operating_points(scored, group).drop("f1")
 
 

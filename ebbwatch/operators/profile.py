@@ -103,7 +103,8 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     schema, x, y = rows.schema, F.col("x"), F.col("y")
     triangle = itertools.combinations_with_replacement(range(len(columns)), 2)
     cells = F.array(*(F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in triangle))
-    off_diagonal = F.when(F.col("a") != F.col("b"), F.sqrt(F.regr_r2(x, y)))
+    off_diagonal = F.least(F.sqrt(F.regr_r2(x, y)), F.lit(1.0))
+    strength = F.when(F.col("a") == F.col("b"), 1.0).otherwise(off_diagonal)
     measured = (
         rows.select(F.array(*(as_number(schema[name]) for name in columns)).alias("numbers"))
         .select("numbers", F.inline(cells))
@@ -112,7 +113,7 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         .groupBy("a", "b")
         .agg(
             F.count("*").alias("pair_rows"),
-            F.when(varies(x) & varies(y), F.least(off_diagonal, F.lit(1.0))).alias("abs_correlation"),
+            F.when(varies(x) & varies(y), strength).alias("abs_correlation"),
         )
     )
     matrix = small_frame(

@@ -33,21 +33,42 @@ from ebbwatch.sources.scratch import materialize
 FINE_SHARDS = 1_024
 
 
-def _sharded_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
-    values, size = melt_present(rows, columns, by), rows.count()
-    shards = shard_count(size, FINE_SHARDS)
-    if shards == 1:
-        return values.withColumn(SHARD, F.lit(0))
+def _sharded_values(
+    rows: DataFrame, columns: Sequence[str], by: Sequence[str], size: int, shards: int
+) -> DataFrame:
+    group = [COLUMN_NO, *by]
     cuts = materialize(
         melt_present(sample_for_cuts(rows, size, shards), columns, by)
-        .groupBy(COLUMN_NO, *by)
+        .groupBy(group)
         .agg(F.sort_array(F.collect_list("value")).alias("sample"))
-        .select(COLUMN_NO, *by, evenly_spaced("sample", shards).alias("cuts"))
+        .select(*group, evenly_spaced("sample", shards).alias("cuts"))
     )
-    with_cuts = values.join(F.broadcast(cuts), [COLUMN_NO, *by], "left")
+    with_cuts = melt_present(rows, columns, by).join(F.broadcast(cuts), group, "left")
     return with_cuts_passed(with_cuts, SHARD, "value", "cuts", shards - 1).drop("cuts")
 
 
+def _tally_holding_shards(sharded: DataFrame, group: list[str], wanted: Column) -> DataFrame:
+    """Rows per value in the shards that hold a wanted position, with the rows ``below`` those."""
+    across = Window.partitionBy(group).orderBy(SHARD)
+    below, count = F.col("below"), F.col("count")
+    holders = (
+        sharded.groupBy(*group, SHARD)
+        .count()
+        .withColumn("below", or_zero(F.sum(count).over(before(across))))
+        .withColumn("n", F.sum(count).over(throughout(across)))
+        .where(F.exists(wanted, lambda position: position.between(below + 1, below + count)))
+        .drop("count")
+    )
+    held = sharded.join(F.broadcast(holders), [*group, SHARD])
+    return held.groupBy(*holders.columns, "value").count()
+
+
+def _tally_single_shard(values: DataFrame, group: list[str]) -> DataFrame:
+    size = F.sum("count").over(Window.partitionBy(group))
+    tallies = values.groupBy(*group, "value").count()
+    return tallies.withColumns({SHARD: F.lit(0), "below": F.lit(0), "n": size})
+
+
 def order_statistics(
     rows: DataFrame,
     columns: Sequence[str],
@@ -59,25 +80,19 @@ def order_statistics(
     ``positions`` maps ``n`` to positions from 1. ``rows`` is read several times.
     """
     group, wanted = [COLUMN_NO, *by], F.array(*positions(F.col("n")))
-    sharded = _sharded_values(rows, columns, by)
-    across = Window.partitionBy(*group).orderBy(SHARD)
+    size = rows.count()
+    shards = shard_count(size, FINE_SHARDS)
+    if shards == 1:
+        tallies = _tally_single_shard(melt_present(rows, columns, by), group)
+    else:
+        sharded = _sharded_values(rows, columns, by, size, shards)
+        tallies = _tally_holding_shards(sharded, group, wanted)
     within = Window.partitionBy(*group, SHARD).orderBy("value")
-    below, count = F.col("below"), F.col("count")
-    holders = (
-        sharded.groupBy(*group, SHARD)
-        .count()
-        .withColumn("below", or_zero(F.sum(count).over(before(across))))
-        .withColumn("n", F.sum(count).over(throughout(across)))
-        .where(F.exists(wanted, lambda position: position.between(below + 1, below + count)))
-        .drop("count")
-    )
+    reach, count = F.col("reach"), F.col("count")
     return (
-        sharded.join(F.broadcast(holders), [*group, SHARD])
-        .groupBy(*holders.columns, "value")
-        .count()
-        .withColumn("reach", below + F.sum(count).over(up_to_here(within)))
+        tallies.withColumn("reach", F.col("below") + F.sum(count).over(up_to_here(within)))
         .select("*", F.posexplode(wanted).alias("pick", "position"))
-        .where(F.col("position").between(F.col("reach") - count + 1, F.col("reach")))
+        .where(F.col("position").between(reach - count + 1, reach))
         .groupBy(*group, "n")
         .agg(F.sort_array(F.collect_list(F.struct("pick", "value")))["value"].alias("picks"))
     )

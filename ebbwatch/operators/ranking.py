@@ -15,6 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.numbers import or_zero
+
 SHARD = "_shard"
 
 MIN_SHARD_ROWS = 5_000
@@ -90,27 +92,17 @@ class ShardedOrder:
 
         The order must be unique within a group.
         """
-        sharded = self._assign(rows)
-        across, within = self._across_shards(), self._within_shard()
-        carried, results = [], []
+        sharded, within, results = self._assign(rows), self._within_shard(), []
+        if self.shards > 1:
+            sharded = self._attach(sharded, self._sums_elsewhere(sharded, amounts))
         for name, amount in amounts.items():
-            carried += [
-                F.sum(name).over(before(across)).alias(f"_before_{name}"),
-                F.sum(name).over(throughout(across)).alias(f"_total_{name}"),
-            ]
             so_far = F.sum(amount).over(up_to_here(within))
-            in_shard = F.sum(amount).over(throughout(within))
-            results += [
-                (F.coalesce(f"_before_{name}", F.lit(0)) + so_far).alias(name),
-                F.coalesce(f"_total_{name}", in_shard).alias(f"{name}_total"),
-            ]
-        sums = sharded.groupBy(*self.group, SHARD).agg(
-            *(F.sum(amount).alias(name) for name, amount in amounts.items())
-        )
-        # Only a shard's first and last group can reach into another: two rows per shard at most.
-        spread = (F.count("*").over(throughout(across)) > 1).alias("_spread")
-        carry = sums.select(*self.group, SHARD, *carried, spread).where("_spread").drop("_spread")
-        return self._attach(sharded, carry).select(*rows.columns, *results)
+            whole = F.sum(amount).over(throughout(within))
+            if self.shards > 1:
+                so_far = so_far + or_zero(f"_before_{name}")
+                whole = F.coalesce(f"_whole_{name}", whole)
+            results += [so_far.alias(name), whole.alias(f"{name}_total")]
+        return sharded.select(*rows.columns, *results)
 
     def previous(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the previous row's value of the first order column, which must not be null."""
@@ -129,7 +121,8 @@ class ShardedOrder:
         keyed = rows.withColumns(
             {"_key": F.struct(*self.group, *self.order), "_cuts": self.cuts.scalar()}
         )
-        return with_cuts_passed(keyed, SHARD, "_key", "_cuts", self.shards - 1).drop("_key", "_cuts")
+        placed = with_cuts_passed(keyed, SHARD, "_key", "_cuts", self.shards - 1)
+        return placed.drop("_key", "_cuts")
 
     def _within_shard(self) -> WindowSpec:
         """A group's rows inside one shard, in order."""
@@ -139,6 +132,26 @@ class ShardedOrder:
         """A group's per-shard summaries, in order: at most ``MAX_SHARDS`` rows."""
         return Window.partitionBy(*self.group).orderBy(SHARD)
 
+    def _sums_elsewhere(self, sharded: DataFrame, amounts: Mapping[str, Column]) -> DataFrame:
+        """For groups that span shards, the sums over the earlier shards and over all of them.
+
+        Only a shard's first and last group can reach into another: two rows per shard at most.
+        """
+        across, carried = self._across_shards(), []
+        for name in amounts:
+            carried += [
+                F.sum(name).over(before(across)).alias(f"_before_{name}"),
+                F.sum(name).over(throughout(across)).alias(f"_whole_{name}"),
+            ]
+        spans = (F.count("*").over(throughout(across)) > 1).alias("_spans")
+        return (
+            sharded.groupBy(*self.group, SHARD)
+            .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+            .select(*self.group, SHARD, *carried, spans)
+            .where("_spans")
+            .drop("_spans")
+        )
+
     def _attach(self, sharded: DataFrame, carry: DataFrame) -> DataFrame:
         """Join by group and shard. ``carry`` has at most ``2 * MAX_SHARDS`` rows."""
         cell = F.struct(*self.group, SHARD)

@@ -60,20 +60,14 @@ def mutual_information(examples: DataFrame, features: Sequence[str]) -> DataFram
 def select_top_features(
     examples: DataFrame, candidates: Sequence[str], count: int, always: Sequence[str] = ()
 ) -> DataFrame:
-    """The ``count`` most informative candidates by rank, followed by the features ``always`` kept."""
+    """The ``count`` most informative candidates by rank, then the features ``always`` kept."""
     order = [F.round("mutual_info", NOISE_DECIMALS).desc(), "feature"]
     best = top_rows(mutual_information(examples, candidates), count, "feature_rank", *order)
     # Attached to one example, so that without examples nothing is selected.
-    kept = examples.limit(1).select(F.posexplode(text_array(always)))
-    first_free_rank = min(count, len(candidates)) + 1
-    return stack(
-        [
-            best.select("feature", "feature_rank", "mutual_info"),
-            kept.select(
-                F.col("col").alias("feature"), (F.col("pos") + first_free_rank).alias("feature_rank")
-            ),
-        ]
-    )
+    kept = examples.limit(1).select(F.posexplode(text_array(always)).alias("pos", "feature"))
+    rank = F.col("pos") + min(count, len(candidates)) + 1
+    ranked = stack([best, kept.withColumn("feature_rank", rank)])
+    return ranked.select("feature", "feature_rank", "mutual_info")
 
 
 def in_original_order(selected: DataFrame, features: Sequence[str]) -> list[str]:

@@ -150,10 +150,11 @@ class SequenceScaler:
         """Replace each step by ``(scaled_length, scaled_sessions, mask)``."""
 
         def scaled(step: Column) -> Column:
-            length, sessions = (_usable(step[channel]) for channel in CHANNELS)
+            length = _usable(step["total_length"]) - self.length_mean
+            sessions = _usable(step["num_sessions"]) - self.sessions_mean
             return F.struct(
-                ((length - self.length_mean) / self.length_deviation).alias("scaled_length"),
-                ((sessions - self.sessions_mean) / self.sessions_deviation).alias("scaled_sessions"),
+                (length / self.length_deviation).alias("scaled_length"),
+                (sessions / self.sessions_deviation).alias("scaled_sessions"),
                 step["mask"].alias("mask"),
             )
 

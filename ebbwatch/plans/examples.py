@@ -94,5 +94,5 @@ def write_selected_examples(
     """Write ``examples``, cut down to keys, label and selected features; returns the ranking."""
     ranking = materialize(rank_features(examples, settings))
     features = in_original_order(ranking, MODEL_FEATURES)
-    store(examples.select(*WINDOW_KEYS, "churned", *features), f"{out_dir}/examples")
+    store(examples.select(*WINDOW_KEYS, "churned", *features), out_dir, "examples")
     return ranking

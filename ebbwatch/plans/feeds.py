@@ -27,7 +27,7 @@ def normalize_feed(spark: SparkSession, feed_path: str, out_dir: str) -> DataFra
     typed = with_event_date(accepted(judged))
     events = Table(spark, f"{out_dir}/events", typed.schema, "event_date")
     events.overwrite(typed)
-    quarantine = store(rejected(judged), f"{out_dir}/quarantine")
+    quarantine = store(rejected(judged), out_dir, "quarantine")
     stored = events.read().drop("event_date").withColumn("status", F.lit("ok"))
     return stack([stored, without_texts(quarantine)])
 

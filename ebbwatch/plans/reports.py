@@ -19,7 +19,7 @@ logger = logging.getLogger(__name__)
 def _store_all(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
     stored = {}
     for name, table in tables.items():
-        stored[name] = store(table, f"{out_dir}/{name}")
+        stored[name] = store(table, out_dir, name)
         logger.info("wrote %s/%s", out_dir, name)
     return stored
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,25 +10,23 @@ from ebbwatch.models.ensemble import Ensemble
 from ebbwatch.operators.decisions import decide_runs
 from ebbwatch.operators.window_features import ACTIVITY_FLAG, scoring_frame
 from ebbwatch.operators.windows import WindowGrid
-from ebbwatch.settings import DEFAULTS, Settings
+from ebbwatch.settings import DEFAULTS
 from ebbwatch.sources.logs import read_log
 from ebbwatch.sources.predictions import write_predictions, write_run_predictions
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import store
 
 
-def score_users(
-    ensemble: Ensemble, log: DataFrame, out_dir: str, settings: Settings = DEFAULTS
-) -> DataFrame:
-    """Decide about every user of the log as of the scoring time.
+def score_users(ensemble: Ensemble, log: DataFrame, as_of: datetime, out_dir: str) -> DataFrame:
+    """Decide about every user of the log as of the given time.
 
     Writes ``scores`` as Parquet and ``predictions`` as CSV under ``out_dir``; returns the scores.
     """
-    grid = WindowGrid.ending_at(settings.as_of, settings.windows)
-    decided = ensemble.decide(scoring_frame(log, grid, settings.pages))
+    grid = WindowGrid.ending_at(as_of, ensemble.windows)
+    decided = ensemble.decide(scoring_frame(log, grid, ensemble.pages))
     columns = ["user_id", ACTIVITY_FLAG, "risk_score", "target"]
-    scores = store(decided.select(columns), f"{out_dir}/scores")
-    write_predictions(scores, f"{out_dir}/predictions")
+    scores = store(decided.select(columns), out_dir, "scores")
+    write_predictions(scores, out_dir)
     return scores
 
 
@@ -39,11 +36,11 @@ def score_with_saved_model(
     log_path: str,
     as_of: datetime,
     out_dir: str,
-    settings: Settings = DEFAULTS,
+    epoch_unit: str = DEFAULTS.epoch_unit,
 ) -> DataFrame:
     """``score_users`` from a saved ensemble alone, without the training log or another fit."""
-    log = read_log(spark, log_path, settings.epoch_unit)
-    return score_users(Ensemble.load(spark, model_dir), log, out_dir, replace(settings, as_of=as_of))
+    log = read_log(spark, log_path, epoch_unit)
+    return score_users(Ensemble.load(spark, model_dir), log, as_of, out_dir)
 
 
 def publish_predictions(
@@ -52,5 +49,5 @@ def publish_predictions(
     """Decide every run in a log of member probabilities, and write each run's list as CSV."""
     members, runs = spark.read.parquet(member_scores_path), spark.read.parquet(runs_path)
     decided = materialize(decide_runs(members, runs))
-    write_run_predictions(decided, f"{out_dir}/runs")
+    write_run_predictions(decided, out_dir)
     return decided

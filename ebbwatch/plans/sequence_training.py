@@ -72,8 +72,8 @@ def train_and_score(
     files.write_json(spark, f"{out_dir}/report.json", report)
 
     decided = score_sequences(model, scoring_log, settings.sequences.steps)
-    scores = store(decided, f"{out_dir}/scores")
-    write_predictions(scores, f"{out_dir}/predictions", id_name="userId")
+    scores = store(decided, out_dir, "scores")
+    write_predictions(scores, out_dir, id_name="userId")
     return scores.withColumn("holdout_auc", F.lit(holdout["auc"]))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import operator
 from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.models.boosting import TreeParams, holdout_scores
 from ebbwatch.models.ensemble import Ensemble
+from ebbwatch.models.fitting import concurrently
 from ebbwatch.models.search import best_trial, search_params
 from ebbwatch.operators.decisions import inactive_churn_rate
 from ebbwatch.operators.metrics import choose_threshold, roc_auc
@@ -49,7 +51,7 @@ def fit_untuned(
     """An ensemble without a search, on all features by default, that decides at 0.5."""
     features = features or list(MODEL_FEATURES)
     params = TreeParams.untuned(settings.search)
-    return Ensemble.fit(examples.vectors(features), features, params, settings.training)
+    return Ensemble.fit(examples.vectors(features), features, params, settings)
 
 
 def train(
@@ -69,15 +71,18 @@ def train(
     best = best_trial(search_params(vectors, features, settings, f"{out_dir}/search"))
     logger.info("trial %d is best, with a mean ROC area of %.4f", best.trial_no, best.mean_auc)
 
-    held_out = materialize(holdout_scores(vectors, best.params, settings.seed))
-    holdout = judge_holdout(held_out, settings)
+    def judge_one_model() -> HoldoutResult:
+        scored = holdout_scores(vectors, best.params, settings.seed)
+        return judge_holdout(materialize(scored), settings)
+
+    def fit_members() -> Ensemble:
+        return Ensemble.fit(vectors, features, best.params, settings)
+
+    holdout, members = concurrently(spark, operator.call, [judge_one_model, fit_members], at_once=2)
     logger.info("hold-out: %s", holdout)
 
-    ensemble = replace(
-        Ensemble.fit(vectors, features, best.params, settings.training),
-        threshold=holdout.threshold,
-        inactive_rate=inactive_churn_rate(examples.unbalanced).first().inactive_rate,
-    )
+    inactive_rate = inactive_churn_rate(examples.unbalanced).first().inactive_rate
+    ensemble = replace(members, threshold=holdout.threshold, inactive_rate=inactive_rate)
     ensemble.save(spark, f"{out_dir}/model")
     report = {
         "windows": examples.grid.count,
@@ -107,7 +112,7 @@ def train_and_score(
     training_log = read_log(spark, train_path, settings.epoch_unit)
     scoring_log = read_log(spark, score_path, settings.epoch_unit)
     ensemble, holdout = train(training_log, out_dir, settings)
-    scores = score_users(ensemble, scoring_log, out_dir, settings)
+    scores = score_users(ensemble, scoring_log, settings.as_of, out_dir)
     return scores.withColumns(
         {"threshold": F.lit(holdout.threshold), "holdout_auc": F.lit(holdout.auc)}
     )

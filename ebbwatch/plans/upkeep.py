@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from ebbwatch.operators.events import time_ordered, with_event_date
 from ebbwatch.operators.sketches import daily_sketches, distinct_estimates
-from ebbwatch.sources.tables import Table
+from ebbwatch.sources.tables import Table, replace_output
 
 
 def write_time_ordered(log: DataFrame, out_dir: str) -> DataFrame:
@@ -18,9 +18,7 @@ def write_time_ordered(log: DataFrame, out_dir: str) -> DataFrame:
     ranked = time_ordered(with_event_date(log))
     copy = Table(log.sparkSession, f"{out_dir}/ordered", ranked.schema, "event_date")
     in_file_order = ranked.sortWithinPartitions(copy.partition, "time_rank")
-    in_file_order.write.option("partitionOverwriteMode", "static").parquet(
-        copy.path, mode="overwrite", partitionBy=copy.partition
-    )
+    replace_output(in_file_order, copy.path, copy.partition)
     return copy.read()
 
 

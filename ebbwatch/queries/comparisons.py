@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.operators import contrasts
+from ebbwatch.operators import contrasts, encoding
 from ebbwatch.queries.cohorts import user_feature_matrix
 from ebbwatch.sources.scratch import materialize
 
@@ -13,6 +13,12 @@ def _matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(user_feature_matrix(spark, data_dir))
 
 
+def sanitize_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The numeric features as a learner needs them, with missing and infinite values as 0."""
+    matrix = user_feature_matrix(spark, data_dir).drop("level", "gender")
+    return encoding.sanitize_features(matrix, contrasts.numeric_features(matrix))
+
+
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users who were active enough to have a value for every numeric feature."""
     matrix = user_feature_matrix(spark, data_dir)

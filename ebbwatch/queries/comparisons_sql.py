@@ -40,6 +40,13 @@ correlated AS (
 )
 """
 
+_NUMBERS = "COLUMNS(* EXCLUDE (user_id, churned, level, gender))"
+
+SANITIZE_FEATURES = f"""
+SELECT user_id, churned, if(isfinite({_NUMBERS}::DOUBLE), {_NUMBERS}, 0)
+FROM ({USER_FEATURE_MATRIX})
+"""
+
 COMPLETE_ROWS = f"""
 SELECT * FROM (SELECT * EXCLUDE (level, gender) FROM ({USER_FEATURE_MATRIX}))
 WHERE COLUMNS(*) IS NOT NULL

@@ -32,7 +32,7 @@ def pr_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each candidate's threshold for the best precision at a recall of 0.55, and for the best F1."""
+    """Each candidate's threshold for the best precision at a recall of 0.55, and for best F1."""
     return metrics.choose_threshold(_holdout(spark, data_dir), BY_TRIAL)
 
 

@@ -1,7 +1,8 @@
 """DuckDB statements of the queries on logged scores."""
 
 USABLE_SCORES = """
-(SELECT * FROM holdout_scores WHERE churned IN (0, 1) AND NOT isnan(score) AND score BETWEEN 0 AND 1)
+(SELECT * FROM holdout_scores
+ WHERE churned IN (0, 1) AND NOT isnan(score) AND score BETWEEN 0 AND 1)
 """
 
 # The rank-sum form of the area, with tied scores at their mean rank.

@@ -49,6 +49,11 @@ def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile.text_profile(log, profile.text_columns(log))
 
 
+def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The profile report's table: numeric or text statistics for every data column."""
+    return profile.column_profile(train_log(spark, data_dir))
+
+
 def duplicate_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The actions that were logged more than once."""
     groups = profile.duplicate_rows(train_log(spark, data_dir))

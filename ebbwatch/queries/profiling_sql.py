@@ -16,7 +16,9 @@ _TYPES = {
     "song": "string",
     "length": "double",
 }
-_ROLES = {name: "categorical" if kind == "string" else "continuous" for name, kind in _TYPES.items()}
+_ROLES = {
+    name: "categorical" if kind == "string" else "continuous" for name, kind in _TYPES.items()
+}
 _AS_NUMBER = {
     "user_id": "user_id::DOUBLE",
     "ts": "epoch_us(ts) / 1e6",
@@ -99,6 +101,8 @@ TEXT_PROFILE = " UNION ALL ".join(
     if kind == "string"
 )
 
+COLUMN_PROFILE = f"({NUMERIC_PROFILE}) UNION ALL BY NAME ({TEXT_PROFILE})"
+
 DUPLICATE_ROWS = f"""
 SELECT min(event_id) AS first_event_id, max(event_id) AS last_event_id, user_id, ts, page,
        count(*) AS copies

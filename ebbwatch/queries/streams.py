@@ -1,4 +1,4 @@
-"""The streams, each run over a whole table until it has caught up; the result is its final table."""
+"""The streams, each run over a whole table until it has caught up, and then read back."""
 
 from __future__ import annotations
 

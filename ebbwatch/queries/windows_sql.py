@@ -123,7 +123,9 @@ SELECT count(*) AS inactive_rows, coalesce(avg(churned), 0.3) AS inactive_rate
 FROM ({WINDOW_LABELS}) ANTI JOIN ({DAYPART_COUNTS}) USING (window_id, user_id)
 """
 
-_SCORING_WINDOW = f"(SELECT 0 AS window_id, TIMESTAMP '2018-10-31' AS obs_start, {AS_OF} AS obs_end)"
+_SCORING_WINDOW = f"""
+(SELECT 0 AS window_id, TIMESTAMP '2018-10-31' AS obs_start, {AS_OF} AS obs_end)
+"""
 
 SCORING_FRAME = f"""
 SELECT user_id, {_finite("window_id", "user_id")}

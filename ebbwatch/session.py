@@ -19,6 +19,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # Lets files with nanosecond timestamps, as pandas writes them, be read as integer times.
+        "spark.sql.legacy.parquet.nanosAsLong": "true",
         # Recording a Python call site for each expression dominates the time to build wide plans.
         "spark.python.sql.dataFrameDebugging.enabled": "false",
     }

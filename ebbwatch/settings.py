@@ -92,9 +92,9 @@ class SequenceSpec:
     signup_cutoff: datetime = datetime(2018, 11, 10)
     min_active_days: int = 4
     holdout_share: float = 0.2
-    hidden_layers: tuple[int, ...] = (64, 32)
+    hidden_layers: tuple[int, ...] = (32,)
     passes: int = 20
-    updates_per_pass: int = 3
+    updates_per_pass: int = 2
 
     def __post_init__(self) -> None:
         smallest = min(self.steps, self.passes, self.updates_per_pass)

@@ -56,7 +56,9 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return judge_feed(spark.read.parquet(path))
 
 
-def stream_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def stream_feed(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """Follow and judge Parquet files that are in ``FEED_SCHEMA``."""
     return judge_feed(parquet_stream(spark, path, FEED_SCHEMA, files_per_batch))
 

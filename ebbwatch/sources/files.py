@@ -4,36 +4,47 @@ from __future__ import annotations
 
 import json
 from typing import Any
+from urllib.parse import urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def _locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+def locate(spark: SparkSession, path: str) -> tuple[Any, Any]:
+    """Hadoop's file system for ``path``, and the path as that takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a file or folder lies at ``path``."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.exists(location)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` names a single file."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     return system.isFile(location)
 
 
+def is_read_from(rows: DataFrame, folder: str) -> bool:
+    """Whether any of the files behind ``rows`` lies in ``folder``."""
+    system, location = locate(rows.sparkSession, folder)
+    if not system.exists(location):
+        return False
+    prefix = f"{system.makeQualified(location).toUri().getRawPath()}/"
+    return any(urlsplit(file).path.startswith(prefix) for file in rows.inputFiles())
+
+
 def any_match(spark: SparkSession, pattern: str) -> bool:
     """Whether a glob pattern matches any file or folder."""
-    system, location = _locate(spark, pattern)
+    system, location = locate(spark, pattern)
     return bool(system.globStatus(location))
 
 
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document, replacing an earlier one."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     stream = system.create(location, True)
     try:
         stream.write(f"{json.dumps(content, indent=2)}\n".encode())
@@ -43,7 +54,7 @@ def write_json(spark: SparkSession, path: str, content: Any) -> None:
 
 def read_json(spark: SparkSession, path: str) -> Any | None:
     """Read one JSON document; ``None`` if it is absent or its writer stopped halfway."""
-    system, location = _locate(spark, path)
+    system, location = locate(spark, path)
     if not system.exists(location):
         return None
     stream = system.open(location)

@@ -7,7 +7,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
@@ -17,5 +16,6 @@ def small_frame(
     """The records as a local table. Going through Arrow spares starting Python workers."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
-    table = pa.Table.from_pylist(list(records), to_arrow_schema(schema))
+    records = list(records)
+    table = pa.table({name: [record.get(name) for record in records] for name in schema.names})
     return spark.createDataFrame(table, schema)

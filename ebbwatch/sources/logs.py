@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import contextlib
 from collections.abc import Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,18 +135,22 @@ def read_log(spark: SparkSession, path: str, epoch_unit: str = "ms") -> DataFram
     present = raw.columns
     if "event_id" not in present:
         raw = _with_row_ids(raw)
-    renames = {
-        theirs: ours
-        for theirs, ours in EXPORT_NAMES.items()
-        if theirs in present and ours not in present
-    }
-    return conform_log(raw.withColumnsRenamed(renames) if renames else raw, epoch_unit)
+    for theirs, ours in EXPORT_NAMES.items():
+        if theirs in present:
+            raw = raw.withColumn(ours, F.col(theirs))
+    return conform_log(raw, epoch_unit)
 
 
 def parquet_stream(
     spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """Follow a folder of Parquet files, or replay a single file, as a stream."""
+    """Follow a folder of Parquet files, or replay a single file, as a stream.
+
+    A declared schema would silently give null for a column that the files lack, so the files that
+    are already there are checked first.
+    """
+    with contextlib.suppress(AnalysisException):
+        check_columns(spark.read.parquet(path).schema, schema)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only: braces make the name a pattern.
         folder, slash, name = path.rpartition("/")

@@ -6,17 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def write_predictions(decided: DataFrame, path: str, id_name: str = "id") -> None:
-    """Write ``user_id`` and ``target`` under the header ``<id_name>,target``; a rerun replaces it."""
+def write_predictions(decided: DataFrame, out_dir: str, id_name: str = "id") -> None:
+    """Write ``predictions`` with the header ``<id_name>,target``; a rerun replaces them."""
     listed = decided.select(F.col("user_id").alias(id_name), "target")
-    listed.write.csv(path, mode="overwrite", header=True)
+    listed.write.csv(f"{out_dir}/predictions", mode="overwrite", header=True)
 
 
-def write_run_predictions(decided: DataFrame, path: str) -> None:
-    """Write one ``run_id=<n>`` folder per run. Runs absent from ``decided`` are left alone."""
+def write_run_predictions(decided: DataFrame, out_dir: str) -> None:
+    """Write one folder ``runs/run_id=<n>`` per run. Runs absent from ``decided`` are left alone."""
     (
         decided.select("run_id", F.col("user_id").alias("id"), "target")
         .write.partitionBy("run_id")
         .option("partitionOverwriteMode", "dynamic")
-        .csv(path, mode="overwrite", header=True)
+        .csv(f"{out_dir}/runs", mode="overwrite", header=True)
     )

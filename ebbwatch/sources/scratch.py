@@ -5,10 +5,17 @@ from __future__ import annotations
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.errors import SettingsError
+from ebbwatch.sources import files
+
+# The tables that ``materialize`` has made inside the innermost ``temporary_tables`` block.
+_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
 
 
 @functools.cache
@@ -40,10 +47,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
-    rows.write.parquet(path)
+    rows.write.parquet(path, mode="errorifexists")
+    _made_in_block.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of the block, the tables that ``materialize`` made inside it.
+
+    For work that has written its results by then, such as a job or a stream's micro-batch.
+    """
+    made: list[str] = []
+    outer = _made_in_block.set(made)
+    try:
+        yield
+    finally:
+        _made_in_block.reset(outer)
+        for table in made:
+            system, location = files.locate(spark, table)
+            system.delete(location, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, keeping their partitions and row order as they are."""
     context = rows.sparkSession.sparkContext

@@ -8,18 +8,28 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ebbwatch.errors import SettingsError
 from ebbwatch.sources import files
 from ebbwatch.sources.frames import small_frame
 from ebbwatch.sources.scratch import materialize
 
 
-def store(rows: DataFrame, path: str) -> DataFrame:
-    """Write an unpartitioned table, replacing an earlier run's, and return it as stored."""
-    rows.write.parquet(path, mode="overwrite")
+def replace_output(rows: DataFrame, path: str, partition: str | None = None) -> None:
+    """Write ``rows`` as they are laid out, in place of an earlier run's output."""
+    if files.is_read_from(rows, path):
+        raise SettingsError(f"{path} is both an input and an output; choose another output folder")
+    writer = rows.write.option("partitionOverwriteMode", "static")
+    writer.parquet(path, mode="overwrite", partitionBy=partition)
+
+
+def store(rows: DataFrame, out_dir: str, name: str) -> DataFrame:
+    """Write the unpartitioned table ``name`` under ``out_dir``, and return it as stored."""
+    path = f"{out_dir}/{name}"
+    replace_output(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -47,11 +57,12 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
-        self._writer(rows, "static").partitionBy(self.partition).parquet(self.path)
+        replace_output(self._balanced(rows), self.path, self.partition)
 
     def replace_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         """Replace the partitions that ``rows`` fall in, or only the named subfolders of them."""
-        self._writer(rows, "dynamic").partitionBy(self.partition, *subfolders).parquet(self.path)
+        writer = self._balanced(rows).write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.path, mode="overwrite", partitionBy=[self.partition, *subfolders])
 
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition}={value}"
@@ -62,10 +73,9 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(pattern).select(self.schema.names)
 
-    def _writer(self, rows: DataFrame, scope: str) -> DataFrameWriter:
-        # Rebalancing gathers a small partition into one file and splits a large one over tasks.
-        balanced = rows.select(self.schema.names).hint("rebalance", self.partition)
-        return balanced.write.mode("overwrite").option("partitionOverwriteMode", scope)
+    def _balanced(self, rows: DataFrame) -> DataFrame:
+        """Gather each small partition into one file, and split a large one over many tasks."""
+        return rows.select(self.schema.names).hint("rebalance", self.partition)
 
 
 @dataclass(frozen=True)

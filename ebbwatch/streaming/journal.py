@@ -29,7 +29,8 @@ class Journal(Table):
 
     def of_batch(self, batch_id: int) -> DataFrame:
         """What one micro-batch stored."""
-        return self._read_matching(f"{self._folder('*')}/{MICRO_BATCH}={batch_id}").drop(MICRO_BATCH)
+        subfolders = f"{self._folder('*')}/{MICRO_BATCH}={batch_id}"
+        return self._read_matching(subfolders).drop(MICRO_BATCH)
 
     def before(self, batch_id: int, partitions: Iterable[object]) -> DataFrame:
         """What earlier micro-batches stored in the partitions."""

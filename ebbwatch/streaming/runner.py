@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.sources.scratch import temporary_tables
 from ebbwatch.sources.tables import Table
 
 
@@ -38,9 +39,13 @@ def start(
 
     Progress is kept in ``out_dir`` beside the tables, which are only valid together with it.
     """
+
+    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
+        with temporary_tables(batch.sparkSession):
+            apply_batch(batch, batch_id)
+
     if poll_seconds is None:
         writer = stream.writeStream.trigger(availableNow=True)
     else:
         writer = stream.writeStream.trigger(processingTime=f"{poll_seconds} seconds")
-    writer = writer.outputMode("update").foreachBatch(apply_batch)
-    return writer.start(checkpointLocation=f"{out_dir}/progress")
+    return writer.foreachBatch(apply_and_tidy).start(checkpointLocation=f"{out_dir}/progress")

@@ -7,6 +7,7 @@ has the same definition as the one that the model was trained on.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -39,7 +40,8 @@ USER_BUCKETS = 16
 
 
 def _schema(template: str, log: DataFrame) -> StructType:
-    return StructType.fromDDL(template.format(id_type=log.schema["user_id"].dataType.simpleString()))
+    id_type = log.schema["user_id"].dataType.simpleString()
+    return StructType.fromDDL(template.format(id_type=id_type))
 
 
 def _digest(events: DataFrame, grid: WindowGrid, pages: Pages) -> DataFrame:
@@ -102,21 +104,21 @@ def track_risk(
     log: DataFrame,
     model_dir: str,
     out_dir: str,
-    settings: Settings = DEFAULTS,
+    as_of: datetime = DEFAULTS.as_of,
     poll_seconds: int | None = None,
 ) -> LiveTable:
     """Rescore each micro-batch's users with a saved ensemble, and upsert them into ``risk``.
 
-    Scores are as of the scoring time, so they move when events of its observation arrive.
+    Scores are as of one time, so they move when events of its observation arrive.
     """
     ensemble = Ensemble.load(log.sparkSession, model_dir)
-    grid = WindowGrid.ending_at(settings.as_of, settings.windows)
+    grid = WindowGrid.ending_at(as_of, ensemble.windows)
     schema = _schema(RISK_SCHEMA, log)
     table = KeyedTable(log.sparkSession, f"{out_dir}/risk", schema, "user_bucket", ["user_id"])
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         users = distinct_users(batch)
-        digests = _remember(_digest(batch, grid, settings.pages), out_dir, batch_id)
+        digests = _remember(_digest(batch, grid, ensemble.pages), out_dir, batch_id)
         known = fresh = digests.of_batch(batch_id)
         if batch_id > 0:
             known = _with_earlier(fresh, digests, batch_id, users, grid.days_observed_by([0]))

@@ -96,7 +96,7 @@ def odd_events(seed: int, users: int = 36) -> list[dict]:
     # Both sides of window boundaries, and an hour that the session's time zone skipped.
     edges = [START + timedelta(days=days) for days in (7, 13, 19, 20, 30, 51)]
     edges += [AS_OF - timedelta(days=20), AS_OF, datetime(2018, 11, 4, 0, 30)]
-    events += [event(3, edge - shift, session_id=900) for edge in edges for shift in (TICK, 0 * TICK)]
+    events += [event(3, ts, session_id=900) for edge in edges for ts in (edge - TICK, edge)]
     events += [
         event(None, START),
         event(None, START + timedelta(days=25), CANCEL),
@@ -165,8 +165,8 @@ def write_odd_tables(folder: Path) -> Path:
     watched = [(0, "care"), (0, "billing"), (4, None), (None, "care"), (12345, "care")]
     table("watch_list", watched, user_id=long, desk=pa.string())
     holdout = (row.values() for row in odd_scores(4))
-    types = {"trial_id": long, "fold": integer, "user_id": long, "churned": integer, "score": double}
-    table("holdout_scores", holdout, **types)
+    types = {"trial_id": long, "fold": integer, "user_id": long, "churned": integer}
+    table("holdout_scores", holdout, **types, score=double)
 
     probabilities = [None, math.nan, 0.0, 0.25, 0.5, 0.75, 1.0]
     members = [

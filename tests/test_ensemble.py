@@ -79,16 +79,17 @@ def test_the_report_lists_21_features_and_the_15_most_important(job):
     assert features == [name for name in MODEL_FEATURES if name in features]
     assert (len(features), features[-1]) == (21, "has_activity")
     means = [entry["importance"] for entry in top]
-    members = np.array([[entry[f"importance_{s}"] for entry in top] for s in (42, 123, 456, 789, 1010)])
+    seeds = QUICK.training.member_seeds
+    members = np.array([[entry[f"importance_{seed}"] for entry in top] for seed in seeds])
     assert len(top) == 15 and means == sorted(means, reverse=True)
     assert means == pytest.approx(members.mean(axis=0)) and 0.75 <= sum(means) <= 1 + 1e-9
     assert len(np.unique(members, axis=0)) == 5
 
 
-def test_a_later_run_repeats_the_jobs_decisions_from_the_saved_model(spark, job, data_root, tmp_path):
+def test_the_saved_model_repeats_the_jobs_decisions(spark, job, data_root, tmp_path):
     out, *_ = job
-    log = table_path(data_root / "sf0.1", "score_log")
-    rescored = scoring.score_with_saved_model(spark, f"{out}/model", log, QUICK.as_of, str(tmp_path))
+    model, log = f"{out}/model", table_path(data_root / "sf0.1", "score_log")
+    rescored = scoring.score_with_saved_model(spark, model, log, QUICK.as_of, str(tmp_path))
     assert_same_rows(rescored, spark.read.parquet(f"{out}/scores"))
 
 
@@ -112,6 +113,14 @@ def test_inactive_users_follow_their_rate_and_not_their_score(ensemble, frame, r
     assert {row.target for row in inactive.collect()} == {target}
 
 
+def test_a_saved_model_keeps_its_rules_windows_and_pages(spark, ensemble, tmp_path):
+    other = DEFAULTS.updated({"windows": {"observe_days": 9}, "pages": {"error": "Oops"}})
+    kept = {"threshold": 0.0, "inactive_rate": 0.7, "windows": other.windows, "pages": other.pages}
+    replace(ensemble, members={42: ensemble.members[42]}, **kept).save(spark, str(tmp_path))
+    loaded = Ensemble.load(spark, str(tmp_path))
+    assert {name: getattr(loaded, name) for name in kept} == kept
+
+
 def test_an_incomplete_saved_model_is_refused(spark, ensemble, tmp_path):
     def refused(message):
         with pytest.raises(SavedModelError, match=message):
@@ -174,7 +183,8 @@ def test_splits_by_user_keep_each_user_on_one_side(spark, odd_dir):
 
 
 @pytest.mark.parametrize(
-    ("days", "message"), [((0, 29), "no training window fits"), ((0, 25, 30), "0 with a cancellation")]
+    ("days", "message"),
+    [((0, 29), "no training window fits"), ((0, 25, 30), "0 with a cancellation")],
 )
 def test_unusable_logs_stop_with_a_clear_message(spark, tmp_path, days, message):
     log = log_of(spark, (event(1, START + timedelta(days=day)) for day in days))

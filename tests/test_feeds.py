@@ -29,7 +29,8 @@ def test_every_row_lands_in_one_output_and_a_rerun_replaces_both(spark, tmp_path
     feeds.normalize_feed(spark, write(tmp_path / "first.parquet", rows, FEED), str(out))
     assert [path.name for path in out.glob("events/event_date=*")] == ["event_date=2018-11-20"]
     quarantine = spark.read.parquet(f"{out}/quarantine")
-    assert sorted(quarantine.select("event_id", "status", "ts_text", "registration_text").collect()) == [
+    texts = quarantine.select("event_id", "status", "ts_text", "registration_text")
+    assert sorted(texts.collect()) == [
         (2, "bad_ts", "20/11/2018", "2018-01-01 00:00:00"),
         (3, "bad_registration", "2018-11-21 10:00:00", ""),
     ]
@@ -55,7 +56,7 @@ def test_a_correction_moves_an_event_out_of_its_date(spark, tmp_path):
     assert (merged.ts.day, merged.item_in_session, merged.level, merged.batch_no) == (2, 4, None, 1)
 
 
-def test_deliveries_merge_alike_in_any_order_and_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
+def test_merging_in_any_order_and_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     rows = pq.read_table(table_path(odd_dir, "log_feed")).to_pylist()
     inbox, out = tmp_path / "inbox", f"{tmp_path}/out"
 
@@ -86,7 +87,8 @@ def test_deliveries_merge_alike_in_any_order_and_after_a_stop(spark, odd_dir, tm
     deliver(1, 2)
     merged = merge()
     assert_same_rows(merged, run_sql(MERGE_FEED_INTO_LOG, odd_dir))
-    assert sorted(row.batch_no for row in spark.read.parquet(f"{out}/applied").collect()) == [*range(1, 6)]
+    applied = spark.read.parquet(f"{out}/applied").collect()
+    assert sorted(row.batch_no for row in applied) == [1, 2, 3, 4, 5]
     judged = feeds.normalize_feed(spark, str(inbox), f"{tmp_path}/check")
     assert spark.read.parquet(f"{out}/quarantine").count() == judged.where("status != 'ok'").count()
     assert set(merge().inputFiles()) == set(merged.inputFiles())

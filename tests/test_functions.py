@@ -91,7 +91,7 @@ def test_encode_values_defaults_for_null_and_unlisted(spark):
 
 def test_first_and_last_break_ties_by_id_and_may_keep_nulls(spark):
     noon, levels = "2024-01-01 12:00", {4: None, 2: "free", 3: "paid", 1: None}
-    log = log_of(spark, (event(1, noon, event_id=key, level=level) for key, level in levels.items()))
+    log = log_of(spark, (event(1, noon, event_id=key, level=levels[key]) for key in levels))
     picks = [
         pick("level", skip_nulls)
         for skip_nulls in (True, False)

@@ -111,8 +111,10 @@ def test_salted_join_spreads_a_hot_key(spark, skewed, as_if_large, fixed_partiti
 
 
 def test_a_lookup_is_broadcast_only_if_its_counted_size_allows(spark, skewed):
+    lookup = spark.range(20).toDF("key")
+
     def is_salted(row_bytes):
-        joined = join_lookup(skewed, spark.range(20).toDF("key"), ["key"], "inner", ["id"], row_bytes)
+        joined = join_lookup(skewed, lookup, ["key"], "inner", ["id"], row_bytes)
         return "_salt" in joined._jdf.queryExecution().executedPlan().toString()
 
     assert not is_salted(row_bytes=64)

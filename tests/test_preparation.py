@@ -22,7 +22,9 @@ def labelled(spark, positives, negatives):
     return users.withColumn("churned", (F.col("user_id") < positives).cast("int"))
 
 
-@pytest.mark.parametrize(("positives", "negatives", "kept"), [(35, 500, 65), (10, 500, 18), (9, 4, 4)])
+@pytest.mark.parametrize(
+    ("positives", "negatives", "kept"), [(35, 500, 65), (10, 500, 18), (9, 4, 4)]
+)
 def test_undersampling_keeps_all_positives_and_an_exact_number(spark, positives, negatives, kept):
     draw = ClassDraw.of(labelled(spark, positives, negatives), ["user_id"], seed=1)
     assert class_sizes(draw.undersample(0.35).rows()) == (positives, kept)
@@ -119,13 +121,13 @@ def test_profiles_of_constant_sparse_and_empty_columns(spark):
     }
     rows, names = spark.range(30).withColumns(columns), list(columns)
 
-    profile = numeric_profile(rows, names).select("column_name", "present", "p50", "std_dev", "skew")
-    assert sorted(profile.collect()) == [
+    profile = numeric_profile(rows, names)
+    assert sorted(profile.select("column_name", "present", "p50", "std_dev", "skew").collect()) == [
         ("empty", 0, None, None, None),
         ("flat", 30, 0.1, 0, 0),
         ("single", 1, 5, None, None),
     ]
-    filled = histograms(rows, names).where("row_count > 0").select("column_name", "bin", "row_count")
+    filled = histograms(rows, names).where("row_count > 0").drop("bin_low", "bin_high")
     assert sorted(filled.collect()) == [("flat", 5, 30), ("single", 5, 1)]
     matrix = correlation_matrix(rows, names).collect()
     assert len(matrix) == 9 and all(cell.abs_correlation is None for cell in matrix)

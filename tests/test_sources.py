@@ -1,6 +1,6 @@
 """Reading logs, keeping intermediate results and upserting into tables."""
 
-from datetime import datetime, timezone
+from datetime import timezone
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -15,9 +15,9 @@ from ebbwatch.operators.lookback import Cohort
 from ebbwatch.queries import logs, windows
 from ebbwatch.sources import files
 from ebbwatch.sources.frames import small_frame
-from ebbwatch.sources.logs import LOG_SCHEMA, conform_log, read_log
-from ebbwatch.sources.scratch import checkpoint, materialize, shared_folder
-from ebbwatch.sources.tables import KeyedTable, Table
+from ebbwatch.sources.logs import LOG_SCHEMA, conform_log, read_log, stream_log
+from ebbwatch.sources.scratch import checkpoint, materialize, shared_folder, temporary_tables
+from ebbwatch.sources.tables import KeyedTable, Table, store
 from tests.made_up import AS_OF, CANCEL, LOG, log_of, write
 
 
@@ -50,6 +50,7 @@ def test_a_raw_export_is_read_and_analysed(spark, tmp_path):
         (pa.int32(), 1_542_672_000, "s"),
         (pa.timestamp("us", "UTC"), AS_OF.replace(tzinfo=timezone.utc), "ms"),
         (pa.timestamp("ms"), AS_OF, "ms"),
+        (pa.timestamp("ns"), AS_OF, "ns"),
     ],
 )
 def test_times_are_coerced(spark, tmp_path, kind, stored, unit):
@@ -59,7 +60,8 @@ def test_times_are_coerced(spark, tmp_path, kind, stored, unit):
 
 
 def test_an_unreadable_event_time_fails_instead_of_losing_the_row(spark, tmp_path):
-    path = write(tmp_path / "log.parquet", [{"event_id": 7, "ts": "soon"}], with_types(ts=pa.string()))
+    rows = [{"event_id": 7, "ts": "soon"}]
+    path = write(tmp_path / "log.parquet", rows, with_types(ts=pa.string()))
     with pytest.raises(PySparkException, match="event 7 has no readable ts: soon"):
         read_log(spark, path).collect()
 
@@ -88,6 +90,33 @@ def test_intermediate_results_go_to_the_configured_folder(spark):
     assert list(Path(folder).glob("*/rdd-*"))
 
 
+def test_temporary_tables_go_with_their_block_and_others_stay(spark):
+    def is_there(table):
+        return files.exists(spark, table.inputFiles()[0])
+
+    lasting = materialize(spark.range(1))
+    with temporary_tables(spark):
+        outer = materialize(spark.range(2))
+        with temporary_tables(spark):
+            inner = materialize(spark.range(3))
+        assert is_there(outer) and not is_there(inner)
+    assert is_there(lasting) and not is_there(outer)
+
+
+def test_an_output_never_replaces_its_own_input(spark, tmp_path):
+    stored = store(spark.range(3), f"{tmp_path}/my tables", "numbers")
+    with pytest.raises(SettingsError, match="both an input and an output"):
+        store(stored.where("id > 0"), f"{tmp_path}/my tables", "numbers")
+    assert stored.count() == 3
+
+
+def test_a_stream_refuses_files_that_lack_a_column_but_may_start_empty(spark, tmp_path):
+    assert stream_log(spark, str(tmp_path)).isStreaming
+    write(tmp_path / "first.parquet", [], LOG.remove(LOG.get_field_index("page")))
+    with pytest.raises(SchemaError, match="page is missing"):
+        stream_log(spark, str(tmp_path))
+
+
 def test_only_a_local_session_may_do_without_a_shared_folder():
     def unconfigured(master):
         context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -114,7 +143,8 @@ def table(spark, tmp_path):
 
 
 def rows_for(table, *rows):
-    return small_frame(table.spark, (dict(zip(table.schema.names, row)) for row in rows), table.schema)
+    records = (dict(zip(table.schema.names, row)) for row in rows)
+    return small_frame(table.spark, records, table.schema)
 
 
 def test_upsert_moves_rows_and_leaves_other_partitions_alone(table):

@@ -49,7 +49,8 @@ def run_with_a_failure(odd_dir, tmp_path, monkeypatch):
             original(*arguments)
             raise InterruptedError
 
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="Interrupt"):
+        failure = pytest.raises(StreamingQueryException, match="InterruptedError")
+        with monkeypatch.context() as patch, failure:
             patch.setattr(*last_write, write_and_die)
             deliver(second=bulk[1::3])
         return deliver(third=bulk[2::3], tiny=stragglers, empty=[])
@@ -74,7 +75,7 @@ def test_tables_lose_and_double_nothing(spark, odd_dir, run_with_a_failure, trac
     assert_same_rows(result.select(expected.schema.names), expected)
 
 
-def test_retries_that_arrive_far_apart_are_stored_once(spark, odd_dir, tmp_path, run_with_a_failure):
+def test_retries_far_apart_are_stored_once(spark, odd_dir, tmp_path, run_with_a_failure):
     result = run_with_a_failure(
         "log_feed",
         lambda inbox, out: ingest_feed(stream_feed(spark, inbox, files_per_batch=1), out),

@@ -39,8 +39,9 @@ def test_without_a_window_tables_are_empty_but_keep_their_columns(spark, days):
 def test_any_geometry_matches_a_loop_over_windows(spark, spec):
     events = odd_events(5, users=4)
     last = max(row["ts"] for row in events)
+    phases = {True: "observe", False: "label"}
     expected = [
-        (number, row["event_id"], "observe" if row["ts"] < day(start + spec.observe_days) else "label")
+        (number, row["event_id"], phases[row["ts"] < day(start + spec.observe_days)])
         for number, start in enumerate(range(0, 60, spec.stride_days))
         if day(start + spec.total_days) <= last
         for row in events
