@@ -9,6 +9,10 @@ class SettingsError(EbbwatchError):
     """A setting is unknown, out of range or missing."""
 
 
+class MissingInputError(EbbwatchError):
+    """An input path holds no data."""
+
+
 class SchemaError(EbbwatchError):
     """An input lacks a column, or holds one in a type that cannot be used."""
 

@@ -73,7 +73,8 @@ def sigmoid(margin: Column) -> Column:
 
 def bin_index(value: Column, low: Column, high: Column, bins: int) -> Column:
     """Which of ``bins`` equal bins from ``low`` to ``high`` holds the value; the last is closed."""
-    return F.least(F.floor(bins * (value - low) / (high - low)), F.lit(bins - 1)).cast("int")
+    index = F.floor(F.try_divide(bins * (value - low), high - low))
+    return F.least(index, F.lit(bins - 1)).cast("int")
 
 
 def seeded_draw(seed: int, *keys: str) -> Column:

@@ -1,13 +1,13 @@
 """A neural classifier of daily sequences.
 
 It is Spark ML's multilayer perceptron on the flattened steps. Sequences have a fixed length and are
-aligned at their end, so each input always means the same day, and gradients are summed over all
-partitions in every update.
+aligned at their end, so each input always means the same day. A training pass sums the gradient
+over all partitions and then updates the weights once.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import (
@@ -15,34 +15,63 @@ from pyspark.ml.classification import (
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.models.fitting import pin_examples, with_probability
+from ebbwatch.models.fitting import concurrently, pin_examples, with_probability
 from ebbwatch.operators.sampling import class_sizes, even_out_classes
 from ebbwatch.operators.sequences import SequenceScaler
 from ebbwatch.settings import SequenceSpec
 
-STEP_INPUTS = ("scaled_length", "scaled_sessions", "mask")
+# Listening time, sessions and the mask.
+INPUTS_PER_STEP = 3
 
 
-def with_sequence_vector(sequences: DataFrame, scaler: SequenceScaler) -> DataFrame:
-    """Replace ``steps`` by the ``features`` vector that the network reads."""
-    inputs = F.transform("steps", lambda step: F.array(*(step[name] for name in STEP_INPUTS)))
-    scaled = scaler.transform(sequences)
-    return scaled.withColumn("features", array_to_vector(F.flatten(inputs))).drop("steps")
+@dataclass(frozen=True)
+class InputLayer:
+    """The network's fixed first layer: it standardises the steps and puts them on a log scale.
+
+    One very heavy account can make up nearly all of the standard deviation. Everyone else's
+    standardised values are then all but equal, and the network would barely learn from them. So
+    each value is measured from that of a silent day, in ``units`` of a typical listening day.
+    """
+
+    scaler: SequenceScaler
+    units: Mapping[str, float]
+
+    @classmethod
+    def fit(cls, sequences: DataFrame) -> InputLayer:
+        """Learn from training sequences. A geometric mean is typical whatever the outliers."""
+        scaler = SequenceScaler.fit(sequences)
+        listening = scaler.transform(sequences).select(F.inline("steps")).where(F.col("mask") == 1)
+        units = [
+            F.coalesce(F.exp(F.avg(F.log(F.col(name) - silent))), F.lit(1.0)).alias(name)
+            for name, silent in scaler.silent_day.items()
+        ]
+        return cls(scaler, listening.agg(*units).first().asDict())
+
+    def transform(self, sequences: DataFrame) -> DataFrame:
+        """Replace ``steps`` by the ``features`` vector that the trained layers read."""
+
+        def inputs(step: Column) -> Column:
+            silent_day = self.scaler.silent_day.items()
+            spread = [(step[name] - silent) / self.units[name] for name, silent in silent_day]
+            return F.array(*map(F.asinh, spread), step["mask"])
+
+        vector = array_to_vector(F.flatten(F.transform("steps", inputs)))
+        return self.scaler.transform(sequences).withColumn("features", vector).drop("steps")
 
 
 @dataclass(frozen=True)
 class SequenceModel:
-    """A fitted network with the training statistics that its inputs are scaled by."""
+    """A fitted network, and the input layer that holds its training statistics."""
 
-    scaler: SequenceScaler
+    inputs: InputLayer
     network: MultilayerPerceptronClassificationModel
 
     def score(self, sequences: DataFrame, name: str = "score") -> DataFrame:
         """Replace ``steps`` by the probability of cancelling."""
-        vectors = with_sequence_vector(sequences, self.scaler)
+        vectors = self.inputs.transform(sequences)
         return with_probability(self.network, vectors, name).drop("features")
 
 
@@ -51,7 +80,7 @@ class SequenceTrainer:
     """Labelled sequences made ready for fitting, with both classes counting about equally."""
 
     examples: DataFrame
-    scaler: SequenceScaler
+    inputs: InputLayer
     positive_weight: float
     spec: SequenceSpec
     seed: int
@@ -61,38 +90,34 @@ class SequenceTrainer:
         cls,
         sequences: DataFrame,
         keys: Sequence[str],
-        scaler: SequenceScaler,
+        inputs: InputLayer,
         spec: SequenceSpec,
         seed: int,
     ) -> SequenceTrainer:
         """Prepare ``sequences`` of both classes. Rows repeat, as the network takes no weights."""
         positives, negatives = class_sizes(sequences)
         weight = negatives / positives
-        vectors = with_sequence_vector(sequences.select(*keys, "churned", "steps"), scaler)
+        vectors = inputs.transform(sequences.select(*keys, "churned", "steps"))
         evened = even_out_classes(vectors, keys, weight, seed)
         examples = pin_examples(evened, keys, size=2 * max(positives, negatives))
-        return cls(examples, scaler, weight, spec, seed)
-
-    def fit(self) -> SequenceModel:
-        """Train for all passes without a break."""
-        learner = self._learner(self.spec.passes * self.spec.updates_per_pass)
-        return SequenceModel(self.scaler, learner.fit(self.examples))
+        return cls(examples, inputs, weight, spec, seed)
+
+    def fit(self, passes: int | None = None) -> SequenceModel:
+        """Train from the seeded initial weights, for all passes unless told to stop earlier."""
+        learner = MultilayerPerceptronClassifier(
+            labelCol="churned",
+            layers=[self.spec.steps * INPUTS_PER_STEP, *self.spec.hidden_layers, 2],
+            maxIter=passes or self.spec.passes,
+            seed=self.seed,
+        )
+        return SequenceModel(self.inputs, learner.fit(self.examples))
 
-    def fit_by_pass(self) -> list[SequenceModel]:
-        """The model after each pass, every pass starting from the weights of the one before.
+    def snapshots(self, at_once: int) -> list[SequenceModel]:
+        """The model of ``fit`` as it stands after each pass.
 
-        The optimiser forgets its curvature estimate between passes, so this learns somewhat more
-        slowly than ``fit``.
+        Spark ML offers no look at the weights during a fit, so each snapshot is a fit of its own
+        that stops early. Resuming from the previous weights would be no faster, and would trace
+        another course: the optimiser loses its memory and spends the saving on line searches.
         """
-        learner, models = self._learner(self.spec.updates_per_pass), []
-        for _ in range(self.spec.passes):
-            network = learner.fit(self.examples)
-            learner.setInitialWeights(network.weights)
-            models.append(SequenceModel(self.scaler, network))
-        return models
-
-    def _learner(self, updates: int) -> MultilayerPerceptronClassifier:
-        layers = [self.spec.steps * len(STEP_INPUTS), *self.spec.hidden_layers, 2]
-        return MultilayerPerceptronClassifier(
-            labelCol="churned", layers=layers, maxIter=updates, seed=self.seed
-        )
+        passes = range(1, self.spec.passes + 1)
+        return concurrently(self.examples.sparkSession, self.fit, passes, at_once)

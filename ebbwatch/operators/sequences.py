@@ -146,6 +146,14 @@ class SequenceScaler:
             ]
         return cls(*sequences.select(F.inline("steps")).agg(*stats).first())
 
+    @property
+    def silent_day(self) -> dict[str, float]:
+        """The scaled channels of a day without events, and so of the padding."""
+        return {
+            "scaled_length": -self.length_mean / self.length_deviation,
+            "scaled_sessions": -self.sessions_mean / self.sessions_deviation,
+        }
+
     def transform(self, sequences: DataFrame) -> DataFrame:
         """Replace each step by ``(scaled_length, scaled_sessions, mask)``."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +14,11 @@ from ebbwatch.operators.reshape import COLUMN_NO, melt_present, name_columns, na
 from ebbwatch.operators.window_features import TRAILING_DAYS
 from ebbwatch.operators.windows import WINDOW_KEYS, WindowGrid
 
-# HyperLogLog sizes as powers of two: standard errors of 0.8% and 1.6%, in 16 and 4 KiB at most.
-# A sketch of few values stays sparse and all but exact.
+# Distinct values are counted with theta sketches, which keep this many hashes as a power of two:
+# 128 and 64 KiB at most. Up to there they are exact; beyond, their standard errors are 0.8% and
+# 1.1%. HyperLogLog would be smaller, but its estimate depends on the order of merging.
 COLUMN_SKETCH_BITS = 14
-USER_SKETCH_BITS = 12
+USER_SKETCH_BITS = 13
 
 # A quantile is off by at most one part in this many of the ranks.
 QUANTILE_ACCURACY = 10_000
@@ -24,12 +26,12 @@ QUANTILE_ACCURACY = 10_000
 
 def _distinct_sketch(value: Column, bits: int) -> Column:
     """Sketch a hash of the value, since the sketch takes few types and skips empty text."""
-    return F.hll_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), bits)
+    return F.theta_sketch_agg(F.when(value.isNotNull(), F.xxhash64(value)), bits)
 
 
-def _estimate(sketch: Column) -> Column:
+def _estimate(sketch: Column, bits: int) -> Column:
     """Aggregate: the number of distinct values in all of a group's sketches together."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+    return F.theta_sketch_estimate(F.theta_union_agg(sketch, bits))
 
 
 def daily_sketches(dated: DataFrame, date: str = "event_date") -> DataFrame:
@@ -49,12 +51,13 @@ def daily_sketches(dated: DataFrame, date: str = "event_date") -> DataFrame:
 def distinct_estimates(sketches: DataFrame, date: str = "event_date") -> DataFrame:
     """Distinct counts per column for each date, and for period ``all`` by merging the dates."""
     periods = F.explode(F.array(F.col(date).cast("string"), F.lit("all")))
+    estimate = _estimate(F.col("sketch"), COLUMN_SKETCH_BITS)
     return (
         sketches.withColumn("period", periods)
         .groupBy("column_name", "period")
         .agg(
             F.sum("present").alias("present"),
-            F.least(_estimate(F.col("sketch")), F.sum("present")).alias("approx_distinct"),
+            F.least(estimate, F.sum("present")).alias("approx_distinct"),
         )
     )
 
@@ -96,8 +99,9 @@ def approx_trailing_distincts(log: DataFrame, grid: WindowGrid) -> DataFrame:
             ),
         )
     )
-    counts = {"observed_events": F.sum("events"), "total_sessions": _estimate(F.col("sessions"))}
-    for span in TRAILING_DAYS:
-        for name in sketched:
-            counts[f"{name}_{span}d"] = _estimate(F.when(F.col("age") < span, F.col(name)))
-    return grid.per_observing_window(days).groupBy(*WINDOW_KEYS).agg(*named(counts))
+    merged = {"total_sessions": F.col("sessions")}
+    for span, name in itertools.product(TRAILING_DAYS, sketched):
+        merged[f"{name}_{span}d"] = F.when(F.col("age") < span, F.col(name))
+    estimates = {name: _estimate(sketch, USER_SKETCH_BITS) for name, sketch in merged.items()}
+    by_window = grid.per_observing_window(days).groupBy(*WINDOW_KEYS)
+    return by_window.agg(F.sum("events").alias("observed_events"), *named(estimates))

@@ -14,9 +14,9 @@ from dataclasses import dataclass, replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.models.network import SequenceTrainer
+from ebbwatch.models.network import InputLayer, SequenceTrainer
 from ebbwatch.operators.metrics import validation_metrics
-from ebbwatch.operators.sequences import SequenceScaler, window_sequences
+from ebbwatch.operators.sequences import window_sequences
 from ebbwatch.operators.windows import WINDOW_KEYS
 from ebbwatch.plans.examples import Examples
 from ebbwatch.plans.training import fit_untuned, judge_holdout
@@ -60,8 +60,8 @@ def compare_model_families(log: DataFrame, settings: Settings = DEFAULTS) -> Dat
     def sequence_network() -> _Contender:
         fitting = sequences.where(~held_out)
         spec = replace(settings.sequences, steps=settings.windows.observe_days)
-        scaler = SequenceScaler.fit(fitting)
-        model = SequenceTrainer.of(fitting, WINDOW_KEYS, scaler, spec, settings.seed).fit()
+        inputs = InputLayer.fit(fitting)
+        model = SequenceTrainer.of(fitting, WINDOW_KEYS, inputs, spec, settings.seed).fit()
         return _Contender(model.score(sequences.where(held_out)), len(model.network.weights))
 
     results = [

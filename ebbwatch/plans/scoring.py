@@ -11,7 +11,7 @@ from ebbwatch.operators.decisions import decide_runs
 from ebbwatch.operators.window_features import ACTIVITY_FLAG, scoring_frame
 from ebbwatch.operators.windows import WindowGrid
 from ebbwatch.settings import DEFAULTS
-from ebbwatch.sources.logs import read_log
+from ebbwatch.sources.logs import read_log, read_parquet
 from ebbwatch.sources.predictions import write_predictions, write_run_predictions
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import store
@@ -47,7 +47,7 @@ def publish_predictions(
     spark: SparkSession, member_scores_path: str, runs_path: str, out_dir: str
 ) -> DataFrame:
     """Decide every run in a log of member probabilities, and write each run's list as CSV."""
-    members, runs = spark.read.parquet(member_scores_path), spark.read.parquet(runs_path)
+    members, runs = read_parquet(spark, member_scores_path), read_parquet(spark, runs_path)
     decided = materialize(decide_runs(members, runs))
     write_run_predictions(decided, out_dir)
     return decided

@@ -10,15 +10,11 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.numbers import flag
 from ebbwatch.models.fitting import with_probability
-from ebbwatch.models.network import SequenceModel, SequenceTrainer, with_sequence_vector
+from ebbwatch.models.network import InputLayer, SequenceModel, SequenceTrainer
 from ebbwatch.operators.metrics import roc_auc, validation_metrics
+from ebbwatch.operators.reshape import COLUMN_NO, melt
 from ebbwatch.operators.sampling import ClassDraw
-from ebbwatch.operators.sequences import (
-    SequenceScaler,
-    listening_days,
-    padded_sequences,
-    training_sequences,
-)
+from ebbwatch.operators.sequences import listening_days, padded_sequences, training_sequences
 from ebbwatch.plans.examples import require_both_classes
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources import files
@@ -37,8 +33,8 @@ def prepare(log: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, S
     require_both_classes(draw, 2, "sequences")
     sequences = materialize(draw.rows(held_out=draw.holdout(spec.holdout_share)))
     fitting = sequences.where(~F.col("held_out"))
-    scaler = SequenceScaler.fit(sequences)
-    return sequences, SequenceTrainer.of(fitting, keys, scaler, spec, settings.seed)
+    inputs = InputLayer.fit(sequences)
+    return sequences, SequenceTrainer.of(fitting, keys, inputs, spec, settings.seed)
 
 
 def score_sequences(model: SequenceModel, log: DataFrame, steps: int) -> DataFrame:
@@ -68,7 +64,7 @@ def train_and_score(
     holdout = validation_metrics(held_out, positive_weight=trainer.positive_weight).first().asDict()
     holdout["auc"] = roc_auc(held_out).first().auc
     logger.info("hold-out: %s", holdout)
-    report = {"holdout": holdout, "scaling": asdict(model.scaler)}
+    report = {"holdout": holdout, "inputs": asdict(model.inputs)}
     files.write_json(spark, f"{out_dir}/report.json", report)
 
     decided = score_sequences(model, scoring_log, settings.sequences.steps)
@@ -83,14 +79,16 @@ def training_curve(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     The models of all passes are judged together, in one scan of the sequences.
     """
     sequences, trainer = prepare(log, settings)
-    scored = with_sequence_vector(sequences.select("held_out", "churned", "steps"), trainer.scaler)
-    for number, model in enumerate(trainer.fit_by_pass(), start=1):
-        scored = with_probability(model.network, scored, str(number))
-    by_pass = scored.drop("features").unpivot(["held_out", "churned"], None, "pass_no", "score")
-    metrics = validation_metrics(by_pass, ["pass_no", "held_out"], trainer.positive_weight)
+    scored = trainer.inputs.transform(sequences.select("held_out", "churned", "steps"))
+    names = [f"after_{number}" for number in range(1, trainer.spec.passes + 1)]
+    for name, model in zip(names, trainer.snapshots(settings.training.parallel_fits)):
+        scored = with_probability(model.network, scored, name)
+    by_pass = melt(scored, names, ["held_out", "churned"]).withColumnRenamed("value", "score")
+    metrics = validation_metrics(by_pass, [COLUMN_NO, "held_out"], trainer.positive_weight)
     held_out, loss = F.col("held_out"), F.col("weighted_loss")
-    return metrics.groupBy(F.col("pass_no").cast("int").alias("pass_no")).agg(
+    curve = metrics.groupBy((F.col(COLUMN_NO) + 1).alias("pass_no")).agg(
         F.max(F.when(~held_out, loss)).alias("train_loss"),
         F.max(F.when(held_out, loss)).alias("holdout_loss"),
         F.max(F.when(held_out, F.col("accuracy"))).alias("holdout_accuracy"),
     )
+    return curve.orderBy("pass_no")

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from datetime import datetime
 
-from ebbwatch.operators.events import time_ordered, with_event_date
+from pyspark.sql import DataFrame, SparkSession
+
+from ebbwatch.operators.events import time_ordered, time_slice, with_event_date
 from ebbwatch.operators.sketches import daily_sketches, distinct_estimates
 from ebbwatch.sources.tables import Table, replace_output
 
@@ -22,6 +24,12 @@ def write_time_ordered(log: DataFrame, out_dir: str) -> DataFrame:
     return copy.read()
 
 
+def read_time_range(spark: SparkSession, path: str, start: datetime, end: datetime) -> DataFrame:
+    """``time_slice`` of a log that is stored by date, opening only the files of the dates in it."""
+    stored = spark.read.parquet(path)
+    return time_slice(stored.where(stored.event_date.between(start.date(), end.date())), start, end)
+
+
 def refresh_distinct_counts(log: DataFrame, out_dir: str) -> DataFrame:
     """Store ``sketches`` of the log's dates, then estimate distinct counts from all stored ones.
 

@@ -19,6 +19,10 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        # A job's wide plans overflow the default cache of 100 generated classes, after which every
+        # micro-batch would compile the same code again.
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.codegen.useIdInClassName": "false",
         # Lets files with nanosecond timestamps, as pandas writes them, be read as integer times.
         "spark.sql.legacy.parquet.nanosAsLong": "true",
         # Recording a Python call site for each expression dominates the time to build wide plans.

@@ -94,11 +94,9 @@ class SequenceSpec:
     holdout_share: float = 0.2
     hidden_layers: tuple[int, ...] = (32,)
     passes: int = 20
-    updates_per_pass: int = 2
 
     def __post_init__(self) -> None:
-        smallest = min(self.steps, self.passes, self.updates_per_pass)
-        _require(smallest >= 1, "steps, passes and updates_per_pass must be at least 1")
+        _require(min(self.steps, self.passes) >= 1, "steps and passes must be at least 1")
         _require(0 < self.holdout_share < 1, "holdout_share must lie between 0 and 1")
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ebbwatch.sources.logs import read_log
+from ebbwatch.sources.logs import read_log, read_parquet
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -14,7 +14,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The named table as it is stored."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return read_parquet(spark, table_path(data_dir, name))
 
 
 def train_log(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from ebbwatch.sources.logs import (
     OPTIONAL_COLUMNS,
     check_columns,
     parquet_stream,
+    read_parquet,
     typed_column,
 )
 
@@ -53,7 +54,7 @@ def judge_feed(feed: DataFrame) -> DataFrame:
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """Read and judge a feed stored as Parquet."""
-    return judge_feed(spark.read.parquet(path))
+    return judge_feed(read_parquet(spark, path))
 
 
 def stream_feed(

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ebbwatch.errors import SchemaError
+from ebbwatch.errors import MissingInputError, SchemaError
 from ebbwatch.functions.numbers import nan_to_null
 from ebbwatch.functions.times import from_epoch, parse_timestamp
 from ebbwatch.sources import files
@@ -125,13 +125,23 @@ def _with_row_ids(raw: DataFrame) -> DataFrame:
     return rows.join(numbered, "_file").withColumn("event_id", event_id)
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read a Parquet file or folder, or raise a ``MissingInputError`` if there is no such data."""
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        raise MissingInputError(f"no Parquet data at {path}") from error
+
+
 def read_log(spark: SparkSession, path: str, epoch_unit: str = "ms") -> DataFrame:
     """Read a Parquet file or folder as an activity log.
 
     A raw export works too: its column names are translated, and without an ``event_id`` the
     position in the files breaks ties in time.
     """
-    raw = spark.read.parquet(path)
+    raw = read_parquet(spark, path)
     present = raw.columns
     if "event_id" not in present:
         raw = _with_row_ids(raw)
@@ -149,8 +159,8 @@ def parquet_stream(
     A declared schema would silently give null for a column that the files lack, so the files that
     are already there are checked first.
     """
-    with contextlib.suppress(AnalysisException):
-        check_columns(spark.read.parquet(path).schema, schema)
+    with contextlib.suppress(MissingInputError):
+        check_columns(read_parquet(spark, path).schema, schema)
     if files.is_file(spark, path):
         # The file source takes folders and patterns only: braces make the name a pattern.
         folder, slash, name = path.rpartition("/")

@@ -154,7 +154,7 @@ class KeyedTable(Table):
         """The partitions that changed rows go to, and those that they come from."""
         touched = changes.select(self.partition)
         if self.movable:
-            # Ids grow with time, so their range lets Parquet statistics skip old partitions.
+            # Where ids grow with time, their range lets Parquet statistics skip old partitions.
             ranges = changes.agg(*(F.array(F.min(key), F.max(key)) for key in self.key)).first()
             stored = self.read()
             for key, (low, high) in zip(self.key, ranges):

@@ -73,4 +73,5 @@ def track_daily_activity(
             known = _merged(stack([fresh, relevant]))
         table.upsert(_user_days(known))
 
-    return LiveTable(start(events, apply_batch, out_dir, poll_seconds), table)
+    definition = {"stream": "daily_activity", "pages": pages}
+    return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)

@@ -33,4 +33,5 @@ def ingest_feed(judged: DataFrame, out_dir: str, poll_seconds: int | None = None
             fresh = fresh.join(stored, VERSION_KEYS, "left_anti")
         events.append(fresh, batch_id)
 
-    return LiveTable(start(judged, apply_batch, out_dir, poll_seconds), events)
+    definition = {"stream": "feed"}
+    return LiveTable(start(judged, apply_batch, out_dir, definition, poll_seconds), events)

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Mapping
+from dataclasses import asdict, dataclass, is_dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from ebbwatch.errors import SettingsError
+from ebbwatch.sources import files
 from ebbwatch.sources.scratch import temporary_tables
 from ebbwatch.sources.tables import Table
 
@@ -33,12 +36,22 @@ def start(
     stream: DataFrame,
     apply_batch: Callable[[DataFrame, int], None],
     out_dir: str,
+    definition: Mapping[str, object],
     poll_seconds: int | None,
 ) -> StreamingQuery:
     """Work through what has arrived and end, or keep looking for more every ``poll_seconds``.
 
     Progress is kept in ``out_dir`` beside the tables, which are only valid together with it.
+    ``definition`` names the settings that give the stored rows their meaning. A restart with other
+    ones is refused, since it would add rows of one meaning to rows of another.
     """
+    spark, note = stream.sparkSession, f"{out_dir}/definition.json"
+    described = json.loads(json.dumps(definition, default=_plain))
+    recorded = files.read_json(spark, note)
+    if recorded is None:
+        files.write_json(spark, note, described)
+    elif changed := [name for name, value in described.items() if recorded.get(name) != value]:
+        raise SettingsError(f"{out_dir} was started with another {', '.join(changed)}")
 
     def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
         with temporary_tables(batch.sparkSession):
@@ -49,3 +62,7 @@ def start(
     else:
         writer = stream.writeStream.trigger(processingTime=f"{poll_seconds} seconds")
     return writer.foreachBatch(apply_and_tidy).start(checkpointLocation=f"{out_dir}/progress")
+
+
+def _plain(setting: object) -> object:
+    return asdict(setting) if is_dataclass(setting) else str(setting)

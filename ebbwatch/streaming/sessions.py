@@ -43,4 +43,5 @@ def track_sessions(
 
         table.upsert(_as_stored(session_rollup(batch, pages), batch_id), merged_in)
 
-    return LiveTable(start(events, apply_batch, out_dir, poll_seconds), table)
+    definition = {"stream": "sessions", "pages": pages}
+    return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)

@@ -97,7 +97,8 @@ def track_engagement(
         table.upsert(features.withColumn("obs_end", grid.obs_end()).select(schema.names))
 
     events = identified(log).drop("artist", "song", "item_in_session", "gender")
-    return LiveTable(start(events, apply_batch, out_dir, poll_seconds), table)
+    definition = {"stream": "engagement", "window grid": grid, "pages": settings.pages}
+    return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)
 
 
 def track_risk(
@@ -127,4 +128,6 @@ def track_risk(
         table.upsert(decided.withColumn("user_bucket", bucket).select(schema.names))
 
     events = identified(log).drop("artist", "item_in_session", "gender")
-    return LiveTable(start(events, apply_batch, out_dir, poll_seconds), table)
+    members = [member.uid for member in ensemble.members.values()]
+    definition = {"stream": "risk", "window grid": grid, "model": members}
+    return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)

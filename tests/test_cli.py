@@ -55,6 +55,8 @@ def test_bad_settings_are_named(overrides, message):
 def test_unusable_input_gives_one_line_and_status_2(run, tmp_path, capsys):
     assert run("train", tmp_path, train_log="train_log", score_log="watch_list") == 2
     assert capsys.readouterr().err.startswith("ebbwatch: unusable input: ts is missing")
+    assert run("profile", tmp_path, log="no_such_log") == 2
+    assert capsys.readouterr().err.startswith("ebbwatch: no Parquet data at")
     assert not list(tmp_path.iterdir())
 
 

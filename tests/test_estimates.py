@@ -6,8 +6,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.times import date_of
+from ebbwatch.functions.times import date_of, shift_days
 from ebbwatch.operators import metrics
+from ebbwatch.operators.sketches import approx_trailing_distincts
+from ebbwatch.operators.windows import WindowGrid
 from ebbwatch.plans.upkeep import refresh_distinct_counts
 from ebbwatch.queries import evaluation, profiling, windows
 from ebbwatch.queries.evaluation_sql import USABLE_SCORES
@@ -17,6 +19,7 @@ from ebbwatch.queries.windows_sql import WINDOW_FEATURES
 from ebbwatch.sources.catalog import train_log
 from ebbwatch.sources.logs import LOG_SCHEMA
 from tests.compare import assert_same_rows, run_sql
+from tests.made_up import AS_OF
 
 
 @pytest.fixture(params=["sample", "odd"])
@@ -81,6 +84,21 @@ def test_trailing_distincts(spark, data_dir):
         assert abs(estimates.sum() - exact[name].sum()) <= max(3, 0.03 * exact[name].sum())
 
 
+def test_trailing_distincts_of_an_account_that_overflows_its_sketches(spark):
+    number = F.col("id")
+    log = spark.range(400_000).select(
+        F.lit(1).alias("user_id"),
+        shift_days(AS_OF, -1 - number % 20).alias("ts"),
+        number.alias("session_id"),
+        (number % 200_000).cast("string").alias("song"),
+    )
+    found = approx_trailing_distincts(log, WindowGrid.ending_at(AS_OF)).first()
+    assert found.total_sessions == pytest.approx(400_000, rel=0.05)
+    for days in (1, 3, 7, 14):
+        assert found[f"sessions_{days}d"] == pytest.approx(20_000 * days, rel=0.05)
+        assert found[f"unique_songs_{days}d"] == pytest.approx(10_000 * days, rel=0.05)
+
+
 def test_roc_areas_against_all_pairs(spark, data_dir):
     scores = run_sql(f"FROM {USABLE_SCORES}", data_dir).to_pandas()
     estimates = evaluation.approx_roc_auc(spark, data_dir).collect()

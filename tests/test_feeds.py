@@ -1,11 +1,13 @@
 """Loading feeds and publishing predictions: what is written, and what reruns and stops do."""
 
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from ebbwatch.errors import SchemaError
+from ebbwatch.operators.events import time_slice
 from ebbwatch.plans import feeds, scoring, upkeep
 from ebbwatch.queries.logs_sql import MERGE_FEED_INTO_LOG
 from ebbwatch.sources.catalog import read_table, table_path, train_log
@@ -105,6 +107,10 @@ def test_each_file_of_the_ordered_log_is_in_time_order(spark, odd_dir, tmp_path,
         assert {f"event_date={ts.date()}" for ts in content["ts"]} == {path.parent.name}
         rows += len(positions)
     assert rows == log.count()
+
+    start, end = datetime(2018, 11, 3, 12), datetime(2018, 11, 6)
+    stretch = upkeep.read_time_range(spark, f"{tmp_path}/ordered", start, end)
+    assert_same_rows(stretch.select(log.columns), time_slice(log, start, end))
     assert upkeep.write_time_ordered(log.where("event_id <= 3"), str(tmp_path)).count() == 3
 
 

@@ -61,6 +61,8 @@ def test_sanitizing_and_aligning_give_zeros_and_keep_types(spark):
     clean = sanitize_features(rows, ["x", "n"])
     assert clean.dtypes == rows.dtypes
     assert clean.collect() == [(0, 0)] * 4 + [(-2.5, 0)]
+    assert sanitize_features(rows, ["n"]).where("x = double('inf')").count() == 1
+    assert align_features(rows, ["new"]).where("n IS NULL").count() == 5
     assert align_features(rows, ["n", "new"]).select("n", "new").distinct().collect() == [(0, 0)]
 
 

@@ -4,6 +4,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ebbwatch.errors import SettingsError
 from ebbwatch.operators.window_features import scoring_frame
 from ebbwatch.operators.windows import WindowGrid
 from ebbwatch.plans.examples import Examples
@@ -105,16 +106,27 @@ def test_streamed_risk_equals_the_batch_score(spark, odd_dir, tmp_path, run_with
     assert_same_rows(streamed.select(columns), batch.select(columns))
 
 
+def test_a_restart_with_other_windows_or_another_stream_is_refused(spark, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    log, out = stream_log(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out"
+    assert track_engagement(log, out).result().isEmpty()
+    with pytest.raises(SettingsError, match="another window grid"):
+        track_engagement(log, out, QUICK.updated({"as_of": "2018-11-21"}))
+    with pytest.raises(SettingsError, match="another stream"):
+        track_sessions(log, out)
+
+
 def test_a_polling_stream_picks_up_new_files(spark, tmp_path):
     events = numbered(event(1, f"2018-11-0{day} 10:00", session_id=7) for day in (2, 1))
     write(tmp_path / "inbox" / "first.parquet", events[:1], LOG)
     live = track_sessions(stream_log(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out", poll_seconds=1)
     try:
         live.query.processAllAvailable()
+        # Linked in when complete, so that the stream never sees half a file.
         write(tmp_path / "late.parquet", events[1:], LOG)
         (tmp_path / "inbox" / "late.parquet").hardlink_to(tmp_path / "late.parquet")
-        while live.query.lastProgress["batchId"] < 1 or live.query.status["isDataAvailable"]:
-            live.query.processAllAvailable()
+        # The first call may return for a listing that began before the file was there.
+        live.query.processAllAvailable()
         live.query.processAllAvailable()
     finally:
         live.query.stop()
