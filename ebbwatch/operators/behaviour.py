@@ -169,10 +169,11 @@ def _title_rollup(cohort: Cohort) -> DataFrame:
     )
 
 
-def _history_rollup(cohort: Cohort) -> DataFrame:
-    """What the user's very first and very last events say, even where that is null."""
+def _all_users(cohort: Cohort) -> DataFrame:
+    """Every user's label, and what their very first and last events say, even if that is null."""
     signed_up = first_value("registration", skip_nulls=False)
     return cohort.history.groupBy("user_id").agg(
+        cohort.pages.visited("churn").alias("churned"),
         last_value("level", skip_nulls=False).alias("last_level"),
         first_value("gender", skip_nulls=False).alias("first_gender"),
         elapsed_days(signed_up, F.max("ts")).alias("tenure_days"),
@@ -280,7 +281,7 @@ ACTIVITY = Family(_activity, (_page_rollup, _session_rollup, _date_rollup))
 # Page counts and flags. The thumbs ratio is infinite for a user who only voted down.
 PAGE_VISITS = Family(_page_visits, (_page_rollup,))
 # Tier, gender and tenure from the whole history, left blank if the lookback is empty.
-DEMOGRAPHICS = Family(_demographics, (_page_rollup, _history_rollup))
+DEMOGRAPHICS = Family(_demographics, (_page_rollup,))
 # Variety and repetition of what was played.
 DIVERSITY = Family(_diversity, (_page_rollup, _title_rollup))
 # Length, depth and pace of sessions, as far as they lie in the lookback.
@@ -297,7 +298,7 @@ FIRST_LAST_CHANGE = Family(_change, TRENDS.rollups)
 
 def user_features(cohort: Cohort, *families: Family) -> DataFrame:
     """One row per user with ``churned`` and the families' features, even for an empty lookback."""
-    users = cohort.users
+    users = _all_users(cohort)
     for rollup in dict.fromkeys(rollup for family in families for rollup in family.rollups):
         users = users.join(rollup(cohort), "user_id", "left")
     features = [column for family in families for column in named(family.formulas())]

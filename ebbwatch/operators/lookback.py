@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import elapsed_days, shift_days, timestamp
-from ebbwatch.operators.cancellations import ever_churned, first_churn_times
+from ebbwatch.operators.cancellations import first_churn_times
 from ebbwatch.operators.events import events_of, identified, time_range
 from ebbwatch.operators.joins import join_lookup
 from ebbwatch.operators.reshape import named
@@ -66,11 +66,6 @@ class Cohort:
         """All users of a log."""
         return cls(identified(log), anchored_lookback(log, days, pages), pages)
 
-    @property
-    def users(self) -> DataFrame:
-        """Every user with ``churned``, those whose lookback is empty included."""
-        return ever_churned(self.history, self.pages)
-
     def only(self, users: DataFrame) -> Cohort:
         """The listed users alone. Anchors still come from the whole log."""
         return replace(

@@ -14,6 +14,7 @@ from ebbwatch.errors import MissingInputError, SchemaError
 from ebbwatch.functions.numbers import nan_to_null
 from ebbwatch.functions.times import from_epoch, parse_timestamp
 from ebbwatch.sources import files
+from ebbwatch.sources.scratch import materialize
 
 LOG_SCHEMA = (
     T.StructType()
@@ -117,12 +118,15 @@ def conform_log(raw: DataFrame, epoch_unit: str = "ms") -> DataFrame:
 
 
 def _with_row_ids(raw: DataFrame) -> DataFrame:
-    """Number rows by file and position. The window holds one row per file, as the listing does."""
+    """Number rows by file and position.
+
+    The table of file numbers is no larger than the listing that Spark already holds in memory.
+    """
     rows = raw.select("*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index")
     file_no = F.row_number().over(Window.orderBy("_file")).cast("bigint") - 1
-    numbered = rows.select("_file").distinct().withColumn("_file_no", file_no)
+    numbered = materialize(rows.select("_file").distinct().withColumn("_file_no", file_no))
     event_id = F.shiftleft("_file_no", 36) + F.col("row_index")
-    return rows.join(numbered, "_file").withColumn("event_id", event_id)
+    return rows.join(F.broadcast(numbered), "_file").withColumn("event_id", event_id)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:

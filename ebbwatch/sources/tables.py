@@ -84,7 +84,8 @@ class KeyedTable(Table):
 
     Replacing partitions is not atomic, so their new content is first saved under ``_pending`` and
     noted in ``_state.json``. If the job stops while replacing them, the next upsert finishes that
-    first. ``movable`` says that an update may take a key to another partition.
+    first. The saved copy stays until the next upsert replaces it. ``movable`` says that an update
+    may take a key to another partition.
     """
 
     key: Sequence[str]

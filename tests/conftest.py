@@ -9,8 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from ebbwatch.operators import joins, ranking
 from ebbwatch.session import build_session
+from tests.large_paths import large_input_paths
 from tests.made_up import write_odd_tables
 
 pytest.register_assert_rewrite("tests.compare")
@@ -37,14 +37,10 @@ def data_root() -> Path:
 
 
 @pytest.fixture
-def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterator[None]:
-    """Send small inputs down the paths of large ones: many shards, and salted joins."""
-    monkeypatch.setattr(ranking, "MIN_SHARD_ROWS", 3)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 10)
-    monkeypatch.setattr(joins, "HOT_KEY_SAMPLE", 1.0)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def as_if_large(spark: SparkSession) -> Iterator[None]:
+    """Run the test with many shards and salted joins, however small its input."""
+    with large_input_paths(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

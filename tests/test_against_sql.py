@@ -4,11 +4,14 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Iterator
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from ebbwatch import queries
 from tests.compare import assert_same_rows, run_sql
+from tests.large_paths import large_input_paths
 
 
 def queries_with_sql() -> Iterator:
@@ -23,20 +26,29 @@ def queries_with_sql() -> Iterator:
                 yield pytest.param(query, getattr(statements, label.upper()), id=label)
 
 
-CASES = list(queries_with_sql())
+@pytest.fixture(scope="module", params=["sample", "odd_rows_sharded_and_salted"])
+def outcomes(request, spark, data_root, odd_dir):
+    """A data folder, and each selected query's finished run on it.
 
+    Queries on such small tables mostly wait for planning, so several run at a time.
+    """
+    is_sample = request.param == "sample"
+    data_dir = str(data_root / "sf0.001") if is_sample else odd_dir
+    cases = [item.callspec.params for item in request.session.items if item.path == request.path]
+    selected = [case["query"] for case in cases if case["outcomes"] == request.param]
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_the_sample_tables(spark, data_root, query, sql):
-    data_dir = str(data_root / "sf0.001")
-    result = query(spark, data_dir)
-    assert_same_rows(result, run_sql(sql, data_dir))
+    def run(query):
+        result = query(spark, data_dir)
+        return result.toArrow(), result._jdf.queryExecution().executedPlan().toString()
 
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    for slow_path in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
-        assert slow_path not in plan
+    with nullcontext() if is_sample else large_input_paths(spark), ThreadPoolExecutor(5) as pool:
+        return data_dir, {query: pool.submit(run, query) for query in selected}
 
 
-@pytest.mark.parametrize(("query", "sql"), CASES)
-def test_on_odd_rows_with_shards_and_salt(spark, odd_dir, as_if_large, query, sql):
-    assert_same_rows(query(spark, odd_dir), run_sql(sql, odd_dir))
+@pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
+def test_query(outcomes, query, sql):
+    data_dir, runs = outcomes
+    rows, plan = runs[query].result()
+    assert_same_rows(rows, run_sql(sql, data_dir))
+    for slow_path in ("EvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert slow_path not in plan

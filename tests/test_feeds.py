@@ -21,7 +21,7 @@ def delivery(event_id, batch_no, ts, **other):
 
 
 def test_every_row_lands_in_one_output_and_a_rerun_replaces_both(spark, tmp_path):
-    # The second and third row are broken on purpose.
+    # The broken times of the second and third row are made up for the test.
     rows = [
         delivery(1, 1, "2018-11-20 10:00:00"),
         delivery(2, 1, "20/11/2018", registration="2018-01-01 00:00:00"),

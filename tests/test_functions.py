@@ -43,7 +43,7 @@ def test_parse_timestamp_takes_two_forms_and_nothing_else(spark):
         "1542904429000": moment,
         "2016-02-29 00:00:00": datetime(2016, 2, 29),
     }
-    # Broken on purpose.
+    # Broken values, made up for the test.
     unreadable = [
         *("", "NaT", "2018-11-22", "2018-11-22 16:33", "22-11-2018 16:33:49", "1542904429"),
         *("2018-02-29 00:00:00", "2018-11-22 24:00:00", "2018-11-22 23:59:60", "-542904429000"),
