@@ -193,7 +193,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         settings = _settings(args)
         spark = SparkSession.getActiveSession() or build_session(args.cores)
-        with temporary_tables(spark):
+        with temporary_tables():
             args.job(spark, args, settings)
     except EbbwatchError as error:
         print(f"ebbwatch: {error}", file=sys.stderr)

@@ -7,6 +7,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ebbwatch.errors import SettingsError
+
 
 @dataclass(frozen=True)
 class Pages:
@@ -51,6 +53,11 @@ class Pages:
     )
     help_actions: tuple[str, ...] = ("help", "about", "settings", "save_settings")
 
+    def __post_init__(self) -> None:
+        for action in self.bad_actions + self.good_actions + self.help_actions:
+            if not isinstance(getattr(self, action, None), str):
+                raise SettingsError(f"{action!r} is not the name of an action, such as 'thumbs_up'")
+
     def matches(self, *actions: str) -> Column:
         """Whether the row's page is one of ``actions``; null where the page is null."""
         return F.col("page").isin([getattr(self, action) for action in actions])

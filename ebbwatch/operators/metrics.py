@@ -80,7 +80,9 @@ def approx_roc_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     quantiles = F.percentile_approx(score, shares, ROC_SKETCH_ACCURACY)
     cuts = rows.where(F.col("churned") == 1).groupBy(*group).agg(quantiles.alias("cuts"))
     width = NARROW_ROW_BYTES + 8 * len(shares)
-    placed = join_lookup(rows, cuts, group, "left", spread_by=rows.columns, row_bytes=width)
+    # Scores have no id, so only where they were read can spread equal rows over a salted join.
+    located = rows.withColumn("split", F.spark_partition_id())
+    placed = join_lookup(located, cuts, group, "left", ["split", "score"], row_bytes=width)
     placed = with_cuts_passed(placed, "passed", "score", "cuts", len(shares))
     between_cuts = 1 - flag(F.get("cuts", F.col("passed") - 1) == score)
     cells = placed.groupBy(*group, "passed", between_cuts.alias("open")).agg(*_class_counts())

@@ -22,7 +22,7 @@ from ebbwatch.plans.examples import Examples
 from ebbwatch.plans.training import fit_untuned, judge_holdout
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.frames import small_frame
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.scratch import materialize, temporary_tables
 
 # Families whose ROC areas are this close count as equally good, and the cheaper one wins.
 AUC_TOLERANCE = 0.01
@@ -42,6 +42,7 @@ class _Contender:
     size: int
 
 
+@temporary_tables()
 def compare_model_families(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per family with its hold-out quality, size and run times, and a recommendation."""
     fair = replace(settings.training, split_by_user=True, include_inactive=False)

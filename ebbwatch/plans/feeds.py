@@ -12,7 +12,7 @@ from ebbwatch.operators.reshape import stack
 from ebbwatch.sources import files
 from ebbwatch.sources.feed import accepted, read_feed, rejected, without_texts
 from ebbwatch.sources.logs import read_log
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.scratch import materialize, temporary_tables
 from ebbwatch.sources.tables import KeyedTable, Table, store
 
 logger = logging.getLogger(__name__)
@@ -32,6 +32,7 @@ def normalize_feed(spark: SparkSession, feed_path: str, out_dir: str) -> DataFra
     return stack([stored, without_texts(quarantine)])
 
 
+@temporary_tables()
 def merge_feed_into_log(
     spark: SparkSession,
     log_path: str,

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from ebbwatch.operators import behaviour, cancellations, contrasts, events, panel, profile
 from ebbwatch.operators.lookback import Cohort
 from ebbwatch.settings import DEFAULTS, Settings
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.scratch import materialize, temporary_tables
 from ebbwatch.sources.tables import store
 
 logger = logging.getLogger(__name__)
@@ -24,6 +24,7 @@ def _store_all(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataF
     return stored
 
 
+@temporary_tables()
 def profile_report(
     log: DataFrame, out_dir: str, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
@@ -46,6 +47,7 @@ def profile_report(
     return _store_all(tables, out_dir)
 
 
+@temporary_tables()
 def cohort_report(
     log: DataFrame, out_dir: str, settings: Settings = DEFAULTS, users_per_class: int | None = None
 ) -> dict[str, DataFrame]:

@@ -20,7 +20,7 @@ from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources import files
 from ebbwatch.sources.logs import read_log
 from ebbwatch.sources.predictions import write_predictions
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.scratch import materialize, temporary_tables
 from ebbwatch.sources.tables import store
 
 logger = logging.getLogger(__name__)
@@ -44,6 +44,7 @@ def score_sequences(model: SequenceModel, log: DataFrame, steps: int) -> DataFra
     return scored.withColumn("target", flag(F.col("risk_score") > 0.5))
 
 
+@temporary_tables()
 def train_and_score(
     spark: SparkSession,
     train_path: str,

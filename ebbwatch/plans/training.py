@@ -21,7 +21,7 @@ from ebbwatch.plans.scoring import score_users
 from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources import files
 from ebbwatch.sources.logs import read_log
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.sources.scratch import materialize, temporary_tables
 
 logger = logging.getLogger(__name__)
 
@@ -54,6 +54,7 @@ def fit_untuned(
     return Ensemble.fit(examples.vectors(features), features, params, settings)
 
 
+@temporary_tables()
 def train(
     log: DataFrame, out_dir: str, settings: Settings = DEFAULTS
 ) -> tuple[Ensemble, HoldoutResult]:

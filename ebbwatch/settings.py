@@ -51,6 +51,11 @@ class SearchSpec:
     def __post_init__(self) -> None:
         _require(self.trials >= 1 and self.seconds > 0, "the search budget must allow one trial")
         _require(self.folds >= 2, "cross-validation needs at least two folds")
+        _require(len(self.trees) >= 1, "trees must list at least one choice")
+        for name, span in vars(self).items():
+            if isinstance(span, tuple) and name != "trees":
+                is_range = len(span) == 2 and 0 < span[0] <= span[1]
+                _require(is_range, f"{name} must be a positive range [low, high]")
 
 
 @dataclass(frozen=True)

@@ -161,10 +161,13 @@ def parquet_stream(
     """Follow a folder of Parquet files, or replay a single file, as a stream.
 
     A declared schema would silently give null for a column that the files lack, so the files that
-    are already there are checked first.
+    are already there are checked first. Where they hold a declared column in another usable type,
+    such as text ids, the stream reads that type.
     """
     with contextlib.suppress(MissingInputError):
-        check_columns(read_parquet(spark, path).schema, schema)
+        stored = read_parquet(spark, path).schema
+        check_columns(stored, schema)
+        schema = T.StructType([stored[f.name] if f.name in stored.names else f for f in schema])
     if files.is_file(spark, path):
         # The file source takes folders and patterns only: braces make the name a pattern.
         folder, slash, name = path.rpartition("/")
@@ -174,5 +177,5 @@ def parquet_stream(
 
 
 def stream_log(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow Parquet files that are in ``LOG_SCHEMA`` as an activity log."""
+    """Follow Parquet files with the columns of ``LOG_SCHEMA`` as an activity log."""
     return conform_log(parquet_stream(spark, path, LOG_SCHEMA, files_per_batch))

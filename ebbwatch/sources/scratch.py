@@ -15,7 +15,7 @@ from ebbwatch.errors import SettingsError
 from ebbwatch.sources import files
 
 # The tables that ``materialize`` has made inside the innermost ``temporary_tables`` block.
-_made_in_block: ContextVar[list[str]] = ContextVar("made_in_block")
+_made_in_block: ContextVar[list[tuple[SparkSession, str]]] = ContextVar("made_in_block")
 
 
 @functools.cache
@@ -48,23 +48,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = scratch_folder(spark, "table")
     rows.write.parquet(path, mode="errorifexists")
-    _made_in_block.get([]).append(path)
+    _made_in_block.get([]).append((spark, path))
     return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def temporary_tables(spark: SparkSession) -> Iterator[None]:
+def temporary_tables() -> Iterator[None]:
     """Remove, at the end of the block, the tables that ``materialize`` made inside it.
 
-    For work that has written its results by then, such as a job or a stream's micro-batch.
+    For work that has written its results by then, such as a job or a stream's micro-batch. Also
+    works as a decorator.
     """
-    made: list[str] = []
+    made: list[tuple[SparkSession, str]] = []
     outer = _made_in_block.set(made)
     try:
         yield
     finally:
         _made_in_block.reset(outer)
-        for table in made:
+        for spark, table in made:
             system, location = files.locate(spark, table)
             system.delete(location, True)
 

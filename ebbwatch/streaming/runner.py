@@ -53,10 +53,7 @@ def start(
     elif changed := [name for name, value in described.items() if recorded.get(name) != value]:
         raise SettingsError(f"{out_dir} was started with another {', '.join(changed)}")
 
-    def apply_and_tidy(batch: DataFrame, batch_id: int) -> None:
-        with temporary_tables(batch.sparkSession):
-            apply_batch(batch, batch_id)
-
+    apply_and_tidy = temporary_tables()(apply_batch)
     if poll_seconds is None:
         writer = stream.writeStream.trigger(availableNow=True)
     else:

@@ -43,6 +43,8 @@ def test_overrides_are_converted_to_the_types_of_the_defaults():
         ({"search": {"trials": "many"}}, "settings.search.trials must be like 150"),
         ({"training": {"positive_share": 1}}, "between 0 and 1"),
         ({"windows": {"stride_days": 0}}, "at least one day"),
+        ({"search": {"max_depth": [9, 5]}}, "max_depth must be a positive range"),
+        ({"pages": {"bad_actions": ["Thumbs Down"]}}, "not the name of an action"),
         ({"as_of": "yesterday"}, "settings.as_of"),
         ({"as_of": "2024-01-31T00:00+01:00"}, "no time zone"),
     ],
@@ -60,17 +62,19 @@ def test_unusable_input_gives_one_line_and_status_2(run, tmp_path, capsys):
     assert not list(tmp_path.iterdir())
 
 
-def test_train_then_score_at_another_time(spark, run, tmp_path):
+def test_train_twice_then_score_at_another_time(spark, run, tmp_path):
     settings = tmp_path / "settings.json"
     settings.write_text(json.dumps({"search": {"trees": [2]}, "training": {"member_seeds": [1]}}))
     logs = {"train_log": "train_log", "score_log": "score_log"}
     assert run("train", tmp_path / "job", settings=settings, **logs) == 0
+    predictions = read_csv_folder(tmp_path / "job" / "predictions", "id,target")
+    assert run("train", tmp_path / "job", settings=settings, **logs) == 0
+    assert read_csv_folder(tmp_path / "job" / "predictions", "id,target") == predictions
 
     later = {"model": tmp_path / "job" / "model", "log": "score_log", "as_of": "2019-06-01"}
     assert run("score", tmp_path / "later", **later) == 0
-    users = [user for user, _ in read_csv_folder(tmp_path / "job" / "predictions", "id,target")]
     silent = read_csv_folder(tmp_path / "later" / "predictions", "id,target")
-    assert users and silent == [(user, 0) for user in users]
+    assert silent and silent == [(user, 0) for user, _ in predictions]
 
 
 def test_the_profile_report(spark, run, odd_dir, tmp_path):
@@ -95,8 +99,13 @@ def test_the_cohort_report_on_a_small_cohort(spark, run, odd_dir, tmp_path):
     ("command", "options", "output"),
     [
         ("normalize-feed", {"feed": "log_feed"}, "quarantine"),
+        ("merge-feed", {"log": "train_log", "feed": "log_feed"}, "applied"),
+        ("order-log", {"log": "score_log"}, "ordered"),
         ("sketch-log", {"log": "score_log"}, "distinct_counts"),
+        ("stream-feed", {"feed": "log_feed"}, "events"),
+        ("stream-daily", {"log": "score_log"}, "daily_activity"),
         ("stream-sessions", {"log": "score_log"}, "sessions"),
+        ("stream-engagement", {"log": "score_log"}, "engagement"),
     ],
 )
 def test_upkeep_commands_write_their_tables(spark, run, tmp_path, command, options, output):

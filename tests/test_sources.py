@@ -95,9 +95,9 @@ def test_temporary_tables_go_with_their_block_and_others_stay(spark):
         return files.exists(spark, table.inputFiles()[0])
 
     lasting = materialize(spark.range(1))
-    with temporary_tables(spark):
+    with temporary_tables():
         outer = materialize(spark.range(2))
-        with temporary_tables(spark):
+        with temporary_tables():
             inner = materialize(spark.range(3))
         assert is_there(outer) and not is_there(inner)
     assert is_there(lasting) and not is_there(outer)

@@ -1,5 +1,8 @@
 """Streams reach the batch answer across micro-batches, late events, failures and restarts."""
 
+from pathlib import Path
+
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -14,6 +17,7 @@ from ebbwatch.settings import QUICK
 from ebbwatch.sources.catalog import score_log, table_path, train_log
 from ebbwatch.sources.feed import stream_feed
 from ebbwatch.sources.logs import stream_log
+from ebbwatch.sources.scratch import shared_folder
 from ebbwatch.sources.tables import KeyedTable
 from ebbwatch.streaming.daily import track_daily_activity
 from ebbwatch.streaming.ingest import ingest_feed
@@ -69,11 +73,14 @@ def run_with_a_failure(odd_dir, tmp_path, monkeypatch):
     ids=["daily", "sessions", "engagement"],
 )
 def test_tables_lose_and_double_nothing(spark, odd_dir, run_with_a_failure, track, table_name, sql):
+    shared = Path(shared_folder(spark))
+    leftovers = set(shared.glob("table-*"))
     result = run_with_a_failure(
         table_name, lambda inbox, out: track(stream_log(spark, inbox, files_per_batch=1), out)
     )
     expected = run_sql(sql, odd_dir)
     assert_same_rows(result.select(expected.schema.names), expected)
+    assert set(shared.glob("table-*")) == leftovers
 
 
 def test_retries_far_apart_are_stored_once(spark, odd_dir, tmp_path, run_with_a_failure):
@@ -106,6 +113,18 @@ def test_streamed_risk_equals_the_batch_score(spark, odd_dir, tmp_path, run_with
     assert_same_rows(streamed.select(columns), batch.select(columns))
 
 
+def test_text_ids_and_times_can_be_streamed(spark, tmp_path):
+    text = ("user_id", "ts")
+    schema = pa.schema([f.with_type(pa.string()) if f.name in text else f for f in LOG])
+    for number in (1, 2):
+        row = dict(event_id=number, user_id="u", ts="2018-11-19 10:00:00", session_id=number)
+        write(tmp_path / "inbox" / f"{number}.parquet", [row], schema)
+    log = stream_log(spark, f"{tmp_path}/inbox", files_per_batch=1)
+    windows = track_engagement(log, f"{tmp_path}/out").result().orderBy("obs_end")
+    counts = windows.select("user_id", "total_sessions", "sessions_3d").collect()
+    assert counts == [("u", 2, 2), ("u", 2, 0), ("u", 2, 0)]
+
+
 def test_a_restart_with_other_windows_or_another_stream_is_refused(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     log, out = stream_log(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out"
