@@ -20,7 +20,7 @@ class Pages:
 
     # Page texts as the player writes them.
     play: str = "NextSong"
-    churn: str = "Cancellation Confirmation"
+    cancellation: str = "Cancellation Confirmation"
     downgrade: str = "Downgrade"
     submit_downgrade: str = "Submit Downgrade"
     thumbs_down: str = "Thumbs Down"
@@ -71,10 +71,10 @@ class Pages:
         return (self.count(*actions) > 0).cast("int")
 
     def category(self) -> Column:
-        """The row's page as ``play``, ``churn``, ``bad``, ``good``, ``help`` or ``other``."""
+        """The kind of the row's page: play, cancellation, bad, good, help or other."""
         return (
             F.when(self.matches("play"), "play")
-            .when(self.matches("churn"), "churn")
+            .when(self.matches("cancellation"), "cancellation")
             .when(self.matches(*self.bad_actions), "bad")
             .when(self.matches(*self.good_actions), "good")
             .when(self.matches(*self.help_actions), "help")

@@ -71,10 +71,10 @@ def with_feature_vector(rows: DataFrame, features: Sequence[str]) -> DataFrame:
 
 
 def fit_boosted(examples: DataFrame, params: TreeParams, seed: int) -> GBTClassificationModel:
-    """Fit one model on examples with a ``features`` vector and a ``churned`` label."""
-    weight = F.when(F.col("churned") == 1, params.positive_weight).otherwise(1.0)
+    """Fit one model on examples with a ``features`` vector and a ``cancelled`` label."""
+    weight = F.when(F.col("cancelled") == 1, params.positive_weight).otherwise(1.0)
     learner = GBTClassifier(
-        labelCol="churned",
+        labelCol="cancelled",
         weightCol="weight",
         maxIter=params.trees,
         maxDepth=params.max_depth,
@@ -102,7 +102,7 @@ def out_of_fold_scores(
         candidate, fold = task
         model = fit_boosted(examples.where(F.col("fold") != fold), candidates[candidate], seed)
         scored = with_probability(model, examples.where(F.col("fold") == fold))
-        return scored.select(F.lit(candidate).alias("candidate"), "fold", "churned", "score")
+        return scored.select(F.lit(candidate).alias("candidate"), "fold", "cancelled", "score")
 
     tasks = itertools.product(range(len(candidates)), range(folds))
     return stack(concurrently(examples.sparkSession, score_fold, tasks, at_once))

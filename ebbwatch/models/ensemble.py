@@ -20,7 +20,11 @@ from ebbwatch.errors import SavedModelError
 from ebbwatch.functions.pages import Pages
 from ebbwatch.models.boosting import TreeParams, fit_boosted, with_feature_vector
 from ebbwatch.models.fitting import concurrently, with_probability
-from ebbwatch.operators.decisions import DEFAULT_INACTIVE_RATE, DEFAULT_THRESHOLD, decide_churn
+from ebbwatch.operators.decisions import (
+    DEFAULT_INACTIVE_RATE,
+    DEFAULT_THRESHOLD,
+    decide_cancellation,
+)
 from ebbwatch.settings import DEFAULTS, Settings, WindowSpec
 from ebbwatch.sources import files
 from ebbwatch.sources.frames import small_frame
@@ -70,7 +74,7 @@ class Ensemble:
 
     def decide(self, rows: DataFrame) -> DataFrame:
         """Add ``risk_score`` and the yes-or-no ``target``."""
-        return decide_churn(self.score(rows), self.threshold, self.inactive_rate)
+        return decide_cancellation(self.score(rows), self.threshold, self.inactive_rate)
 
     def importances(self, count: int = 15) -> list[dict]:
         """The features with the highest mean share of split gain, with each member's own share."""

@@ -97,7 +97,7 @@ class SequenceTrainer:
         """Prepare ``sequences`` of both classes. Rows repeat, as the network takes no weights."""
         positives, negatives = class_sizes(sequences)
         weight = negatives / positives
-        vectors = inputs.transform(sequences.select(*keys, "churned", "steps"))
+        vectors = inputs.transform(sequences.select(*keys, "cancelled", "steps"))
         evened = even_out_classes(vectors, keys, weight, seed)
         examples = pin_examples(evened, keys, size=2 * max(positives, negatives))
         return cls(examples, inputs, weight, spec, seed)
@@ -105,7 +105,7 @@ class SequenceTrainer:
     def fit(self, passes: int | None = None) -> SequenceModel:
         """Train from the seeded initial weights, for all passes unless told to stop earlier."""
         learner = MultilayerPerceptronClassifier(
-            labelCol="churned",
+            labelCol="cancelled",
             layers=[self.spec.steps * INPUTS_PER_STEP, *self.spec.hidden_layers, 2],
             maxIter=passes or self.spec.passes,
             seed=self.seed,

@@ -52,7 +52,7 @@ def search_params(
 ) -> list[Trial]:
     """Run trials until the budget is spent, and save the best one as ``best.json``.
 
-    ``examples`` has keys, ``churned``, ``fold`` and the vector of ``features``.
+    ``examples`` has keys, ``cancelled``, ``fold`` and the vector of ``features``.
     """
     spark, space = examples.sparkSession, settings.search
     study = f"{folder}/study-{_study_id(examples, features, settings)}"

@@ -57,7 +57,7 @@ CATEGORICAL_FEATURES = (
 def activity_by_offset(cohort: Cohort) -> DataFrame:
     """Nine counts per user and number of whole days before their anchor."""
     pages = cohort.pages
-    return cohort.lookback.groupBy("user_id", "churned", "days_before_churn").agg(
+    return cohort.lookback.groupBy("user_id", "cancelled", "days_before_anchor").agg(
         F.count("page").alias("total_events"),
         pages.count("play").alias("songs_played"),
         pages.count("thumbs_up").alias("likes"),
@@ -173,7 +173,7 @@ def _all_users(cohort: Cohort) -> DataFrame:
     """Every user's label, and what their very first and last events say, even if that is null."""
     signed_up = first_value("registration", skip_nulls=False)
     return cohort.history.groupBy("user_id").agg(
-        cohort.pages.visited("churn").alias("churned"),
+        cohort.pages.visited("cancellation").alias("cancelled"),
         last_value("level", skip_nulls=False).alias("last_level"),
         first_value("gender", skip_nulls=False).alias("first_gender"),
         elapsed_days(signed_up, F.max("ts")).alias("tenure_days"),
@@ -297,12 +297,12 @@ FIRST_LAST_CHANGE = Family(_change, TRENDS.rollups)
 
 
 def user_features(cohort: Cohort, *families: Family) -> DataFrame:
-    """One row per user with ``churned`` and the families' features, even for an empty lookback."""
+    """Each user's label and the families' features, even for an empty lookback."""
     users = _all_users(cohort)
     for rollup in dict.fromkeys(rollup for family in families for rollup in family.rollups):
         users = users.join(rollup(cohort), "user_id", "left")
     features = [column for family in families for column in named(family.formulas())]
-    return users.select("user_id", "churned", *features)
+    return users.select("user_id", "cancelled", *features)
 
 
 def user_feature_matrix(cohort: Cohort) -> DataFrame:
@@ -314,7 +314,7 @@ def cohort_overview(cohort: Cohort) -> DataFrame:
     """One row each for leavers and stayers: how much they did in their final days."""
     return (
         user_features(cohort, SUMMARY)
-        .groupBy("churned")
+        .groupBy("cancelled")
         .agg(
             F.count("*").alias("users"),
             F.sum("num_sessions").alias("sessions"),

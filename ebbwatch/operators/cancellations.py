@@ -14,16 +14,16 @@ from ebbwatch.operators.reshape import stack
 from ebbwatch.sources.scratch import materialize
 
 
-def churn_events(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+def cancellation_events(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """One row per cancellation, those without an account included."""
-    cancellations = log.where(pages.matches("churn"))
-    return cancellations.select("event_id", "user_id", F.col("ts").alias("churn_time"))
+    cancellations = log.where(pages.matches("cancellation"))
+    return cancellations.select("event_id", "user_id", F.col("ts").alias("cancellation_time"))
 
 
-def first_churn_times(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
-    """Each cancelling user's first ``churn_time``."""
-    cancellations = churn_events(identified(log), pages)
-    return cancellations.groupBy("user_id").agg(F.min("churn_time").alias("churn_time"))
+def first_cancellation_times(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+    """Each cancelling user's first ``cancellation_time``."""
+    first = F.min("cancellation_time").alias("cancellation_time")
+    return cancellation_events(identified(log), pages).groupBy("user_id").agg(first)
 
 
 def distinct_users(log: DataFrame) -> DataFrame:
@@ -31,61 +31,63 @@ def distinct_users(log: DataFrame) -> DataFrame:
     return identified(log).select("user_id").distinct()
 
 
-def ever_churned(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
-    """Every account with ``churned``: 1 if the log holds a cancellation of it, else 0."""
-    return identified(log).groupBy("user_id").agg(pages.visited("churn").alias("churned"))
+def ever_cancelled(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+    """Every account with ``cancelled``: 1 if the log holds a cancellation of it, else 0."""
+    return identified(log).groupBy("user_id").agg(pages.visited("cancellation").alias("cancelled"))
 
 
 def retained_users(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """The accounts that never cancelled."""
-    return ever_churned(log, pages).where(F.col("churned") == 0).select("user_id")
+    return ever_cancelled(log, pages).where(F.col("cancelled") == 0).select("user_id")
 
 
-def churn_rate(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+def cancellation_rate(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """One row: all users, those who cancelled, and their percentage to two places."""
-    users, churned = F.count("*"), total("churned")
-    return ever_churned(log, pages).agg(
+    users, cancelled = F.count("*"), total("cancelled")
+    return ever_cancelled(log, pages).agg(
         users.alias("users"),
-        churned.alias("churned_users"),
-        F.bround(F.try_divide(churned, users) * 100, 2).alias("churn_percent"),
+        cancelled.alias("cancelled_users"),
+        F.bround(F.try_divide(100 * cancelled, users), 2).alias("cancellation_percent"),
     )
 
 
-def repeat_churn_audit(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+def repeat_cancellation_audit(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """One row that tells whether, and how many, users cancelled more than once."""
     repeaters = F.count_if(F.col("count") > 1)
     return (
-        churn_events(identified(log), pages)
+        cancellation_events(identified(log), pages)
         .groupBy("user_id")
         .count()
         .agg(
             total("count").alias("cancellations"),
-            F.count("*").alias("churned_users"),
-            repeaters.alias("repeat_churners"),
-            (repeaters > 0).alias("has_repeat_churn"),
+            F.count("*").alias("cancelled_users"),
+            repeaters.alias("repeat_leavers"),
+            (repeaters > 0).alias("has_repeat_cancellation"),
         )
     )
 
 
-def churner_activity(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+def leaver_activity(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """Every event of the users who ever cancelled."""
-    return events_of(log, churn_events(log, pages))
+    return events_of(log, cancellation_events(log, pages))
 
 
-def _after_first_churn(log: DataFrame, pages: Pages) -> DataFrame:
+def _after_first_cancellation(log: DataFrame, pages: Pages) -> DataFrame:
     events = identified(log).select("event_id", "user_id", "ts", "page")
-    joined = join_lookup(events, first_churn_times(log, pages), ["user_id"], "inner")
-    return joined.where(F.col("ts") > F.col("churn_time")).select(*events.columns, "churn_time")
+    joined = join_lookup(events, first_cancellation_times(log, pages), ["user_id"], "inner")
+    later = joined.where(F.col("ts") > F.col("cancellation_time"))
+    return later.select(*events.columns, "cancellation_time")
 
 
-def post_churn_events(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+def post_cancellation_events(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """Events strictly after their user's first cancellation.
 
     ``earlier_cancellations`` counts the cancellations before each. It is a running count, since
     pairing events with cancellations would be quadratic for an account that cancels often.
     """
-    events = _after_first_churn(log, pages)
-    cancellations = identified(log).where(pages.matches("churn")).select("user_id", *EVENT_ORDER)
+    events = _after_first_cancellation(log, pages)
+    cancellations = identified(log).where(pages.matches("cancellation"))
+    cancellations = cancellations.select("user_id", *EVENT_ORDER)
     # A cancellation's marker sorts behind all events of the same instant.
     timeline = materialize(
         stack([events.withColumn("marker", F.lit(0)), cancellations.withColumn("marker", F.lit(1))])
@@ -95,28 +97,28 @@ def post_churn_events(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     return counted.where(F.col("marker") == 0).select(*events.columns, "earlier_cancellations")
 
 
-def post_churn_audit(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
+def post_cancellation_audit(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """One row that tells whether, and how much, users were active after cancelling."""
-    return _after_first_churn(log, pages).agg(
-        F.count("*").alias("events_after_churn"),
-        F.count_distinct("user_id").alias("users_active_after_churn"),
-        (F.count("*") > 0).alias("has_events_after_churn"),
+    return _after_first_cancellation(log, pages).agg(
+        F.count("*").alias("events_after_cancellation"),
+        F.count_distinct("user_id").alias("users_active_after_cancellation"),
+        (F.count("*") > 0).alias("has_events_after_cancellation"),
     )
 
 
-def cohort_sample(log: DataFrame, churned: int, retained: int, pages: Pages = PAGES) -> DataFrame:
+def cohort_sample(log: DataFrame, cancelled: int, retained: int, pages: Pages = PAGES) -> DataFrame:
     """A small cohort to read by eye: the first users to cancel, and the first seen who stayed."""
     position = F.struct(*EVENT_ORDER)
-    first_cancellation = F.min(F.when(pages.matches("churn"), position))
+    first_cancellation = F.min(F.when(pages.matches("cancellation"), position))
     users = (
         identified(log)
         .groupBy("user_id")
         .agg(
-            pages.visited("churn").alias("churned"),
+            pages.visited("cancellation").alias("cancelled"),
             F.coalesce(first_cancellation, F.min(position)).alias("position"),
         )
     )
     return stack(
-        top_rows(users.where(F.col("churned") == label), size, "sample_no", "position")
-        for label, size in ((1, churned), (0, retained))
+        top_rows(users.where(F.col("cancelled") == label), size, "sample_no", "position")
+        for label, size in ((1, cancelled), (0, retained))
     ).drop("position")

@@ -1,7 +1,7 @@
 """How leavers differ from stayers: the tables behind the usual comparison charts.
 
-Each function reads a feature matrix with one row per user and a ``churned`` label, and handles all
-features at once by melting them. Null and infinite values are left out, feature by feature. The
+Each function reads a feature matrix with one row per user and a ``cancelled`` label, and handles
+all features at once by melting them. Null and infinite values are left out, feature by feature. The
 tables that are broadcast here hold one row per feature and class.
 """
 
@@ -24,7 +24,7 @@ from ebbwatch.operators.ranking import top_rows
 from ebbwatch.operators.reshape import COLUMN_NO, melt, melt_present, name_columns
 from ebbwatch.sources.scratch import materialize
 
-BY_CLASS = ["feature", "churned"]
+BY_CLASS = ["feature", "cancelled"]
 
 # Correlations over this many users or fewer are noise.
 TOO_FEW_USERS = 10
@@ -38,7 +38,7 @@ KERNEL_REACH = 9
 
 def numeric_features(matrix: DataFrame) -> list[str]:
     """The numeric columns other than the key and the label."""
-    features = matrix.drop("user_id", "churned").schema
+    features = matrix.drop("user_id", "cancelled").schema
     return [field.name for field in features if isinstance(field.dataType, NumericType)]
 
 
@@ -48,16 +48,16 @@ def continuous_features(matrix: DataFrame) -> list[str]:
 
 
 def _values(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    return melt_present(matrix, features, ["user_id", "churned"])
+    return melt_present(matrix, features, ["user_id", "cancelled"])
 
 
 def _of_class(label: int, column: str) -> Column:
-    return F.when(F.col("churned") == label, F.col(column))
+    return F.when(F.col("cancelled") == label, F.col(column))
 
 
 def complete_rows(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     """The users who have a value for each of the features: the points of a scatter matrix."""
-    return matrix.select("user_id", "churned", *features).dropna()
+    return matrix.select("user_id", "cancelled", *features).dropna()
 
 
 def quantile_trim(
@@ -124,11 +124,11 @@ def box_stats(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     matrix = settle_features(matrix, features)
     values, value, q1, q3 = _values(matrix, features), F.col("value"), F.col("q1"), F.col("q3")
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
-    boxes = exact_quantiles(matrix, features, quartiles, by=["churned"])
+    boxes = exact_quantiles(matrix, features, quartiles, by=["cancelled"])
     reach = WHISKER_REACH * (q3 - q1)
     ordinary = value.between(q1 - reach, q3 + reach)
     stats = (
-        values.join(F.broadcast(boxes), [COLUMN_NO, "churned"])
+        values.join(F.broadcast(boxes), [COLUMN_NO, "cancelled"])
         .groupBy(boxes.columns)
         .agg(
             F.least(F.min(F.when(ordinary, value)), q1).alias("whisker_low"),
@@ -146,14 +146,15 @@ def median_gap(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     falls before users leave is ``low``.
     """
     matrix = settle_features(matrix, features)
-    churned, retained, gap = F.col("churned_median"), F.col("retained_median"), F.col("gap_percent")
-    percent = F.when(retained == 0, 0.0).otherwise((churned - retained) / retained * 100)
-    medians = exact_quantiles(matrix, features, {"median": 0.5}, by=["churned"])
+    cancelled, retained = F.col("cancelled_median"), F.col("retained_median")
+    gap = F.col("gap_percent")
+    percent = F.when(retained == 0, 0.0).otherwise((cancelled - retained) / retained * 100)
+    medians = exact_quantiles(matrix, features, {"median": 0.5}, by=["cancelled"])
     return (
         name_columns(medians, features, "feature")
         .groupBy("feature")
         .agg(
-            F.max(_of_class(1, "median")).alias("churned_median"),
+            F.max(_of_class(1, "median")).alias("cancelled_median"),
             F.max(_of_class(0, "median")).alias("retained_median"),
         )
         .withColumn("gap_percent", percent)
@@ -161,17 +162,19 @@ def median_gap(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
-def churn_crosstab(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES) -> DataFrame:
+def cancellation_crosstab(
+    matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES
+) -> DataFrame:
     """For each non-null value of each categorical feature, the shares of leavers and stayers."""
-    texts = matrix.select("churned", *(F.col(name).cast("string") for name in features))
+    texts = matrix.select("cancelled", *(F.col(name).cast("string") for name in features))
     return (
-        texts.unpivot("churned", list(features), "feature", "value")
+        texts.unpivot("cancelled", list(features), "feature", "value")
         .dropna()
         .groupBy("feature", "value")
         .agg(
             F.count("*").alias("users"),
-            F.avg("churned").alias("churned_share"),
-            F.avg(1 - F.col("churned")).alias("retained_share"),
+            F.avg("cancelled").alias("cancelled_share"),
+            F.avg(1 - F.col("cancelled")).alias("retained_share"),
         )
     )
 
@@ -179,24 +182,24 @@ def churn_crosstab(matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEAT
 def class_histograms(matrix: DataFrame, features: Sequence[str], bins: int = 20) -> DataFrame:
     """A density histogram per feature and class over the complete rows, each on its own range."""
     complete = settle_features(complete_rows(matrix, features), features)
-    size = F.sum("row_count").over(Window.partitionBy(COLUMN_NO, "churned"))
+    size = F.sum("row_count").over(Window.partitionBy(COLUMN_NO, "cancelled"))
     area = size * (F.col("bin_high") - F.col("bin_low"))
-    binned = equal_width_bins(complete, features, bins, by=["churned"])
+    binned = equal_width_bins(complete, features, bins, by=["cancelled"])
     densities = binned.withColumn("density", F.try_divide("row_count", area))
     return name_columns(densities, features, "feature")
 
 
 def top_by_mean_gap(matrix: DataFrame, count: int = 15) -> DataFrame:
     """The features whose class means lie furthest apart, each in its own unit."""
-    churned, retained = F.avg(_of_class(1, "value")), F.avg(_of_class(0, "value"))
+    cancelled, retained = F.avg(_of_class(1, "value")), F.avg(_of_class(0, "value"))
     features = numeric_features(matrix)
     gaps = (
         _values(matrix, features)
         .groupBy(COLUMN_NO)
         .agg(
-            churned.alias("churned_mean"),
+            cancelled.alias("cancelled_mean"),
             retained.alias("retained_mean"),
-            F.abs(churned - retained).alias("mean_gap"),
+            F.abs(cancelled - retained).alias("mean_gap"),
         )
         .dropna()
     )
@@ -206,11 +209,11 @@ def top_by_mean_gap(matrix: DataFrame, count: int = 15) -> DataFrame:
 def top_by_correlation(matrix: DataFrame, count: int = 4) -> DataFrame:
     """The features most strongly correlated with the label, in either direction."""
     value = F.col("value")
-    label = F.when(value.isNotNull(), F.col("churned"))
+    label = F.when(value.isNotNull(), F.col("cancelled"))
     strength = F.when(F.count("*") > TOO_FEW_USERS, correlation(value, label))
     features = numeric_features(matrix)
     stats = (
-        melt(matrix, features, ["churned"])
+        melt(matrix, features, ["cancelled"])
         .groupBy(COLUMN_NO)
         .agg(F.count(value).alias("n"), strength.alias("correlation"))
         .withColumn("abs_correlation", F.abs("correlation"))

@@ -13,15 +13,15 @@ DEFAULT_THRESHOLD = 0.5
 DEFAULT_INACTIVE_RATE = 0.3
 
 
-def inactive_churn_rate(examples: DataFrame) -> DataFrame:
+def inactive_cancellation_rate(examples: DataFrame) -> DataFrame:
     """One row: the examples without observed activity, and the share of them that cancelled."""
     return examples.where(F.col("has_activity") == 0).agg(
         F.count("*").alias("inactive_rows"),
-        F.coalesce(F.avg("churned"), F.lit(DEFAULT_INACTIVE_RATE)).alias("inactive_rate"),
+        F.coalesce(F.avg("cancelled"), F.lit(DEFAULT_INACTIVE_RATE)).alias("inactive_rate"),
     )
 
 
-def decide_churn(
+def decide_cancellation(
     scored: DataFrame, threshold: Column | float, inactive_rate: Column | float
 ) -> DataFrame:
     """Add ``target``: 1 for an active user whose ``risk_score`` reaches the threshold.
@@ -50,7 +50,7 @@ def decide_runs(member_scores: DataFrame, runs: DataFrame) -> DataFrame:
         )
     )
     rules = runs.select("run_id", "threshold", "inactive_rate")
-    decided = decide_churn(
+    decided = decide_cancellation(
         join_lookup(averaged, rules, ["run_id"], "left", spread_by=["user_id"]),
         F.coalesce(nan_to_null("threshold"), F.lit(DEFAULT_THRESHOLD)),
         F.coalesce(nan_to_null("inactive_rate"), F.lit(DEFAULT_INACTIVE_RATE)),

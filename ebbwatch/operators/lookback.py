@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import elapsed_days, shift_days, timestamp
-from ebbwatch.operators.cancellations import first_churn_times
+from ebbwatch.operators.cancellations import first_cancellation_times
 from ebbwatch.operators.events import events_of, identified, time_range
 from ebbwatch.operators.joins import join_lookup
 from ebbwatch.operators.reshape import named
@@ -22,32 +22,32 @@ from ebbwatch.settings import DEFAULTS
 from ebbwatch.sources.scratch import materialize
 
 
-def _anchor(log: DataFrame, churn_time: Column) -> dict[str, Column]:
+def _anchor(log: DataFrame, cancellation_time: Column) -> dict[str, Column]:
     _, log_end = time_range(log)
     return {
-        "churned": churn_time.isNotNull().cast("int"),
-        "reference_date": F.coalesce(churn_time, timestamp(log_end)),
+        "cancelled": cancellation_time.isNotNull().cast("int"),
+        "reference_date": F.coalesce(cancellation_time, timestamp(log_end)),
     }
 
 
 def user_anchors(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
-    """Every user with ``churned`` and their anchor as ``reference_date``."""
-    churn_time = F.min(F.when(pages.matches("churn"), F.col("ts")))
-    return identified(log).groupBy("user_id").agg(*named(_anchor(log, churn_time)))
+    """Every user with ``cancelled`` and their anchor as ``reference_date``."""
+    cancellation_time = F.min(F.when(pages.matches("cancellation"), F.col("ts")))
+    return identified(log).groupBy("user_id").agg(*named(_anchor(log, cancellation_time)))
 
 
 def anchored_lookback(
     log: DataFrame, days: int = DEFAULTS.lookback_days, pages: Pages = PAGES
 ) -> DataFrame:
-    """All users' lookback events, with their anchor and the whole ``days_before_churn``."""
+    """All users' lookback events, with their anchor and the whole ``days_before_anchor``."""
     return (
-        join_lookup(identified(log), first_churn_times(log, pages), ["user_id"], "left")
-        .withColumns(_anchor(log, F.col("churn_time")))
+        join_lookup(identified(log), first_cancellation_times(log, pages), ["user_id"], "left")
+        .withColumns(_anchor(log, F.col("cancellation_time")))
         .where(F.col("ts") >= shift_days("reference_date", -days))
         .select(
             *log.columns,
-            elapsed_days("ts", "reference_date").alias("days_before_churn"),
-            "churned",
+            elapsed_days("ts", "reference_date").alias("days_before_anchor"),
+            "cancelled",
             "reference_date",
         )
     )

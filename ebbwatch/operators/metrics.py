@@ -1,6 +1,6 @@
 """Judging scores against labels, for any number of candidate models at once.
 
-Inputs have a 0/1 ``churned`` label, a probability ``score`` and the columns of ``group``, which
+Inputs have a 0/1 ``cancelled`` label, a probability ``score`` and the columns of ``group``, which
 tell the candidates apart. Exact curves first count the rows per distinct score, and then take
 sharded running totals, so that no candidate has to fit in one task.
 """
@@ -30,13 +30,13 @@ ROC_SLACK = 1e-12
 
 def usable(scored: DataFrame) -> DataFrame:
     """The rows with a 0/1 label and a score within 0 to 1, which rules out null and NaN."""
-    return scored.where(F.col("churned").isin(0, 1) & F.col("score").between(0.0, 1.0))
+    return scored.where(F.col("cancelled").isin(0, 1) & F.col("score").between(0.0, 1.0))
 
 
 def _class_counts() -> list[Column]:
     return [
-        F.count_if(F.col("churned") == 1).alias("positives"),
-        F.count_if(F.col("churned") == 0).alias("negatives"),
+        F.count_if(F.col("cancelled") == 1).alias("positives"),
+        F.count_if(F.col("cancelled") == 0).alias("negatives"),
     ]
 
 
@@ -78,7 +78,7 @@ def approx_roc_auc(scored: DataFrame, group: Sequence[str]) -> DataFrame:
     rows, score = usable(scored), F.col("score")
     shares = [part / ROC_PARTS for part in range(ROC_PARTS + 1)]
     quantiles = F.percentile_approx(score, shares, ROC_SKETCH_ACCURACY)
-    cuts = rows.where(F.col("churned") == 1).groupBy(*group).agg(quantiles.alias("cuts"))
+    cuts = rows.where(F.col("cancelled") == 1).groupBy(*group).agg(quantiles.alias("cuts"))
     width = NARROW_ROW_BYTES + 8 * len(shares)
     # Scores have no id, so only where they were read can spread equal rows over a salted join.
     located = rows.withColumn("split", F.spark_partition_id())
@@ -165,7 +165,7 @@ def validation_metrics(
 
     Positives weigh ``positive_weight``, by default the group's negatives over its positives.
     """
-    positive, score = F.col("churned") == 1, F.col("score")
+    positive, score = F.col("cancelled") == 1, F.col("score")
     likelihood = F.when(positive, score).otherwise(1 - score)
     loss = -F.log(F.greatest(likelihood, F.lit(SMALLEST_PROBABILITY)))
     if positive_weight is None:

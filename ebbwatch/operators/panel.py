@@ -30,7 +30,7 @@ CURVE_METRICS = (
 def daily_panel(cohort: Cohort) -> DataFrame:
     """18 metrics per user and active calendar date. A session that crosses midnight is split.
 
-    ``day_before_churn`` is the distance from the date's earliest event to the user's anchor.
+    ``day_before_anchor`` is the distance from the date's earliest event to the user's anchor.
     """
     keys, pages = ["user_id", "date"], cohort.pages
     events = cohort.lookback.withColumn("date", date_of("ts"))
@@ -38,9 +38,9 @@ def daily_panel(cohort: Cohort) -> DataFrame:
     play_length = F.when(pages.count("play") > 0, F.avg(F.when(played, F.col("length"))))
     thumbs_ratio = ratio_or_zero(pages.count("thumbs_down"), pages.count("thumbs_up"))
     counts = events.groupBy(keys).agg(
-        F.max("days_before_churn").alias("day_before_churn"),
-        F.max("churned").alias("churned"),
-        F.max("churned").alias("is_churner"),
+        F.max("days_before_anchor").alias("day_before_anchor"),
+        F.max("cancelled").alias("cancelled"),
+        F.max("cancelled").alias("is_leaver"),
         pages.count("play").alias("daily_songs_played"),
         F.count("*").alias("daily_events"),
         *(pages.count(action).alias(f"daily_{action}") for action in COUNTED_ACTIONS),
@@ -82,17 +82,17 @@ def cohort_curves(
     return (
         panel.withColumn("days", days)
         .where(F.col("days") >= min_days)
-        .groupBy("churned", "day_before_churn")
+        .groupBy("cancelled", "day_before_anchor")
         .agg(F.count("*").alias("user_days"), *(F.avg(name).alias(name) for name in metrics))
     )
 
 
 def cohort_trend_lines(curves: DataFrame, metrics: Sequence[str] = CURVE_METRICS) -> DataFrame:
     """The least-squares line through each of the leavers' curves that has two points or more."""
-    day, curve = F.col("day_before_churn"), Window.partitionBy("metric")
+    day, curve = F.col("day_before_anchor"), Window.partitionBy("metric")
     return (
-        curves.where(F.col("churned") == 1)
-        .unpivot("day_before_churn", list(metrics), "metric", "mean_value")
+        curves.where(F.col("cancelled") == 1)
+        .unpivot("day_before_anchor", list(metrics), "metric", "mean_value")
         .select(
             "metric",
             day,

@@ -23,7 +23,7 @@ _DRAW, _RANK = "_draw", "_class_rank"
 
 
 def _positive() -> Column:
-    return F.col("churned") == 1
+    return F.col("cancelled") == 1
 
 
 def _by_class(for_positives: float, for_negatives: float) -> Column:
@@ -63,7 +63,7 @@ class ClassDraw:
     @classmethod
     def of(cls, examples: DataFrame, keys: Sequence[str], seed: int) -> ClassDraw:
         """Shuffle ``examples``, which ``keys`` tell apart."""
-        return cls(_numbered(examples, _RANK, keys, seed, ["churned"]), *class_sizes(examples))
+        return cls(_numbered(examples, _RANK, keys, seed, ["cancelled"]), *class_sizes(examples))
 
     def rows(self, **columns: Column) -> DataFrame:
         """The examples, with any of ``holdout`` and ``fold`` added under the given names."""

@@ -18,12 +18,12 @@ NOISE_DECIMALS = 12
 
 
 def mutual_information(examples: DataFrame, features: Sequence[str]) -> DataFrame:
-    """Per finite feature, the mutual information in nats between its decile bin and ``churned``.
+    """Per finite feature, the mutual information in nats between its decile bin and ``cancelled``.
 
     Ties merge bins; ``bins`` says how many are left. ``examples`` is read several times.
     """
     examples = settle_features(examples, features)
-    values = melt_present(examples, features, ["churned"])
+    values = melt_present(examples, features, ["cancelled"])
 
     def decile_positions(n: Column) -> list[Column]:
         return [F.ceil(n * cut / BINS) for cut in range(1, BINS)]
@@ -33,7 +33,7 @@ def mutual_information(examples: DataFrame, features: Sequence[str]) -> DataFram
     # One row of cuts per feature; what follows is at most features x bins x 2 rows.
     cells = (
         values.join(F.broadcast(cuts), COLUMN_NO)
-        .groupBy(COLUMN_NO, cuts_below.alias("bin"), "churned")
+        .groupBy(COLUMN_NO, cuts_below.alias("bin"), "cancelled")
         .count()
     )
 
@@ -41,7 +41,7 @@ def mutual_information(examples: DataFrame, features: Sequence[str]) -> DataFram
         return F.sum("count").over(Window.partitionBy(COLUMN_NO, *keys))
 
     joint = F.col("count") / rows_per()
-    independent = (rows_per("bin") / rows_per()) * (rows_per("churned") / rows_per())
+    independent = (rows_per("bin") / rows_per()) * (rows_per("cancelled") / rows_per())
     information = F.sum("term")
     measured = (
         cells.repartition(COLUMN_NO)

@@ -11,7 +11,7 @@ from ebbwatch.functions.aggregates import first_value, total, varies
 from ebbwatch.functions.numbers import encode_values, finite, or_zero
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import elapsed_days
-from ebbwatch.operators.cancellations import ever_churned
+from ebbwatch.operators.cancellations import ever_cancelled
 from ebbwatch.operators.events import identified, min_active_days, registered_by
 from ebbwatch.operators.windows import WINDOW_KEYS, WindowGrid
 from ebbwatch.settings import DEFAULTS, Settings
@@ -103,7 +103,7 @@ def training_sequences(log: DataFrame, settings: Settings = DEFAULTS) -> DataFra
     spec = settings.sequences
     events = registered_by(log, spec.signup_cutoff)
     regulars = min_active_days(events, elapsed_days("ts", settings.as_of), spec.min_active_days)
-    labels = ever_churned(events, settings.pages).join(regulars, "user_id", "left_semi")
+    labels = ever_cancelled(events, settings.pages).join(regulars, "user_id", "left_semi")
     return labels.join(padded_sequences(events, spec.steps), "user_id")
 
 

@@ -162,7 +162,7 @@ def training_set(
     how = "right" if include_inactive else "inner"
     labels = window_labels(log, grid, pages)
     examples = window_features(log, grid, pages).join(labels, list(WINDOW_KEYS), how)
-    ordered = examples.select(*WINDOW_KEYS, "churned", *MODEL_FEATURES)
+    ordered = examples.select(*WINDOW_KEYS, "cancelled", *MODEL_FEATURES)
     return sanitize_features(ordered, MODEL_FEATURES)
 
 
@@ -183,8 +183,8 @@ def class_balance(examples: DataFrame) -> DataFrame:
     all_windows = Window.partitionBy()
     overall = F.sum(positives).over(all_windows) / F.sum(positives + negatives).over(all_windows)
     counts = examples.groupBy("window_id").agg(
-        F.count_if(F.col("churned") == 1).alias("positives"),
-        F.count_if(F.col("churned") == 0).alias("negatives"),
+        F.count_if(F.col("cancelled") == 1).alias("positives"),
+        F.count_if(F.col("cancelled") == 0).alias("negatives"),
     )
     return counts.withColumns(
         {

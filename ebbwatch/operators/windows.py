@@ -134,4 +134,4 @@ def window_labels(log: DataFrame, grid: WindowGrid, pages: Pages = PAGES) -> Dat
     """For users with an event in a window's label range, whether one of them is a cancellation."""
     start, stop = grid.spec.observe_days, grid.spec.total_days
     labelling = grid.per_window(grid.days(identified(log), start, stop), start, stop)
-    return labelling.groupBy(*WINDOW_KEYS).agg(pages.visited("churn").alias("churned"))
+    return labelling.groupBy(*WINDOW_KEYS).agg(pages.visited("cancellation").alias("cancelled"))

@@ -48,7 +48,7 @@ def compare_model_families(log: DataFrame, settings: Settings = DEFAULTS) -> Dat
     fair = replace(settings.training, split_by_user=True, include_inactive=False)
     settings = replace(settings, training=fair)
     examples, held_out = Examples.of(log, settings), F.col("held_out")
-    labels = examples.balanced.select(*WINDOW_KEYS, "churned", held_out)
+    labels = examples.balanced.select(*WINDOW_KEYS, "cancelled", held_out)
     sequences = materialize(window_sequences(log, examples.grid).join(labels, list(WINDOW_KEYS)))
 
     def boosted_ensemble() -> _Contender:
@@ -82,7 +82,7 @@ def _measure(family: str, fit: Callable[[], _Contender], settings: Settings) ->
     started = time.monotonic()
     contender = fit()
     fitted = time.monotonic()
-    scores = materialize(contender.scores.select("churned", "score"))
+    scores = materialize(contender.scores.select("cancelled", "score"))
     scored = time.monotonic()
     holdout, metrics = judge_holdout(scores, settings), validation_metrics(scores).first()
     return {

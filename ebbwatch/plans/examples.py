@@ -62,10 +62,10 @@ class Examples:
 
         if spec.split_by_user:
             kept = materialize(draw.rows())
-            users = materialize(kept.groupBy("user_id").agg(F.max("churned").alias("churned")))
+            users = materialize(kept.groupBy("user_id").agg(F.max("cancelled").alias("cancelled")))
             user_draw = ClassDraw.of(users, ["user_id"], settings.seed)
             require_both_classes(user_draw, folds, "users")
-            balanced = kept.join(with_splits(user_draw).drop("churned"), "user_id")
+            balanced = kept.join(with_splits(user_draw).drop("cancelled"), "user_id")
         else:
             balanced = with_splits(draw)
         return cls(grid, unbalanced, materialize(balanced), draw.positives + draw.negatives)
@@ -73,7 +73,7 @@ class Examples:
     def vectors(self, features: Sequence[str]) -> DataFrame:
         """The balanced examples with the given features as one vector, pinned for fitting."""
         assembled = with_feature_vector(self.balanced, features)
-        narrow = assembled.select(*WINDOW_KEYS, "churned", "fold", "held_out", "features")
+        narrow = assembled.select(*WINDOW_KEYS, "cancelled", "fold", "held_out", "features")
         return pin_examples(narrow, WINDOW_KEYS, self.size)
 
 
@@ -94,5 +94,5 @@ def write_selected_examples(
     """Write ``examples``, cut down to keys, label and selected features; returns the ranking."""
     ranking = materialize(rank_features(examples, settings))
     features = in_original_order(ranking, MODEL_FEATURES)
-    store(examples.select(*WINDOW_KEYS, "churned", *features), out_dir, "examples")
+    store(examples.select(*WINDOW_KEYS, "cancelled", *features), out_dir, "examples")
     return ranking

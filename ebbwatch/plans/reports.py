@@ -40,9 +40,9 @@ def profile_report(
         "histograms": profile.histograms(log, continuous),
         "duplicate_rows": profile.duplicate_rows(log),
         "page_frequencies": profile.page_frequencies(log, pages),
-        "churn_rate": cancellations.churn_rate(log, pages),
-        "repeat_churn_audit": cancellations.repeat_churn_audit(log, pages),
-        "post_churn_audit": cancellations.post_churn_audit(log, pages),
+        "cancellation_rate": cancellations.cancellation_rate(log, pages),
+        "repeat_cancellation_audit": cancellations.repeat_cancellation_audit(log, pages),
+        "post_cancellation_audit": cancellations.post_cancellation_audit(log, pages),
     }
     return _store_all(tables, out_dir)
 
@@ -77,7 +77,7 @@ def cohort_report(
         "trimmed_class_means": contrasts.trimmed_class_means(trimmed),
         "box_stats": contrasts.box_stats(matrix, numeric),
         "median_gap": contrasts.median_gap(matrix, numeric),
-        "churn_crosstab": contrasts.churn_crosstab(matrix),
+        "cancellation_crosstab": contrasts.cancellation_crosstab(matrix),
         "top_by_mean_gap": contrasts.top_by_mean_gap(matrix),
         "top_by_correlation": contrasts.top_by_correlation(matrix),
         "cohort_curves": curves,

@@ -80,11 +80,11 @@ def training_curve(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     The models of all passes are judged together, in one scan of the sequences.
     """
     sequences, trainer = prepare(log, settings)
-    scored = trainer.inputs.transform(sequences.select("held_out", "churned", "steps"))
+    scored = trainer.inputs.transform(sequences.select("held_out", "cancelled", "steps"))
     names = [f"after_{number}" for number in range(1, trainer.spec.passes + 1)]
     for name, model in zip(names, trainer.snapshots(settings.training.parallel_fits)):
         scored = with_probability(model.network, scored, name)
-    by_pass = melt(scored, names, ["held_out", "churned"]).withColumnRenamed("value", "score")
+    by_pass = melt(scored, names, ["held_out", "cancelled"]).withColumnRenamed("value", "score")
     metrics = validation_metrics(by_pass, [COLUMN_NO, "held_out"], trainer.positive_weight)
     held_out, loss = F.col("held_out"), F.col("weighted_loss")
     curve = metrics.groupBy((F.col(COLUMN_NO) + 1).alias("pass_no")).agg(

@@ -13,7 +13,7 @@ from ebbwatch.models.boosting import TreeParams, holdout_scores
 from ebbwatch.models.ensemble import Ensemble
 from ebbwatch.models.fitting import concurrently
 from ebbwatch.models.search import best_trial, search_params
-from ebbwatch.operators.decisions import inactive_churn_rate
+from ebbwatch.operators.decisions import inactive_cancellation_rate
 from ebbwatch.operators.metrics import choose_threshold, roc_auc
 from ebbwatch.operators.window_features import MODEL_FEATURES
 from ebbwatch.plans.examples import Examples, choose_features
@@ -82,7 +82,7 @@ def train(
     holdout, members = concurrently(spark, operator.call, [judge_one_model, fit_members], at_once=2)
     logger.info("hold-out: %s", holdout)
 
-    inactive_rate = inactive_churn_rate(examples.unbalanced).first().inactive_rate
+    inactive_rate = inactive_cancellation_rate(examples.unbalanced).first().inactive_rate
     ensemble = replace(members, threshold=holdout.threshold, inactive_rate=inactive_rate)
     ensemble.save(spark, f"{out_dir}/model")
     report = {

@@ -8,9 +8,9 @@ from ebbwatch.operators import cancellations
 from ebbwatch.sources.catalog import train_log
 
 
-def churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cancellation."""
-    return cancellations.churn_events(train_log(spark, data_dir))
+    return cancellations.cancellation_events(train_log(spark, data_dir))
 
 
 def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,9 +18,9 @@ def distinct_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.distinct_users(train_log(spark, data_dir))
 
 
-def ever_churned(spark: SparkSession, data_dir: str) -> DataFrame:
+def ever_cancelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account with a 0/1 label over the whole log."""
-    return cancellations.ever_churned(train_log(spark, data_dir))
+    return cancellations.ever_cancelled(train_log(spark, data_dir))
 
 
 def retained_users(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,31 +28,31 @@ def retained_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return cancellations.retained_users(train_log(spark, data_dir))
 
 
-def churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The percentage of accounts that cancelled."""
-    return cancellations.churn_rate(train_log(spark, data_dir))
+    return cancellations.cancellation_rate(train_log(spark, data_dir))
 
 
-def repeat_churn_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_cancellation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any account cancelled more than once."""
-    return cancellations.repeat_churn_audit(train_log(spark, data_dir))
+    return cancellations.repeat_cancellation_audit(train_log(spark, data_dir))
 
 
-def churner_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def leaver_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every event of the accounts that ever cancelled."""
-    return cancellations.churner_activity(train_log(spark, data_dir))
+    return cancellations.leaver_activity(train_log(spark, data_dir))
 
 
-def post_churn_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_cancellation_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The events after an account's first cancellation, and how many cancellations precede each."""
-    return cancellations.post_churn_events(train_log(spark, data_dir))
+    return cancellations.post_cancellation_events(train_log(spark, data_dir))
 
 
-def post_churn_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_cancellation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether any account was active after cancelling."""
-    return cancellations.post_churn_audit(train_log(spark, data_dir))
+    return cancellations.post_cancellation_audit(train_log(spark, data_dir))
 
 
 def cohort_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first 100 accounts to cancel and the first 100 seen that stayed."""
-    return cancellations.cohort_sample(train_log(spark, data_dir), churned=100, retained=100)
+    return cancellations.cohort_sample(train_log(spark, data_dir), cancelled=100, retained=100)

@@ -1,53 +1,59 @@
 """DuckDB statements of the queries on cancellations."""
 
-from ebbwatch.queries.shared_sql import CHURN, TRAIN_EVENTS, rows_where
+from ebbwatch.queries.shared_sql import CANCELLATION, TRAIN_EVENTS, rows_where
 
-CHURN_EVENTS = f"SELECT event_id, user_id, ts AS churn_time FROM train_log WHERE {CHURN}"
+CANCELLATION_EVENTS = f"""
+SELECT event_id, user_id, ts AS cancellation_time FROM train_log WHERE {CANCELLATION}
+"""
 
 DISTINCT_USERS = f"SELECT DISTINCT user_id FROM {TRAIN_EVENTS}"
 
-EVER_CHURNED = f"""
-SELECT user_id, ({rows_where(CHURN)} > 0)::INT AS churned FROM {TRAIN_EVENTS} GROUP BY user_id
+EVER_CANCELLED = f"""
+SELECT user_id, ({rows_where(CANCELLATION)} > 0)::INT AS cancelled
+FROM {TRAIN_EVENTS} GROUP BY user_id
 """
 
-RETAINED_USERS = f"{DISTINCT_USERS} EXCEPT SELECT user_id FROM ({CHURN_EVENTS})"
+RETAINED_USERS = f"{DISTINCT_USERS} EXCEPT SELECT user_id FROM ({CANCELLATION_EVENTS})"
 
-CHURN_RATE = f"""
-SELECT count(DISTINCT user_id) AS users, count(DISTINCT user_id) FILTER ({CHURN}) AS churned_users,
-       round_even(churned_users / nullif(users, 0) * 100, 2) AS churn_percent
+CANCELLATION_RATE = f"""
+SELECT count(DISTINCT user_id) AS users,
+       count(DISTINCT user_id) FILTER ({CANCELLATION}) AS cancelled_users,
+       round_even(10000 * cancelled_users / nullif(users, 0), 0) / 100 AS cancellation_percent
 FROM train_log
 """
 
-REPEAT_CHURN_AUDIT = f"""
-SELECT count(*) AS cancellations, count(DISTINCT user_id) AS churned_users,
-       count(DISTINCT user_id) FILTER (times > 1) AS repeat_churners,
-       cancellations > churned_users AS has_repeat_churn
+REPEAT_CANCELLATION_AUDIT = f"""
+SELECT count(*) AS cancellations, count(DISTINCT user_id) AS cancelled_users,
+       count(DISTINCT user_id) FILTER (times > 1) AS repeat_leavers,
+       cancellations > cancelled_users AS has_repeat_cancellation
 FROM (SELECT user_id, count(*) OVER (PARTITION BY user_id) AS times
-      FROM {TRAIN_EVENTS} WHERE {CHURN})
+      FROM {TRAIN_EVENTS} WHERE {CANCELLATION})
 """
 
-CHURNER_ACTIVITY = f"""
-SELECT * FROM {TRAIN_EVENTS} WHERE user_id IN (SELECT user_id FROM ({CHURN_EVENTS}))
+LEAVER_ACTIVITY = f"""
+SELECT * FROM {TRAIN_EVENTS} WHERE user_id IN (SELECT user_id FROM ({CANCELLATION_EVENTS}))
 """
 
-POST_CHURN_EVENTS = f"""
-SELECT e.event_id, e.user_id, e.ts, e.page, min(c.churn_time) AS churn_time,
+POST_CANCELLATION_EVENTS = f"""
+SELECT e.event_id, e.user_id, e.ts, e.page, min(c.cancellation_time) AS cancellation_time,
        count(*) AS earlier_cancellations
-FROM train_log e JOIN ({CHURN_EVENTS}) c ON e.user_id = c.user_id AND e.ts > c.churn_time
+FROM train_log e
+JOIN ({CANCELLATION_EVENTS}) c ON e.user_id = c.user_id AND e.ts > c.cancellation_time
 GROUP BY ALL
 """
 
-POST_CHURN_AUDIT = f"""
-SELECT count(*) AS events_after_churn, count(DISTINCT user_id) AS users_active_after_churn,
-       count(*) > 0 AS has_events_after_churn
-FROM ({POST_CHURN_EVENTS})
+POST_CANCELLATION_AUDIT = f"""
+SELECT count(*) AS events_after_cancellation,
+       count(DISTINCT user_id) AS users_active_after_cancellation,
+       count(*) > 0 AS has_events_after_cancellation
+FROM ({POST_CANCELLATION_EVENTS})
 """
 
 COHORT_SAMPLE = f"""
-SELECT user_id, churned,
-       row_number() OVER (PARTITION BY churned ORDER BY ts, event_id)::INT AS sample_no
-FROM (SELECT * FROM train_log JOIN ({EVER_CHURNED}) USING (user_id)
-      WHERE churned = 0 OR {CHURN}
+SELECT user_id, cancelled,
+       row_number() OVER (PARTITION BY cancelled ORDER BY ts, event_id)::INT AS sample_no
+FROM (SELECT * FROM train_log JOIN ({EVER_CANCELLED}) USING (user_id)
+      WHERE cancelled = 0 OR {CANCELLATION}
       QUALIFY row_number() OVER (PARTITION BY user_id ORDER BY ts, event_id) = 1)
 QUALIFY sample_no <= 100
 """

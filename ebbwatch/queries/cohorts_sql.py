@@ -2,7 +2,7 @@
 
 from ebbwatch.queries.shared_sql import (
     BAD,
-    CHURN,
+    CANCELLATION,
     GOOD,
     HELP,
     PLAY,
@@ -14,8 +14,8 @@ from ebbwatch.queries.shared_sql import (
 )
 
 USER_ANCHORS = f"""
-SELECT user_id, ({rows_where(CHURN)} > 0)::INT AS churned,
-       coalesce(min(ts) FILTER ({CHURN}), (SELECT max(ts) FROM train_log)) AS reference_date
+SELECT user_id, ({rows_where(CANCELLATION)} > 0)::INT AS cancelled,
+       coalesce(min(ts) FILTER ({CANCELLATION}), (SELECT max(ts) FROM train_log)) AS reference_date
 FROM {TRAIN_EVENTS}
 GROUP BY user_id
 """
@@ -23,13 +23,14 @@ GROUP BY user_id
 # In "everyone", a user with an empty lookback has one row whose event columns are null.
 _COHORT = f"""
 WITH anchors AS ({USER_ANCHORS}),
-users AS (SELECT user_id, churned FROM anchors),
+users AS (SELECT user_id, cancelled FROM anchors),
 lookback AS (
-    SELECT e.*, {whole_days("ts", "reference_date")} AS days_before_churn, churned, reference_date
+    SELECT e.*, {whole_days("ts", "reference_date")} AS days_before_anchor,
+           cancelled, reference_date
     FROM {TRAIN_EVENTS} e JOIN anchors USING (user_id)
     WHERE ts >= reference_date - INTERVAL 10 DAY
 ),
-everyone AS (SELECT * FROM users LEFT JOIN lookback USING (user_id, churned)),
+everyone AS (SELECT * FROM users LEFT JOIN lookback USING (user_id, cancelled)),
 sessions AS (
     SELECT user_id, session_id, min(ts) AS session_start, max(ts) AS session_end,
            {seconds("min(ts)", "max(ts)")} AS duration_seconds, count(*) AS event_count,
@@ -50,7 +51,7 @@ dates AS (
           FROM lookback GROUP BY ALL)
 ),
 volume AS (
-    SELECT user_id, churned, count(DISTINCT session_id) AS num_sessions,
+    SELECT user_id, cancelled, count(DISTINCT session_id) AS num_sessions,
            {rows_where(PLAY)} AS total_songs_played, count(DISTINCT ts::DATE) AS days_active
     FROM everyone GROUP BY ALL
 )
@@ -62,14 +63,14 @@ SESSION_GAPS = f"{_COHORT} SELECT * FROM gaps"
 ACTIVE_DAY_INDEX = f"{_COHORT} SELECT * FROM dates"
 
 COHORT_OVERVIEW = f"""{_COHORT}
-SELECT churned, count(*) AS users, sum(num_sessions)::BIGINT AS sessions,
+SELECT cancelled, count(*) AS users, sum(num_sessions)::BIGINT AS sessions,
        sum(total_songs_played)::BIGINT AS plays, sum(days_active)::BIGINT AS active_days,
        count(*) FILTER (days_active = 0) AS silent_users
-FROM volume GROUP BY churned
+FROM volume GROUP BY cancelled
 """
 
 ACTIVITY_BY_OFFSET = f"""{_COHORT}
-SELECT user_id, churned, days_before_churn, count(page) AS total_events,
+SELECT user_id, cancelled, days_before_anchor, count(page) AS total_events,
        {rows_where(PLAY)} AS songs_played, {page_rows("Thumbs Up")} AS likes,
        {page_rows("Thumbs Down")} AS dislikes, {page_rows("Error")} AS errors,
        {page_rows("Roll Advert")} AS ads, {rows_where(HELP)} AS help_about,
@@ -100,7 +101,7 @@ LEFT JOIN (SELECT user_id, avg(gap_seconds) AS gap FROM gaps GROUP BY user_id) U
 """
 
 PAGE_VISIT_FEATURES = f"""{_COHORT}
-SELECT user_id, churned,
+SELECT user_id, cancelled,
        {page_rows("Thumbs Up")} AS count_thumbs_up,
        {page_rows("Thumbs Down")} AS count_thumbs_down,
        {page_rows("Add Friend")} AS count_add_friend,
@@ -118,7 +119,7 @@ SELECT user_id, churned,
        {rows_where(BAD)} AS total_bad_pages,
        {rows_where(GOOD)} AS total_good_pages,
        {rows_where(HELP)} AS total_help_pages
-FROM everyone GROUP BY user_id, churned
+FROM everyone GROUP BY user_id, cancelled
 """
 
 DEMOGRAPHIC_FEATURES = f"""{_COHORT}
@@ -133,28 +134,28 @@ FROM users LEFT JOIN (
 """
 
 DIVERSITY_FEATURES = f"""{_COHORT}
-SELECT user_id, churned, count(DISTINCT artist) AS unique_artists,
+SELECT user_id, cancelled, count(DISTINCT artist) AS unique_artists,
        count(DISTINCT song) AS unique_songs, if(count(ts) = 0, 0, avg(length)) AS avg_song_length,
        if(count(ts) = 0, 0, max(artist_plays) / count(ts)) AS top_artist_concentration,
        if(count(ts) = 0, 0, 1 - unique_songs / count(ts)) AS song_repeat_ratio
 FROM users LEFT JOIN (
     SELECT *, count(artist) OVER (PARTITION BY user_id, artist) AS artist_plays
     FROM lookback WHERE {PLAY}
-) USING (user_id, churned)
-GROUP BY user_id, churned
+) USING (user_id, cancelled)
+GROUP BY user_id, cancelled
 """
 
 SESSION_QUALITY_FEATURES = f"""{_COHORT}
-SELECT user_id, churned, coalesce(avg(duration_seconds), 0) AS avg_session_duration_seconds,
+SELECT user_id, cancelled, coalesce(avg(duration_seconds), 0) AS avg_session_duration_seconds,
        coalesce(max(duration_seconds), 0) AS max_session_duration_seconds,
        coalesce(sum(duration_seconds), 0) AS total_session_time_seconds,
        coalesce(avg(avg_item), 0) AS avg_item_in_session,
        coalesce(max(max_item), 0) AS max_item_in_session,
        if(total_session_time_seconds = 0, 0, events / (total_session_time_seconds / 60))
            AS events_per_minute
-FROM (SELECT user_id, churned, count(ts) AS events FROM everyone GROUP BY ALL)
+FROM (SELECT user_id, cancelled, count(ts) AS events FROM everyone GROUP BY ALL)
 LEFT JOIN sessions USING (user_id)
-GROUP BY user_id, churned, events
+GROUP BY user_id, cancelled, events
 """
 
 
@@ -169,21 +170,21 @@ _CHANGES = _per_measure(
        END AS {0}_change_first_last"""
 )
 _VOLATILITIES = _per_measure("if(count(date) < 2, 0, stddev_pop({0})) AS {0}_volatility")
-_OVER_DATES = "FROM users LEFT JOIN dates USING (user_id) GROUP BY user_id, churned"
+_OVER_DATES = "FROM users LEFT JOIN dates USING (user_id) GROUP BY user_id, cancelled"
 
-FIRST_LAST_CHANGE = f"{_COHORT} SELECT user_id, churned, {_CHANGES} {_OVER_DATES}"
+FIRST_LAST_CHANGE = f"{_COHORT} SELECT user_id, cancelled, {_CHANGES} {_OVER_DATES}"
 
 TREND_FEATURES = f"""{_COHORT}
-SELECT user_id, churned, {_SLOPES}, {_CHANGES}, {_VOLATILITIES} {_OVER_DATES}
+SELECT user_id, cancelled, {_SLOPES}, {_CHANGES}, {_VOLATILITIES} {_OVER_DATES}
 """
 
 USER_FEATURE_MATRIX = f"""
 SELECT * FROM ({ACTIVITY_FEATURES})
-JOIN ({PAGE_VISIT_FEATURES}) USING (user_id, churned)
-JOIN ({DEMOGRAPHIC_FEATURES}) USING (user_id, churned)
-JOIN ({DIVERSITY_FEATURES}) USING (user_id, churned)
-JOIN ({SESSION_QUALITY_FEATURES}) USING (user_id, churned)
-JOIN ({TREND_FEATURES}) USING (user_id, churned)
+JOIN ({PAGE_VISIT_FEATURES}) USING (user_id, cancelled)
+JOIN ({DEMOGRAPHIC_FEATURES}) USING (user_id, cancelled)
+JOIN ({DIVERSITY_FEATURES}) USING (user_id, cancelled)
+JOIN ({SESSION_QUALITY_FEATURES}) USING (user_id, cancelled)
+JOIN ({TREND_FEATURES}) USING (user_id, cancelled)
 """
 
 DAILY_PANEL = f"""{_COHORT},
@@ -194,8 +195,8 @@ day_sessions AS (
           FROM lookback WHERE session_id IS NOT NULL GROUP BY ALL)
     GROUP BY ALL
 )
-SELECT user_id, date, first(days_before_churn ORDER BY ts) AS day_before_churn, churned,
-       churned AS is_churner, {rows_where(PLAY)} AS daily_songs_played, count(*) AS daily_events,
+SELECT user_id, date, first(days_before_anchor ORDER BY ts) AS day_before_anchor, cancelled,
+       cancelled AS is_leaver, {rows_where(PLAY)} AS daily_songs_played, count(*) AS daily_events,
        {page_rows("Thumbs Up")} AS daily_thumbs_up,
        {page_rows("Thumbs Down")} AS daily_thumbs_down,
        {page_rows("Add Friend")} AS daily_add_friend,
@@ -212,7 +213,7 @@ SELECT user_id, date, first(days_before_churn ORDER BY ts) AS day_before_churn,
        count(DISTINCT artist) FILTER ({PLAY}) AS daily_unique_artists,
        count(DISTINCT song) FILTER ({PLAY}) AS daily_unique_songs
 FROM (SELECT *, ts::DATE AS date FROM lookback) LEFT JOIN day_sessions USING (user_id, date)
-GROUP BY user_id, date, churned, duration, plays
+GROUP BY user_id, date, cancelled, duration, plays
 """
 
 _CURVE_METRICS = (
@@ -229,23 +230,23 @@ _CURVE_METRICS = (
 
 COHORT_CURVES = f"""
 WITH panel AS ({DAILY_PANEL})
-SELECT churned, day_before_churn, count(*) AS user_days,
+SELECT cancelled, day_before_anchor, count(*) AS user_days,
        {", ".join(f"avg({metric}) AS {metric}" for metric in _CURVE_METRICS)}
 FROM panel
 WHERE user_id IN (SELECT user_id FROM panel GROUP BY user_id HAVING count(*) >= 5)
-GROUP BY churned, day_before_churn
+GROUP BY cancelled, day_before_anchor
 """
 
 COHORT_TREND_LINES = f"""
 WITH points AS (
-    SELECT metric, day_before_churn, mean_value
+    SELECT metric, day_before_anchor, mean_value
     FROM ({COHORT_CURVES}) UNPIVOT (mean_value FOR metric IN ({", ".join(_CURVE_METRICS)}))
-    WHERE churned = 1
+    WHERE cancelled = 1
 )
-SELECT *, intercept + slope * day_before_churn AS fitted_value
+SELECT *, intercept + slope * day_before_anchor AS fitted_value
 FROM points JOIN (
-    SELECT metric, regr_slope(mean_value, day_before_churn) AS slope,
-           regr_intercept(mean_value, day_before_churn) AS intercept
+    SELECT metric, regr_slope(mean_value, day_before_anchor) AS slope,
+           regr_intercept(mean_value, day_before_anchor) AS intercept
     FROM points GROUP BY metric HAVING count(*) >= 2
 ) USING (metric)
 """

@@ -53,9 +53,9 @@ def median_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     return contrasts.median_gap(matrix, contrasts.numeric_features(matrix))
 
 
-def churn_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
+def cancellation_crosstab(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of leavers for each tier, gender and yes-or-no flag."""
-    return contrasts.churn_crosstab(user_feature_matrix(spark, data_dir))
+    return contrasts.cancellation_crosstab(user_feature_matrix(spark, data_dir))
 
 
 def top_by_mean_gap(spark: SparkSession, data_dir: str) -> DataFrame:

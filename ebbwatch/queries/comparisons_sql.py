@@ -14,10 +14,10 @@ def _quantile(share: float) -> str:
 _VALUES = f"""
 WITH matrix AS MATERIALIZED ({USER_FEATURE_MATRIX}),
 finite AS (
-    SELECT user_id, churned, feature, round_even(value * 1e9, 0) / 1e9 AS value
-    FROM (SELECT user_id, churned, COLUMNS(* EXCLUDE (user_id, churned, level, gender))::DOUBLE
+    SELECT user_id, cancelled, feature, round_even(value * 1e9, 0) / 1e9 AS value
+    FROM (SELECT user_id, cancelled, COLUMNS(* EXCLUDE (user_id, cancelled, level, gender))::DOUBLE
           FROM matrix)
-    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (user_id, churned))))
+    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (user_id, cancelled))))
     WHERE isfinite(value)
 ),
 trimmed AS (
@@ -28,22 +28,22 @@ trimmed AS (
 ),
 correlated AS (
     SELECT feature,
-           row_number() OVER (ORDER BY round(abs(corr(value, churned)), 9) DESC, feature)::INT
+           row_number() OVER (ORDER BY round(abs(corr(value, cancelled)), 9) DESC, feature)::INT
                AS feature_rank,
-           count(*) AS n, corr(value, churned) AS correlation,
-           abs(corr(value, churned)) AS abs_correlation
+           count(*) AS n, corr(value, cancelled) AS correlation,
+           abs(corr(value, cancelled)) AS abs_correlation
     FROM finite
     WHERE (SELECT count(*) FROM matrix) > 10
     GROUP BY feature
-    HAVING count(DISTINCT value) > 1 AND count(DISTINCT churned) > 1
+    HAVING count(DISTINCT value) > 1 AND count(DISTINCT cancelled) > 1
     QUALIFY feature_rank <= 4
 )
 """
 
-_NUMBERS = "COLUMNS(* EXCLUDE (user_id, churned, level, gender))"
+_NUMBERS = "COLUMNS(* EXCLUDE (user_id, cancelled, level, gender))"
 
 SANITIZE_FEATURES = f"""
-SELECT user_id, churned, if(isfinite({_NUMBERS}::DOUBLE), {_NUMBERS}, 0)
+SELECT user_id, cancelled, if(isfinite({_NUMBERS}::DOUBLE), {_NUMBERS}, 0)
 FROM ({USER_FEATURE_MATRIX})
 """
 
@@ -57,20 +57,20 @@ QUANTILE_TRIM = f"{_VALUES} SELECT * FROM trimmed"
 TOP_BY_CORRELATION = f"{_VALUES} SELECT * FROM correlated"
 
 TRIMMED_CLASS_MEANS = f"""{_VALUES}
-SELECT feature, churned, count(*) AS n, avg(value) AS mean_value FROM trimmed GROUP BY ALL
+SELECT feature, cancelled, count(*) AS n, avg(value) AS mean_value FROM trimmed GROUP BY ALL
 """
 
 FEATURE_DENSITY = f"""{_VALUES},
 grid AS (
-    SELECT feature, churned, h, point, lo - 3 * h + point * (hi - lo + 6 * h) / 199 AS x
+    SELECT feature, cancelled, h, point, lo - 3 * h + point * (hi - lo + 6 * h) / 199 AS x
     FROM (SELECT *, unnest(range(200))::INT AS point
-          FROM (SELECT feature, churned, min(value) AS lo, max(value) AS hi,
+          FROM (SELECT feature, cancelled, min(value) AS lo, max(value) AS hi,
                        stddev_samp(value) * pow(count(*), -0.2) AS h
-                FROM trimmed GROUP BY feature, churned HAVING lo < hi))
+                FROM trimmed GROUP BY feature, cancelled HAVING lo < hi))
 )
-SELECT feature, churned, point, x,
+SELECT feature, cancelled, point, x,
        avg(exp(-pow((x - value) / h, 2) / 2) / (h * sqrt(2 * pi()))) AS density
-FROM grid JOIN trimmed USING (feature, churned)
+FROM grid JOIN trimmed USING (feature, cancelled)
 GROUP BY ALL
 """
 
@@ -78,43 +78,43 @@ BOX_STATS = f"""{_VALUES},
 boxed AS (
     SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS ordinary
     FROM finite JOIN (
-        SELECT feature, churned, count(*) AS n, {_quantile(0.25)} AS q1,
+        SELECT feature, cancelled, count(*) AS n, {_quantile(0.25)} AS q1,
                {_quantile(0.5)} AS median, {_quantile(0.75)} AS q3
-        FROM finite GROUP BY feature, churned
-    ) USING (feature, churned)
+        FROM finite GROUP BY feature, cancelled
+    ) USING (feature, cancelled)
 )
-SELECT feature, churned, n, q1, median, q3,
+SELECT feature, cancelled, n, q1, median, q3,
        least(min(value) FILTER (ordinary), q1) AS whisker_low,
        greatest(max(value) FILTER (ordinary), q3) AS whisker_high,
        count(*) FILTER (NOT ordinary) AS outliers
-FROM boxed GROUP BY feature, churned, n, q1, median, q3
+FROM boxed GROUP BY feature, cancelled, n, q1, median, q3
 """
 
 MEDIAN_GAP = f"""{_VALUES}
-SELECT feature, median(value) FILTER (churned = 1) AS churned_median,
-       median(value) FILTER (churned = 0) AS retained_median,
-       if(retained_median = 0, 0, (churned_median - retained_median) / retained_median * 100)
+SELECT feature, median(value) FILTER (cancelled = 1) AS cancelled_median,
+       median(value) FILTER (cancelled = 0) AS retained_median,
+       if(retained_median = 0, 0, (cancelled_median - retained_median) / retained_median * 100)
            AS gap_percent,
        CASE WHEN gap_percent > 10 THEN 'high' WHEN gap_percent > 5 THEN 'raised' ELSE 'low' END
            AS band
 FROM finite GROUP BY feature
 """
 
-CHURN_CROSSTAB = f"""
-SELECT feature, value, count(*) AS users, avg(churned) AS churned_share,
-       1 - avg(churned) AS retained_share
-FROM (SELECT churned, COLUMNS('^(level|gender|is_.*|visited_.*)$')::VARCHAR
+CANCELLATION_CROSSTAB = f"""
+SELECT feature, value, count(*) AS users, avg(cancelled) AS cancelled_share,
+       1 - avg(cancelled) AS retained_share
+FROM (SELECT cancelled, COLUMNS('^(level|gender|is_.*|visited_.*)$')::VARCHAR
       FROM ({USER_FEATURE_MATRIX}))
-UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (churned))))
+UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (cancelled))))
 GROUP BY feature, value
 """
 
 TOP_BY_MEAN_GAP = f"""{_VALUES}
 SELECT feature, row_number() OVER (ORDER BY round(mean_gap, 9) DESC, feature)::INT AS feature_rank,
-       churned_mean, retained_mean, mean_gap
-FROM (SELECT feature, avg(value) FILTER (churned = 1) AS churned_mean,
-             avg(value) FILTER (churned = 0) AS retained_mean,
-             abs(churned_mean - retained_mean) AS mean_gap
+       cancelled_mean, retained_mean, mean_gap
+FROM (SELECT feature, avg(value) FILTER (cancelled = 1) AS cancelled_mean,
+             avg(value) FILTER (cancelled = 0) AS retained_mean,
+             abs(cancelled_mean - retained_mean) AS mean_gap
       FROM finite GROUP BY feature)
 WHERE mean_gap IS NOT NULL
 QUALIFY feature_rank <= 15
@@ -130,18 +130,19 @@ incomplete AS (
 ),
 complete AS (SELECT * FROM chosen WHERE user_id NOT IN (SELECT user_id FROM incomplete)),
 ranges AS (
-    SELECT feature, churned, count(*) AS n, min(value) - if(min(value) = max(value), 0.5, 0) AS lo,
+    SELECT feature, cancelled, count(*) AS n,
+           min(value) - if(min(value) = max(value), 0.5, 0) AS lo,
            max(value) + if(min(value) = max(value), 0.5, 0) AS hi
-    FROM complete GROUP BY feature, churned
+    FROM complete GROUP BY feature, cancelled
 ),
 counts AS (
-    SELECT feature, churned, least(floor(20 * (value - lo) / (hi - lo)), 19)::INT AS bin,
+    SELECT feature, cancelled, least(floor(20 * (value - lo) / (hi - lo)), 19)::INT AS bin,
            count(*) AS hits
-    FROM complete JOIN ranges USING (feature, churned) GROUP BY ALL
+    FROM complete JOIN ranges USING (feature, cancelled) GROUP BY ALL
 )
-SELECT feature, churned, bin, lo + bin * (hi - lo) / 20 AS bin_low,
+SELECT feature, cancelled, bin, lo + bin * (hi - lo) / 20 AS bin_low,
        lo + (bin + 1) * (hi - lo) / 20 AS bin_high, coalesce(hits, 0) AS row_count,
        row_count / (n * (hi - lo) / 20) AS density
 FROM (SELECT *, unnest(range(20))::INT AS bin FROM ranges)
-LEFT JOIN counts USING (feature, churned, bin)
+LEFT JOIN counts USING (feature, cancelled, bin)
 """

@@ -13,7 +13,8 @@ BY_TRIAL = ["trial_id"]
 
 
 def _holdout(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "holdout_scores")
+    """The logged rows, with their label under the name that the library uses."""
+    return read_table(spark, data_dir, "holdout_scores").withColumnRenamed("churned", "cancelled")
 
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,17 +1,17 @@
 """DuckDB statements of the queries on logged scores."""
 
 USABLE_SCORES = """
-(SELECT * FROM holdout_scores
- WHERE churned IN (0, 1) AND NOT isnan(score) AND score BETWEEN 0 AND 1)
+(SELECT trial_id, fold, user_id, churned AS cancelled, score FROM holdout_scores
+ WHERE cancelled IN (0, 1) AND NOT isnan(score) AND score BETWEEN 0 AND 1)
 """
 
 # The rank-sum form of the area, with tied scores at their mean rank.
 ROC_AUC = f"""
 SELECT *, avg(auc) OVER (PARTITION BY trial_id) AS trial_mean_auc
 FROM (
-    SELECT trial_id, fold, count(*) FILTER (churned = 1) AS positives,
-           count(*) FILTER (churned = 0) AS negatives,
-           (sum(mean_rank) FILTER (churned = 1) - positives * (positives + 1) / 2)
+    SELECT trial_id, fold, count(*) FILTER (cancelled = 1) AS positives,
+           count(*) FILTER (cancelled = 0) AS negatives,
+           (sum(mean_rank) FILTER (cancelled = 1) - positives * (positives + 1) / 2)
                / nullif(positives * negatives, 0) AS auc
     FROM (SELECT *, rank() OVER (PARTITION BY trial_id, fold ORDER BY score)
                     + (count(*) OVER (PARTITION BY trial_id, fold, score) - 1) / 2 AS mean_rank
@@ -25,8 +25,8 @@ _POINTS = f"""
         true_positives / nullif(positives, 0) AS recall_value,
         2 * true_positives / (flagged + positives) AS f1
  FROM (SELECT DISTINCT trial_id, score AS threshold, count(*) OVER at_or_above AS flagged,
-              (sum(churned) OVER at_or_above)::BIGINT AS true_positives,
-              (sum(churned) OVER (PARTITION BY trial_id))::BIGINT AS positives
+              (sum(cancelled) OVER at_or_above)::BIGINT AS true_positives,
+              (sum(cancelled) OVER (PARTITION BY trial_id))::BIGINT AS positives
        FROM {USABLE_SCORES} WINDOW at_or_above AS (PARTITION BY trial_id ORDER BY score DESC)))
 """
 
@@ -41,12 +41,13 @@ QUALIFY row_number() OVER (PARTITION BY trial_id, criterion ORDER BY merit DESC,
 """
 
 VALIDATION_METRICS = f"""
-SELECT trial_id, count(*) FILTER (churned = 1) AS positives,
-       count(*) FILTER (churned = 0) AS negatives, positive_weight,
-       avg(if(churned = 1, -positive_weight * ln(greatest(score, 1e-15)),
+SELECT trial_id, count(*) FILTER (cancelled = 1) AS positives,
+       count(*) FILTER (cancelled = 0) AS negatives, positive_weight,
+       avg(if(cancelled = 1, -positive_weight * ln(greatest(score, 1e-15)),
               -ln(greatest(1 - score, 1e-15)))) AS weighted_loss,
-       avg(((score > 0.5)::INT = churned)::INT) AS accuracy
-FROM (SELECT *, sum(1 - churned) OVER trial / nullif(sum(churned) OVER trial, 0) AS positive_weight
+       avg(((score > 0.5)::INT = cancelled)::INT) AS accuracy
+FROM (SELECT *,
+             sum(1 - cancelled) OVER trial / nullif(sum(cancelled) OVER trial, 0) AS positive_weight
       FROM {USABLE_SCORES} WINDOW trial AS (PARTITION BY trial_id))
 GROUP BY trial_id, positive_weight
 """

@@ -33,7 +33,7 @@ def registered_by(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def page_categories(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every training event, tagged as play, churn, good, bad, help or other."""
+    """Every training event, tagged as play, cancellation, good, bad, help or other."""
     tagged = events.page_categories(train_log(spark, data_dir))
     return tagged.select("event_id", "user_id", "page", "category")
 

@@ -47,7 +47,7 @@ def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out balanced rows, scored by one boosted model fitted on the rest."""
     vectors = _examples(spark, data_dir).vectors(MODEL_FEATURES)
     scored = boosting.holdout_scores(vectors, boosting.TreeParams.untuned(QUICK.search), QUICK.seed)
-    return scored.select(*WINDOW_KEYS, "churned", "score")
+    return scored.select(*WINDOW_KEYS, "cancelled", "score")
 
 
 def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from ebbwatch.sources.scratch import materialize, scratch_folder
 
 
 def _labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(training_set(spark, data_dir).select(*WINDOW_KEYS, "churned"))
+    return materialize(training_set(spark, data_dir).select(*WINDOW_KEYS, "cancelled"))
 
 
 def _balanced(examples: DataFrame) -> sampling.ClassDraw:

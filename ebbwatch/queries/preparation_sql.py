@@ -4,31 +4,31 @@ from ebbwatch.queries.shared_sql import SCORE_EVENTS, TRAIN_EVENTS, last_known,
 from ebbwatch.queries.windows_sql import TRAINING_SET
 
 _RANDOM_ORDER = "md5(concat_ws(':', 42, window_id, user_id))[:15], window_id, user_id"
-_CLASS_RANK = f"row_number() OVER (PARTITION BY churned ORDER BY {_RANDOM_ORDER})"
+_CLASS_RANK = f"row_number() OVER (PARTITION BY cancelled ORDER BY {_RANDOM_ORDER})"
 
 SHUFFLE_ROWS = f"""
-SELECT window_id, user_id, churned, row_number() OVER (ORDER BY {_RANDOM_ORDER}) AS position
+SELECT window_id, user_id, cancelled, row_number() OVER (ORDER BY {_RANDOM_ORDER}) AS position
 FROM ({TRAINING_SET})
 """
 
 UNDERSAMPLE = f"""
 SELECT * FROM ({TRAINING_SET})
-QUALIFY churned = 1 OR {_CLASS_RANK} <= sum(churned) OVER () * 65 // 35
+QUALIFY cancelled = 1 OR {_CLASS_RANK} <= sum(cancelled) OVER () * 65 // 35
 """
 
 STRATIFIED_SPLIT = f"""
-SELECT window_id, user_id, churned,
-       {_CLASS_RANK} <= ceil(count(*) OVER (PARTITION BY churned) / 5) AS held_out
+SELECT window_id, user_id, cancelled,
+       {_CLASS_RANK} <= ceil(count(*) OVER (PARTITION BY cancelled) / 5) AS held_out
 FROM ({UNDERSAMPLE})
 """
 
 STRATIFIED_FOLDS = f"""
-SELECT window_id, user_id, churned, (({_CLASS_RANK} - 1) % 3)::INT AS fold FROM ({UNDERSAMPLE})
+SELECT window_id, user_id, cancelled, (({_CLASS_RANK} - 1) % 3)::INT AS fold FROM ({UNDERSAMPLE})
 """
 
 CLASS_WEIGHTS = f"""
-SELECT window_id, user_id, churned,
-       if(churned = 1, sum(1 - churned) OVER () / sum(churned) OVER (), 1) AS weight
+SELECT window_id, user_id, cancelled,
+       if(cancelled = 1, sum(1 - cancelled) OVER () / sum(cancelled) OVER (), 1) AS weight
 FROM ({TRAINING_SET})
 """
 
@@ -54,10 +54,10 @@ FROM (SELECT *, unnest(features) AS feature
 
 MUTUAL_INFORMATION = f"""
 WITH melted AS (
-    SELECT churned, feature, round(value, 9) AS value
-    FROM (SELECT churned, COLUMNS(* EXCLUDE (window_id, user_id, churned, has_activity))::DOUBLE
+    SELECT cancelled, feature, round(value, 9) AS value
+    FROM (SELECT cancelled, COLUMNS(* EXCLUDE (window_id, user_id, cancelled, has_activity))::DOUBLE
           FROM ({TRAINING_SET}))
-    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (churned))))
+    UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (cancelled))))
 ),
 cuts AS (
     SELECT feature, [sorted[ceil(k * len(sorted) / 10)::BIGINT] FOR k IN range(1, 10)] AS cuts
@@ -65,12 +65,12 @@ cuts AS (
 ),
 cells AS (
     SELECT *, n / sum(n) OVER (PARTITION BY feature) AS p
-    FROM (SELECT feature, len([cut FOR cut IN cuts IF cut < value]) AS bin, churned, count(*) AS n
+    FROM (SELECT feature, len([cut FOR cut IN cuts IF cut < value]) AS bin, cancelled, count(*) AS n
           FROM melted JOIN cuts USING (feature) GROUP BY ALL)
 )
 SELECT feature, count(DISTINCT bin)::INT AS bins, if(sum(term) < 1e-12, 0, sum(term)) AS mutual_info
 FROM (SELECT *, p * ln(p / sum(p) OVER (PARTITION BY feature, bin)
-                         / sum(p) OVER (PARTITION BY feature, churned)) AS term FROM cells)
+                         / sum(p) OVER (PARTITION BY feature, cancelled)) AS term FROM cells)
 GROUP BY feature
 """
 

@@ -27,7 +27,8 @@ def padded_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scale_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The steps of both logs' sequences, standardised by the training statistics."""
-    training = materialize(sequences.training_sequences(train_log(spark, data_dir)).drop("churned"))
+    labelled = sequences.training_sequences(train_log(spark, data_dir))
+    training = materialize(labelled.drop("cancelled"))
     scoring = sequences.padded_sequences(score_log(spark, data_dir))
     both = stack_sources({"train_log": training, "score_log": scoring})
     return sequences.one_row_per_step(sequences.SequenceScaler.fit(training).transform(both))

@@ -3,7 +3,7 @@
 from ebbwatch.queries.shared_sql import (
     AS_OF,
     BAD,
-    CHURN,
+    CANCELLATION,
     GOOD,
     HELP,
     SCORE_EVENTS,
@@ -60,7 +60,7 @@ _EARLY_SIGNUPS = f"(SELECT * FROM {TRAIN_EVENTS} WHERE registration <= TIMESTAMP
 
 PADDED_SEQUENCES = f"""
 SELECT *
-FROM (SELECT user_id, ({rows_where(CHURN)} > 0)::INT AS churned FROM {_EARLY_SIGNUPS}
+FROM (SELECT user_id, ({rows_where(CANCELLATION)} > 0)::INT AS cancelled FROM {_EARLY_SIGNUPS}
       GROUP BY user_id HAVING count(DISTINCT {whole_days("ts", AS_OF)}) >= 4)
 JOIN ({_steps(_EARLY_SIGNUPS)}) USING (user_id)
 """

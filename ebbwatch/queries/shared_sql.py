@@ -4,14 +4,14 @@ The statements say each result as directly as SQL allows, with no regard for sca
 their constants. That keeps them an independent check of the Spark code.
 """
 
-CHURN = "page = 'Cancellation Confirmation'"
+CANCELLATION = "page = 'Cancellation Confirmation'"
 PLAY = "page = 'NextSong'"
 BAD = "page IN ('Downgrade', 'Submit Downgrade', 'Thumbs Down', 'Roll Advert', 'Error')"
 GOOD = "page IN ('Upgrade', 'Submit Upgrade', 'Thumbs Up', 'Add to Playlist', 'Add Friend')"
 HELP = "page IN ('Help', 'About', 'Settings', 'Save Settings')"
 
 CATEGORY = f"""
-CASE WHEN {PLAY} THEN 'play' WHEN {CHURN} THEN 'churn' WHEN {BAD} THEN 'bad'
+CASE WHEN {PLAY} THEN 'play' WHEN {CANCELLATION} THEN 'cancellation' WHEN {BAD} THEN 'bad'
      WHEN {GOOD} THEN 'good' WHEN {HELP} THEN 'help' ELSE 'other' END"""
 
 _WITHOUT_NAN = "* REPLACE (CASE WHEN NOT isnan(length) THEN length END AS length)"

@@ -78,10 +78,10 @@ def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.class_balance(training_set(spark, data_dir))
 
 
-def inactive_churn_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+def inactive_cancellation_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often users who were silent while observed, but came back afterwards, cancelled."""
     examples = features.training_set(*_log_and_grid(spark, data_dir), include_inactive=True)
-    return decisions.inactive_churn_rate(examples)
+    return decisions.inactive_cancellation_rate(examples)
 
 
 def scoring_frame(spark: SparkSession, data_dir: str) -> DataFrame:

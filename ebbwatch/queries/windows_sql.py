@@ -2,7 +2,7 @@
 
 from ebbwatch.queries.shared_sql import (
     AS_OF,
-    CHURN,
+    CANCELLATION,
     SCORE_EVENTS,
     TRAIN_EVENTS,
     first_known,
@@ -99,13 +99,13 @@ WINDOW_FEATURES = _observed(_ALL)
 ENGAGEMENT_RATIOS = f"SELECT window_id, user_id, {_RATIOS} FROM ({WINDOW_FEATURES})"
 
 WINDOW_LABELS = f"""
-SELECT window_id, user_id, ({rows_where(CHURN)} > 0)::INT AS churned
+SELECT window_id, user_id, ({rows_where(CANCELLATION)} > 0)::INT AS cancelled
 FROM {TRAIN_EVENTS} JOIN {_GRID} ON ts >= obs_end AND ts < label_end
 GROUP BY window_id, user_id
 """
 
 TRAINING_SET = f"""
-SELECT window_id, user_id, churned, {_finite("window_id", "user_id", "churned")}
+SELECT window_id, user_id, cancelled, {_finite("window_id", "user_id", "cancelled")}
 FROM (SELECT * FROM ({WINDOW_LABELS}) JOIN ({WINDOW_FEATURES}) USING (window_id, user_id))
 """
 
@@ -113,13 +113,13 @@ CLASS_BALANCE = f"""
 SELECT *, positives / (positives + negatives) AS positive_rate,
        negatives / nullif(positives, 0) AS positive_weight,
        sum(positives) OVER () / sum(positives + negatives) OVER () AS overall_rate
-FROM (SELECT window_id, count(*) FILTER (churned = 1) AS positives,
-             count(*) FILTER (churned = 0) AS negatives
+FROM (SELECT window_id, count(*) FILTER (cancelled = 1) AS positives,
+             count(*) FILTER (cancelled = 0) AS negatives
       FROM ({TRAINING_SET}) GROUP BY window_id)
 """
 
-INACTIVE_CHURN_RATE = f"""
-SELECT count(*) AS inactive_rows, coalesce(avg(churned), 0.3) AS inactive_rate
+INACTIVE_CANCELLATION_RATE = f"""
+SELECT count(*) AS inactive_rows, coalesce(avg(cancelled), 0.3) AS inactive_rate
 FROM ({WINDOW_LABELS}) ANTI JOIN ({DAYPART_COUNTS}) USING (window_id, user_id)
 """
 

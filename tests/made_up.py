@@ -142,9 +142,7 @@ def odd_scores(seed: int) -> list[dict]:
         if chance.random() < 0.05:
             label = chance.choice([None, 2])
         label = 0 if trial == 5 else label
-        rows.append(
-            {"trial_id": trial, "fold": number % 3, "user_id": 7, "churned": label, "score": score}
-        )
+        rows.append(dict(trial_id=trial, fold=number % 3, user_id=7, cancelled=label, score=score))
     return rows
 
 

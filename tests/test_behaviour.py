@@ -65,13 +65,13 @@ def by_user(rows, *order):
 
 
 def test_the_lookback_includes_its_start_and_has_no_end(cohort):
-    assert by_user(cohort.lookback, "ts")["days_before_churn"] == [10, 9, 9, 0, -1, 0, 0]
+    assert by_user(cohort.lookback, "ts")["days_before_anchor"] == [10, 9, 9, 0, -1, 0, 0]
 
 
 @pytest.mark.parametrize(
     ("feature", "expected"),
     {
-        "churned": [1, 0, 0],
+        "cancelled": [1, 0, 0],
         "num_sessions": [2, 1, 0],
         "total_songs_played": [2, 1, 0],
         "days_active": [2, 2, 0],
@@ -100,7 +100,7 @@ def test_feature(matrix, feature, expected):
 
 
 def test_the_matrix_has_47_features(matrix):
-    assert len(matrix.keys() - {"user_id", "churned"}) == 47
+    assert len(matrix.keys() - {"user_id", "cancelled"}) == 47
 
 
 def test_the_summary_averages_over_all_sessions(cohort):
@@ -111,12 +111,12 @@ def test_the_summary_averages_over_all_sessions(cohort):
 def test_the_panel_splits_a_session_at_midnight(cohort):
     panel = by_user(daily_panel(cohort), "date")
     assert panel["date"] == [date(2024, 1, day) for day in (2, 12, 13, 14)]
-    assert panel["day_before_churn"] == [10, 0, 0, 0]
+    assert panel["day_before_anchor"] == [10, 0, 0, 0]
     assert panel["avg_session_duration_day"] == [360, 60, 0, 0]
 
 
 def test_a_sampled_cohort_keeps_the_anchors_of_the_whole_log(log, cohort):
-    sample = cancellations.cohort_sample(log, churned=1, retained=1)
+    sample = cancellations.cohort_sample(log, cancelled=1, retained=1)
     features = by_user(behaviour.user_features(cohort.only(sample), behaviour.ACTIVITY))
     assert (features["user_id"], features["days_active"]) == ([1, 3], [2, 0])
 

@@ -105,11 +105,11 @@ def test_roc_areas_against_all_pairs(spark, data_dir):
     assert len(estimates) == scores.trial_id.nunique()
     for row in estimates:
         trial = scores[scores.trial_id == row.trial_id]
-        assert (row.positives, row.negatives) == (trial.churned.sum(), (1 - trial.churned).sum())
-        assert_encloses(row, share_of_won_pairs(trial.churned, trial.score))
+        assert (row.positives, row.negatives) == (sum(trial.cancelled), sum(1 - trial.cancelled))
+        assert_encloses(row, share_of_won_pairs(trial.cancelled, trial.score))
     for row in evaluation.roc_auc(spark, data_dir).collect():
         fold = scores[(scores.trial_id == row.trial_id) & (scores.fold == row.fold)]
-        assert row.auc == pytest.approx(share_of_won_pairs(fold.churned, fold.score))
+        assert row.auc == pytest.approx(share_of_won_pairs(fold.cancelled, fold.score))
 
 
 def test_roc_bounds_hold_when_negatives_crowd_between_two_positives(spark, as_if_large):
@@ -117,11 +117,11 @@ def test_roc_bounds_hold_when_negatives_crowd_between_two_positives(spark, as_if
     crowded = 0.50001 + F.col("id") * 1e-15
     scored = spark.range(4_000).select(
         F.lit(1).alias("trial"),
-        positive.cast("int").alias("churned"),
+        positive.cast("int").alias("cancelled"),
         F.when(positive, F.col("id") / 3_000).otherwise(crowded).alias("score"),
     )
     rows = scored.toArrow()
-    exact = share_of_won_pairs(rows["churned"], rows["score"])
+    exact = share_of_won_pairs(rows["cancelled"], rows["score"])
     assert_encloses(metrics.approx_roc_auc(scored, ["trial"]).first(), exact)
 
 

@@ -19,7 +19,7 @@ from tests.compare import assert_same_rows
 
 def labelled(spark, positives, negatives):
     users = spark.range(positives + negatives).toDF("user_id")
-    return users.withColumn("churned", (F.col("user_id") < positives).cast("int"))
+    return users.withColumn("cancelled", (F.col("user_id") < positives).cast("int"))
 
 
 @pytest.mark.parametrize(
@@ -33,9 +33,9 @@ def test_undersampling_keeps_all_positives_and_an_exact_number(spark, positives,
 def test_splits_and_folds_keep_the_class_shares(spark):
     draw = ClassDraw.of(labelled(spark, 15, 31), ["user_id"], seed=1)
     rows = draw.rows(held_out=draw.holdout(0.2), fold=draw.fold(3)).collect()
-    assert Counter(row.churned for row in rows if row.held_out) == {1: 3, 0: 7}
-    assert Counter(row.fold for row in rows if row.churned) == {0: 5, 1: 5, 2: 5}
-    assert Counter(row.fold for row in rows if not row.churned) == {0: 11, 1: 10, 2: 10}
+    assert Counter(row.cancelled for row in rows if row.held_out) == {1: 3, 0: 7}
+    assert Counter(row.fold for row in rows if row.cancelled) == {0: 5, 1: 5, 2: 5}
+    assert Counter(row.fold for row in rows if not row.cancelled) == {0: 11, 1: 10, 2: 10}
 
 
 def test_a_sample_depends_on_the_seed_and_not_on_partitioning(spark):
@@ -83,7 +83,7 @@ def test_indicators_come_from_training_rows_only(spark, monkeypatch):
 
 
 def test_information_runs_from_nothing_to_the_labels_entropy(spark):
-    features = {"copy": F.col("churned"), "flat": F.lit(4), "unrelated": F.col("user_id") % 2}
+    features = {"copy": F.col("cancelled"), "flat": F.lit(4), "unrelated": F.col("user_id") % 2}
     examples = labelled(spark, 50, 50).withColumns(features)
     found = {row.feature: row[1:] for row in mutual_information(examples, list(features)).collect()}
     assert found == {"copy": (2, pytest.approx(math.log(2))), "flat": (1, 0), "unrelated": (2, 0)}
@@ -96,8 +96,8 @@ def test_information_runs_from_nothing_to_the_labels_entropy(spark):
 @pytest.mark.parametrize(("users", "expected"), [(10, []), (11, ["a_copy", "b_inverse", "rising"])])
 def test_correlations_need_enough_users_and_tie_by_name(spark, users, expected):
     features = {
-        "b_inverse": -F.col("churned") / 3,
-        "a_copy": F.col("churned"),
+        "b_inverse": -F.col("cancelled") / 3,
+        "a_copy": F.col("cancelled"),
         "rising": F.when(F.col("user_id") == 0, math.inf).otherwise(F.col("user_id")),
         "flat": F.lit(0.1),
     }
@@ -109,7 +109,7 @@ def test_correlations_need_enough_users_and_tie_by_name(spark, users, expected):
 
 def test_a_density_has_unit_area_even_across_a_wide_gap(spark):
     value = F.when(F.col("user_id") == 0, 1e4).otherwise(F.col("user_id") % 7).alias("value")
-    values = labelled(spark, 400, 0).select(F.lit("x").alias("feature"), "churned", value)
+    values = labelled(spark, 400, 0).select(F.lit("x").alias("feature"), "cancelled", value)
     curve = contrasts.feature_density(values).orderBy("point").toArrow()
     assert len(curve) == 200
     assert np.trapezoid(curve["density"], curve["x"]) == pytest.approx(1, abs=0.005)

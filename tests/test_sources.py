@@ -38,7 +38,7 @@ def test_a_raw_export_is_read_and_analysed(spark, tmp_path):
     ordered = log.orderBy("event_id").select("user_id", "level", "length", "item_in_session")
     expected = [("u1", "free"), ("u2", None), ("u1", "paid")]
     assert ordered.collect() == [(*start, None, None) for start in expected]
-    matrix = user_feature_matrix(Cohort.of(log)).select("user_id", "churned", "is_paid")
+    matrix = user_feature_matrix(Cohort.of(log)).select("user_id", "cancelled", "is_paid")
     assert sorted(matrix.collect()) == [("u1", 1, 1), ("u2", 0, 0)]
 
 

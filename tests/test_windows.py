@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.functions.times import timestamp
-from ebbwatch.operators.decisions import inactive_churn_rate
+from ebbwatch.operators.decisions import inactive_cancellation_rate
 from ebbwatch.operators.window_features import MODEL_FEATURES, training_set, window_features
 from ebbwatch.operators.windows import WindowGrid, assign_windows, describe_windows
 from ebbwatch.settings import WindowSpec
@@ -30,7 +30,7 @@ def test_without_a_window_tables_are_empty_but_keep_their_columns(spark, days):
     log = log_of(spark, [event(1, day(number)) for number in days])
     grid = WindowGrid.over(log)
     examples = training_set(log, grid)
-    assert examples.columns == ["window_id", "user_id", "churned", *MODEL_FEATURES]
+    assert examples.columns == ["window_id", "user_id", "cancelled", *MODEL_FEATURES]
     assert len(MODEL_FEATURES) == 38
     assert examples.isEmpty() and describe_windows(log, grid).isEmpty()
 
@@ -67,6 +67,6 @@ def test_silent_users_train_only_on_request(spark):
 
     usual, extended = training_set(log, grid), training_set(log, grid, include_inactive=True)
     assert [row.user_id for row in usual.collect()] == [1]
-    assert inactive_churn_rate(usual).first() == (0, 0.3)
-    assert inactive_churn_rate(extended).first() == (3, 2 / 3)
+    assert inactive_cancellation_rate(usual).first() == (0, 0.3)
+    assert inactive_cancellation_rate(extended).first() == (3, 2 / 3)
     assert set(extended.where("user_id = 3").select(*MODEL_FEATURES).first()) == {0}
