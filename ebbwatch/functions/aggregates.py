@@ -39,6 +39,14 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def fingerprint(*columns: Column | str) -> Column:
+    """A number that changes with the group's rows, repeats included, but not with their order.
+
+    Spark's hash skips nulls, so where they are is hashed as well.
+    """
+    return total(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)"))
+
+
 def varies(value: Column | str) -> Column:
     """Whether the group holds two different values. A computed variance cannot tell exactly."""
     return F.min(value) < F.max(value)

@@ -31,6 +31,7 @@ class TreeParams:
     row_share: float
     feature_share: float
     positive_weight: float
+    min_gain: float
 
     @classmethod
     def draw(cls, space: SearchSpec, seed: int, trial_no: int) -> TreeParams:
@@ -44,6 +45,7 @@ class TreeParams:
             row_share=chance.uniform(*space.row_share),
             feature_share=chance.uniform(*space.feature_share),
             positive_weight=chance.uniform(*space.positive_weight),
+            min_gain=chance.uniform(*space.min_gain),
         )
 
     @classmethod
@@ -57,6 +59,7 @@ class TreeParams:
             row_share=fmean(space.row_share),
             feature_share=fmean(space.feature_share),
             positive_weight=min(space.positive_weight),
+            min_gain=min(space.min_gain),
         )
 
 
@@ -80,6 +83,7 @@ def fit_boosted(examples: DataFrame, params: TreeParams, seed: int) -> GBTClassi
         maxDepth=params.max_depth,
         stepSize=params.learning_rate,
         minInstancesPerNode=params.min_leaf,
+        minInfoGain=params.min_gain,
         subsamplingRate=params.row_share,
         featureSubsetStrategy=str(float(params.feature_share)),
         seed=seed,

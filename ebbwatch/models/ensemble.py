@@ -37,13 +37,15 @@ class Ensemble:
     """The fitted ``members`` by seed, and all that is needed to decide about a user with them.
 
     That includes the ``windows`` and ``pages`` of training, so that a later run measures its
-    features the same way whatever its own settings are.
+    features the same way whatever its own settings are. ``fitted_with`` records the tree settings
+    and the partitions, which together with the examples and seeds reproduce the members.
     """
 
     members: Mapping[int, GBTClassificationModel]
     features: Sequence[str]
     windows: WindowSpec
     pages: Pages
+    fitted_with: Mapping[str, float]
     threshold: float = DEFAULT_THRESHOLD
     inactive_rate: float = DEFAULT_INACTIVE_RATE
 
@@ -58,7 +60,8 @@ class Ensemble:
             settings.training.member_seeds,
             settings.training.parallel_fits,
         )
-        return cls(dict(members), list(features), settings.windows, settings.pages)
+        fitted_with = asdict(params) | {"fit_partitions": settings.partitions_for(examples.count())}
+        return cls(dict(members), list(features), settings.windows, settings.pages, fitted_with)
 
     def member_scores(self, rows: DataFrame) -> DataFrame:
         """Add ``score_<seed>`` for each member. A feature that ``rows`` lacks counts as 0."""
@@ -114,6 +117,7 @@ class Ensemble:
             "features": list(self.features),
             "windows": asdict(self.windows),
             "pages": asdict(self.pages),
+            "fitted_with": dict(self.fitted_with),
             "threshold": self.threshold,
             "inactive_rate": self.inactive_rate,
         }
@@ -144,6 +148,7 @@ class Ensemble:
             features=features,
             windows=trained.windows,
             pages=trained.pages,
+            fitted_with=manifest.get("fitted_with", {}),
             threshold=manifest["threshold"],
             inactive_rate=manifest["inactive_rate"],
         )

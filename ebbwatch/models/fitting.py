@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -13,25 +12,19 @@ from pyspark.ml.classification import ProbabilisticClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
+from ebbwatch.functions.numbers import sigmoid
 from ebbwatch.sources.scratch import checkpoint
 
-# A fit runs hundreds of short jobs, so tiny partitions cost more to schedule than to process.
-MIN_PARTITION_ROWS = 2_000
-MAX_PARTITION_ROWS = 1_000_000
-
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def pin_examples(examples: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
-    """Checkpoint about ``size`` examples in partitions and an order that follow from their keys.
+def pin_examples(examples: DataFrame, keys: Sequence[str], partitions: int) -> DataFrame:
+    """Checkpoint the examples, each in a partition and at a place that follow from its keys.
 
-    Spark ML samples rows by position, so this is what makes a seeded fit repeatable, also after
-    losing an executor.
+    Spark ML samples rows by position, so this is what makes a seeded fit repeatable on any number
+    of cores, and after losing an executor.
     """
-    cores = examples.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, size // MIN_PARTITION_ROWS)
-    partitions = max(1, worthwhile, math.ceil(size / MAX_PARTITION_ROWS))
     return checkpoint(examples.repartition(partitions, *keys).sortWithinPartitions(*keys))
 
 
@@ -51,5 +44,5 @@ def with_probability(
     model: ProbabilisticClassificationModel, rows: DataFrame, name: str = "score"
 ) -> DataFrame:
     """Add the model's probability of the positive class for each row's ``features`` vector."""
-    scored = model.transform(rows)
-    return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    raw = vector_to_array("rawPrediction")
+    return model.transform(rows).select(*rows.columns, sigmoid(raw[1] - raw[0]).alias(name))

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ebbwatch.models.fitting import concurrently, pin_examples, with_probability
 from ebbwatch.operators.sampling import class_sizes, even_out_classes
 from ebbwatch.operators.sequences import SequenceScaler
-from ebbwatch.settings import SequenceSpec
+from ebbwatch.settings import SequenceSpec, Settings
 
 # Listening time, sessions and the mask.
 INPUTS_PER_STEP = 3
@@ -87,20 +87,16 @@ class SequenceTrainer:
 
     @classmethod
     def of(
-        cls,
-        sequences: DataFrame,
-        keys: Sequence[str],
-        inputs: InputLayer,
-        spec: SequenceSpec,
-        seed: int,
+        cls, sequences: DataFrame, keys: Sequence[str], inputs: InputLayer, settings: Settings
     ) -> SequenceTrainer:
         """Prepare ``sequences`` of both classes. Rows repeat, as the network takes no weights."""
         positives, negatives = class_sizes(sequences)
         weight = negatives / positives
         vectors = inputs.transform(sequences.select(*keys, "cancelled", "steps"))
-        evened = even_out_classes(vectors, keys, weight, seed)
-        examples = pin_examples(evened, keys, size=2 * max(positives, negatives))
-        return cls(examples, inputs, weight, spec, seed)
+        evened = even_out_classes(vectors, keys, weight, settings.seed)
+        partitions = settings.partitions_for(2 * max(positives, negatives))
+        examples = pin_examples(evened, keys, partitions)
+        return cls(examples, inputs, weight, settings.sequences, settings.seed)
 
     def fit(self, passes: int | None = None) -> SequenceModel:
         """Train from the seeded initial weights, for all passes unless told to stop earlier."""

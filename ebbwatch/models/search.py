@@ -9,12 +9,14 @@ from __future__ import annotations
 import hashlib
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 from statistics import fmean
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.aggregates import fingerprint
 from ebbwatch.models.boosting import TreeParams, out_of_fold_scores
 from ebbwatch.operators.metrics import roc_auc
 from ebbwatch.settings import Settings
@@ -55,7 +57,9 @@ def search_params(
     ``examples`` has keys, ``cancelled``, ``fold`` and the vector of ``features``.
     """
     spark, space = examples.sparkSession, settings.search
-    study = f"{folder}/study-{_study_id(examples, features, settings)}"
+    described = _describe_study(examples, features, settings)
+    study = f"{folder}/study-{hashlib.sha256(repr(described).encode()).hexdigest()[:16]}"
+    files.write_json(spark, f"{study}/study.json", described)
 
     def record_path(trial_no: int) -> str:
         return f"{study}/trial-{trial_no:04}.json"
@@ -92,13 +96,19 @@ def cross_validate(
     return areas
 
 
-def _study_id(examples: DataFrame, features: Sequence[str], settings: Settings) -> str:
-    """Changes with the examples, folds, features or space, so that stale trials are not reused."""
-    identity = F.xxhash64(*examples.drop("features").columns)
-    content = tuple(examples.agg(F.count("*"), F.bit_xor(identity)).first())
-    space = replace(settings.search, trials=1, seconds=1.0)
-    described = (content, tuple(features), space, settings.windows, settings.pages, settings.seed)
-    return hashlib.sha256(repr(described).encode()).hexdigest()[:16]
+def _describe_study(examples: DataFrame, features: Sequence[str], settings: Settings) -> dict:
+    """All that a trial's areas depend on. Trials are reused only if none of it has changed."""
+    values = fingerprint(*examples.drop("features").columns, vector_to_array("features"))
+    size, content = examples.agg(F.count("*"), values).first()
+    space = asdict(settings.search)
+    return {
+        "examples": size,
+        "fingerprint": str(content),
+        "features": list(features),
+        "space": {name: space[name] for name in space if name not in ("trials", "seconds")},
+        "seed": settings.seed,
+        "fit_partitions": settings.partitions_for(size),
+    }
 
 
 def trials_frame(spark: SparkSession, trials: Sequence[Trial]) -> DataFrame:

@@ -12,9 +12,7 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import TrainingDataError
 from ebbwatch.functions.numbers import flag, is_floating, settled
 from ebbwatch.operators.reshape import text_array
-
-# A text column with more values than this is an id, not a category, and is refused.
-MAX_CATEGORIES = 10_000
+from ebbwatch.settings import DEFAULTS
 
 
 def sanitize_features(rows: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -52,13 +50,23 @@ class OneHotEncoder:
 
     @classmethod
     def fit(
-        cls, rows: DataFrame, numeric: Sequence[str], text: Sequence[str], drop_first: bool = True
+        cls,
+        rows: DataFrame,
+        numeric: Sequence[str],
+        text: Sequence[str],
+        drop_first: bool = True,
+        max_categories: int = DEFAULTS.max_categories,
     ) -> OneHotEncoder:
-        """Learn each text column's values in code point order; the first is implied by the rest."""
+        """Learn each text column's values in code point order; the first is implied by the rest.
+
+        More than ``max_categories`` values suggest an id rather than a category, and are refused.
+        """
         values = rows.unpivot([], list(text), "column", "value").dropna().distinct()
-        found = values.take(MAX_CATEGORIES + 1)
-        if len(found) > MAX_CATEGORIES:
-            raise TrainingDataError(f"{', '.join(text)}: more than {MAX_CATEGORIES} categories")
+        found = values.take(max_categories + 1)
+        if len(found) > max_categories:
+            raise TrainingDataError(
+                f"{', '.join(text)}: more than {max_categories} categories; raise max_categories"
+            )
         categories = {
             column: tuple(sorted(row.value for row in found if row.column == column)[drop_first:])
             for column in text

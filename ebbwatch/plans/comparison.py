@@ -2,7 +2,8 @@
 
 The two jobs' own hold-out figures cannot be compared. They predict different labels for different
 users, and the sequence job's inputs run right up to the cancellation. Here both families get the
-same windows, labels and held-out users, and see only what came before the label range.
+same windows, labels and held-out users, and see only what came before the label range. The ensemble
+is the smallest that the search could choose, so its cost is the least that ``train`` would have.
 """
 
 from __future__ import annotations
@@ -29,16 +30,17 @@ AUC_TOLERANCE = 0.01
 
 _SCHEMA = (
     "family string, holdout_rows bigint, holdout_auc double, precision_value double, "
-    "recall_value double, weighted_loss double, accuracy double, model_size bigint, "
+    "recall_value double, weighted_loss double, accuracy double, layout string, model_size bigint, "
     "fit_seconds double, score_seconds double, recommended boolean"
 )
 
 
 @dataclass(frozen=True)
 class _Contender:
-    """A fitted family: its unevaluated hold-out scores, and its tree nodes or network weights."""
+    """A fitted family: unevaluated hold-out scores, its build, and its tree nodes or weights."""
 
     scores: DataFrame
+    layout: str
     size: int
 
 
@@ -46,7 +48,8 @@ class _Contender:
 def compare_model_families(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """One row per family with its hold-out quality, size and run times, and a recommendation."""
     fair = replace(settings.training, split_by_user=True, include_inactive=False)
-    settings = replace(settings, training=fair)
+    daily = replace(settings.sequences, steps=settings.windows.observe_days)
+    settings = replace(settings, training=fair, sequences=daily)
     examples, held_out = Examples.of(log, settings), F.col("held_out")
     labels = examples.balanced.select(*WINDOW_KEYS, "cancelled", held_out)
     sequences = materialize(window_sequences(log, examples.grid).join(labels, list(WINDOW_KEYS)))
@@ -56,14 +59,16 @@ def compare_model_families(log: DataFrame, settings: Settings = DEFAULTS) -> Dat
         ensemble = fit_untuned(fitting, settings)
         scores = ensemble.score(examples.balanced.where(held_out))
         nodes = sum(member.totalNumNodes for member in ensemble.members.values())
-        return _Contender(scores.withColumnRenamed("risk_score", "score"), nodes)
+        trees, depth = ensemble.fitted_with["trees"], ensemble.fitted_with["max_depth"]
+        layout = f"{len(ensemble.members)} members of {trees} trees, depth {depth}"
+        return _Contender(scores.withColumnRenamed("risk_score", "score"), layout, nodes)
 
     def sequence_network() -> _Contender:
         fitting = sequences.where(~held_out)
-        spec = replace(settings.sequences, steps=settings.windows.observe_days)
-        inputs = InputLayer.fit(fitting)
-        model = SequenceTrainer.of(fitting, WINDOW_KEYS, inputs, spec, settings.seed).fit()
-        return _Contender(model.score(sequences.where(held_out)), len(model.network.weights))
+        model = SequenceTrainer.of(fitting, WINDOW_KEYS, InputLayer.fit(fitting), settings).fit()
+        scores = model.score(sequences.where(held_out))
+        layout = f"layers {model.network.getLayers()}, {daily.passes} passes"
+        return _Contender(scores, layout, len(model.network.weights))
 
     results = [
         _measure("boosted_ensemble", boosted_ensemble, settings),
@@ -93,6 +98,7 @@ def _measure(family: str, fit: Callable[[], _Contender], settings: Settings) ->
         "recall_value": holdout.recall,
         "weighted_loss": metrics.weighted_loss,
         "accuracy": metrics.accuracy,
+        "layout": contender.layout,
         "model_size": contender.size,
         "fit_seconds": fitted - started,
         "score_seconds": scored - fitted,

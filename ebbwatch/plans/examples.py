@@ -42,6 +42,7 @@ class Examples:
     unbalanced: DataFrame
     balanced: DataFrame
     size: int
+    partitions: int
 
     @classmethod
     def of(cls, log: DataFrame, settings: Settings = DEFAULTS) -> Examples:
@@ -68,13 +69,14 @@ class Examples:
             balanced = kept.join(with_splits(user_draw).drop("cancelled"), "user_id")
         else:
             balanced = with_splits(draw)
-        return cls(grid, unbalanced, materialize(balanced), draw.positives + draw.negatives)
+        size = draw.positives + draw.negatives
+        return cls(grid, unbalanced, materialize(balanced), size, settings.partitions_for(size))
 
     def vectors(self, features: Sequence[str]) -> DataFrame:
         """The balanced examples with the given features as one vector, pinned for fitting."""
         assembled = with_feature_vector(self.balanced, features)
         narrow = assembled.select(*WINDOW_KEYS, "cancelled", "fold", "held_out", "features")
-        return pin_examples(narrow, WINDOW_KEYS, self.size)
+        return pin_examples(narrow, WINDOW_KEYS, self.partitions)
 
 
 def rank_features(examples: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

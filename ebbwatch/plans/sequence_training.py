@@ -34,7 +34,7 @@ def prepare(log: DataFrame, settings: Settings = DEFAULTS) -> tuple[DataFrame, S
     sequences = materialize(draw.rows(held_out=draw.holdout(spec.holdout_share)))
     fitting = sequences.where(~F.col("held_out"))
     inputs = InputLayer.fit(sequences)
-    return sequences, SequenceTrainer.of(fitting, keys, inputs, spec, settings.seed)
+    return sequences, SequenceTrainer.of(fitting, keys, inputs, settings)
 
 
 def score_sequences(model: SequenceModel, log: DataFrame, steps: int) -> DataFrame:

@@ -1,7 +1,4 @@
-"""Fitting and applying the models with the ``QUICK`` settings: few trials and small trees.
-
-The jobs in ``ebbwatch.plans`` and the command line run the same code with the full budget.
-"""
+"""Fitting and applying the models at full size. The two queries that tune take a short search."""
 
 from __future__ import annotations
 
@@ -16,22 +13,22 @@ from ebbwatch.operators.windows import WINDOW_KEYS
 from ebbwatch.plans import comparison, scoring, sequence_training, training
 from ebbwatch.plans.examples import Examples, choose_features
 from ebbwatch.queries.windows import scoring_frame
-from ebbwatch.settings import QUICK
+from ebbwatch.settings import DEFAULTS, SHORT_SEARCH, Settings
 from ebbwatch.sources.catalog import table_path, train_log
 from ebbwatch.sources.scratch import materialize, scratch_folder
 
 
-def _examples(spark: SparkSession, data_dir: str) -> Examples:
-    return Examples.of(train_log(spark, data_dir), QUICK)
+def _examples(spark: SparkSession, data_dir: str, settings: Settings) -> Examples:
+    return Examples.of(train_log(spark, data_dir), settings)
 
 
 def _log_paths(data_dir: str) -> tuple[str, str]:
     return table_path(data_dir, "train_log"), table_path(data_dir, "score_log")
 
 
-def saved_ensemble(spark: SparkSession, data_dir: str) -> tuple[Ensemble, str]:
+def saved_ensemble(spark: SparkSession, data_dir: str, settings: Settings) -> tuple[Ensemble, str]:
     """An untuned ensemble of the training log as it was fitted, and the folder it is saved in."""
-    ensemble = training.fit_untuned(_examples(spark, data_dir), QUICK)
+    ensemble = training.fit_untuned(_examples(spark, data_dir, settings), settings)
     model_dir = scratch_folder(spark, "model")
     ensemble.save(spark, model_dir)
     return ensemble, model_dir
@@ -43,82 +40,102 @@ def direct_scores(spark: SparkSession, data_dir: str, ensemble: Ensemble, name:
     return scored.select("user_id", F.col("risk_score").alias(name))
 
 
-def fit_boosted(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_boosted(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The held-out balanced rows, scored by one boosted model fitted on the rest."""
-    vectors = _examples(spark, data_dir).vectors(MODEL_FEATURES)
-    scored = boosting.holdout_scores(vectors, boosting.TreeParams.untuned(QUICK.search), QUICK.seed)
+    vectors = _examples(spark, data_dir, settings).vectors(MODEL_FEATURES)
+    params = boosting.TreeParams.untuned(settings.search)
+    scored = boosting.holdout_scores(vectors, params, settings.seed)
     return scored.select(*WINDOW_KEYS, "cancelled", "score")
 
 
-def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The ROC area of the untuned tree settings on each of three folds, and their mean."""
     scored = boosting.out_of_fold_scores(
-        _examples(spark, data_dir).vectors(MODEL_FEATURES),
-        [boosting.TreeParams.untuned(QUICK.search)],
-        QUICK.search.folds,
-        QUICK.seed,
-        QUICK.training.parallel_fits,
+        _examples(spark, data_dir, settings).vectors(MODEL_FEATURES),
+        [boosting.TreeParams.untuned(settings.search)],
+        settings.search.folds,
+        settings.seed,
+        settings.training.parallel_fits,
     )
     areas = fold_aucs(materialize(scored), trial="candidate")
     return areas.drop("candidate").withColumnRenamed("trial_mean_auc", "mean_auc")
 
 
-def search_params(spark: SparkSession, data_dir: str) -> DataFrame:
+def search_params(
+    spark: SparkSession, data_dir: str, settings: Settings = SHORT_SEARCH
+) -> DataFrame:
     """Every trial of a search for tree settings, with its fold areas; one is marked best."""
-    vectors = _examples(spark, data_dir).vectors(MODEL_FEATURES)
-    trials = search.search_params(vectors, MODEL_FEATURES, QUICK, scratch_folder(spark, "search"))
+    vectors = _examples(spark, data_dir, settings).vectors(MODEL_FEATURES)
+    folder = scratch_folder(spark, "search")
+    trials = search.search_params(vectors, MODEL_FEATURES, settings, folder)
     return search.trials_frame(spark, trials)
 
 
-def fit_seed_ensemble(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_seed_ensemble(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each scoring user's probability from each of five members, and the members' mean."""
-    ensemble = training.fit_untuned(_examples(spark, data_dir), QUICK)
+    ensemble = training.fit_untuned(_examples(spark, data_dir, settings), settings)
     return ensemble.member_scores(scoring_frame(spark, data_dir)).drop(*MODEL_FEATURES)
 
 
-def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_importance(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The 15 of the 21 selected features that five members rely on most."""
-    examples = _examples(spark, data_dir)
-    features = choose_features(examples.unbalanced, QUICK)
-    return training.fit_untuned(examples, QUICK, features).importance_frame(spark)
+    examples = _examples(spark, data_dir, settings)
+    features = choose_features(examples.unbalanced, settings)
+    return training.fit_untuned(examples, settings, features).importance_frame(spark)
 
 
-def train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def train_and_score(
+    spark: SparkSession, data_dir: str, settings: Settings = SHORT_SEARCH
+) -> DataFrame:
     """The main job: which scoring users a tuned ensemble expects to cancel within ten days."""
     out_dir = scratch_folder(spark, "ensemble-job")
-    scores = training.train_and_score(spark, *_log_paths(data_dir), out_dir, QUICK)
+    scores = training.train_and_score(spark, *_log_paths(data_dir), out_dir, settings)
     columns = ["has_activity", "risk_score", "threshold", "holdout_auc", "target"]
     return scores.select(F.col("user_id").alias("id"), *columns)
 
 
-def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_with_saved_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Decisions from a reloaded ensemble, beside the scores that it gave before it was saved."""
-    ensemble, model_dir = saved_ensemble(spark, data_dir)
+    ensemble, model_dir = saved_ensemble(spark, data_dir, settings)
     log_path, out_dir = table_path(data_dir, "score_log"), scratch_folder(spark, "scoring-job")
-    scores = scoring.score_with_saved_model(spark, model_dir, log_path, QUICK.as_of, out_dir)
+    scores = scoring.score_with_saved_model(spark, model_dir, log_path, DEFAULTS.as_of, out_dir)
     before = direct_scores(spark, data_dir, ensemble, "score_before_save")
     columns = ["has_activity", "risk_score", "score_before_save", "target"]
     return scores.join(before, "user_id", "left").select(F.col("user_id").alias("id"), *columns)
 
 
-def fit_sequence_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_sequence_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The held-out users, scored by the network fitted on the other users' sequences."""
-    sequences, trainer = sequence_training.prepare(train_log(spark, data_dir), QUICK)
+    sequences, trainer = sequence_training.prepare(train_log(spark, data_dir), settings)
     return trainer.fit().score(sequences.where("held_out")).drop("held_out")
 
 
-def sequence_train_and_score(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_train_and_score(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The sequence job: which scoring users the network expects to cancel."""
     out_dir = scratch_folder(spark, "sequence-job")
-    scores = sequence_training.train_and_score(spark, *_log_paths(data_dir), out_dir, QUICK)
+    scores = sequence_training.train_and_score(spark, *_log_paths(data_dir), out_dir, settings)
     return scores.select("user_id", "listening_days", "risk_score", "holdout_auc", "target")
 
 
-def sequence_training_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def sequence_training_curve(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """The network's training loss, hold-out loss and hold-out accuracy after each of 20 passes."""
-    return sequence_training.training_curve(train_log(spark, data_dir), QUICK)
+    return sequence_training.training_curve(train_log(spark, data_dir), settings)
 
 
-def compare_model_families(spark: SparkSession, data_dir: str) -> DataFrame:
+def compare_model_families(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Quality and cost of the ensemble and the network on the same held-out users."""
-    return comparison.compare_model_families(train_log(spark, data_dir), QUICK)
+    return comparison.compare_model_families(train_log(spark, data_dir), settings)

@@ -12,7 +12,7 @@ from ebbwatch.operators.window_features import MEASURED_FEATURES
 from ebbwatch.operators.windows import WINDOW_KEYS
 from ebbwatch.plans.examples import write_selected_examples
 from ebbwatch.queries.windows import training_set
-from ebbwatch.settings import DEFAULTS
+from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.catalog import score_log, train_log
 from ebbwatch.sources.scratch import materialize, scratch_folder
 
@@ -53,11 +53,13 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return sampling.class_weights(_labels(spark, data_dir))
 
 
-def encode_features(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_features(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both logs' users as numbers, with tier and gender indicators learned on the training log."""
     training = materialize(account_traits(train_log(spark, data_dir)))
     scoring = account_traits(score_log(spark, data_dir))
-    encoder = OneHotEncoder.fit(training, numeric=["thumbs_ratio"], text=["level", "gender"])
+    encoder = OneHotEncoder.fit(
+        training, ["thumbs_ratio"], ["level", "gender"], max_categories=settings.max_categories
+    )
     both = stack_sources({"train_log": training, "score_log": scoring})
     return encoder.encode_long(both, ["source_table", "user_id"])
 

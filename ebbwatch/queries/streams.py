@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.queries.modelling import direct_scores, saved_ensemble
+from ebbwatch.settings import DEFAULTS, Settings
 from ebbwatch.sources.catalog import table_path
 from ebbwatch.sources.feed import FEED_SCHEMA, stream_feed
 from ebbwatch.sources.logs import stream_log
@@ -40,9 +41,11 @@ def stream_sliding_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
     return track_engagement(log, scratch_folder(spark, "engagement")).result().drop("window_id")
 
 
-def stream_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_risk_scores(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
     """Each scoring user's streamed risk from a saved ensemble, beside the batch job's score."""
-    ensemble, model_dir = saved_ensemble(spark, data_dir)
+    ensemble, model_dir = saved_ensemble(spark, data_dir, settings)
     log = stream_log(spark, table_path(data_dir, "score_log"))
     streamed = track_risk(log, model_dir, scratch_folder(spark, "risk")).result()
     batch = direct_scores(spark, data_dir, ensemble, "batch_score")

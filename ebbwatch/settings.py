@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
 from dataclasses import dataclass, fields, is_dataclass, replace
 from datetime import datetime
@@ -10,6 +11,9 @@ from typing import Any
 from ebbwatch.errors import SettingsError
 from ebbwatch.functions.pages import Pages
 
+# A fit runs hundreds of short jobs, so smaller partitions cost more to schedule than to process.
+EXAMPLES_PER_PARTITION = 50_000
+
 
 def _require(condition: bool, message: str) -> None:
     if not condition:
@@ -35,7 +39,11 @@ class WindowSpec:
 
 @dataclass(frozen=True)
 class SearchSpec:
-    """The tuning budget, and the tree settings to try: choices, or ``(low, high)`` ranges."""
+    """The tuning budget, and the tree settings to try: choices, or ``(low, high)`` ranges.
+
+    ``min_gain`` is the split penalty: how much a split must lower the variance of its node's
+    gradients, which starts near 1.
+    """
 
     trials: int = 150
     seconds: float = 2400.0
@@ -47,6 +55,7 @@ class SearchSpec:
     row_share: tuple[float, float] = (0.7, 0.95)
     feature_share: tuple[float, float] = (0.7, 0.95)
     positive_weight: tuple[float, float] = (1.0, 10.0)
+    min_gain: tuple[float, float] = (0.0, 0.01)
 
     def __post_init__(self) -> None:
         _require(self.trials >= 1 and self.seconds > 0, "the search budget must allow one trial")
@@ -54,8 +63,9 @@ class SearchSpec:
         _require(len(self.trees) >= 1, "trees must list at least one choice")
         for name, span in vars(self).items():
             if isinstance(span, tuple) and name != "trees":
-                is_range = len(span) == 2 and 0 < span[0] <= span[1]
-                _require(is_range, f"{name} must be a positive range [low, high]")
+                is_range = len(span) == 2 and 0 <= span[0] <= span[1]
+                is_usable = is_range and (span[0] > 0 or name == "min_gain")
+                _require(is_usable, f"{name} must be a positive range [low, high]")
 
 
 @dataclass(frozen=True)
@@ -110,13 +120,17 @@ class Settings:
     """Everything a job can be told.
 
     ``as_of`` is the scoring time. ``epoch_unit`` says how to read times that a log stores as
-    integers.
+    integers. Spark ML samples rows partition by partition, so ``fit_partitions`` is part of what a
+    seed means; 0 takes one per ``EXAMPLES_PER_PARTITION``. Text columns with more values than
+    ``max_categories`` are refused, not cut short, when they are turned into indicators.
     """
 
     as_of: datetime = datetime(2018, 11, 20)
     seed: int = 42
     lookback_days: int = 10
     epoch_unit: str = "ms"
+    fit_partitions: int = 0
+    max_categories: int = 10_000
     pages: Pages = Pages()
     windows: WindowSpec = WindowSpec()
     search: SearchSpec = SearchSpec()
@@ -126,6 +140,12 @@ class Settings:
     def __post_init__(self) -> None:
         _require(self.epoch_unit in ("s", "ms", "us", "ns"), "epoch_unit must be s, ms, us or ns")
         _require(self.as_of.tzinfo is None, "as_of must have no time zone, like the log's times")
+        _require(self.fit_partitions >= 0, "fit_partitions must not be negative")
+        _require(self.max_categories >= 1, "max_categories must be at least 1")
+
+    def partitions_for(self, examples: int) -> int:
+        """How many partitions a model is fitted on. The size of the cluster plays no part."""
+        return self.fit_partitions or max(1, math.ceil(examples / EXAMPLES_PER_PARTITION))
 
     def updated(self, overrides: Mapping[str, Any]) -> Settings:
         """A copy with nested overrides applied, such as ``{"search": {"trials": 10}}``."""
@@ -157,5 +177,8 @@ def _override(current: Any, given: Any, name: str) -> Any:
 
 DEFAULTS = Settings()
 
+# Two trials of the smallest full-size model, instead of a search that takes 40 minutes.
+SHORT_SEARCH = Settings(search=SearchSpec(trials=2, trees=(150,), max_depth=(5, 5)))
+
 # A small search over small trees, for trial runs and interactive use.
 QUICK = Settings(search=SearchSpec(trials=2, trees=(15,), max_depth=(3, 3)))

@@ -77,9 +77,8 @@ def test_indicators_come_from_training_rows_only(spark, monkeypatch):
     assert [row.encoded for row in encoded] == [[0, 1], [0, 0], [0, 0], [0, 0]]
     assert len(OneHotEncoder.fit(training, [], ["level"], drop_first=False).features) == 3
 
-    monkeypatch.setattr(encoding, "MAX_CATEGORIES", 2)
     with pytest.raises(TrainingDataError, match="more than 2 categories"):
-        OneHotEncoder.fit(training, [], ["level"])
+        OneHotEncoder.fit(training, [], ["level"], max_categories=2)
 
 
 def test_information_runs_from_nothing_to_the_labels_entropy(spark):
