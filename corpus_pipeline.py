@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but the
-last return the columns that they were given, whatever those are called. Null texts count as empty,
-and ids may be null or repeated.
+Every stage takes ``(spark, docs, sf_dir)`` and works on all that the one before it kept. All but
+the last return the columns that they were given, whatever those are called. Null texts count as
+empty, ids may be null or repeated, and no rows give no rows.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document up to twice, so that the sources meet their weights. Copies keep their id."""
+    """Take each document up to twice, under its own id, so that sources meet their weights."""
     return mix_sources(docs, MIX)
 
 
@@ -53,7 +53,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply ``STAGES`` to the folder's ``documents``, writing and rereading each result as Parquet."""
+    """Apply ``STAGES`` to the folder's ``documents``, passing each result on as Parquet."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))

@@ -60,7 +60,7 @@ def bounds_of(counts: np.ndarray) -> np.ndarray:
 
 
 def ranges(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """``counts[i]`` integers from each ``starts[i]`` on: every integer's ``i``, and the integers."""
+    """``counts[i]`` integers from each ``starts[i]`` on: their ``i``, and the integers."""
     owner = np.repeat(np.arange(len(counts)), counts)
     return owner, np.arange(len(owner)) + (starts - bounds_of(counts)[:-1])[owner]
 

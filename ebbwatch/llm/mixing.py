@@ -38,7 +38,7 @@ Weights = Mapping[str | None, float] | Callable[[Sequence[str | None]], Iterable
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds ``volume`` times the corpus's words, and no source more than ``max_epochs`` times.
+    """The mix holds ``volume`` times the corpus's words, and ``max_epochs`` of a source at most.
 
     The plan has a few numbers per source and is sent to every task. It is refused, never cut short,
     if there are more than ``max_sources``.
@@ -78,7 +78,7 @@ def share_out(
 
 @dataclass(frozen=True)
 class SplittingTree:
-    """Deals ``quotas[i]`` blocks of each source ``i`` to shards whose sizes differ by one at most."""
+    """Deals ``quotas[i]`` blocks of source ``i`` to shards whose sizes differ by one at most."""
 
     quotas: np.ndarray
     shards: int

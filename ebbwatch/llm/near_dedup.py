@@ -34,7 +34,7 @@ _ROUNDING = 1e-9
 
 @dataclass(frozen=True)
 class NearSettings:
-    """Texts are linked if the probability Jaccard similarity of their shingles reaches ``threshold``.
+    """Texts are linked if their shingles' probability Jaccard similarity reaches ``threshold``.
 
     A shingle weighs as much as it is frequent in its text. A pair of similarity ``s`` escapes the
     bands with probability ``(1 - s**rows) ** bands``: by default 3 in a million at the threshold. A
@@ -212,7 +212,7 @@ def _sign(piece: pa.RecordBatch, settings: NearSettings) -> list:
 
 
 def _link_cells(piece: pa.RecordBatch, settings: NearSettings) -> list:
-    """Links between classes that connect every similar pair in each cell; fewer than it has rows."""
+    """Links between classes, fewer than a cell has rows, that connect all its similar pairs."""
     shingles = Shingles.of(Texts.of(piece["text"]), settings.shingle_words)
     before, least = piece["root"].to_numpy(), settings.threshold - _ROUNDING
     after = before.copy()

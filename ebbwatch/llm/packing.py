@@ -31,11 +31,11 @@ Patterns = list[tuple[tuple[int, ...], int]]
 
 
 def split_documents(docs: DataFrame, encoder: Encoder, capacity: int) -> DataFrame:
-    """Encode every text, and cut only those that exceed ``capacity``; the first piece is the short one.
+    """Encode every text, and cut only those that exceed ``capacity``, the short piece first.
 
     Returns ``doc_id``, ``piece`` from 0, ``start`` in the document, ``length``, and ``ids`` as
     little-endian 32-bit integers. A null text is empty, and is a piece only if there is an end id.
-    Ids may be null or repeated, each repeated row gets its own pieces, and other columns are ignored.
+    Ids may be null or repeated, a repeated row gets its own pieces, and other columns are ignored.
     """
     if capacity < 1:
         raise SettingsError("capacity must be at least 1")
@@ -90,7 +90,7 @@ def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``doc_ids`` and ``lengths``, and the joined ``ids``."""
+    """One row per sequence: ``sequence_id``, ``doc_ids``, ``lengths`` and the joined ``ids``."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
     return (
         packed.groupBy("sequence_id")
@@ -99,7 +99,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
             "sequence_id",
             F.col("parts.doc_id").alias("doc_ids"),
             F.col("parts.length").alias("lengths"),
-            F.aggregate("parts.ids", F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+            F.aggregate("parts.ids", F.lit(b""), lambda a, b: F.concat(a, b)).alias("ids"),
         )
     )
 

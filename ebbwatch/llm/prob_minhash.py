@@ -93,9 +93,9 @@ class Shingles:
     def similarity(self, one: int, other: int) -> float:
         """The probability Jaccard similarity of two texts (Moulton and Jiang, 2018).
 
-        It is the sum, over shared shingles ``i``, of ``1 / sum(max(x[j] / x[i], y[j] / y[i]))``, and
-        equals the usual Jaccard similarity where no shingle repeats. In the order of ``x / y``, the
-        maximum is ``y``'s term before ``i`` and ``x``'s from there on.
+        It is the sum, over shared shingles ``i``, of ``1 / sum(max(x[j] / x[i], y[j] / y[i]))``,
+        and equals the usual Jaccard similarity where no shingle repeats. In the order of ``x / y``,
+        the maximum is ``y``'s term before ``i`` and ``x``'s from there on.
         """
         first, second = self.of_texts(one, one + 1), self.of_texts(other, other + 1)
         _, here, there = np.intersect1d(first.hashes, second.hashes, True, return_indices=True)

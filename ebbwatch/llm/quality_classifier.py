@@ -61,7 +61,7 @@ class QualityModel:
     intercept: float
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """One row per input row: ``doc_id``, and ``score`` from 0 to 1, which only ``text`` decides.
+        """One row per input row: ``doc_id``, and a ``score`` from 0 to 1 for its ``text``.
 
         A null text is empty and is scored by the intercept. Other columns are ignored.
         """
@@ -137,7 +137,7 @@ def _indicators(texts: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _log_count_ratios(examples: DataFrame, smoothing: float) -> np.ndarray:
-    """For each feature, the log of its share of class 1's indicators over its share of class 0's."""
+    """For each feature, the log of its share of the indicators in class 1 over that in class 0."""
 
     def count(batches: Batches) -> Iterator[list]:
         counts = np.zeros(2 * FEATURES, np.int64)

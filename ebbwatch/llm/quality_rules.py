@@ -196,7 +196,7 @@ def order_rules(
 def run_cascade(
     cascade: Sequence[Rule], texts: Texts, known: Mapping[str, np.ndarray] | None = None
 ) -> np.ndarray:
-    """Mark the texts that pass every rule. No measure is taken of a text that has already failed."""
+    """Mark the texts that pass every rule. A text that has failed is measured no further."""
     values, alive, survivors = dict(known or {}), np.arange(len(texts)), texts
     for rule in cascade:
         for name in rule.measures:

@@ -64,7 +64,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's counts, whether it is too short or repetitive, and whether the rules keep it."""
+    """Each document's counts, whether it is too short or repetitive, and the rules' verdict."""
     counts = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
     words, repeated = F.col("n_words"), F.col("n_repeat_words")
     base_failed = (words < MIN_WORDS) | (100 * repeated > MAX_REPEATED_PERCENT * words)
@@ -101,7 +101,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The words that the mix takes of each document, its source's target, and the copies' shards."""
+    """The words that the mix takes of each document, its source's target, and its shards."""
     return plan_mix(_documents(spark, data_dir), MIX).select(
         "doc_id",
         "size",

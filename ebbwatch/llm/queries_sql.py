@@ -39,7 +39,8 @@ WITH vectors AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, vec_id,
            list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS vector
     FROM embeddings
-    WHERE vec_id IS NOT NULL AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
+    WHERE vec_id IS NOT NULL
+      AND len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)),
 scored AS (
     SELECT asking.row_no, asking.vec_id AS query_id, offered.vec_id,
            list_inner_product(asking.vector, offered.vector)::BIGINT AS score

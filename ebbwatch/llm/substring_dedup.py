@@ -65,7 +65,7 @@ def remove_repeated_substrings(
     return map_texts(
         texts.join(per_text, _KEY, "left").select("doc_id", "text", "spans"),
         _cut_out,
-        "doc_id bigint, n_bytes bigint, removed array<struct<start:bigint,end:bigint>>, kept binary",
+        "doc_id bigint, n_bytes bigint, removed array<struct<start:long,end:long>>, kept binary",
     )
 
 

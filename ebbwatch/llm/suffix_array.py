@@ -78,7 +78,7 @@ def _group_by_lyndon_prefix(text: np.ndarray) -> tuple[list[int], list[int]]:
 
 
 def _order_within_groups(group: list[int], previous_smaller: list[int]) -> list[int]:
-    """Fill the array from the front: a placed suffix places those whose prefix ends just before it."""
+    """Fill the array from the front: a suffix places those whose prefix ends just before it."""
     count = len(group)
     order, next_place = [count - 1] * count, list(range(count))
     placed = [False] * (count - 1) + [True]
@@ -138,7 +138,9 @@ def _suffix_keys(data: np.ndarray, length: int) -> np.ndarray:
     return tail_ids[tail] * len(place) + place[word + 1]
 
 
-def _common_prefix(data: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int) -> np.ndarray:
+def _common_prefix(
+    data: np.ndarray, left: np.ndarray, right: np.ndarray, enough: int
+) -> np.ndarray:
     """How many bytes each pair of suffixes shares, counted until there are ``enough``."""
     padded = np.append(data, np.zeros(enough + _COMPARED_AT_ONCE, np.uint8))
     blocks = sliding_window_view(padded, _COMPARED_AT_ONCE)

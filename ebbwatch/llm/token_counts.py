@@ -24,8 +24,8 @@ def length_histogram(docs: DataFrame, encoder: Encoder) -> DataFrame:
     sums, ``total_docs`` and ``total_tokens`` cover the corpus, ``share_at_most`` is the length's
     quantile, and ``truncated_tokens`` are left if every document is cut off at this length.
 
-    A corpus of ``n`` tokens has fewer than ``sqrt(2 n) + 1`` lengths. A null text is empty, repeated
-    rows count, columns other than ``text`` are ignored, and no documents give no rows.
+    A corpus of ``n`` tokens has fewer than ``sqrt(2 n) + 1`` lengths. A null text is empty,
+    repeated rows count, columns other than ``text`` are ignored, and no documents give no rows.
     """
     lengths = map_texts(
         docs.select(whole_text()),

@@ -84,7 +84,7 @@ def write_token_files(
 
 
 def read_manifest(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, with ``first_token`` and ``first_sequence`` counted over the whole corpus."""
+    """One row per file, with ``first_token`` and ``first_sequence`` counted over the corpus."""
     earlier = up_to_here(Window.orderBy("shard"))
     firsts = {
         f"first_{unit}": F.sum(f"n_{unit}s").over(earlier) - F.col(f"n_{unit}s")

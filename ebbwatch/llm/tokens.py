@@ -85,7 +85,7 @@ class _Vocabulary:
         return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Cut before each space or line break that a word follows: no token reaches across there."""
+        """Cut before each space or line break that a word follows, where tokens always end."""
         data = texts.data
         cut = np.zeros(len(data) + 1, bool)
         cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self._opens_word.take(data[1:])
@@ -137,8 +137,8 @@ def _is_wordwise(definition: dict) -> bool:
         if step["type"] == "ByteLevel":
             return not step["add_prefix_space"]
         if step["type"] in ("Replace", "Split"):
-            keeps_blanks = step.get("content", " ") == " "
-            return drops_blanks and keeps_blanks and step["pattern"].get("Regex") in _WORDWISE_PATTERNS
+            is_listed = step["pattern"].get("Regex") in _WORDWISE_PATTERNS
+            return is_listed and drops_blanks and step.get("content", " ") == " "
         return step["type"] in _WORDWISE_STEPS
 
     splitters = _steps(definition["pre_tokenizer"])

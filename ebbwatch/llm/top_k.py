@@ -32,7 +32,7 @@ _INT64 = np.iinfo(np.int64)
 
 
 def quantize(embeddings: DataFrame, scale: int) -> DataFrame:
-    """``vec_id`` and ``vector``, with each component ``x`` of ``embedding`` as ``floor(scale * x)``.
+    """``vec_id`` and ``vector``, with each ``x`` of ``embedding`` as ``floor(scale * x)``.
 
     Embeddings that are null or hold a null, NaN or infinite component are left out.
     """
@@ -47,9 +47,9 @@ def top_k_search(
 ) -> DataFrame:
     """Each query's ``k`` best candidates: ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``.
 
-    Both sides have ``vec_id`` and an integer ``vector``. ``queries`` may instead be a condition that
-    picks candidates, each of which is then searched against all rows but its own. Ties go to the
-    smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
+    Both sides have ``vec_id`` and an integer ``vector``. ``queries`` may instead be a condition
+    that picks candidates, each of which is then searched against all rows but its own. Ties go to
+    the smaller ``vec_id``, and a query with fewer than ``k`` candidates gets them all.
 
     Rows with a null id or vector take no part, and missing or null components are 0. Repeated rows
     and ids count separately on both sides. Scores beyond 64 bits are reported at the nearest limit.
@@ -103,7 +103,8 @@ class BlockIndex:
         Queries advance together, in waves of doubling length, so that all those that have reached
         one block are scored in one product.
         """
-        bounds = np.maximum(queries, 0) @ self._largest.T + np.minimum(queries, 0) @ self._smallest.T
+        bounds = np.maximum(queries, 0) @ self._largest.T
+        bounds += np.minimum(queries, 0) @ self._smallest.T
         order = np.argsort(-bounds, axis=1)
         rows = np.full((len(queries), k), -1)
         scores = np.full((len(queries), k), -np.inf, queries.dtype)

@@ -17,8 +17,8 @@ SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint
 
 # Names that the operators use for their own columns, and one that needs quoting.
 CLASHING = (
-    "key checksum start end spans kept score label n_words length ids size target group draw amount "
-    "before shard row digest node root document bytes tail kind sequence_id a.b"
+    "key checksum start end spans kept score label n_words length ids size target group draw "
+    "amount before shard row digest node root document bytes tail kind sequence_id a.b"
 ).split()
 
 

@@ -66,7 +66,7 @@ def plain_classes(rows):
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from("abc"), max_size=25).map(" ".join), min_size=2, max_size=4))
+@given(st.lists(st.text("abc", max_size=25).map(" ".join), min_size=2, max_size=4))
 def test_similarities_follow_the_definition_and_stay_under_their_bounds(texts):
     shingles = shingled(texts, 2)
     bounds = shingles.similarity_bounds()
@@ -78,7 +78,11 @@ def test_similarities_follow_the_definition_and_stay_under_their_bounds(texts):
 
 @pytest.mark.parametrize(
     "texts",
-    [("a a a a a a b c", "a b c c c d"), (prose(0, 900), edited(prose(0, 900), 200, 0)), ("a", "b")],
+    [
+        ("a a a a a a b c", "a b c c c d"),
+        (prose(0, 900), edited(prose(0, 900), 200, 0)),
+        ("a", "b"),
+    ],
     ids=["weighted", "long", "disjoint"],
 )
 def test_signatures_agree_as_often_as_the_texts_are_similar(texts):

@@ -30,7 +30,8 @@ def test_every_stages_decision_takes_effect(spark, tmp_path):
 
     assert sorted(row.doc_id for row in filtered) == [*range(31), 40, 41]
     assert sorted(row.doc_id for row in distinct) == list(range(31))
-    assert [row.text for row in set(masked) - set(distinct)] == [f"{prose(30, 99)} password=[SECRET]"]
+    (changed,) = set(masked) - set(distinct)
+    assert changed.text == f"{prose(30, 99)} password=[SECRET]"
     assert set(mixed) <= set(masked)
     times = Counter(row.doc_id for row in mixed)
     assert {times[row.doc_id] for row in masked if row.source == "a"} == {2}

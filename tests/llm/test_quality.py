@@ -14,7 +14,7 @@ from ebbwatch.llm.quality_classifier import FitSettings, dual_coordinate_descent
 from ebbwatch.llm.quality_rules import MEASURES, RULES, Rule
 from ebbwatch.llm.texts import Texts
 from tests.compare import assert_same_rows, run_sql
-from tests.llm.corpus import bag, documents, odd_rows, prose, with_clashing_columns, words_of
+from tests.llm.corpus import documents, odd_rows, prose, with_clashing_columns, words_of
 
 
 def plain_measures(text):

@@ -37,7 +37,8 @@ def tangled_rows():
     """Random runs of key words, quotes and values that overlap and nearly match."""
     parts = [
         *("token", "Secret", "API_KEY", "apikey", "passwd", "toKen", "=", "=", ": ", " = '"),
-        *('"', " ", "\n", "😀é", "AKIA", "ABCDEFGH2345", "ABCDEFGH234", HEX, HEX[1:], "short", OPAQUE),
+        *('"', " ", "\n", "😀é", "AKIA", "ABCDEFGH2345", "ABCDEFGH234", "short"),
+        *(HEX, HEX[1:], OPAQUE),
     ]
     rng = random.Random(0)
     return [(i, "".join(rng.choices(parts, k=40)), rng.choice("abcd")) for i in range(300)]
@@ -62,7 +63,7 @@ def test_the_sample_documents_equal_plain_matching(spark, data_root):
 
 def test_owners_not_copies_make_a_value_an_example(spark):
     rows = [(i, "password=mine4ever1", "solo") for i in range(20)]
-    rows += [(20 + i, f"token: tutorial99 {OPAQUE}", owner) for i, owner in enumerate(["a", "b", None])]
+    rows += [(20 + i, f"token: tutorial99 {OPAQUE}", ["a", "b", None][i]) for i in range(3)]
     rows += [(30 + i, "secret=template77", "ab"[i % 2]) for i in range(10)]
     rows += [(40, "api_key=YOUR_KEY_HERE", "a"), (41, f"é {OPAQUE[::-1]}", "a")]
     rows += [(42, "123e4567-e89b-12d3-a456-426614174000 annual-report-2024-final-version-2", "a")]

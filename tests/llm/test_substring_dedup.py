@@ -34,7 +34,7 @@ def brute_force(rows, length):
 
 def assert_like_brute_force(table, rows, length, **options):
     found = remove_repeated_substrings(table, length, **options).collect()
-    ours = Counter((r.doc_id, r.n_bytes, tuple(map(tuple, r.removed)), bytes(r.kept)) for r in found)
+    ours = Counter((r.doc_id, r.n_bytes, tuple(r.removed), bytes(r.kept)) for r in found)
     assert ours == Counter(brute_force(rows, length))
 
 
@@ -55,7 +55,7 @@ def test_repeated_windows_are_those_counted_twice(texts, length):
 
 
 def test_exactly_the_window_length_is_needed_and_matches_stay_inside_documents(spark):
-    first, second, third = (prose(seed, 200).encode("ascii", "ignore").decode() for seed in range(3))
+    first, second, third = (prose(i, 200).encode("ascii", "ignore").decode() for i in range(3))
     rows = [
         (1, f"<{first[:400]}>"),
         (2, f"[[{first[:400]}]]"),
@@ -77,7 +77,8 @@ def test_copies_passages_and_periodic_text_also_where_anchors_are_frequent(
     spark, length, home_copies
 ):
     rng, passage, base = random.Random(0), prose(1, 110), prose(2, 400)
-    texts = [f"{prose(10 + i, 40)} {passage[rng.randrange(150) :]} {prose(i, 9)}" for i in range(30)]
+    quoted = [passage[rng.randrange(150) :] for _ in range(30)]
+    texts = [f"{prose(10 + i, 40)} {quote} {prose(i, 9)}" for i, quote in enumerate(quoted)]
     texts += [edited(base, rng.randrange(6), seed) for seed in range(40)]
     texts += ["ab " * 300, "ab " * 140, "é" * 900, prose(3, 300).replace(" ", "") * 2]
     texts += ["".join(rng.choices("ab", k=3000)), prose(4, 14_000), edited(prose(4, 14_000), 99, 0)]

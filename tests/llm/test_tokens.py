@@ -78,9 +78,10 @@ def test_any_sequence_of_several_files_is_reached_without_a_copy(spark, tmp_path
     rows = [(97 * i % 101, prose(i, i)) for i in range(101)]
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
-        manifest = write_token_files(documents(spark, rows), str(tmp_path), encoder, 16, 3).collect()
+        written = write_token_files(documents(spark, rows), str(tmp_path), encoder, 16, 3)
     finally:
         spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    manifest = written.collect()
     assert len(manifest) > 1
     expected = list(stored_documents(encoder, rows))
     assert bag(read_token_files(spark, str(tmp_path))) == Counter(expected)

@@ -69,8 +69,8 @@ def test_components_are_floored_and_broken_vectors_left_out(spark):
 
 def test_scores_beyond_64_bits_stop_at_the_limit(spark):
     vectors = [(0, [3e38]), (1, [3e38]), (2, [-3e38])]
-    table = top_k.quantize(spark.createDataFrame(vectors, "vec_id int, embedding array<float>"), 256)
-    found = top_k.top_k_search(table, F.col("vec_id") == 0, 5)
+    table = spark.createDataFrame(vectors, "vec_id int, embedding array<float>")
+    found = top_k.top_k_search(top_k.quantize(table, 256), F.col("vec_id") == 0, 5)
     assert set(bag(found)) == {(0, 1, 1, 2**63 - 1), (0, 2, 2, -(2**63))}
 
 
