@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.times import EPOCH, elapsed_micros
+
 # Events are ordered by time; the id given on arrival breaks ties.
 EVENT_ORDER = ("ts", "event_id")
 
@@ -14,24 +18,24 @@ def _stamped(column: str, skip_nulls: bool) -> Column:
     return F.when(F.col(column).isNotNull(), stamped) if skip_nulls else stamped
 
 
-def earliest(column: str, skip_nulls: bool = True) -> Column:
-    """The group's first event as ``(ts, event_id, value)``; ``min`` merges such results."""
-    return F.min(_stamped(column, skip_nulls))
-
-
-def latest(column: str, skip_nulls: bool = True) -> Column:
-    """The group's last event as ``(ts, event_id, value)``; ``max`` merges such results."""
-    return F.max(_stamped(column, skip_nulls))
-
-
 def first_value(column: str, skip_nulls: bool = True) -> Column:
-    """The column's first value in event order."""
-    return earliest(column, skip_nulls)["value"]
+    """The column's first value in event order. It may be of any type, but Spark sorts the rows."""
+    return F.min(_stamped(column, skip_nulls))["value"]
 
 
 def last_value(column: str, skip_nulls: bool = True) -> Column:
     """The column's last value in event order."""
-    return latest(column, skip_nulls)["value"]
+    return F.max(_stamped(column, skip_nulls))["value"]
+
+
+def event_position(if_known: str | None = None) -> Column:
+    """``EVENT_ORDER`` as one number; null on rows where the column ``if_known`` is.
+
+    Unlike a struct it has a fixed width, so ``min``, ``max_by`` and their like need no sort.
+    """
+    micros = elapsed_micros(EPOCH, "ts").cast("decimal(18, 0)")
+    position = micros * F.lit(Decimal(2**64)) + F.col("event_id")
+    return F.when(F.col(if_known).isNotNull(), position) if if_known else position
 
 
 def total(value: Column | str) -> Column:

@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.aggregates import first_value, last_value
+from ebbwatch.functions.aggregates import event_position, last_value
 from ebbwatch.functions.numbers import (
     encode_values,
     or_zero,
@@ -171,12 +171,17 @@ def _title_rollup(cohort: Cohort) -> DataFrame:
 
 def _all_users(cohort: Cohort) -> DataFrame:
     """Every user's label, and what their very first and last events say, even if that is null."""
-    signed_up = first_value("registration", skip_nulls=False)
-    return cohort.history.groupBy("user_id").agg(
+    states = cohort.history.groupBy("user_id", "level", "gender", "registration").agg(
         cohort.pages.visited("cancellation").alias("cancelled"),
-        last_value("level", skip_nulls=False).alias("last_level"),
-        first_value("gender", skip_nulls=False).alias("first_gender"),
-        elapsed_days(signed_up, F.max("ts")).alias("tenure_days"),
+        F.min(event_position()).alias("first_at"),
+        F.max(event_position()).alias("last_at"),
+        F.max("ts").alias("last_ts"),
+    )
+    return states.groupBy("user_id").agg(
+        F.max("cancelled").alias("cancelled"),
+        F.max_by("level", "last_at").alias("last_level"),
+        F.min_by("gender", "first_at").alias("first_gender"),
+        elapsed_days(F.min_by("registration", "first_at"), F.max("last_ts")).alias("tenure_days"),
     )
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ebbwatch.sources.scratch import materialize
@@ -18,9 +18,10 @@ HOT_KEY_SAMPLE = 0.001
 MAX_HOT_KEYS = 10_000
 
 
-def _broadcast_limit(spark: SparkSession) -> int:
-    """``spark.sql.autoBroadcastJoinThreshold`` in bytes; negative if broadcasts are off."""
-    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+def fits_broadcast(table: DataFrame, row_bytes: int = NARROW_ROW_BYTES) -> bool:
+    """Whether a stored table's counted rows fit ``spark.sql.autoBroadcastJoinThreshold``."""
+    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return table.count() * row_bytes <= limit
 
 
 def join_lookup(
@@ -38,7 +39,7 @@ def join_lookup(
     here, because it stands back whenever an aggregation by the same key follows the join.
     """
     lookup = materialize(lookup)
-    if lookup.count() * row_bytes <= _broadcast_limit(rows.sparkSession):
+    if fits_broadcast(lookup, row_bytes):
         return rows.join(F.broadcast(lookup), list(on), how)
     return salted_join(rows, lookup, on, how, spread_by)
 

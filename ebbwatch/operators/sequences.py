@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.aggregates import first_value, total, varies
+from ebbwatch.functions.aggregates import event_position, total, varies
 from ebbwatch.functions.numbers import encode_values, finite, or_zero
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import elapsed_days
@@ -35,6 +35,7 @@ def _mask(total_length: Column) -> Column:
 
 def tenure_day_features(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
     """Eight metrics per user and 24-hour period since the sign-up time on the event's own row."""
+    paid = encode_values(F.col("level"), {"paid": 1}, default=0)
     return (
         identified(log)
         .where(F.col("registration").isNotNull())
@@ -46,7 +47,7 @@ def tenure_day_features(log: DataFrame, pages: Pages = PAGES) -> DataFrame:
             pages.count(*pages.help_actions).alias("help_pages_count"),
             pages.count("thumbs_up").alias("num_likes"),
             F.count("*").alias("num_events"),
-            encode_values(first_value("level"), {"paid": 1}, default=0).alias("status_paid"),
+            or_zero(F.min_by(paid, event_position("level"))).alias("status_paid"),
         )
     )
 

@@ -1,20 +1,23 @@
 """The 38 features that the boosted model sees for a user in one observation window.
 
-Sums are taken per user and day before days are copied into windows. Distinct counts first group by
-the session or song itself, which spreads even the heaviest account over all tasks. The three
-results end up partitioned alike, so joining them needs no further shuffle, and Spark drops
-whichever of them a caller's columns do not use.
+The log is read twice. One pass takes sums per user and day before days are copied into windows. The
+other groups by each session and song, which spreads even the heaviest account over all tasks, and
+notes in one integer which windows and spans saw it, so it is shuffled once and not once per window.
+Both results end up partitioned alike, so joining them needs no further shuffle, and Spark drops the
+second if a caller's columns do not use it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+import math
+from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ebbwatch.functions.aggregates import earliest, latest
-from ebbwatch.functions.numbers import encode_values, smoothed_ratio
+from ebbwatch.functions.aggregates import event_position
+from ebbwatch.functions.numbers import encode_values, flag, smoothed_ratio
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import (
     DAYPARTS,
@@ -27,7 +30,7 @@ from ebbwatch.operators.cancellations import distinct_users
 from ebbwatch.operators.encoding import sanitize_features
 from ebbwatch.operators.events import identified
 from ebbwatch.operators.reshape import named
-from ebbwatch.operators.windows import WINDOW_KEYS, WindowGrid, window_labels
+from ebbwatch.operators.windows import WINDOW_KEYS, WindowGrid
 
 # Spans at the end of an observation that get features of their own, in days.
 TRAILING_DAYS = (1, 3, 7, 14)
@@ -60,17 +63,26 @@ MEASURED_FEATURES = (
 )
 MODEL_FEATURES = (*MEASURED_FEATURES, ACTIVITY_FLAG)
 
+# A window has a bit for each trailing span and one for its whole observation.
+_BITS_PER_WINDOW = len(TRAILING_DAYS) + 1
+_WINDOWS_PER_MASK = 63 // _BITS_PER_WINDOW
+
 
 def day_measures(pages: Pages = PAGES) -> list[Column]:
     """Aggregates over events that merge into window totals, however the events were grouped."""
     quarter = daypart_index("ts")
+    paid = encode_values(F.col("level"), {"paid": 1}, default=0)
+    level_at, registration_at = event_position("level"), event_position("registration")
     return named(
         {
             "events": F.count("*"),
             "actions": F.count("page"),
             "duration": F.sum("length"),
-            "last_level": latest("level"),
-            "first_registration": earliest("registration"),
+            "cancellations": pages.count("cancellation"),
+            "paid": F.max_by(paid, level_at),
+            "level_at": F.max(level_at),
+            "registration": F.min_by("registration", registration_at),
+            "registration_at": F.min(registration_at),
             **{f"is_{name}": F.count_if(quarter == index) for index, name in enumerate(DAYPARTS)},
             "is_weekend": F.count_if(on_weekend("ts")),
             **{f"count_{action}": pages.count(action) for action in MODEL_ACTIONS},
@@ -78,34 +90,91 @@ def day_measures(pages: Pages = PAGES) -> list[Column]:
     )
 
 
-def _window_totals(totals: DataFrame, grid: WindowGrid) -> DataFrame:
-    tenure = elapsed_seconds(F.min("first_registration")["value"], grid.obs_end())
+def merge_day_measures(parts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """One row per key from rows that have only the keys and some events' ``day_measures``."""
+    merged = {name: F.sum(name) for name in parts.drop(*keys).columns} | {
+        "paid": F.max_by("paid", "level_at"),
+        "level_at": F.max("level_at"),
+        "registration": F.min_by("registration", "registration_at"),
+        "registration_at": F.min("registration_at"),
+    }
+    return parts.groupBy(*keys).agg(*named(merged))
+
+
+def _window_totals(days: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Sums over each window's observed days, and its label if any of its label days are there."""
+    age = F.col("age")
+
+    def recent(measure: str, span: int = grid.spec.observe_days) -> Column:
+        return F.when((age >= 0) & (age < span), F.col(measure))
+
+    def age_of(measure: str) -> Column:
+        return F.when(recent(measure).isNotNull(), age)
+
+    tenure = elapsed_seconds(F.max_by("registration", age_of("registration")), grid.obs_end())
     sums = {
-        "observed_events": F.sum("events"),
-        "total_length": F.sum("duration"),
-        "level": encode_values(F.max("last_level")["value"], {"paid": 1}, default=0),
+        "cancelled": F.max(F.when(age < 0, flag(F.col("cancellations") > 0))),
+        "observed_events": F.sum(recent("events")),
+        "total_length": F.sum(recent("duration")),
+        "level": F.min_by("paid", age_of("paid")),
         "days_since_reg": tenure / SECONDS_PER_DAY,
-        **{name: F.sum(name) for name in DAYPART_FEATURES + PAGE_FEATURES},
+        **{name: F.sum(recent(name)) for name in DAYPART_FEATURES + PAGE_FEATURES},
     }
-    for days in TRAILING_DAYS:
+    for span in TRAILING_DAYS:
         for measure in ("duration", "actions"):
-            sums[f"{measure}_{days}d"] = F.sum(F.when(F.col("age") < days, F.col(measure)))
-    return grid.per_observing_window(totals).groupBy(*WINDOW_KEYS).agg(*named(sums))
+            sums[f"{measure}_{span}d"] = F.sum(recent(measure, span))
+    return days.groupBy(*WINDOW_KEYS).agg(*named(sums))
 
 
-def _window_distincts(
-    sightings: DataFrame, grid: WindowGrid, column: str, spans: Mapping[str, int]
-) -> DataFrame:
-    """Count a value in each named span of days that reaches back to the last day it was seen on."""
-    end = grid.spec.observe_days
-    start = max(0, end - max(spans.values()))
-    last_seen = (
-        grid.per_window(sightings.where(F.col(column).isNotNull()), start, end)
-        .groupBy(*WINDOW_KEYS, column)
-        .agg(F.min("age").alias("age"))
+def _day_masks(grid: WindowGrid, windows: int) -> list[int]:
+    """For each day that so many consecutive windows cover, the bits of the spans that hold it."""
+    length, stride = grid.spec.observe_days, grid.spec.stride_days
+    spans = [*(min(days, length) for days in TRAILING_DAYS), length]
+    return [
+        sum(
+            1 << (window * _BITS_PER_WINDOW + bit)
+            for window in range(windows)
+            for bit, span in enumerate(spans)
+            if 0 < window * stride + length - day <= span
+        )
+        for day in range((windows - 1) * stride + length)
+    ]
+
+
+def _window_distincts(sightings: DataFrame, grid: WindowGrid) -> DataFrame:
+    """Distinct sessions in every span of each window, and distinct songs in the trailing ones."""
+    windows = min(grid.count or _WINDOWS_PER_MASK, _WINDOWS_PER_MASK)
+    masks, stride = _day_masks(grid, windows), windows * grid.spec.stride_days
+    count = None if grid.count is None else math.ceil(grid.count / windows)
+    blocks = WindowGrid(replace(grid.spec, stride_days=stride), grid.origin, count)
+    day_in_block = (F.col("day") - F.col("block") * stride).cast("int")
+    mask = F.get(F.lit(masks).cast("array<bigint>"), day_in_block)
+    trailing = sum((2 ** len(TRAILING_DAYS) - 1) << (w * _BITS_PER_WINDOW) for w in range(windows))
+    nothing, for_songs = F.lit(None), mask.bitwiseAND(trailing)
+    values = F.stack(F.lit(2), "session_id", nothing, mask, nothing, "song", for_songs)
+    is_session, is_song = F.col("session_id").isNotNull(), F.col("song").isNotNull()
+    seen = (
+        blocks.per_window(sightings, 0, len(masks))
+        .withColumnRenamed("window_id", "block")
+        .select("user_id", "block", values.alias("session_id", "song", "mask"))
+        .where((is_session | is_song) & (F.col("mask") != 0))
+        .groupBy("user_id", "block", "session_id", "song")
+        .agg(F.bit_or("mask").alias("mask"))
+    )
+
+    def count_of(kind: Column, bit: int) -> Column:
+        return F.count_if(kind & (F.getbit("mask", F.col("place") * _BITS_PER_WINDOW + bit) == 1))
+
+    counts = {"total_sessions": count_of(is_session, len(TRAILING_DAYS))}
+    for bit, days in enumerate(TRAILING_DAYS):
+        counts[f"sessions_{days}d"] = count_of(is_session, bit)
+        counts[f"unique_songs_{days}d"] = count_of(is_song, bit)
+    return (
+        seen.withColumn("place", F.explode(F.sequence(F.lit(0), F.lit(windows - 1))))
+        .withColumn("window_id", F.col("block") * windows + F.col("place"))
+        .groupBy(*WINDOW_KEYS)
+        .agg(*named(counts))
     )
-    counts = {name: F.count_if(F.col("age") < days) for name, days in spans.items()}
-    return last_seen.groupBy(*WINDOW_KEYS).agg(*named(counts))
 
 
 def engagement_ratios(features: DataFrame) -> DataFrame:
@@ -121,28 +190,31 @@ def engagement_ratios(features: DataFrame) -> DataFrame:
             "avg_session_duration": smoothed_ratio(F.col("total_length"), sessions),
             "weekend_ratio": smoothed_ratio(F.col("is_weekend"), sessions),
             "short_term_drop": F.col("sessions_3d") - last_week / SHORT_SPANS_PER_WEEK,
-            ACTIVITY_FLAG: F.lit(1),
+            ACTIVITY_FLAG: flag(F.col("observed_events") > 0),
         }
     )
 
 
+def _features(days: DataFrame, sightings: DataFrame, grid: WindowGrid) -> DataFrame:
+    distincts = _window_distincts(sightings, grid)
+    joined = _window_totals(days, grid).join(distincts, list(WINDOW_KEYS), "left")
+    counted = BASE_FEATURES + DAYPART_FEATURES + PAGE_FEATURES + TRAILING_FEATURES
+    return engagement_ratios(joined.fillna(0, list(counted)))
+
+
 def features_from_days(totals: DataFrame, sightings: DataFrame, grid: WindowGrid) -> DataFrame:
     """Features and ``observed_events`` per window and user, from rows with ``user_id`` and ``day``.
 
-    ``totals`` holds ``day_measures``; ``sightings`` holds ``session_id`` and ``song``, repeated or
-    not. Batch jobs pass the events themselves as sightings, and streams their stored digests.
+    ``totals`` holds ``day_measures``, once per user and day. ``sightings`` holds ``session_id`` and
+    ``song``, repeated or not: batch jobs pass the events themselves, and streams their digests.
     """
-    keys = list(WINDOW_KEYS)
-    songs = {f"unique_songs_{days}d": days for days in TRAILING_DAYS}
-    sessions = {f"sessions_{days}d": days for days in TRAILING_DAYS}
-    sessions["total_sessions"] = grid.spec.observe_days
-    joined = (
-        _window_totals(totals, grid)
-        .join(_window_distincts(sightings, grid, "session_id", sessions), keys, "left")
-        .join(_window_distincts(sightings, grid, "song", songs), keys, "left")
-        .fillna(0, list(BASE_FEATURES + TRAILING_FEATURES))
-    )
-    return engagement_ratios(joined).select(*keys, "observed_events", *MODEL_FEATURES)
+    features = _features(grid.per_observing_window(totals), sightings, grid)
+    return features.select(*WINDOW_KEYS, "observed_events", *MODEL_FEATURES)
+
+
+def without_songs(log: DataFrame) -> DataFrame:
+    """The log for a caller that uses no song counts, which are most of the work."""
+    return log.withColumn("song", F.lit(None).cast("string"))
 
 
 def window_features(log: DataFrame, grid: WindowGrid, pages: Pages = PAGES) -> DataFrame:
@@ -159,9 +231,10 @@ def training_set(
 
     ``include_inactive`` also keeps users seen only in the label range, with all features 0.
     """
-    how = "right" if include_inactive else "inner"
-    labels = window_labels(log, grid, pages)
-    examples = window_features(log, grid, pages).join(labels, list(WINDOW_KEYS), how)
+    events, length = identified(log), grid.spec.total_days
+    totals = grid.days(events, 0, length).groupBy("user_id", "day").agg(*day_measures(pages))
+    rows = _features(grid.per_window(totals, 0, length), grid.observed_days(events), grid)
+    examples = rows.dropna(subset=["cancelled", *([] if include_inactive else ["observed_events"])])
     ordered = examples.select(*WINDOW_KEYS, "cancelled", *MODEL_FEATURES)
     return sanitize_features(ordered, MODEL_FEATURES)
 

@@ -7,8 +7,10 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ebbwatch.functions.aggregates import fingerprint
 from ebbwatch.operators.events import with_event_date
 from ebbwatch.operators.reshape import stack
+from ebbwatch.settings import DEFAULTS
 from ebbwatch.sources import files
 from ebbwatch.sources.feed import accepted, read_feed, rejected, without_texts
 from ebbwatch.sources.logs import read_log
@@ -17,6 +19,8 @@ from ebbwatch.sources.tables import KeyedTable, Table, store
 
 logger = logging.getLogger(__name__)
 
+DELIVERIES_AT_ONCE = 1_000
+
 
 def normalize_feed(spark: SparkSession, feed_path: str, out_dir: str) -> DataFrame:
     """Split a feed into the typed ``events``, stored by date, and the ``quarantine``.
@@ -32,48 +36,64 @@ def normalize_feed(spark: SparkSession, feed_path: str, out_dir: str) -> DataFra
     return stack([stored, without_texts(quarantine)])
 
 
-@temporary_tables()
 def merge_feed_into_log(
     spark: SparkSession,
     log_path: str,
     feed_path: str,
     out_dir: str,
-    deliveries_at_once: int = 1_000,
+    epoch_unit: str = DEFAULTS.epoch_unit,
+    deliveries_at_once: int = DELIVERIES_AT_ONCE,
 ) -> DataFrame:
     """Upsert a feed's new, late and corrected events into a stored copy of the log.
 
-    The first run copies the log to ``events``, by date. Every run then applies the deliveries that
-    the ``applied`` table does not list with their present size, and records them afterwards. Since
-    the latest delivery of an event always wins, neither repeating deliveries nor changing their
-    order or grouping changes the result, so a stopped run is simply started again.
+    Since the latest delivery of an event always wins, neither repeating deliveries nor changing
+    their order or grouping changes the result, so a stopped run is simply started again.
     """
-    base = read_log(spark, log_path).withColumn("batch_no", F.lit(None).cast("int"))
+    judged = read_feed(spark, feed_path)
+    log = stored_log(spark, log_path, out_dir, epoch_unit)
+    apply_deliveries(log, judged, out_dir, deliveries_at_once)
+    return log.read().drop(log.partition)
+
+
+def stored_log(spark: SparkSession, log_path: str, out_dir: str, epoch_unit: str) -> KeyedTable:
+    """The table ``events``, by date. The first run copies the log there."""
+    base = read_log(spark, log_path, epoch_unit).withColumn("batch_no", F.lit(None).cast("int"))
     dated = with_event_date(base)
     log = KeyedTable(
         spark, f"{out_dir}/events", dated.schema, "event_date", ["event_id"], movable=True
     )
-    judged = read_feed(spark, feed_path)
     if not log.is_loaded():
         log.overwrite(dated)
     log.recover()
+    return log
 
+
+@temporary_tables()
+def apply_deliveries(
+    log: KeyedTable, judged: DataFrame, out_dir: str, at_once: int = DELIVERIES_AT_ONCE
+) -> None:
+    """Apply the deliveries that the table ``applied`` does not list with their present content.
+
+    So a further part of a delivery, or a repaired copy, is applied too. Unreadable rows are added
+    to the ``quarantine`` unless it has them already.
+    """
+    spark, ledger, batch_no = log.spark, f"{out_dir}/applied", F.col("batch_no")
     quarantine = Table(spark, f"{out_dir}/quarantine", judged.schema, "batch_no")
-    ledger = f"{out_dir}/applied"
-    waiting = judged.groupBy("batch_no").agg(F.count("*").alias("rows"))
+    waiting = judged.groupBy(batch_no).agg(
+        F.count("*").alias("rows"), fingerprint(*judged.columns).alias("fingerprint")
+    )
     if files.exists(spark, ledger):
         applied = spark.read.schema(waiting.schema).parquet(ledger)
         waiting = waiting.join(applied, waiting.columns, "left_anti")
     waiting = materialize(waiting)
 
-    batch_no = F.col("batch_no")
-    while numbers := [row.batch_no for row in waiting.orderBy(batch_no).take(deliveries_at_once)]:
+    while numbers := [row.batch_no for row in waiting.orderBy(batch_no).take(at_once)]:
         delivered = judged.where(batch_no.isin(numbers))
-        quarantine.replace_partitions(rejected(delivered))
+        quarantine.extend(rejected(delivered).exceptAll(quarantine.read(numbers)))
         log.upsert(with_event_date(_latest_versions(accepted(delivered))), _unless_superseded)
         waiting.where(batch_no.isin(numbers)).write.parquet(ledger, mode="append")
         logger.info("applied %d deliveries, up to number %d", len(numbers), numbers[-1])
         waiting = waiting.where(batch_no > numbers[-1])
-    return log.read().select(base.columns)
 
 
 def _latest_versions(events: DataFrame) -> DataFrame:

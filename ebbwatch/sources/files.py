@@ -42,6 +42,22 @@ def any_match(spark: SparkSession, pattern: str) -> bool:
     return bool(system.globStatus(location))
 
 
+def names(spark: SparkSession, pattern: str) -> list[str]:
+    """The last parts of the paths that a glob pattern matches."""
+    system, location = locate(spark, pattern)
+    return [status.getPath().getName() for status in system.globStatus(location) or ()]
+
+
+def move_parquet_files(spark: SparkSession, source: str, target: str) -> None:
+    """Move the Parquet files of one folder, if it has any, in beside those of another."""
+    system, pattern = locate(spark, f"{source}/*.parquet")
+    _, folder = locate(spark, target)
+    for status in system.globStatus(pattern) or ():
+        file = status.getPath()
+        if not system.rename(file, folder.suffix(f"/{file.getName()}")):
+            raise OSError(f"cannot move {file} to {target}")
+
+
 def write_json(spark: SparkSession, path: str, content: Any) -> None:
     """Write one JSON document, replacing an earlier one."""
     system, location = locate(spark, path)

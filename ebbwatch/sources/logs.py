@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import contextlib
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ebbwatch.errors import MissingInputError, SchemaError
 from ebbwatch.functions.numbers import nan_to_null
 from ebbwatch.functions.times import from_epoch, parse_timestamp
+from ebbwatch.operators.joins import join_lookup
+from ebbwatch.operators.ranking import with_row_number
 from ebbwatch.sources import files
 from ebbwatch.sources.scratch import materialize
 
@@ -36,6 +38,11 @@ OPTIONAL_COLUMNS = ("item_in_session",)
 # A stream works through a backlog in micro-batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
+# A made-up event id has the row's place in its file in these low bits.
+_ROW_BITS = 36
+# Room for a file's path in a broadcast hash table.
+_PATH_BYTES = 512
+
 # Column names of a raw player export, and ours.
 EXPORT_NAMES = {
     "userId": "user_id",
@@ -118,15 +125,24 @@ def conform_log(raw: DataFrame, epoch_unit: str = "ms") -> DataFrame:
 
 
 def _with_row_ids(raw: DataFrame) -> DataFrame:
-    """Number rows by file and position.
-
-    The table of file numbers is no larger than the listing that Spark already holds in memory.
-    """
+    """Number rows by file and position. A stream cannot rank its files, and hashes their paths."""
     rows = raw.select("*", F.col("_metadata.file_path").alias("_file"), "_metadata.row_index")
-    file_no = F.row_number().over(Window.orderBy("_file")).cast("bigint") - 1
-    numbered = materialize(rows.select("_file").distinct().withColumn("_file_no", file_no))
-    event_id = F.shiftleft("_file_no", 36) + F.col("row_index")
-    return rows.join(F.broadcast(numbered), "_file").withColumn("event_id", event_id)
+    if raw.isStreaming:
+        rows = rows.withColumn("_file_no", F.xxhash64("_file"))
+    else:
+        paths = materialize(rows.select("_file").distinct())
+        numbered = with_row_number(paths, "_file_no", ["_file"])
+        rows = join_lookup(rows, numbered, ["_file"], "inner", ["row_index"], _PATH_BYTES)
+    return rows.withColumn("event_id", F.shiftleft("_file_no", _ROW_BITS) + F.col("row_index"))
+
+
+def _from_export(raw: DataFrame, epoch_unit: str) -> DataFrame:
+    """``conform_log`` for files that may have a raw export's names, and no ``event_id``."""
+    present = raw.columns
+    if "event_id" not in present:
+        raw = _with_row_ids(raw)
+    renamed = {ours: F.col(theirs) for theirs, ours in EXPORT_NAMES.items() if theirs in present}
+    return conform_log(raw.withColumns(renamed), epoch_unit)
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -145,29 +161,25 @@ def read_log(spark: SparkSession, path: str, epoch_unit: str = "ms") -> DataFram
     A raw export works too: its column names are translated, and without an ``event_id`` the
     position in the files breaks ties in time.
     """
-    raw = read_parquet(spark, path)
-    present = raw.columns
-    if "event_id" not in present:
-        raw = _with_row_ids(raw)
-    for theirs, ours in EXPORT_NAMES.items():
-        if theirs in present:
-            raw = raw.withColumn(ours, F.col(theirs))
-    return conform_log(raw, epoch_unit)
+    return _from_export(read_parquet(spark, path), epoch_unit)
 
 
 def parquet_stream(
-    spark: SparkSession, path: str, schema: T.StructType, files_per_batch: int = FILES_PER_BATCH
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    files_per_batch: int = FILES_PER_BATCH,
+    other_names: Collection[str] = (),
 ) -> DataFrame:
     """Follow a folder of Parquet files, or replay a single file, as a stream.
 
-    A declared schema would silently give null for a column that the files lack, so the files that
-    are already there are checked first. Where they hold a declared column in another usable type,
-    such as text ids, the stream reads that type.
+    A declared schema would silently give null for a column that the files lack. So if there are
+    files already, the stream has those of their columns that ``schema`` or ``other_names`` list, in
+    the stored types, for the caller to check like a table's.
     """
     with contextlib.suppress(MissingInputError):
-        stored = read_parquet(spark, path).schema
-        check_columns(stored, schema)
-        schema = T.StructType([stored[f.name] if f.name in stored.names else f for f in schema])
+        wanted = {*schema.names, *other_names}
+        schema = T.StructType([f for f in read_parquet(spark, path).schema if f.name in wanted])
     if files.is_file(spark, path):
         # The file source takes folders and patterns only: braces make the name a pattern.
         folder, slash, name = path.rpartition("/")
@@ -176,6 +188,14 @@ def parquet_stream(
     return reader.parquet(path)
 
 
-def stream_log(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """Follow Parquet files with the columns of ``LOG_SCHEMA`` as an activity log."""
-    return conform_log(parquet_stream(spark, path, LOG_SCHEMA, files_per_batch))
+def stream_log(
+    spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH, epoch_unit: str = "ms"
+) -> DataFrame:
+    """Follow Parquet files as an activity log, reading them as ``read_log`` does."""
+    raw = parquet_stream(spark, path, LOG_SCHEMA, files_per_batch, EXPORT_NAMES)
+    return _from_export(raw, epoch_unit).withMetadata("ts", {"epoch_unit": epoch_unit})
+
+
+def how_read(log: DataFrame) -> Mapping[str, str]:
+    """The settings with which ``stream_log`` reads this log's times."""
+    return log.schema["ts"].metadata

@@ -5,6 +5,8 @@ The folders are plain Hive-style Parquet, so any engine can read them. A table h
 
 from __future__ import annotations
 
+import operator
+import uuid
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 
@@ -59,11 +61,22 @@ class Table:
         """Replace the whole table."""
         replace_output(self._balanced(rows), self.path, self.partition)
 
+    def extend(self, rows: DataFrame) -> None:
+        """Add rows to those that are there."""
+        self._balanced(rows).write.parquet(self.path, mode="append", partitionBy=self.partition)
+
     def replace_partitions(self, rows: DataFrame, *subfolders: str) -> None:
         """Replace the partitions that ``rows`` fall in, or only the named subfolders of them."""
         writer = self._balanced(rows).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=[self.partition, *subfolders])
 
+    def set_partitions(self, rows: DataFrame, partitions: Iterable[object]) -> None:
+        """Make ``rows``, which are read twice, the whole content of the given partitions."""
+        self.replace_partitions(rows)
+        nothing = self.read([]).drop(self.partition)
+        for value in set(map(str, partitions)) - set(partition_values(rows, self.partition)):
+            nothing.write.parquet(self._folder(value), mode="overwrite")
+
     def _folder(self, value: object) -> str:
         return f"{self.path}/{self.partition}={value}"
 
@@ -82,30 +95,22 @@ class Table:
 class KeyedTable(Table):
     """A table with one row per key, updated by rewriting only the partitions that change.
 
-    Replacing partitions is not atomic, so their new content is first saved under ``_pending`` and
-    noted in ``_state.json``. If the job stops while replacing them, the next upsert finishes that
-    first. The saved copy stays until the next upsert replaces it. ``movable`` says that an update
-    may take a key to another partition.
+    Replacing partitions is not atomic. So their unchanged rows are first written as finished files
+    under ``_pending``, with the changes beside them. Then the partitions are overwritten with the
+    changes, and the finished files are moved in. If the job stops in between, the next upsert
+    completes that first. ``movable`` says that an update may take a key to another partition.
     """
 
     key: Sequence[str]
     movable: bool = False
 
-    @property
-    def _pending(self) -> str:
-        return f"{self.path}/_pending/rows"
-
-    @property
-    def _state(self) -> str:
-        return f"{self.path}/_state.json"
-
     def is_loaded(self) -> bool:
         """Whether a first write has run to its end."""
-        return files.exists(self.spark, self._state)
+        return files.exists(self.spark, self._state_path)
 
     def overwrite(self, rows: DataFrame) -> None:
         super().overwrite(rows)
-        self._note_pending([])
+        self._note(pending=[])
 
     def upsert(
         self,
@@ -119,47 +124,103 @@ class KeyedTable(Table):
         """
         if not self.is_loaded():
             self.replace_partitions(changes)
-            self._note_pending([])
+            self._note(pending=[])
             return
         self.recover()
         changes = materialize(changes)
-        touched = self._touched_by(changes)
-        if not touched:
+        arriving = self._describe(changes)
+        if not arriving:
             return
+        known = self._partitions() if self.movable else {}
+        touched = sorted({*arriving, *self._holding(changes, known, _spanning(arriving.values()))})
         stored = self.read(touched)
         if resolve:
             changes = materialize(resolve(changes, stored))
-        merged = stored.join(changes, list(self.key), "left_anti").unionByName(changes)
-        merged.write.parquet(self._pending, mode="overwrite")
-        self._note_pending(touched)
+            arriving = self._describe(changes)
+
+        kept = stored.join(changes, list(self.key), "left_anti")
+        staged = kept.withColumn("changed", F.lit(0)).unionByName(
+            changes.withColumn("changed", F.lit(1))
+        )
+        folders = ["changed", self.partition]
+        writer = staged.hint("rebalance", *folders).write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._pending, mode="overwrite", partitionBy=folders)
+        for value in touched if self.movable else ():
+            known[value] = _spanning(side[value] for side in (known, arriving) if value in side)
+        self._note(touched, known)
         self.recover()
 
     def recover(self) -> None:
         """Put the pending partitions in place, if there are any. Safe to repeat."""
-        touched = (files.read_json(self.spark, self._state) or {}).get("pending")
-        if not touched:
+        state = self._state()
+        if not state.get("pending"):
             return
-        pending = self.spark.read.schema(self.schema).parquet(self._pending)
-        self.replace_partitions(pending)
-        if self.movable:
-            # A partition whose rows all moved away got no new file, so it still has its old ones.
-            nothing = self.read([]).drop(self.partition)
-            for value in set(touched) - set(partition_values(pending, self.partition)):
-                nothing.write.parquet(self._folder(value), mode="overwrite")
-        self._note_pending([])
-
-    def _note_pending(self, partitions: list[str]) -> None:
-        files.write_json(self.spark, self._state, {"pending": partitions})
-
-    def _touched_by(self, changes: DataFrame) -> list[str]:
-        """The partitions that changed rows go to, and those that they come from."""
-        touched = changes.select(self.partition)
-        if self.movable:
-            # Where ids grow with time, their range lets Parquet statistics skip old partitions.
-            ranges = changes.agg(*(F.array(F.min(key), F.max(key)) for key in self.key)).first()
-            stored = self.read()
-            for key, (low, high) in zip(self.key, ranges):
-                stored = stored.where(F.col(key).between(low, high))
-            replaced = stored.join(changes, list(self.key), "left_semi")
-            touched = touched.union(replaced.select(self.partition))
-        return partition_values(touched, self.partition)
+        kept, changed = (
+            Table(self.spark, f"{self._pending}/changed={flag}", self.schema, self.partition)
+            for flag in (0, 1)
+        )
+        overwritten = f"{self._pending}/_overwritten.json"
+        if not files.exists(self.spark, overwritten):
+            self.set_partitions(changed.read(), state["pending"])
+            files.write_json(self.spark, overwritten, True)
+        for value in state["pending"]:
+            files.move_parquet_files(self.spark, kept._folder(value), self._folder(value))
+        self._note([], state["partitions"])
+
+    def versions(self) -> dict[str, str]:
+        """For each partition of a ``movable`` table, a name that every rewrite of it changes."""
+        return {value: facts["version"] for value, facts in self._partitions().items()}
+
+    @property
+    def _pending(self) -> str:
+        return f"{self.path}/_pending/rows"
+
+    @property
+    def _state_path(self) -> str:
+        return f"{self.path}/_state.json"
+
+    def _state(self) -> dict:
+        return files.read_json(self.spark, self._state_path) or {}
+
+    def _note(self, pending: list[str], partitions: dict[str, dict] | None = None) -> None:
+        state = {"pending": pending, "partitions": partitions}
+        files.write_json(self.spark, self._state_path, state)
+
+    def _partitions(self) -> dict[str, dict]:
+        """``_describe`` of the whole table, which is scanned only if that has not been noted."""
+        state = self._state()
+        if not state.get("partitions"):
+            state["partitions"] = self._describe(self.read())
+            self._note(state.get("pending", []), state["partitions"])
+        return state["partitions"]
+
+    def _describe(self, rows: DataFrame) -> dict[str, dict]:
+        """For each partition of ``rows``, a new ``version`` and the range of each key column."""
+        ends = [end(key) for key in self.key for end in (F.min, F.max)]
+        found = rows.groupBy(F.col(self.partition).cast("string")).agg(*ends).collect()
+        return {
+            value: {"version": uuid.uuid4().hex, "low": keys[::2], "high": keys[1::2]}
+            for value, *keys in found
+        }
+
+    def _holding(self, changes: DataFrame, known: dict[str, dict], wanted: dict) -> list[str]:
+        """The partitions that hold changed keys. Only those whose ranges reach them are opened."""
+        possible = [
+            value
+            for value, facts in known.items()
+            if all(map(operator.le, facts["low"] + wanted["low"], wanted["high"] + facts["high"]))
+        ]
+        if not possible:
+            return []
+        replaced = self.read(possible).join(changes, list(self.key), "left_semi")
+        return partition_values(replaced, self.partition)
+
+
+def _spanning(descriptions: Iterable[dict]) -> dict:
+    """A new description whose key ranges take in all of the given ones."""
+    lows, highs = zip(*((facts["low"], facts["high"]) for facts in descriptions))
+    return {
+        "version": uuid.uuid4().hex,
+        "low": list(map(min, zip(*lows))),
+        "high": list(map(max, zip(*highs))),
+    }

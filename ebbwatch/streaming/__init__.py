@@ -1,7 +1,7 @@
 """Streams that keep stored tables current.
 
 An event counts however late it arrives, so no watermark could ever release state. What grows with
-the events, such as the titles behind an exact distinct count, is therefore kept in Parquet by day,
-where a day that gets no late events costs nothing. Every step of a micro-batch can be repeated
+the events, such as the titles behind an exact distinct count, is therefore kept in sorted Parquet,
+of which a micro-batch reads only its own users and days. Each of its steps can be repeated
 without harm, so a restart from the stream's checkpoint loses and doubles nothing.
 """

@@ -11,9 +11,10 @@ from ebbwatch.functions.times import date_of
 from ebbwatch.operators.events import identified
 from ebbwatch.operators.joins import join_lookup
 from ebbwatch.operators.reshape import stack
-from ebbwatch.sources.tables import KeyedTable, partition_values
-from ebbwatch.streaming.journal import Journal
+from ebbwatch.sources.logs import how_read
+from ebbwatch.sources.tables import KeyedTable
 from ebbwatch.streaming.runner import LiveTable, start
+from ebbwatch.streaming.runs import SortedRuns, narrowed_to
 
 DAY_KEYS = ["user_id", "date"]
 DIGEST_KEYS = [*DAY_KEYS, "session_id", "artist"]
@@ -57,21 +58,21 @@ def track_daily_activity(
     events = identified(log).select(
         "user_id", date_of("ts").alias("date"), "session_id", "page", "artist", "length"
     )
-    digested = _digest(events, pages)
-    digests = Journal.like(digested, f"{out_dir}/digests", "date")
-    table = KeyedTable(
-        log.sparkSession, f"{out_dir}/daily_activity", _user_days(digested).schema, "date", DAY_KEYS
-    )
+    spark, digested = log.sparkSession, _digest(events, pages)
+    digests = SortedRuns(spark, f"{out_dir}/digests", digested.schema, ["date", "user_id"], _merged)
+    schema = _user_days(digested).schema
+    table = KeyedTable(spark, f"{out_dir}/daily_activity", schema, "date", DAY_KEYS)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        digests.append(_digest(batch, pages), batch_id)
-        known = fresh = digests.of_batch(batch_id)
+        known = fresh = digests.append(_digest(batch, pages), batch_id)
         if batch_id > 0:
-            earlier = digests.before(batch_id, partition_values(fresh, "date"))
+            earlier = digests.before(batch_id)
+            for key in DAY_KEYS:
+                earlier = narrowed_to(earlier, fresh, key)
             changed = fresh.select(DAY_KEYS).distinct()
             relevant = join_lookup(earlier, changed, DAY_KEYS, "left_semi", spread_by=DIGEST_KEYS)
             known = _merged(stack([fresh, relevant]))
         table.upsert(_user_days(known))
 
-    definition = {"stream": "daily_activity", "pages": pages}
+    definition = {"stream": "daily_activity", "pages": pages, **how_read(log)}
     return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)

@@ -27,11 +27,6 @@ class Journal(Table):
         numbered = rows.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint"))
         self.replace_partitions(numbered, MICRO_BATCH)
 
-    def of_batch(self, batch_id: int) -> DataFrame:
-        """What one micro-batch stored."""
-        subfolders = f"{self._folder('*')}/{MICRO_BATCH}={batch_id}"
-        return self._read_matching(subfolders).drop(MICRO_BATCH)
-
     def before(self, batch_id: int, partitions: Iterable[object]) -> DataFrame:
         """What earlier micro-batches stored in the partitions."""
         return self.read(partitions).where(F.col(MICRO_BATCH) < batch_id).drop(MICRO_BATCH)

@@ -13,6 +13,7 @@ from ebbwatch.errors import SettingsError
 from ebbwatch.sources import files
 from ebbwatch.sources.scratch import temporary_tables
 from ebbwatch.sources.tables import Table
+from ebbwatch.streaming.runs import SortedRuns
 
 
 @dataclass(frozen=True)
@@ -20,7 +21,7 @@ class LiveTable:
     """A started stream, and the table that it keeps current."""
 
     query: StreamingQuery
-    table: Table
+    table: Table | SortedRuns
 
     def wait(self) -> None:
         """Block until the stream has ended, and raise its error if it failed."""

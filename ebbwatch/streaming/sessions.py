@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ebbwatch.functions.pages import PAGES, Pages
 from ebbwatch.functions.times import date_of
 from ebbwatch.operators.sessions import SESSION_KEYS, merge_sessions, session_rollup
+from ebbwatch.sources.logs import how_read
 from ebbwatch.sources.tables import KeyedTable
 from ebbwatch.streaming.journal import MICRO_BATCH
 from ebbwatch.streaming.runner import LiveTable, start
@@ -43,5 +44,5 @@ def track_sessions(
 
         table.upsert(_as_stored(session_rollup(batch, pages), batch_id), merged_in)
 
-    definition = {"stream": "sessions", "pages": pages}
+    definition = {"stream": "sessions", "pages": pages, **how_read(log)}
     return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)

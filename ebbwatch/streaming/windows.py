@@ -6,10 +6,9 @@ has the same definition as the one that the model was trained on.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -19,13 +18,21 @@ from ebbwatch.operators.cancellations import distinct_users
 from ebbwatch.operators.events import identified
 from ebbwatch.operators.joins import join_lookup
 from ebbwatch.operators.reshape import stack
-from ebbwatch.operators.window_features import day_measures, features_from_days, for_all_users
+from ebbwatch.operators.window_features import (
+    day_measures,
+    features_from_days,
+    for_all_users,
+    merge_day_measures,
+    without_songs,
+)
 from ebbwatch.operators.windows import WINDOW_KEYS, WindowGrid
 from ebbwatch.settings import DEFAULTS, Settings
+from ebbwatch.sources.logs import how_read, read_parquet
 from ebbwatch.sources.scratch import materialize
 from ebbwatch.sources.tables import KeyedTable, partition_values
-from ebbwatch.streaming.journal import Journal
+from ebbwatch.streaming.journal import MICRO_BATCH
 from ebbwatch.streaming.runner import LiveTable, start
+from ebbwatch.streaming.runs import SortedRuns, narrowed_to
 
 ENGAGEMENT_SCHEMA = (
     "obs_end timestamp_ntz, user_id {id_type}, total_sessions bigint, sessions_3d bigint, "
@@ -34,9 +41,9 @@ ENGAGEMENT_SCHEMA = (
 )
 RISK_SCHEMA = (
     "user_id {id_type}, observed_events bigint, has_activity int, risk_score double, target int, "
-    "user_bucket int"
+    f"{MICRO_BATCH} bigint"
 )
-USER_BUCKETS = 16
+DIGEST_KEYS = ["user_id", "day", "session_id", "song"]
 
 
 def _schema(template: str, log: DataFrame) -> StructType:
@@ -52,23 +59,36 @@ def _digest(events: DataFrame, grid: WindowGrid, pages: Pages) -> DataFrame:
     return stack([sessions, songs])
 
 
-def _remember(digest: DataFrame, out_dir: str, batch_id: int) -> Journal:
-    digests = Journal.like(digest, f"{out_dir}/digests", "day")
-    digests.append(digest, batch_id)
-    return digests
+def _digest_store(digest: DataFrame, out_dir: str, order: list[str]) -> SortedRuns:
+    def merge(digests: DataFrame) -> DataFrame:
+        return merge_day_measures(digests, DIGEST_KEYS)
+
+    return SortedRuns(digest.sparkSession, f"{out_dir}/digests", digest.schema, order, merge)
 
 
 def _features(digests: DataFrame, grid: WindowGrid) -> DataFrame:
-    return features_from_days(digests.where(F.col("events").isNotNull()), digests, grid)
+    sessions = digests.where(F.col("events").isNotNull()).drop("session_id", "song")
+    return features_from_days(merge_day_measures(sessions, ["user_id", "day"]), digests, grid)
+
+
+def _with_earlier(fresh: DataFrame, earlier: DataFrame, users: DataFrame) -> DataFrame:
+    """A micro-batch's digests, and those of the ``earlier`` ones that belong to ``users``."""
+    candidates = narrowed_to(earlier, users, "user_id")
+    return stack([fresh, join_lookup(candidates, users, ["user_id"], "left_semi", DIGEST_KEYS)])
+
+
+def _latest_scores(scores: DataFrame) -> DataFrame:
+    newest = F.max_by(F.struct(*scores.columns), MICRO_BATCH).alias("newest")
+    return scores.groupBy("user_id").agg(newest).select("newest.*")
+
+
+def _risk_store(spark: SparkSession, out_dir: str, schema: StructType) -> SortedRuns:
+    return SortedRuns(spark, f"{out_dir}/risk", schema, ["user_id"], _latest_scores)
 
 
-def _with_earlier(
-    fresh: DataFrame, digests: Journal, batch_id: int, users: DataFrame, days: Iterable[int]
-) -> DataFrame:
-    """A micro-batch's digests, and the stored ones of ``users`` on ``days``."""
-    earlier = digests.before(batch_id, days)
-    spread_by = ["day", "session_id", "song"]
-    return stack([fresh, join_lookup(earlier, users, ["user_id"], "left_semi", spread_by)])
+def current_risk(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Each user's latest row in the folder that ``track_risk`` writes to."""
+    return _risk_store(spark, out_dir, read_parquet(spark, f"{out_dir}/risk/tier-*").schema).read()
 
 
 def track_engagement(
@@ -83,21 +103,22 @@ def track_engagement(
     table = KeyedTable(log.sparkSession, f"{out_dir}/engagement", schema, "window_id", keys)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        # No engagement figure depends on songs, which would be most of the digests.
-        songless = batch.withColumn("song", F.lit(None).cast("string"))
-        digests = _remember(_digest(songless, grid, settings.pages), out_dir, batch_id)
-        fresh = digests.of_batch(batch_id)
+        digest = _digest(without_songs(batch), grid, settings.pages)
+        digests = _digest_store(digest, out_dir, ["day", "user_id"])
+        fresh = digests.append(digest, batch_id)
         if batch_id == 0:
             features = _features(fresh, grid)
         else:
             changed = materialize(grid.per_observing_window(fresh).select(keys).distinct())
             days = grid.days_observed_by(map(int, partition_values(changed, "window_id")))
-            known = _with_earlier(fresh, digests, batch_id, distinct_users(changed), days)
+            earlier = digests.before(batch_id).where(F.col("day").isin(days))
+            known = _with_earlier(fresh, earlier, distinct_users(changed))
             features = _features(known, grid).join(changed, keys, "left_semi")
         table.upsert(features.withColumn("obs_end", grid.obs_end()).select(schema.names))
 
     events = identified(log).drop("artist", "song", "item_in_session", "gender")
     definition = {"stream": "engagement", "window grid": grid, "pages": settings.pages}
+    definition |= how_read(log)
     return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)
 
 
@@ -110,24 +131,24 @@ def track_risk(
 ) -> LiveTable:
     """Rescore each micro-batch's users with a saved ensemble, and upsert them into ``risk``.
 
-    Scores are as of one time, so they move when events of its observation arrive.
+    Scores are as of one time, so they move when events of its observation arrive. A micro-batch
+    reads and writes only its own users' rows, apart from the occasional merge. ``current_risk``
+    gives the table.
     """
     ensemble = Ensemble.load(log.sparkSession, model_dir)
     grid = WindowGrid.ending_at(as_of, ensemble.windows)
-    schema = _schema(RISK_SCHEMA, log)
-    table = KeyedTable(log.sparkSession, f"{out_dir}/risk", schema, "user_bucket", ["user_id"])
+    table = _risk_store(log.sparkSession, out_dir, _schema(RISK_SCHEMA, log))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        users = distinct_users(batch)
-        digests = _remember(_digest(batch, grid, ensemble.pages), out_dir, batch_id)
-        known = fresh = digests.of_batch(batch_id)
+        users, digest = distinct_users(batch), _digest(batch, grid, ensemble.pages)
+        digests = _digest_store(digest, out_dir, ["user_id"])
+        known = fresh = digests.append(digest, batch_id)
         if batch_id > 0:
-            known = _with_earlier(fresh, digests, batch_id, users, grid.days_observed_by([0]))
+            known = materialize(_with_earlier(fresh, digests.before(batch_id), users))
         decided = ensemble.decide(for_all_users(users, _features(known, grid)))
-        bucket = F.pmod(F.xxhash64("user_id"), F.lit(USER_BUCKETS)).cast("int")
-        table.upsert(decided.withColumn("user_bucket", bucket).select(schema.names))
+        table.append(decided.withColumn(MICRO_BATCH, F.lit(batch_id).cast("bigint")), batch_id)
 
     events = identified(log).drop("artist", "item_in_session", "gender")
     members = [member.uid for member in ensemble.members.values()]
-    definition = {"stream": "risk", "window grid": grid, "model": members}
+    definition = {"stream": "risk", "window grid": grid, "model": members, **how_read(log)}
     return LiveTable(start(events, apply_batch, out_dir, definition, poll_seconds), table)

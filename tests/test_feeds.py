@@ -58,6 +58,23 @@ def test_a_correction_moves_an_event_out_of_its_date(spark, tmp_path):
     assert (merged.ts.day, merged.item_in_session, merged.level, merged.batch_no) == (2, 4, None, 1)
 
 
+def test_parts_and_repairs_of_a_delivery_are_applied_whatever_their_size(spark, tmp_path):
+    log, out = write(tmp_path / "log.parquet", [], LOG), f"{tmp_path}/out"
+    noon = "2018-11-02 12:00:00"
+
+    def merge(name, *rows):
+        feed = write(tmp_path / f"{name}.parquet", rows * 2, FEED)
+        merged = feeds.merge_feed_into_log(spark, log, feed, out)
+        return sorted(row.event_id for row in merged.collect())
+
+    # The broken times are made up for the test.
+    assert merge("first", delivery(1, 1, noon), delivery(2, 1, "broken")) == [1]
+    assert merge("second", delivery(3, 1, noon), delivery(4, 1, "broken")) == [1, 3]
+    assert merge("repaired", delivery(2, 1, noon), delivery(4, 1, "broken")) == [1, 2, 3]
+    quarantine = spark.read.parquet(f"{out}/quarantine").collect()
+    assert sorted(row.event_id for row in quarantine) == [2, 2, 4, 4]
+
+
 def test_merging_in_any_order_and_after_a_stop(spark, odd_dir, tmp_path, monkeypatch):
     rows = pq.read_table(table_path(odd_dir, "log_feed")).to_pylist()
     inbox, out = tmp_path / "inbox", f"{tmp_path}/out"

@@ -175,3 +175,31 @@ def test_rows_lost_in_an_interrupted_upsert_come_back(table, monkeypatch):
     table.upsert(rows_for(table, (4, 3, "later")))
     expected = [(1, 1, "old"), (2, 1, "new"), (3, 2, "old"), (4, 3, "later")]
     assert sorted(table.read().collect()) == expected
+
+
+def test_unchanged_rows_are_written_once_and_survive_a_stop_while_moving_in(table, monkeypatch):
+    move = files.move_parquet_files
+
+    def move_and_stop(*arguments):
+        move(*arguments)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(files, "move_parquet_files", move_and_stop)
+        table.upsert(rows_for(table, (2, 1, "new"), (7, 2, "added")))
+    (staged,) = Path(table.path).glob("_pending/rows/changed=0/day=2/*.parquet")
+
+    table.recover()
+    assert (Path(table.path) / "day=2" / staged.name).exists()
+    expected = [(1, 1, "old"), (2, 1, "new"), (3, 2, "old"), (4, 3, "old"), (7, 2, "added")]
+    assert sorted(table.read().collect()) == expected
+
+
+def test_an_upsert_opens_no_partition_whose_keys_lie_elsewhere(table):
+    before = table.versions()
+    # A made-up file that Spark could not read.
+    (Path(table.path) / "day=3" / "unreadable.parquet").write_text("not Parquet")
+    table.upsert(rows_for(table, (1, 2, "moved")))
+    table.upsert(rows_for(table, (1, 1, "back")))
+    assert sorted(table.read([1, 2]).collect()) == [(1, 1, "back"), (2, 1, "old"), (3, 2, "old")]
+    assert [day for day in before if before[day] == table.versions()[day]] == ["3"]

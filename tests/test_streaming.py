@@ -6,6 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from ebbwatch.errors import SettingsError
 from ebbwatch.operators.window_features import scoring_frame
@@ -19,11 +20,12 @@ from ebbwatch.sources.feed import stream_feed
 from ebbwatch.sources.logs import stream_log
 from ebbwatch.sources.scratch import shared_folder
 from ebbwatch.sources.tables import KeyedTable
+from ebbwatch.streaming import runs
 from ebbwatch.streaming.daily import track_daily_activity
 from ebbwatch.streaming.ingest import ingest_feed
 from ebbwatch.streaming.journal import Journal
 from ebbwatch.streaming.sessions import track_sessions
-from ebbwatch.streaming.windows import track_engagement, track_risk
+from ebbwatch.streaming.windows import current_risk, track_engagement, track_risk
 from tests.compare import assert_same_rows, run_sql
 from tests.made_up import LOG, event, numbered, write
 
@@ -33,8 +35,10 @@ def run_with_a_failure(odd_dir, tmp_path, monkeypatch):
     """Feed a table, which is in random order, to a stream in three runs, and return its result.
 
     The second run dies after its micro-batch's last write and before it is recorded as done. The
-    third replays that micro-batch, and adds a large, a tiny and an empty one.
+    third replays that micro-batch, and adds a large, a tiny and an empty one. Runs are merged in
+    twos, so the failure and the replay both fall on a merge.
     """
+    monkeypatch.setattr(runs, "FAN_IN", 2)
 
     def run(table_name, start, last_write=(KeyedTable, "upsert")):
         table = pq.read_table(table_path(odd_dir, table_name))
@@ -50,8 +54,10 @@ def run_with_a_failure(odd_dir, tmp_path, monkeypatch):
 
         original = getattr(*last_write)
 
-        def write_and_die(*arguments):
-            original(*arguments)
+        def write_and_die(target, *arguments):
+            written = original(target, *arguments)
+            if target.path.endswith("digests"):
+                return written
             raise InterruptedError
 
         failure = pytest.raises(StreamingQueryException, match="InterruptedError")
@@ -104,6 +110,7 @@ def test_streamed_risk_equals_the_batch_score(spark, odd_dir, tmp_path, run_with
     streamed = run_with_a_failure(
         "score_log",
         lambda inbox, out: track_risk(stream_log(spark, inbox, 1), f"{tmp_path}/model", out),
+        last_write=(runs.SortedRuns, "append"),
     )
     frame = scoring_frame(score_log(spark, odd_dir), WindowGrid.ending_at(settings.as_of))
     events = frame.is_night + frame.is_morning + frame.is_afternoon + frame.is_evening
@@ -111,6 +118,37 @@ def test_streamed_risk_equals_the_batch_score(spark, odd_dir, tmp_path, run_with
     columns = ["user_id", "observed_events", "has_activity", "risk_score", "target"]
     assert batch.select("risk_score").distinct().count() > 2
     assert_same_rows(streamed.select(columns), batch.select(columns))
+    assert_same_rows(current_risk(spark, f"{tmp_path}/out"), streamed)
+
+
+def summed_runs(spark, folder, rows):
+    def merge(parts):
+        return parts.groupBy("user_id", "item").agg(F.sum("n").alias("n"))
+
+    return runs.SortedRuns(spark, str(folder), rows.schema, ["user_id"], merge)
+
+
+def test_runs_are_compacted_as_they_accumulate(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(runs, "FAN_IN", 3)
+    rows = spark.sql("SELECT 1 AS user_id, 1 AS item, 1L AS n")
+    store = summed_runs(spark, tmp_path, rows)
+    for batch_id in range(10):
+        assert store.append(rows, batch_id).collect() == [(1, 1, 1)]
+    assert sorted(store.before(10).collect()) == [(1, 1, 1), (1, 1, 9)]
+    assert store.read().collect() == [(1, 1, 10)]
+
+
+def test_a_few_users_are_looked_up_and_added_without_touching_the_others(spark, tmp_path):
+    rows = spark.range(200_000).selectExpr("id % 2000 AS user_id", "id AS item", "1L AS n")
+    store = summed_runs(spark, tmp_path, rows)
+    backlog = set(store.append(rows, 0).inputFiles())
+    users = spark.range(0, 2000, 50).toDF("user_id")
+    found = runs.narrowed_to(store.before(1), users, "user_id")
+    assert len(found.collect()) == 4_000
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() < 20_000
+    store.append(found, 1)
+    assert backlog < set(store.before(2).inputFiles())
 
 
 def test_text_ids_and_times_can_be_streamed(spark, tmp_path):
@@ -125,6 +163,13 @@ def test_text_ids_and_times_can_be_streamed(spark, tmp_path):
     assert counts == [("u", 2, 2), ("u", 2, 0), ("u", 2, 0)]
 
 
+def test_an_export_without_event_ids_can_be_streamed(spark, tmp_path):
+    schema = LOG.remove(LOG.get_field_index("event_id"))
+    write(tmp_path / "inbox" / "1.parquet", [event(1, "2018-11-19", session_id=1)] * 2, schema)
+    windows = track_engagement(stream_log(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out").result()
+    assert [row.total_sessions for row in windows.collect()] == [1, 1, 1]
+
+
 def test_a_restart_with_other_windows_or_another_stream_is_refused(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     log, out = stream_log(spark, f"{tmp_path}/inbox"), f"{tmp_path}/out"

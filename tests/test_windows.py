@@ -1,5 +1,8 @@
 """Where windows lie, and what their features may and may not depend on."""
 
+import itertools
+import re
+from collections import defaultdict
 from datetime import timedelta
 
 import pytest
@@ -10,6 +13,7 @@ from ebbwatch.operators.decisions import inactive_cancellation_rate
 from ebbwatch.operators.window_features import MODEL_FEATURES, training_set, window_features
 from ebbwatch.operators.windows import WindowGrid, assign_windows, describe_windows
 from ebbwatch.settings import WindowSpec
+from ebbwatch.sources.catalog import train_log
 from tests.compare import assert_same_rows
 from tests.made_up import AS_OF, CANCEL, START, TICK, event, log_of, odd_events
 
@@ -70,3 +74,28 @@ def test_silent_users_train_only_on_request(spark):
     assert inactive_cancellation_rate(usual).first() == (0, 0.3)
     assert inactive_cancellation_rate(extended).first() == (3, 2 / 3)
     assert set(extended.where("user_id = 3").select(*MODEL_FEATURES).first()) == {0}
+
+
+def test_the_training_set_reads_the_log_twice_and_sorts_no_events(spark, odd_dir):
+    log = train_log(spark, odd_dir)
+    examples = training_set(log, WindowGrid.over(log))
+    plan = examples._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") == 2 and "SortAggregate" not in plan
+    (by_value,) = re.findall(r"Exchange hashpartitioning\([^)]*song[^)]*\)", plan)
+    assert "session_id" in by_value and "window_id" not in by_value
+
+
+@pytest.mark.parametrize("spec", [WindowSpec(9, 2, 1), WindowSpec(70, 1, 3), WindowSpec(2, 1, 5)])
+def test_distinct_counts_on_many_long_or_spaced_windows(spark, odd_dir, spec):
+    log = train_log(spark, odd_dir).dropna(subset="user_id")
+    seen = defaultdict(lambda: (set(), set()))
+    for row, window in itertools.product(log.collect(), range(-60, 60)):
+        age = (AS_OF + timedelta(days=window * spec.stride_days) - row.ts - TICK).days
+        if 0 <= age < spec.observe_days:
+            sessions, songs = seen[window, row.user_id]
+            sessions.add(row.session_id)
+            songs.add(row.song if age < 14 else None)
+    found = window_features(log, WindowGrid.rolling(AS_OF, spec)).collect()
+    assert {(r.window_id, r.user_id): [r.total_sessions, r.unique_songs_14d] for r in found} == {
+        key: [len(values - {None}) for values in sets] for key, sets in seen.items()
+    }
