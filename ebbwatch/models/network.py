@@ -18,7 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.models.fitting import concurrently, pin_examples, with_probability
+from ebbwatch.models.fitting import pin_examples, with_probability
 from ebbwatch.operators.sampling import class_sizes, even_out_classes
 from ebbwatch.operators.sequences import SequenceScaler
 from ebbwatch.settings import SequenceSpec, Settings
@@ -98,22 +98,27 @@ class SequenceTrainer:
         examples = pin_examples(evened, keys, partitions)
         return cls(examples, inputs, weight, settings.sequences, settings.seed)
 
-    def fit(self, passes: int | None = None) -> SequenceModel:
-        """Train from the seeded initial weights, for all passes unless told to stop earlier."""
-        learner = MultilayerPerceptronClassifier(
+    def fit(self) -> SequenceModel:
+        """Train for all passes from the seeded initial weights."""
+        return SequenceModel(self.inputs, self._learner(self.spec.passes).fit(self.examples))
+
+    def snapshots(self) -> list[SequenceModel]:
+        """The model after each pass, at a cost in proportion to the passes.
+
+        Spark ML offers no look at the weights during a fit, so each pass is a fit of its own that
+        starts from the weights before. The optimiser's estimate of the curvature does not carry
+        over, so the loss falls more slowly than it does within ``fit``.
+        """
+        learner, models = self._learner(passes=1), []
+        for _ in range(self.spec.passes):
+            models.append(SequenceModel(self.inputs, learner.fit(self.examples)))
+            learner.setInitialWeights(models[-1].network.weights)
+        return models
+
+    def _learner(self, passes: int) -> MultilayerPerceptronClassifier:
+        return MultilayerPerceptronClassifier(
             labelCol="cancelled",
             layers=[self.spec.steps * INPUTS_PER_STEP, *self.spec.hidden_layers, 2],
-            maxIter=passes or self.spec.passes,
+            maxIter=passes,
             seed=self.seed,
         )
-        return SequenceModel(self.inputs, learner.fit(self.examples))
-
-    def snapshots(self, at_once: int) -> list[SequenceModel]:
-        """The model of ``fit`` as it stands after each pass.
-
-        Spark ML offers no look at the weights during a fit, so each snapshot is a fit of its own
-        that stops early. Resuming from the previous weights would be no faster, and would trace
-        another course: the optimiser loses its memory and spends the saving on line searches.
-        """
-        passes = range(1, self.spec.passes + 1)
-        return concurrently(self.examples.sparkSession, self.fit, passes, at_once)

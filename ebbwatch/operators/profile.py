@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 from ebbwatch.functions.aggregates import total, varies
 from ebbwatch.functions.numbers import bin_index, is_floating, nan_to_null, or_zero
 from ebbwatch.functions.pages import PAGES, Pages
+from ebbwatch.operators.joins import fits_broadcast
 from ebbwatch.operators.quantiles import exact_quantiles
 from ebbwatch.operators.ranking import ShardedOrder
 from ebbwatch.operators.reshape import COLUMN_NO, as_number, melt, melt_present, name_columns, stack
@@ -226,8 +227,18 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(rows: DataFrame, row_id: str = "event_id") -> DataFrame:
-    """One row per group of rows that are equal in all but their id, with the range of their ids."""
-    content = [present_value(f).alias(f.name) for f in rows.schema if f.name != row_id]
+    """One row per group of rows that are equal in all but their id, with the range of their ids.
+
+    Only a hash of each row is shuffled at first. Rows whose hash recurs are then grouped on their
+    real columns, unless such hashes are too many to broadcast, in which case all rows are.
+    """
+    rows = rows.select([present_value(field).alias(field.name) for field in rows.schema])
+    content = rows.drop(row_id).columns
+    row_hash = F.xxhash64(*content)
+    counts = rows.groupBy(row_hash.alias("_hash")).count()
+    recurring = materialize(counts.where(F.col("count") > 1).select("_hash"))
+    if fits_broadcast(recurring, row_bytes=24):
+        rows = rows.join(F.broadcast(recurring), row_hash == F.col("_hash"), "left_semi")
     return (
         rows.groupBy(content)
         .agg(

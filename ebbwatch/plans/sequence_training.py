@@ -82,7 +82,7 @@ def training_curve(log: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     sequences, trainer = prepare(log, settings)
     scored = trainer.inputs.transform(sequences.select("held_out", "cancelled", "steps"))
     names = [f"after_{number}" for number in range(1, trainer.spec.passes + 1)]
-    for name, model in zip(names, trainer.snapshots(settings.training.parallel_fits)):
+    for name, model in zip(names, trainer.snapshots()):
         scored = with_probability(model.network, scored, name)
     by_pass = melt(scored, names, ["held_out", "cancelled"]).withColumnRenamed("value", "score")
     metrics = validation_metrics(by_pass, [COLUMN_NO, "held_out"], trainer.positive_weight)
