@@ -13,7 +13,17 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from ebbwatch.errors import EbbwatchError, SettingsError
-from ebbwatch.plans import comparison, feeds, reports, scoring, sequence_training, training, upkeep
+from ebbwatch.plans import (
+    backtest,
+    comparison,
+    feeds,
+    refresh,
+    reports,
+    scoring,
+    sequence_training,
+    training,
+    upkeep,
+)
 from ebbwatch.session import build_session
 from ebbwatch.settings import DEFAULTS, QUICK, Settings
 from ebbwatch.sources.feed import stream_feed
@@ -32,14 +42,18 @@ def _log(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
     return read_log(spark, args.log, settings.epoch_unit)
 
 
+def _live_log(spark: SparkSession, args: Namespace, settings: Settings) -> DataFrame:
+    return stream_log(spark, args.log, epoch_unit=settings.epoch_unit)
+
+
 def _profile(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Profile a log's columns and audit its cancellations."""
-    reports.profile_report(_log(spark, args, settings), args.out, settings)
+    reports.profile_report(spark, args.log, args.out, settings)
 
 
 def _cohorts(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Compare the final days of users who cancelled with those of users who stayed."""
-    reports.cohort_report(_log(spark, args, settings), args.out, settings, args.users_per_class)
+    reports.cohort_report(spark, args.log, args.out, settings, args.users_per_class)
 
 
 def _train(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -54,6 +68,11 @@ def _score(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     )
 
 
+def _backtest(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Score each past window with a model of what was known then, and measure the result."""
+    backtest.backtest(spark, args.log, args.out, settings)
+
+
 def _publish(spark: SparkSession, args: Namespace, _: Settings) -> None:
     """Turn logged member probabilities into one yes-or-no list per run."""
     scoring.publish_predictions(spark, args.member_scores, args.runs, args.out)
@@ -81,9 +100,14 @@ def _normalize_feed(spark: SparkSession, args: Namespace, _: Settings) -> None:
     feeds.normalize_feed(spark, args.feed, args.out)
 
 
-def _merge_feed(spark: SparkSession, args: Namespace, _: Settings) -> None:
+def _merge_feed(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Upsert a feed's new deliveries into a stored copy of the log."""
-    feeds.merge_feed_into_log(spark, args.log, args.feed, args.out)
+    feeds.merge_feed_into_log(spark, args.log, args.feed, args.out, settings.epoch_unit)
+
+
+def _refresh_examples(spark: SparkSession, args: Namespace, settings: Settings) -> None:
+    """Merge a feed into the stored log, and rebuild the training windows that it changes."""
+    refresh.refresh_training_set(spark, args.log, args.feed, args.out, settings)
 
 
 def _order_log(spark: SparkSession, args: Namespace, settings: Settings) -> None:
@@ -104,23 +128,24 @@ def _stream_feed(spark: SparkSession, args: Namespace, _: Settings) -> None:
 
 def _stream_daily(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep each user's daily activity counts current."""
-    log = stream_log(spark, args.log)
+    log = _live_log(spark, args, settings)
     track_daily_activity(log, args.out, settings.pages, args.poll_seconds).wait()
 
 
 def _stream_sessions(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep the table of listening sessions current."""
-    track_sessions(stream_log(spark, args.log), args.out, settings.pages, args.poll_seconds).wait()
+    log = _live_log(spark, args, settings)
+    track_sessions(log, args.out, settings.pages, args.poll_seconds).wait()
 
 
 def _stream_engagement(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep each user's engagement over sliding windows current."""
-    track_engagement(stream_log(spark, args.log), args.out, settings, args.poll_seconds).wait()
+    track_engagement(_live_log(spark, args, settings), args.out, settings, args.poll_seconds).wait()
 
 
 def _stream_risk(spark: SparkSession, args: Namespace, settings: Settings) -> None:
     """Keep each user's risk score current with a saved ensemble."""
-    log = stream_log(spark, args.log)
+    log = _live_log(spark, args, settings)
     track_risk(log, args.model, args.out, settings.as_of, args.poll_seconds).wait()
 
 
@@ -147,12 +172,14 @@ _COMMANDS: dict[str, tuple[Job, tuple[str, ...]]] = {
     "cohorts": (_cohorts, ("--log", "--users-per-class")),
     "train": (_train, ("--train-log", "--score-log")),
     "score": (_score, ("--model", "--log")),
+    "backtest": (_backtest, ("--log",)),
     "publish": (_publish, ("--member-scores", "--runs")),
     "train-sequences": (_train_sequences, ("--train-log", "--score-log")),
     "training-curve": (_training_curve, ("--log",)),
     "compare-models": (_compare_models, ("--log",)),
     "normalize-feed": (_normalize_feed, ("--feed",)),
     "merge-feed": (_merge_feed, ("--log", "--feed")),
+    "refresh-examples": (_refresh_examples, ("--log", "--feed")),
     "order-log": (_order_log, ("--log",)),
     "sketch-log": (_sketch_log, ("--log",)),
     "stream-feed": (_stream_feed, ("--feed", "--poll-seconds")),

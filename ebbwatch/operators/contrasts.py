@@ -15,13 +15,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from ebbwatch.functions.aggregates import correlation, varies
-from ebbwatch.functions.numbers import or_zero, settled
+from ebbwatch.functions.numbers import finite, or_zero, ratio_or_zero, settled
 from ebbwatch.operators.behaviour import CATEGORICAL_FEATURES
 from ebbwatch.operators.encoding import settle_features
 from ebbwatch.operators.profile import equal_width_bins
 from ebbwatch.operators.quantiles import exact_quantiles
 from ebbwatch.operators.ranking import top_rows
 from ebbwatch.operators.reshape import COLUMN_NO, melt, melt_present, name_columns
+from ebbwatch.sources.frames import small_frame
 from ebbwatch.sources.scratch import materialize
 
 BY_CLASS = ["feature", "cancelled"]
@@ -56,10 +57,19 @@ def _of_class(label: int, column: str) -> Column:
 
 
 def complete_rows(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
-    """The users who have a value for each of the features: the points of a scatter matrix."""
+    """The users who have a value for each of the features."""
     return matrix.select("user_id", "cancelled", *features).dropna()
 
 
+def scatter_points(matrix: DataFrame, ranked: Sequence[str]) -> DataFrame:
+    """One row per feature, given best first, and user whose values on all of them are finite."""
+    values = (finite(F.col(name).cast("double")).alias(name) for name in ranked)
+    points = _values(complete_rows(matrix.select("user_id", "cancelled", *values), ranked), ranked)
+    rank, value = (F.col(COLUMN_NO) + 1).alias("feature_rank"), F.col("value")
+    numbered = points.select("user_id", COLUMN_NO, rank, value.alias("feature_value"), "cancelled")
+    return name_columns(numbered, ranked, "feature")
+
+
 def quantile_trim(
     matrix: DataFrame, features: Sequence[str], low: float = 0.05, high: float = 0.95
 ) -> DataFrame:
@@ -162,6 +172,38 @@ def median_gap(matrix: DataFrame, features: Sequence[str]) -> DataFrame:
     )
 
 
+def class_summary(matrix: DataFrame, medians: DataFrame, trimmed_means: DataFrame) -> DataFrame:
+    """Both classes side by side on every numeric feature, ranked by the gap between their means.
+
+    ``medians`` and ``trimmed_means`` are the features' ``box_stats`` and ``trimmed_class_means``.
+    The gaps are null if a class has no value, and the median's is 0 if the stayers' median is.
+    """
+    features = numeric_features(matrix)
+    values = name_columns(_values(settle_features(matrix, features), features), features, "feature")
+    by_class = (
+        values.groupBy(BY_CLASS)
+        .agg(F.count("*").alias("n"), F.avg("value").alias("mean"))
+        .join(medians.select(*BY_CLASS, "median"), BY_CLASS)
+        .join(trimmed_means.select(*BY_CLASS, "mean_value"), BY_CLASS, "left")
+        .withColumnRenamed("mean_value", "trimmed_mean")
+    )
+    sides = (
+        F.max(_of_class(label, measure)).alias(f"{measure}_{name}")
+        for measure in ("n", "mean", "median", "trimmed_mean")
+        for label, name in ((1, "leavers"), (0, "stayers"))
+    )
+    listed = small_frame(matrix.sparkSession, ({"feature": f} for f in features), "feature string")
+    leavers, stayers = F.col("median_leavers"), F.col("median_stayers")
+    gap = F.abs(F.col("mean_leavers") - F.col("mean_stayers"))
+    percent = F.when(gap.isNotNull(), ratio_or_zero(100 * (leavers - stayers), stayers))
+    compared = (
+        listed.join(by_class.groupBy("feature").agg(*sides), "feature", "left")
+        .fillna(0, ["n_leavers", "n_stayers"])
+        .withColumns({"mean_gap": gap, "median_gap_percent": percent})
+    )
+    return top_rows(compared, len(features), "gap_rank", F.round("mean_gap", 6).desc(), "feature")
+
+
 def cancellation_crosstab(
     matrix: DataFrame, features: Sequence[str] = CATEGORICAL_FEATURES
 ) -> DataFrame:

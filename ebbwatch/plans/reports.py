@@ -3,92 +3,148 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
+from ebbwatch.models.fitting import concurrently
 from ebbwatch.operators import behaviour, cancellations, contrasts, events, panel, profile
 from ebbwatch.operators.lookback import Cohort
+from ebbwatch.operators.reshape import stack
 from ebbwatch.settings import DEFAULTS, Settings
+from ebbwatch.sources.logs import read_log
 from ebbwatch.sources.scratch import materialize, temporary_tables
 from ebbwatch.sources.tables import store
 
 logger = logging.getLogger(__name__)
 
+TABLES_AT_ONCE = 6
 
-def _store_all(tables: Mapping[str, DataFrame], out_dir: str) -> dict[str, DataFrame]:
-    stored = {}
-    for name, table in tables.items():
-        stored[name] = store(table, out_dir, name)
+# The profile tables whose numbers are also listed in ``figures``, and their keys.
+_PROFILE_KEYS = {
+    "distinct_counts": ["column_name"],
+    "numeric_profile": ["column_name"],
+    "text_profile": ["column_name"],
+    "correlation_matrix": ["column_a", "column_b"],
+    "histograms": ["column_name", "bin"],
+    "page_frequencies": ["page"],
+}
+# The audit's figures, and the table and column that each comes from.
+_AUDIT_FIGURES = {
+    "row_count": ("table_shape", "row_count"),
+    "users": ("cancellation_rate", "users"),
+    "cancellations": ("repeat_cancellation_audit", "cancellations"),
+    "cancelled_users": ("cancellation_rate", "cancelled_users"),
+    "cancelled_percent": ("cancellation_rate", "cancellation_percent"),
+    "events_after_cancelling": ("post_cancellation_audit", "events_after_cancellation"),
+}
+
+
+def _store_all(
+    spark: SparkSession, tables: Mapping[str, Callable[[], DataFrame]], out_dir: str
+) -> dict[str, DataFrame]:
+    """Build and write independent tables side by side, since many of their stages are small."""
+
+    def write(name: str) -> tuple[str, DataFrame]:
+        stored = store(tables[name](), out_dir, name)
         logger.info("wrote %s/%s", out_dir, name)
-    return stored
+        return name, stored
+
+    return dict(concurrently(spark, write, tables, TABLES_AT_ONCE))
+
+
+def _figures(section: str, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each numeric cell of a table as ``section``, ``item``, ``measure`` and ``measure_value``."""
+    numbers = [f.name for f in table.drop(*key).schema if isinstance(f.dataType, NumericType)]
+    labels = [F.lit(section).alias("section"), F.concat_ws("|", *key).alias("item")]
+    doubles = table.select(*labels, *(F.col(name).cast("double") for name in numbers))
+    return doubles.unpivot(["section", "item"], numbers, "measure", "measure_value")
 
 
 @temporary_tables()
 def profile_report(
-    log: DataFrame, out_dir: str, settings: Settings = DEFAULTS
+    spark: SparkSession, log_path: str, out_dir: str, settings: Settings = DEFAULTS
 ) -> dict[str, DataFrame]:
-    """What is in a log, and whether its cancellations are sound. Returns the tables by name."""
+    """What is in a log, and whether its cancellations are sound. Returns the tables by name.
+
+    The table ``figures`` repeats their numbers one to a row, for comparing one run with another.
+    """
+    log = read_log(spark, log_path, settings.epoch_unit)
     continuous, pages = profile.continuous_columns(log), settings.pages
     tables = {
-        "preview": events.preview(log),
-        "table_shape": profile.table_shape(log),
-        "column_roles": profile.column_roles(log),
-        "distinct_counts": profile.distinct_counts(log),
-        "column_profile": profile.column_profile(log),
-        "correlation_matrix": profile.correlation_matrix(log, continuous),
-        "histograms": profile.histograms(log, continuous),
-        "duplicate_rows": profile.duplicate_rows(log),
-        "page_frequencies": profile.page_frequencies(log, pages),
-        "cancellation_rate": cancellations.cancellation_rate(log, pages),
-        "repeat_cancellation_audit": cancellations.repeat_cancellation_audit(log, pages),
-        "post_cancellation_audit": cancellations.post_cancellation_audit(log, pages),
+        "preview": partial(events.preview, log),
+        "table_shape": partial(profile.table_shape, log),
+        "column_roles": partial(profile.column_roles, log),
+        "distinct_counts": partial(profile.distinct_counts, log),
+        "numeric_profile": partial(profile.numeric_profile, log, continuous),
+        "text_profile": partial(profile.text_profile, log, profile.text_columns(log)),
+        "correlation_matrix": partial(profile.correlation_matrix, log, continuous),
+        "histograms": partial(profile.histograms, log, continuous),
+        "duplicate_rows": partial(profile.duplicate_rows, log),
+        "page_frequencies": partial(profile.page_frequencies, log, pages),
+        "cancellation_rate": partial(cancellations.cancellation_rate, log, pages),
+        "repeat_cancellation_audit": partial(cancellations.repeat_cancellation_audit, log, pages),
+        "post_cancellation_audit": partial(cancellations.post_cancellation_audit, log, pages),
     }
-    return _store_all(tables, out_dir)
+    stored = _store_all(spark, tables, out_dir)
+    figures = [_figures(name, stored[name], key) for name, key in _PROFILE_KEYS.items()]
+    for measure, (name, column) in _AUDIT_FIGURES.items():
+        finding = stored[name].select(F.lit("log").alias("subject"), F.col(column).alias(measure))
+        figures.append(_figures("audit", finding, ["subject"]))
+    return stored | {"figures": store(stack(figures), out_dir, "figures")}
 
 
 @temporary_tables()
 def cohort_report(
-    log: DataFrame, out_dir: str, settings: Settings = DEFAULTS, users_per_class: int | None = None
+    spark: SparkSession,
+    log_path: str,
+    out_dir: str,
+    settings: Settings = DEFAULTS,
+    users_per_class: int | None = None,
 ) -> dict[str, DataFrame]:
     """How leavers' final days differ from stayers'. Returns the tables by name.
 
     Covers all users, unless ``users_per_class`` asks for a small cohort to read by eye.
     """
+    log = read_log(spark, log_path, settings.epoch_unit)
     cohort = Cohort.of(log, settings.lookback_days, settings.pages)
     if users_per_class is not None:
         sample = cancellations.cohort_sample(log, users_per_class, users_per_class, settings.pages)
         cohort = cohort.only(materialize(sample))
     cohort = cohort.materialized()
     per_user = {
-        "user_feature_matrix": behaviour.user_feature_matrix(cohort),
-        "activity_summary": behaviour.user_features(cohort, behaviour.SUMMARY),
-        "activity_by_offset": behaviour.activity_by_offset(cohort),
-        "daily_panel": panel.daily_panel(cohort),
+        "user_feature_matrix": partial(behaviour.user_feature_matrix, cohort),
+        "activity_summary": partial(behaviour.user_features, cohort, behaviour.SUMMARY),
+        "activity_by_offset": partial(behaviour.activity_by_offset, cohort),
+        "daily_panel": partial(panel.daily_panel, cohort),
     }
-    stored = _store_all(per_user, out_dir)
+    stored = _store_all(spark, per_user, out_dir)
 
     matrix = stored["user_feature_matrix"]
     numeric = contrasts.numeric_features(matrix)
-    trimmed = materialize(contrasts.quantile_trim(matrix, contrasts.continuous_features(matrix)))
-    curves = panel.cohort_curves(stored["daily_panel"])
+    trimmed = materialize(contrasts.quantile_trim(matrix, numeric))
+    continuous = trimmed.where(F.col("feature").isin(contrasts.continuous_features(matrix)))
     per_class = {
-        "feature_density": contrasts.feature_density(trimmed),
-        "trimmed_class_means": contrasts.trimmed_class_means(trimmed),
-        "box_stats": contrasts.box_stats(matrix, numeric),
-        "median_gap": contrasts.median_gap(matrix, numeric),
-        "cancellation_crosstab": contrasts.cancellation_crosstab(matrix),
-        "top_by_mean_gap": contrasts.top_by_mean_gap(matrix),
-        "top_by_correlation": contrasts.top_by_correlation(matrix),
-        "cohort_curves": curves,
-        "cohort_trend_lines": panel.cohort_trend_lines(curves),
+        "feature_density": partial(contrasts.feature_density, continuous),
+        "trimmed_class_means": partial(contrasts.trimmed_class_means, trimmed),
+        "box_stats": partial(contrasts.box_stats, matrix, numeric),
+        "median_gap": partial(contrasts.median_gap, matrix, numeric),
+        "cancellation_crosstab": partial(contrasts.cancellation_crosstab, matrix),
+        "top_by_mean_gap": partial(contrasts.top_by_mean_gap, matrix),
+        "top_by_correlation": partial(contrasts.top_by_correlation, matrix),
+        "cohort_curves": partial(panel.cohort_curves, stored["daily_panel"]),
+    }
+    stored |= _store_all(spark, per_class, out_dir)
+
+    strongest = contrasts.feature_names(stored["top_by_correlation"])
+    centres = stored["box_stats"], stored["trimmed_class_means"]
+    derived = {
+        "cohort_trend_lines": partial(panel.cohort_trend_lines, stored["cohort_curves"]),
+        "scatter_points": partial(contrasts.scatter_points, matrix, strongest),
+        "class_histograms": partial(contrasts.class_histograms, matrix, strongest),
+        "class_summary": partial(contrasts.class_summary, matrix, *centres),
     }
-    stored |= _store_all(per_class, out_dir)
-
-    if strongest := contrasts.feature_names(stored["top_by_correlation"]):
-        scatter = {
-            "scatter_points": contrasts.complete_rows(matrix, strongest),
-            "class_histograms": contrasts.class_histograms(matrix, strongest),
-        }
-        stored |= _store_all(scatter, out_dir)
-    return stored
+    return stored | _store_all(spark, derived, out_dir)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ebbwatch.operators import contrasts, encoding
 from ebbwatch.queries.cohorts import user_feature_matrix
@@ -20,9 +21,19 @@ def sanitize_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def complete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users who were active enough to have a value for every numeric feature."""
-    matrix = user_feature_matrix(spark, data_dir)
-    return contrasts.complete_rows(matrix, contrasts.numeric_features(matrix))
+    """The users with a value on each of the four most correlated features, which go by rank."""
+    matrix = _matrix(spark, data_dir)
+    strongest = contrasts.feature_names(contrasts.top_by_correlation(matrix))
+    values = [*map(F.col, strongest), *[F.lit(None)] * (4 - len(strongest))]
+    ranked = (value.cast("double").alias(f"feature_{n}") for n, value in enumerate(values, 1))
+    return contrasts.complete_rows(matrix, strongest).select("user_id", "cancelled", *ranked)
+
+
+def scatter_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's values on the four most correlated features, if all of them are finite."""
+    matrix = _matrix(spark, data_dir)
+    strongest = contrasts.feature_names(contrasts.top_by_correlation(matrix))
+    return contrasts.scatter_points(matrix, strongest)
 
 
 def quantile_trim(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from ebbwatch.queries.cohorts_sql import USER_FEATURE_MATRIX
 
 
-def _quantile(share: float) -> str:
+def quantile(share: float) -> str:
     """Linear interpolation that returns a tied value exactly, so that limits compare cleanly."""
     position, values = f"({share}::DOUBLE * (count(*) - 1))", "list_sort(list(value))"
     low = f"{values}[floor({position})::BIGINT + 1]"
@@ -11,7 +11,7 @@ def _quantile(share: float) -> str:
     return f"({low} + ({high} - {low}) * ({position} - floor({position})))"
 
 
-_VALUES = f"""
+FEATURE_VALUES = f"""
 WITH matrix AS MATERIALIZED ({USER_FEATURE_MATRIX}),
 finite AS (
     SELECT user_id, cancelled, feature, round_even(value * 1e9, 0) / 1e9 AS value
@@ -22,7 +22,7 @@ finite AS (
 ),
 trimmed AS (
     SELECT finite.*
-    FROM finite JOIN (SELECT feature, {_quantile(0.05)} AS low, {_quantile(0.95)} AS high
+    FROM finite JOIN (SELECT feature, {quantile(0.05)} AS low, {quantile(0.95)} AS high
                       FROM finite GROUP BY feature) USING (feature)
     WHERE value BETWEEN low AND high AND NOT regexp_matches(feature, '^(is|visited)_')
 ),
@@ -47,20 +47,31 @@ SELECT user_id, cancelled, if(isfinite({_NUMBERS}::DOUBLE), {_NUMBERS}, 0)
 FROM ({USER_FEATURE_MATRIX})
 """
 
-COMPLETE_ROWS = f"""
-SELECT * FROM (SELECT * EXCLUDE (level, gender) FROM ({USER_FEATURE_MATRIX}))
-WHERE COLUMNS(*) IS NOT NULL
+COMPLETE_ROWS = f"""{FEATURE_VALUES}
+SELECT user_id, cancelled,
+       {", ".join(f"max(value) FILTER (feature_rank = {n}) AS feature_{n}" for n in range(1, 5))}
+FROM (SELECT user_id, cancelled, {_NUMBERS}::DOUBLE FROM matrix)
+UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (user_id, cancelled))))
+LEFT JOIN correlated USING (feature)
+GROUP BY user_id, cancelled
+HAVING count(feature_rank) = (SELECT count(*) FROM correlated)
 """
 
-QUANTILE_TRIM = f"{_VALUES} SELECT * FROM trimmed"
+QUANTILE_TRIM = f"{FEATURE_VALUES} SELECT * FROM trimmed"
 
-TOP_BY_CORRELATION = f"{_VALUES} SELECT * FROM correlated"
+TOP_BY_CORRELATION = f"{FEATURE_VALUES} SELECT * FROM correlated"
 
-TRIMMED_CLASS_MEANS = f"""{_VALUES}
+SCATTER_POINTS = f"""{FEATURE_VALUES}
+SELECT user_id, feature, feature_rank, value AS feature_value, cancelled
+FROM finite JOIN correlated USING (feature)
+QUALIFY count(*) OVER (PARTITION BY user_id) = (SELECT count(*) FROM correlated)
+"""
+
+TRIMMED_CLASS_MEANS = f"""{FEATURE_VALUES}
 SELECT feature, cancelled, count(*) AS n, avg(value) AS mean_value FROM trimmed GROUP BY ALL
 """
 
-FEATURE_DENSITY = f"""{_VALUES},
+FEATURE_DENSITY = f"""{FEATURE_VALUES},
 grid AS (
     SELECT feature, cancelled, h, point, lo - 3 * h + point * (hi - lo + 6 * h) / 199 AS x
     FROM (SELECT *, unnest(range(200))::INT AS point
@@ -74,12 +85,12 @@ FROM grid JOIN trimmed USING (feature, cancelled)
 GROUP BY ALL
 """
 
-BOX_STATS = f"""{_VALUES},
+BOX_STATS = f"""{FEATURE_VALUES},
 boxed AS (
     SELECT *, value BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1) AS ordinary
     FROM finite JOIN (
-        SELECT feature, cancelled, count(*) AS n, {_quantile(0.25)} AS q1,
-               {_quantile(0.5)} AS median, {_quantile(0.75)} AS q3
+        SELECT feature, cancelled, count(*) AS n, {quantile(0.25)} AS q1,
+               {quantile(0.5)} AS median, {quantile(0.75)} AS q3
         FROM finite GROUP BY feature, cancelled
     ) USING (feature, cancelled)
 )
@@ -90,7 +101,7 @@ SELECT feature, cancelled, n, q1, median, q3,
 FROM boxed GROUP BY feature, cancelled, n, q1, median, q3
 """
 
-MEDIAN_GAP = f"""{_VALUES}
+MEDIAN_GAP = f"""{FEATURE_VALUES}
 SELECT feature, median(value) FILTER (cancelled = 1) AS cancelled_median,
        median(value) FILTER (cancelled = 0) AS retained_median,
        if(retained_median = 0, 0, (cancelled_median - retained_median) / retained_median * 100)
@@ -109,7 +120,7 @@ UNPIVOT (value FOR feature IN (COLUMNS(* EXCLUDE (cancelled))))
 GROUP BY feature, value
 """
 
-TOP_BY_MEAN_GAP = f"""{_VALUES}
+TOP_BY_MEAN_GAP = f"""{FEATURE_VALUES}
 SELECT feature, row_number() OVER (ORDER BY round(mean_gap, 9) DESC, feature)::INT AS feature_rank,
        cancelled_mean, retained_mean, mean_gap
 FROM (SELECT feature, avg(value) FILTER (cancelled = 1) AS cancelled_mean,
@@ -120,7 +131,7 @@ WHERE mean_gap IS NOT NULL
 QUALIFY feature_rank <= 15
 """
 
-CLASS_HISTOGRAMS = f"""{_VALUES},
+CLASS_HISTOGRAMS = f"""{FEATURE_VALUES},
 chosen AS (SELECT * FROM finite WHERE feature IN (SELECT feature FROM correlated)),
 incomplete AS (
     SELECT user_id

@@ -10,7 +10,7 @@ from ebbwatch.models.ensemble import Ensemble
 from ebbwatch.operators.metrics import fold_aucs
 from ebbwatch.operators.window_features import MODEL_FEATURES
 from ebbwatch.operators.windows import WINDOW_KEYS
-from ebbwatch.plans import comparison, scoring, sequence_training, training
+from ebbwatch.plans import backtest, comparison, scoring, sequence_training, training
 from ebbwatch.plans.examples import Examples, choose_features
 from ebbwatch.queries.windows import scoring_frame
 from ebbwatch.settings import DEFAULTS, SHORT_SEARCH, Settings
@@ -110,6 +110,14 @@ def score_with_saved_model(
     return scores.join(before, "user_id", "left").select(F.col("user_id").alias("id"), *columns)
 
 
+def backtest_risk_model(
+    spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Each past window's users, scored by a model of the windows that were complete by then."""
+    out_dir = scratch_folder(spark, "backtest")
+    return backtest.backtest(spark, table_path(data_dir, "train_log"), out_dir, settings)
+
+
 def fit_sequence_model(
     spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 ) -> DataFrame:

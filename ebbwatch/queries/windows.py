@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from ebbwatch.operators import decisions, sketches, windows
 from ebbwatch.operators import window_features as features
 from ebbwatch.operators.windows import WINDOW_KEYS, WindowGrid
+from ebbwatch.plans import refresh
 from ebbwatch.settings import DEFAULTS
-from ebbwatch.sources.catalog import score_log, train_log
+from ebbwatch.sources.catalog import score_log, table_path, train_log
+from ebbwatch.sources.scratch import scratch_folder
 
 
 def _log_and_grid(spark: SparkSession, data_dir: str) -> tuple[DataFrame, WindowGrid]:
@@ -34,7 +36,9 @@ def window_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def window_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions, listening time, latest tier and tenure per window and user."""
-    return window_features(spark, data_dir).select(*WINDOW_KEYS, *features.BASE_FEATURES)
+    log, grid = _log_and_grid(spark, data_dir)
+    measured = features.window_features(features.without_songs(log), grid)
+    return measured.select(*WINDOW_KEYS, *features.BASE_FEATURES)
 
 
 def daypart_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,6 +77,13 @@ def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.training_set(*_log_and_grid(spark, data_dir))
 
 
+def refresh_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored training table after all of the feed's deliveries have reached the log."""
+    log_path, feed_path = table_path(data_dir, "train_log"), table_path(data_dir, "log_feed")
+    out_dir = scratch_folder(spark, "refreshed")
+    return refresh.refresh_training_set(spark, log_path, feed_path, out_dir)
+
+
 def class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """How rare cancellations are among each window's training rows."""
     return features.class_balance(training_set(spark, data_dir))

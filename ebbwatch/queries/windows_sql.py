@@ -1,5 +1,6 @@
 """DuckDB statements of the queries on sliding windows."""
 
+from ebbwatch.queries.logs_sql import MERGE_FEED_INTO_LOG
 from ebbwatch.queries.shared_sql import (
     AS_OF,
     CANCELLATION,
@@ -109,6 +110,11 @@ SELECT window_id, user_id, cancelled, {_finite("window_id", "user_id", "cancelle
 FROM (SELECT * FROM ({WINDOW_LABELS}) JOIN ({WINDOW_FEATURES}) USING (window_id, user_id))
 """
 
+REFRESH_TRAINING_SET = f"""
+WITH merged AS MATERIALIZED ({MERGE_FEED_INTO_LOG})
+FROM (WITH train_log AS (FROM merged) {TRAINING_SET})
+"""
+
 CLASS_BALANCE = f"""
 SELECT *, positives / (positives + negatives) AS positive_rate,
        negatives / nullif(positives, 0) AS positive_weight,

@@ -3,13 +3,19 @@
 import json
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from ebbwatch.cli import main
 from ebbwatch.errors import SettingsError
+from ebbwatch.plans.examples import Examples
+from ebbwatch.plans.training import fit_untuned
 from ebbwatch.queries import cohorts_sql, profiling_sql
 from ebbwatch.settings import DEFAULTS
-from ebbwatch.sources.catalog import table_path
+from ebbwatch.sources.catalog import table_path, train_log
+from ebbwatch.sources.logs import EXPORT_NAMES
 from tests.compare import assert_same_rows, read_csv_folder, run_sql
 
 
@@ -79,15 +85,16 @@ def test_train_twice_then_score_at_another_time(spark, run, tmp_path):
 
 def test_the_profile_report(spark, run, odd_dir, tmp_path):
     assert run("profile", tmp_path, log="train_log") == 0
-    assert len(list(tmp_path.iterdir())) == 12
-    assert spark.read.parquet(f"{tmp_path}/column_profile").count() == 11
+    assert len(list(tmp_path.iterdir())) == 14
+    profiles = (spark.read.parquet(f"{tmp_path}/{kind}_profile") for kind in ("numeric", "text"))
+    assert [profile.count() for profile in profiles] == [6, 5]
     stored = spark.read.parquet(f"{tmp_path}/histograms")
     assert_same_rows(stored, run_sql(profiling_sql.HISTOGRAMS, odd_dir))
 
 
 def test_the_cohort_report_on_a_small_cohort(spark, run, odd_dir, tmp_path):
     assert run("cohorts", tmp_path, log="train_log", users_per_class=6) == 0
-    assert len(list(tmp_path.iterdir())) == 15
+    assert len(list(tmp_path.iterdir())) == 16
     matrix = spark.read.parquet(f"{tmp_path}/user_feature_matrix")
     users = tuple(row.user_id for row in matrix.collect())
     assert len(users) == 12
@@ -100,6 +107,8 @@ def test_the_cohort_report_on_a_small_cohort(spark, run, odd_dir, tmp_path):
     [
         ("normalize-feed", {"feed": "log_feed"}, "quarantine"),
         ("merge-feed", {"log": "train_log", "feed": "log_feed"}, "applied"),
+        ("refresh-examples", {"log": "train_log", "feed": "log_feed"}, "training_set"),
+        ("backtest", {"log": "train_log"}, "window_aucs"),
         ("order-log", {"log": "score_log"}, "ordered"),
         ("sketch-log", {"log": "score_log"}, "distinct_counts"),
         ("stream-feed", {"feed": "log_feed"}, "events"),
@@ -111,3 +120,46 @@ def test_the_cohort_report_on_a_small_cohort(spark, run, odd_dir, tmp_path):
 def test_upkeep_commands_write_their_tables(spark, run, tmp_path, command, options, output):
     assert run(command, tmp_path, **options) == 0
     assert not spark.read.parquet(f"{tmp_path}/{output}").isEmpty()
+
+
+@pytest.fixture(scope="module")
+def twins(spark, odd_dir, tmp_path_factory):
+    """A folder with a log of timestamps, the same log as a raw export in seconds, and a model."""
+    folder = tmp_path_factory.mktemp("twins")
+    log = pq.read_table(table_path(odd_dir, "score_log"))
+    stamped = dict(zip(log.schema.names, log.columns))
+    times = {name: pc.floor_temporal(log[name], unit="second") for name in ("ts", "registration")}
+    seconds = {name: t.cast(pa.timestamp("s")).cast(pa.int64()) for name, t in times.items()}
+    export_names = {ours: theirs for theirs, ours in EXPORT_NAMES.items()}
+    pq.write_table(pa.table(stamped | times), folder / "ms.parquet")
+    pq.write_table(pa.table(stamped | seconds).rename_columns(export_names), folder / "s.parquet")
+    for unit in ("ms", "s"):
+        (folder / f"{unit}.json").write_text(json.dumps({"epoch_unit": unit}))
+    small = DEFAULTS.updated({"search": {"trees": [2]}, "training": {"member_seeds": [1]}})
+    fit_untuned(Examples.of(train_log(spark, odd_dir)), small).save(spark, f"{folder}/model")
+    return folder
+
+
+@pytest.mark.parametrize(
+    ("command", "output"),
+    [
+        ("merge-feed", "events"),
+        ("stream-daily", "daily_activity"),
+        ("stream-sessions", "sessions"),
+        ("stream-engagement", "engagement"),
+        ("stream-risk", "risk/tier-*"),
+    ],
+)
+def test_an_export_in_epoch_seconds_gives_the_same_tables(
+    spark, run, twins, tmp_path, capsys, command, output
+):
+    other = {"merge-feed": {"feed": "log_feed"}, "stream-risk": {"model": twins / "model"}}
+
+    def run_on(name, unit):
+        log, settings = twins / f"{name}.parquet", twins / f"{unit}.json"
+        return run(command, tmp_path / name, log=log, settings=settings, **other.get(command, {}))
+
+    assert run_on("ms", "ms") == run_on("s", "s") == 0
+    assert_same_rows(*(spark.read.parquet(f"{tmp_path}/{name}/{output}") for name in ("s", "ms")))
+    if command.startswith("stream"):
+        assert run_on("s", "ms") == 2 and "another epoch_unit" in capsys.readouterr().err
