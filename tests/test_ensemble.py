@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from ebbwatch.errors import SavedModelError, TrainingDataError
 from ebbwatch.models import search
-from ebbwatch.models.boosting import TreeParams
+from ebbwatch.models.boosting import TreeParams, fit_boosted
 from ebbwatch.models.ensemble import Ensemble
+from ebbwatch.models.fitting import with_probability
+from ebbwatch.operators.metrics import roc_auc
 from ebbwatch.operators.window_features import MODEL_FEATURES
 from ebbwatch.plans import scoring, training
 from ebbwatch.plans.examples import Examples
@@ -98,6 +100,40 @@ def test_fitting_does_not_depend_on_partitioning(examples, ensemble, frame):
     assert_same_rows(training.fit_untuned(scattered, TINY).score(frame), ensemble.score(frame))
 
 
+def test_fitting_on_several_partitions_does_not_depend_on_the_cores(spark, odd_dir, frame):
+    settings = TINY.updated({"fit_partitions": 3, "training": {"member_seeds": [1]}})
+    scheduler_settings, scores = spark.sparkContext._jsc.sc().conf(), []
+    try:
+        for cores in (2, 5):
+            scheduler_settings.set("spark.default.parallelism", str(cores))
+            assert spark.sparkContext.defaultParallelism == cores
+            examples = Examples.of(train_log(spark, odd_dir), settings)
+            fitted = training.fit_untuned(examples, settings)
+            assert examples.partitions == fitted.fitted_with["fit_partitions"] == 3
+            scores.append(fitted.score(frame))
+    finally:
+        scheduler_settings.remove("spark.default.parallelism")
+    assert_same_rows(*scores)
+    assert [DEFAULTS.partitions_for(size) for size in (0, 12_190, 10**9)] == [1, 1, 20_000]
+
+
+def test_a_model_of_full_size_finds_the_signal(spark, data_root):
+    vectors = Examples.of(train_log(spark, data_root / "sf0.01")).vectors(MODEL_FEATURES)
+    model = fit_boosted(vectors.where("NOT held_out"), TreeParams.untuned(DEFAULTS.search), seed=42)
+    assert model.getNumTrees == 150 and model.trees[0].depth == 5
+    held_out = vectors.where("held_out")
+    scored = with_probability(model, held_out)
+    assert roc_auc(scored).first().auc >= 0.68
+    own = [row.probability[1] for row in model.transform(held_out).collect()]
+    assert [row.score for row in scored.collect()] == pytest.approx(own)
+
+
+def test_the_split_penalty_prunes_trees(examples):
+    vectors, free = examples.vectors(MODEL_FEATURES), TreeParams.untuned(TINY.search)
+    grown, pruned = (fit_boosted(vectors, replace(free, min_gain=gain), 1) for gain in (0, 99))
+    assert grown.totalNumNodes > pruned.totalNumNodes == free.trees
+
+
 def test_features_are_matched_by_name_and_absent_ones_are_zero(ensemble, frame):
     name = ensemble.importances()[0]["feature"]
     lacking = frame.select(frame.columns[::-1]).drop(name)
@@ -163,6 +199,9 @@ def test_a_search_resumes_and_respects_its_budget(spark, examples, tmp_path, mon
     assert json.loads((tmp_path / "best.json").read_text())["trial_no"] == table[0].trial_no
 
     assert len(run(vectors.where("window_id > 0"), trials=1)) == 1 and len(tried) == 4
+    corrected = replace(examples, balanced=examples.balanced.withColumn("level", F.lit(7)))
+    assert len(run(corrected.vectors(MODEL_FEATURES), trials=1)) == 1 and len(tried) == 5
+    assert run(examples.vectors(MODEL_FEATURES), trials=3) == resumed and len(tried) == 5
 
 
 def test_trials_cover_the_space_and_stay_inside_it():

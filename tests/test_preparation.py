@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ebbwatch.errors import TrainingDataError
-from ebbwatch.operators import contrasts, encoding
+from ebbwatch.operators import contrasts
 from ebbwatch.operators.encoding import OneHotEncoder, align_features, sanitize_features
 from ebbwatch.operators.profile import correlation_matrix, histograms, numeric_profile
 from ebbwatch.operators.sampling import ClassDraw, class_sizes, even_out_classes
@@ -66,7 +66,7 @@ def test_sanitizing_and_aligning_give_zeros_and_keep_types(spark):
     assert align_features(rows, ["n", "new"]).select("n", "new").distinct().collect() == [(0, 0)]
 
 
-def test_indicators_come_from_training_rows_only(spark, monkeypatch):
+def test_indicators_come_from_training_rows_only(spark):
     def users(*levels):
         return small_frame(spark, ({"level": level} for level in levels), "level string")
 
