@@ -6,6 +6,8 @@ import functools
 import itertools
 import json
 import os
+import re
+import string
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,16 +23,25 @@ ID_TYPE = np.dtype("<u4")
 
 # More text per call means fewer distinct words to look up per byte.
 ENCODING_PIECE_BYTES = 4 << 20
-# The words whose ids a Python worker remembers: about 70 MB.
-REMEMBERED_WORDS = 500_000
+# The words whose ids a Python worker remembers: about 150 MB.
+REMEMBERED_WORDS = 1_000_000
 _STRINGS_PER_CALL = 4096
 
 # The first UTF-8 bytes of control characters and of Unicode white space.
 _MAYBE_BLANK = (*range(0x21), 0x7F, 0xC2, 0xE1, 0xE2, 0xE3, 0xEF)
 
-# Steps that are known to treat a word alike whatever its neighbours are, and their patterns.
-_WORDWISE_STEPS = ("NFC", "NFD", "Lowercase", "Whitespace", "WhitespaceSplit")
-_WORDWISE_PATTERNS = (r"\s+", r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# Latin, Greek and Cyrillic end here.
+_ALPHABETS_END = 0x530
+
+# Steps that are known to treat a word alike whatever its neighbours are.
+_LETTERWISE_STEPS = ({"type": "NFC"}, {"type": "Lowercase"})
+_SQUEEZE_BLANKS = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+_SPLIT_DROPPING_BLANKS = {
+    "type": "Split",
+    "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+    "behavior": "Removed",
+    "invert": True,
+}
 
 
 @dataclass(frozen=True)
@@ -77,26 +88,54 @@ class _Vocabulary:
         self._wordwise = _is_wordwise(definition)
         self._opens_word = np.full(256, self._wordwise)
         self._opens_word[list(_MAYBE_BLANK)] = False
+        self._closes_word = np.zeros(256, bool)
+        self._closes_word[list(string.punctuation.encode())] = self._wordwise
         for added in definition["added_tokens"]:
-            self._opens_word[added["content"].encode()[0]] = False
+            content = list(added["content"].encode())
+            self._opens_word[content[0]] = self._closes_word[content] = False
+        self._spelling = self._spell_letters() if self._wordwise else {}
+        letters = "".join(map(chr, self._spelling)).strip()
+        self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
 
     @functools.cached_property
     def largest_id(self) -> int:
         return max(self._tokenizer.get_vocab().values())
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        """Cut before each space or line break that a word follows, where tokens always end."""
-        data = texts.data
-        cut = np.zeros(len(data) + 1, bool)
-        cut[:-2] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & self._opens_word.take(data[1:])
-        cut[texts.bounds] = True
-        cuts = np.flatnonzero(cut)
+        data, cuts = texts.data, self._cuts(texts)
         words = binary_array(data, cuts).dictionary_encode()
         distinct = pa.array(self._ids_of(words.dictionary), pa.large_binary())
         encoded = Texts.of(distinct.take(words.indices))
         bounds = encoded.bounds[np.searchsorted(cuts, texts.bounds)] // ID_TYPE.itemsize
         return encoded.data.view(ID_TYPE), bounds
 
+    def _cuts(self, texts: Texts) -> np.ndarray:
+        """Places where a token is sure to end, whatever stands further away.
+
+        They lie before a space and around a line break that a word follows, and between a letter
+        and punctuation.
+        """
+        data, cut = texts.data, np.zeros(len(texts.data) + 1, bool)
+        blanks = np.flatnonzero((data[:-1] == 0x20) | (data[:-1] == 0x0A))
+        blanks = blanks[self._opens_word[data[blanks + 1]]]
+        cut[blanks] = cut[blanks[data[blanks] == 0x0A] + 1] = cut[texts.bounds] = True
+        is_letter = texts.between(ord("a"), ord("z")) | texts.between(ord("A"), ord("Z"))
+        ends = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & ~cut[1:-1]) + 1
+        cut[ends[self._closes_word[data[ends]]]] = True
+        return np.flatnonzero(cut)
+
+    def _spell_letters(self) -> dict[int, str]:
+        """How a leading space, and each letter that stays inside a word, reach the model."""
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+
+        def parts(text: str) -> list[str]:
+            normal = normalizer.normalize_str(text) if normalizer else text
+            return [part for part, _ in splitter.pre_tokenize_str(normal)]
+
+        letters = filter(str.isalpha, map(chr, range(_ALPHABETS_END)))
+        found = {ord(letter): parts(f"{letter}a") for letter in [" ", *letters]}
+        return {code: spelled[0][:-1] for code, spelled in found.items() if len(spelled) == 1}
+
     def _ids_of(self, distinct: pa.Array) -> np.ndarray:
         words = distinct.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._remembered.get, words), object, len(words))
@@ -112,9 +151,16 @@ class _Vocabulary:
         return ids
 
     def _tokenize(self, words: np.ndarray) -> np.ndarray:
+        """Each word's ids as bytes. Plain words go straight to the model, which is much faster."""
         strings = [word.decode(errors="replace") for word in words]
-        found = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        lists = [encoding.ids for encoding in found]
+        plain = list(map(self._is_plain, strings))
+        others = [text for text, is_plain in zip(strings, plain) if not is_plain]
+        encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
+        tokenize, spelling = self._tokenizer.model.tokenize, self._spelling
+        lists = [
+            [t.id for t in tokenize(text.translate(spelling))] if is_plain else next(encoded).ids
+            for text, is_plain in zip(strings, plain)
+        ]
         ids = np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE)
         return binary_array(ids, bounds_of(list(map(len, lists)))).to_numpy(zero_copy_only=False)
 
@@ -132,24 +178,13 @@ def _steps(stage: dict | None) -> list[dict]:
 
 def _is_wordwise(definition: dict) -> bool:
     """Whether a text's ids are sure to be those of its words, one after the other."""
-
-    def is_known(step: dict) -> bool:
-        if step["type"] == "ByteLevel":
-            return not step["add_prefix_space"]
-        if step["type"] in ("Replace", "Split"):
-            is_listed = step["pattern"].get("Regex") in _WORDWISE_PATTERNS
-            return is_listed and drops_blanks and step.get("content", " ") == " "
-        return step["type"] in _WORDWISE_STEPS
-
-    splitters = _steps(definition["pre_tokenizer"])
-    drops_blanks = any(
-        step["type"].startswith("Whitespace") or step.get("behavior") == "Removed"
-        for step in splitters
-    )
-    splits = drops_blanks or any(step.get("use_regex") for step in splitters)
-    plain_additions = not any(
-        added["lstrip"] or added["rstrip"] or added["content"].split() != [added["content"]]
+    steps = [*_steps(definition["normalizer"]), *_steps(definition["pre_tokenizer"])]
+    if not steps or steps[-1]["type"] != "ByteLevel" or steps[-1]["add_prefix_space"]:
+        return False
+    splitting = [step for step in steps[:-1] if step not in _LETTERWISE_STEPS]
+    known = [] if steps[-1]["use_regex"] else [_SQUEEZE_BLANKS, _SPLIT_DROPPING_BLANKS]
+    return splitting == known and all(
+        re.fullmatch(r"[<\[][!-~]+", added["content"])
+        and not (added["lstrip"] or added["rstrip"] or added["single_word"])
         for added in definition["added_tokens"]
     )
-    steps = [*_steps(definition["normalizer"]), *splitters]
-    return splits and plain_additions and all(map(is_known, steps))
