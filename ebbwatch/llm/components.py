@@ -5,21 +5,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.sources.scratch import materialize
+from ebbwatch.llm.tasks import materialize_narrow, spread_narrow
 
 
-def connected_components(links: DataFrame) -> DataFrame:
-    """Turn links (``node``, ``root``) into one link from each node to its component's smallest.
+def connected_components(links: DataFrame, about: int) -> DataFrame:
+    """Turn ``about`` so many links (``node``, ``root``) into links to each component's least node.
 
-    A component's smallest node gets no row. Large-star and small-star steps alternate (Kiveris et
-    al., 2014): the links never grow in number, and the rounds grow with the logarithm of a
-    component's size. A node's neighbours are only ever combined by ``min``, never gathered.
+    A component's least node gets no row. Large-star and small-star steps alternate (Kiveris et al.,
+    2014): the links never grow in number, and the steps grow with the logarithm of a component's
+    size. A node's neighbours are only ever combined by ``min``, never gathered.
     """
     ends = ("node", "root")
     downhill = links.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("root"))
-    links = materialize(downhill.where(F.col("node") != F.col("root")).distinct())
+    links = materialize_narrow(downhill.where(F.col("node") != F.col("root")).distinct(), about)
     while not _is_star_forest(links):
-        links = materialize(_small_star(_large_star(links)).distinct())
+        links = materialize_narrow(_small_star(_large_star(links, about)).distinct(), about)
     return links
 
 
@@ -27,9 +27,9 @@ def _lowest_neighbours(links: DataFrame, name: str) -> DataFrame:
     return links.groupBy(F.col("node").alias(name)).agg(F.min("root").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
-    """Move each link's lower end on to that node's lowest neighbour."""
-    known = links.join(_lowest_neighbours(links, "root"), "root", "left")
+def _large_star(links: DataFrame, about: int) -> DataFrame:
+    """Move each link's lower end, which very many links may share, on to its lowest neighbour."""
+    known = links.join(spread_narrow(_lowest_neighbours(links, "root"), about), "root", "left")
     return known.select("node", F.coalesce("lowest", "root").alias("root"))
 
 
@@ -44,4 +44,4 @@ def _is_star_forest(links: DataFrame) -> bool:
     """Whether every node that links downhill is part of that one link only."""
     ends = links.select(F.posexplode(F.array("root", "node")).alias("is_upper", "end"))
     degrees = ends.groupBy("end").agg(F.count("*").alias("links"), F.max("is_upper").alias("down"))
-    return degrees.where((F.col("down") == 1) & (F.col("links") > 1)).count() == 0
+    return degrees.where((F.col("down") == 1) & (F.col("links") > 1)).isEmpty()

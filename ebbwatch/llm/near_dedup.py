@@ -24,7 +24,7 @@ from ebbwatch.errors import SettingsError
 from ebbwatch.llm.arrays import run_bounds
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.prob_minhash import Shingles
-from ebbwatch.llm.tasks import map_text_groups, map_texts
+from ebbwatch.llm.tasks import map_text_groups, map_texts, materialize_narrow, spread_narrow
 from ebbwatch.llm.texts import Texts, doc_id, whole_text
 from ebbwatch.sources.scratch import materialize
 
@@ -97,41 +97,37 @@ def _classify(docs: DataFrame, settings: NearSettings) -> tuple[DataFrame, DataF
         .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    members = _neighbourhoods(nodes)
+    about = nodes.count()
+    members = _neighbourhoods(nodes, about)
     texts = _texts_of(docs, nodes.join(members.select("node"), "node", "left_semi"))
-    roots = connected_components(_verify(_first_cells(members), texts, settings))
-    split = members.where(F.col("blocks") > 1)
-    if split.count():
-        cells = _remaining_cells(_with_roots(split, roots), texts, settings)
-        roots = connected_components(roots.union(_verify(cells, texts, settings)))
+    roots = connected_components(_verify(_first_cells(members), texts, settings), about)
+    roots = _join_strays(members.where(F.col("blocks") > 1), roots, texts, settings)
 
-    placed = materialize(_with_roots(nodes.drop("keys", "load"), roots))
+    placed = _with_roots(nodes.drop("keys", "load"), roots)
     first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "digest"))
     classes = placed.groupBy("root").agg(first.alias("first"), F.sum("copies").alias("class_size"))
-    return rows, placed.join(materialize(classes), "root").select(
+    described = placed.join(spread_narrow(classes, about), "root").select(
         "digest",
         "doc_id",
         F.col("first.doc_id").alias("class_id"),
         "class_size",
         (F.col("digest") == F.col("first.digest")).alias("leads"),
     )
+    return rows, described
 
 
 def _with_roots(nodes: DataFrame, roots: DataFrame) -> DataFrame:
     return nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
 
 
-def _neighbourhoods(nodes: DataFrame) -> DataFrame:
+def _neighbourhoods(nodes: DataFrame, about: int) -> DataFrame:
     """Each ``hub``'s nodes, itself included, and the number of ``blocks`` that they fill."""
     entries = nodes.select("node", "load", F.explode("keys").alias("key"))
     buckets = entries.groupBy("key").agg(F.min("node").alias("hub"), F.count("*").alias("size"))
-    hubs = materialize(buckets.where(F.col("size") > 1).drop("size"))
-    members = materialize(entries.join(hubs, "key").drop("key").distinct())
-    return materialize(members.join(_blocks_per_hub(members, "blocks"), "hub"))
-
-
-def _blocks_per_hub(members: DataFrame, name: str) -> DataFrame:
-    return materialize(members.groupBy("hub").agg(F.ceil(F.sum("load")).alias(name)))
+    hubs = spread_narrow(buckets.where(F.col("size") > 1).drop("size"), about)
+    members = materialize_narrow(entries.join(hubs, "key").drop("key").distinct(), about)
+    blocks = members.groupBy("hub").agg(F.ceil(F.sum("load")).alias("blocks"))
+    return materialize_narrow(members.join(spread_narrow(blocks, about), "hub"), about)
 
 
 def _texts_of(docs: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -158,20 +154,38 @@ def _first_cells(members: DataFrame) -> DataFrame:
     return placed.select(cell, "node", F.col("node").alias("root"))
 
 
-def _remaining_cells(members: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """Cells in which the strays of split neighbourhoods meet every block of those."""
-    members = materialize(members.drop("blocks"))
-    sizes = members.groupBy("hub", "root").count()
-    largest = sizes.groupBy("hub").agg(F.max(F.struct("count", "root"))["root"].alias("main"))
-    linkable = _linkable(members.select("node", "root").distinct().join(texts, "node"), settings)
-    members = materialize(
-        members.join(linkable, "node", "left_semi").join(materialize(largest), "hub")
+def _join_strays(
+    members: DataFrame, roots: DataFrame, texts: DataFrame, settings: NearSettings
+) -> DataFrame:
+    """``roots`` after adding the links that the split neighbourhoods of ``members`` still hide."""
+    about = members.count()
+    if about == 0:
+        return roots
+    members = materialize_narrow(_with_roots(members.drop("blocks"), roots), about)
+    nodes = members.select("node", "root").distinct()
+    linkable = _linkable(nodes.join(texts, "node"), settings)
+    members = materialize_narrow(members.join(linkable, "node", "left_semi"), about)
+    merges = connected_components(_verify(_remaining_cells(members, about), texts, settings), about)
+    moved = roots.join(merges.toDF("root", "merged"), "root", "left")
+    return moved.select("node", F.coalesce("merged", "root").alias("root")).union(merges)
+
+
+def _remaining_cells(members: DataFrame, about: int) -> DataFrame:
+    """Cells in which the nodes outside a neighbourhood's largest class meet all of its blocks."""
+    load = F.col("load")
+    classes = members.groupBy("hub", "root").agg(F.sum(load).alias("load"))
+    grid = classes.groupBy("hub").agg(
+        F.max_by("root", load).alias("main"),
+        F.greatest(F.ceil(F.sum(load) - F.max(load)), F.lit(1)).alias("down"),
+        F.ceil(F.sum(load)).alias("across"),
+        F.count("*").alias("classes"),
     )
+    grid = materialize_narrow(grid.where(F.col("classes") > 1), about)
+    members = members.join(grid, "hub")
     strays = members.where(F.col("root") != F.col("main"))
-    grid = _blocks_per_hub(strays, "down").join(_blocks_per_hub(members, "across"), "hub")
 
     def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.join(grid, "hub").withColumn(own, _own_block(own))
+        placed = side.withColumn(own, _own_block(own))
         copied = placed.withColumn(other, F.explode(_all_blocks(other)))
         return copied.select(F.xxhash64("hub", "down", "across").alias("cell"), "node", "root")
 
@@ -189,8 +203,9 @@ def _linkable(texts: DataFrame, settings: NearSettings) -> DataFrame:
     schema = "node bigint, root bigint, shingle bigint, share double"
     listed = materialize(map_texts(texts, list_shingles, schema))
     holders = listed.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
+    shared = spread_narrow(holders.where("is_shared"), listed.count())
     return (
-        listed.join(materialize(holders.where("is_shared")), "shingle", "left_semi")
+        listed.join(shared, "shingle", "left_semi")
         .groupBy("node")
         .agg(F.sum("share").alias("share"))
         .where(F.col("share") >= settings.threshold - _ROUNDING)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import math
 import weakref
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -16,12 +17,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ebbwatch.sources import files
-from ebbwatch.sources.scratch import scratch_folder
+from ebbwatch.sources.scratch import materialize, scratch_folder
 
 # Working arrays are tens of times larger than the text they describe, so pieces are kept small.
 PIECE_BYTES = 1 << 20
 # What a row counts for besides its text, so that a piece of empty texts is bounded too.
 ROW_BYTES = 256
+# So many rows of a few numbers make a worthwhile task or file.
+NARROW_ROWS = 500_000
 
 Batches = Iterable[pa.RecordBatch]
 
@@ -47,6 +50,20 @@ def ship_library(spark: SparkSession) -> None:
     _supplied_contexts.add(spark.sparkContext)
 
 
+def spread_narrow(rows: DataFrame, about: int) -> DataFrame:
+    """Deal ``about`` so many narrow rows evenly to as few partitions as suit that number.
+
+    They lose their partitioning by key. A join with them shuffles both sides, and only then may
+    Spark split a hot key's rows over several tasks.
+    """
+    return rows.repartition(max(1, math.ceil(about / NARROW_ROWS)))
+
+
+def materialize_narrow(rows: DataFrame, about: int) -> DataFrame:
+    """``materialize`` without a tiny file for each partition of the shuffle before."""
+    return materialize(spread_narrow(rows, about))
+
+
 def map_partitions(
     rows: DataFrame, work: Callable[[Batches], Iterable[Sequence]], schema: str
 ) -> DataFrame:

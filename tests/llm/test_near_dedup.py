@@ -97,7 +97,7 @@ def test_components_of_chains_stars_and_random_links(spark):
     chain = rng.sample(range(60), 60)
     links = [*itertools.pairwise(chain), *((99, i) for i in range(60, 100))]
     links += [(rng.randrange(100, 200), rng.randrange(100, 200)) for _ in range(60)]
-    roots = connected_components(spark.createDataFrame(links, "node bigint, root bigint"))
+    roots = connected_components(spark.createDataFrame(links, "node bigint, root bigint"), 200)
     expected = enumerate(plain_components(200, links))
     assert bag(roots) == Counter((node, root) for node, root in expected if node != root)
 
