@@ -41,7 +41,8 @@ class FitSettings:
     """How the classifier is fitted.
 
     The descent runs in one task, on a seeded sample of at most ``sample_rows`` examples that ends
-    early once it holds ``sample_entries`` indicators (12 bytes each).
+    early once it holds ``sample_entries`` indicators (12 bytes each). Up to ``broadcast_labels``
+    labels are sent to the texts; beyond that the texts are shuffled, with the same result.
     """
 
     smoothing: float = 1.0
@@ -50,6 +51,7 @@ class FitSettings:
     tolerance: float = 0.05
     sample_rows: int = 10_000
     sample_entries: int = 12_000_000
+    broadcast_labels: int = 2_000_000
     seed: int = 0
 
 
@@ -94,7 +96,8 @@ def fit_quality_model(
         .withColumn("label", F.col("label").cast("int"))
     )
     texts = docs.select(doc_id(), whole_text())
-    ratios = _log_count_ratios(texts.join(labels, "doc_id"), settings.smoothing)
+    lookup = F.broadcast(labels) if labels.count() <= settings.broadcast_labels else labels
+    ratios = _log_count_ratios(texts.join(lookup, "doc_id"), settings.smoothing)
 
     draw = F.xxhash64(F.lit(settings.seed), "doc_id")
     chosen = F.broadcast(labels.orderBy(draw).limit(settings.sample_rows))

@@ -125,6 +125,16 @@ def test_held_out_labels_change_no_score(spark, data_root, tmp_path):
     assert_same_rows(queries.quality_scores(spark, str(tmp_path)), scores)
 
 
+def test_too_many_labels_to_broadcast_give_the_same_model(spark, data_root, as_if_large):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
+    labels = spark.read.parquet(f"{data_root}/sf0.001/labels.parquet")
+    labels = labels.withColumnRenamed("quality", "label")
+    sent, shuffled = (
+        fit_quality_model(docs, labels, FitSettings(broadcast_labels=limit)) for limit in (999, 0)
+    )
+    assert sent.weights.any() and (sent.weights == shuffled.weights).all()
+
+
 @pytest.mark.parametrize(
     ("labels", "low", "high"),
     [
