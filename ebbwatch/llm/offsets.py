@@ -5,14 +5,17 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ebbwatch.llm.arrays import bounds_of, run_bounds
 from ebbwatch.operators.ranking import up_to_here
 from ebbwatch.sources.frames import small_frame
 
 SLICES_PER_PARTITION = 8
-MAX_SLICES = 500_000
+MAX_SLICES = 200_000
 
 
 def with_offsets(rows: DataFrame, outline: DataFrame, totals: Mapping[int, int]) -> DataFrame:
@@ -21,7 +24,7 @@ def with_offsets(rows: DataFrame, outline: DataFrame, totals: Mapping[int, int])
     ``draw`` is a 64-bit hash, so equal ranges of it cut a group into even slices without sampling.
     Windows run inside the slices. ``totals`` gives each group's whole amount, and ``outline`` has
     the three columns for the same rows, but is cheaper to read. Rows with equal draws follow each
-    other in any order. What is broadcast has at most ``MAX_SLICES + len(totals)`` rows.
+    other in any order. The slices' sums, ``MAX_SLICES + len(totals)`` at most, are broadcast.
     """
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -38,14 +41,12 @@ def with_offsets(rows: DataFrame, outline: DataFrame, totals: Mapping[int, int])
         return known.withColumn("slice", F.floor(place * F.col("slices"))).drop("slices")
 
     amount = F.col("amount")
-    across = up_to_here(Window.partitionBy("group").orderBy("slice"))
     within = up_to_here(Window.partitionBy("group", "slice").orderBy("draw"))
-    carried = (
-        sliced(outline)
-        .groupBy("group", "slice")
-        .agg(F.sum(amount).alias("amount"))
-        .select("group", "slice", (F.sum(amount).over(across) - amount).alias("before"))
-    )
+    sums = sliced(outline).groupBy("group", "slice").agg(F.sum(amount).alias("amount"))
+    sums = sums.toArrow().sort_by([("group", "ascending"), ("slice", "ascending")])
+    reached, groups = bounds_of(sums["amount"].to_numpy()), run_bounds(sums["group"].to_numpy())
+    before = reached[:-1] - np.repeat(reached[groups[:-1]], np.diff(groups))
+    carried = spark.createDataFrame(sums.set_column(2, "before", pa.array(before)))
     return (
         sliced(rows)
         .join(F.broadcast(carried), ["group", "slice"], "left")
