@@ -25,7 +25,14 @@ from pyspark.sql import functions as F
 from ebbwatch.errors import SettingsError
 from ebbwatch.llm.arrays import SpanHashes, dense_ids, first_occurrences, run_bounds
 from ebbwatch.llm.suffix_array import repeated_windows
-from ebbwatch.llm.tasks import Batches, map_partitions, map_text_groups, map_texts, pieces
+from ebbwatch.llm.tasks import (
+    Batches,
+    map_partitions,
+    map_text_groups,
+    map_texts,
+    pieces,
+    spread_narrow,
+)
 from ebbwatch.llm.texts import Texts, doc_id, whole_text
 from ebbwatch.sources.scratch import materialize
 
@@ -84,7 +91,8 @@ def _repeated_spans(
     crowded = stretches.where(F.col("home").isNull())
     if not longer:
         return spans.union(crowded.select(*_KEY, "start", F.col("start") + F.length("text")))
-    if crowded.count() == 0:
+    crowded_count = crowded.count()
+    if crowded_count == 0:
         return spans
 
     content_key = [F.xxhash64(F.lit(1), "text").alias("key"), F.xxhash64("text").alias("checksum")]
@@ -93,7 +101,8 @@ def _repeated_spans(
     copied = distinct.where(F.col("count") > 1).select(*_KEY, F.lit(0), F.length("text"))
     inner = _repeated_spans(distinct.drop("count"), length, longer, home_copies).union(copied)
     shifted = (F.col("origin.start") + F.col(edge) for edge in ("start", "end"))
-    return spans.union(places.join(inner, _KEY).select("origin.key", "origin.checksum", *shifted))
+    traced_back = places.join(inner, _KEY).select("origin.key", "origin.checksum", *shifted)
+    return spans.union(spread_narrow(traced_back, crowded_count))
 
 
 def _shared_stretches(
@@ -115,7 +124,7 @@ def _shared_stretches(
         .select("anchor", F.when(F.col("copies") <= home_copies, F.col("home")).alias("home"))
     )
     wanted = (
-        runs.join(materialize(homes), "anchor")
+        runs.join(spread_narrow(homes, runs.count()), "anchor")
         .groupBy(_KEY)
         .agg(F.sort_array(F.collect_set(F.struct("first", "last", "home"))).alias("runs"))
     )

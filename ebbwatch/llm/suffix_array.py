@@ -6,13 +6,7 @@ import numpy as np
 import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from ebbwatch.llm.arrays import (
-    SpanHashes,
-    binary_array,
-    dense_ids,
-    ranges,
-    run_bounds,
-)
+from ebbwatch.llm.arrays import SpanHashes, binary_array, dense_ids, ranges, run_bounds
 from ebbwatch.llm.texts import Texts
 
 _SPACE = 0x20
