@@ -9,22 +9,26 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.ml.classification import (
     MultilayerPerceptronClassificationModel,
     MultilayerPerceptronClassifier,
 )
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.linalg import Vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ebbwatch.models.fitting import pin_examples, with_probability
+from ebbwatch.models.fitting import concurrently, pin_examples, with_probability
 from ebbwatch.operators.sampling import class_sizes, even_out_classes
 from ebbwatch.operators.sequences import SequenceScaler
 from ebbwatch.settings import SequenceSpec, Settings
 
 # Listening time, sessions and the mask.
 INPUTS_PER_STEP = 3
+# The training curve is a chain of fits of this many passes.
+PASSES_PER_LINK = 5
 
 
 @dataclass(frozen=True)
@@ -98,27 +102,27 @@ class SequenceTrainer:
         examples = pin_examples(evened, keys, partitions)
         return cls(examples, inputs, weight, settings.sequences, settings.seed)
 
-    def fit(self) -> SequenceModel:
-        """Train for all passes from the seeded initial weights."""
-        return SequenceModel(self.inputs, self._learner(self.spec.passes).fit(self.examples))
+    def fit(self, passes: int | None = None, weights: Vector | None = None) -> SequenceModel:
+        """Train for all passes from the seeded initial weights, unless given others."""
+        learner = MultilayerPerceptronClassifier(
+            labelCol="cancelled",
+            layers=[self.spec.steps * INPUTS_PER_STEP, *self.spec.hidden_layers, 2],
+            maxIter=passes or self.spec.passes,
+            seed=self.seed,
+        )
+        if weights is not None:
+            learner.setInitialWeights(weights)
+        return SequenceModel(self.inputs, learner.fit(self.examples))
 
-    def snapshots(self) -> list[SequenceModel]:
+    def snapshots(self, at_once: int) -> list[SequenceModel]:
         """The model after each pass, at a cost in proportion to the passes.
 
-        Spark ML offers no look at the weights during a fit, so each pass is a fit of its own that
-        starts from the weights before. The optimiser's estimate of the curvature does not carry
-        over, so the loss falls more slowly than it does within ``fit``.
+        Spark ML offers no look at the weights during a fit. So short fits are chained, and a
+        snapshot inside a link is a fit from the link's start that stops early. The optimiser's
+        memory does not carry over between links, so the loss falls more slowly than in one ``fit``.
         """
-        learner, models = self._learner(passes=1), []
-        for _ in range(self.spec.passes):
-            models.append(SequenceModel(self.inputs, learner.fit(self.examples)))
-            learner.setInitialWeights(models[-1].network.weights)
+        spark, models = self.examples.sparkSession, []
+        while left := self.spec.passes - len(models):
+            resume = partial(self.fit, weights=models[-1].network.weights if models else None)
+            models += concurrently(spark, resume, range(1, min(left, PASSES_PER_LINK) + 1), at_once)
         return models
-
-    def _learner(self, passes: int) -> MultilayerPerceptronClassifier:
-        return MultilayerPerceptronClassifier(
-            labelCol="cancelled",
-            layers=[self.spec.steps * INPUTS_PER_STEP, *self.spec.hidden_layers, 2],
-            maxIter=passes,
-            seed=self.seed,
-        )

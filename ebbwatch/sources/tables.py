@@ -120,7 +120,7 @@ class KeyedTable(Table):
         """Insert or replace rows by key. ``changes`` holds at most one row per key.
 
         ``resolve(changes, stored)`` may drop or complete changes in view of the stored rows of
-        the partitions that they touch.
+        the partitions that they touch. A row must stay in its change's or its stored partition.
         """
         if not self.is_loaded():
             self.replace_partitions(changes)
@@ -136,7 +136,6 @@ class KeyedTable(Table):
         stored = self.read(touched)
         if resolve:
             changes = materialize(resolve(changes, stored))
-            arriving = self._describe(changes)
 
         kept = stored.join(changes, list(self.key), "left_anti")
         staged = kept.withColumn("changed", F.lit(0)).unionByName(

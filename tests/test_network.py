@@ -1,13 +1,15 @@
 """The sequence network: accuracy on held-out users, its training curve and its comparison."""
 
 import json
+from types import SimpleNamespace
 
 import pytest
 
 from ebbwatch.errors import TrainingDataError
+from ebbwatch.models.network import SequenceTrainer
 from ebbwatch.plans import comparison, sequence_training
 from ebbwatch.queries.series_sql import SCALE_SEQUENCES
-from ebbwatch.settings import QUICK
+from ebbwatch.settings import QUICK, SequenceSpec
 from ebbwatch.sources.catalog import score_log, table_path, train_log
 from tests.compare import read_csv_folder, run_sql
 
@@ -49,6 +51,19 @@ def test_training_loss_falls_from_pass_to_pass(spark, data_root):
     assert all(row.holdout_loss > 0 and 0 <= row.holdout_accuracy <= 1 for row in passes)
 
 
+def test_the_cost_of_snapshots_is_linear_in_the_passes(spark, monkeypatch):
+    asked = []
+
+    def fit(_, passes, weights):
+        asked.append(passes)
+        return SimpleNamespace(network=SimpleNamespace(weights=(weights or 0) + passes))
+
+    monkeypatch.setattr(SequenceTrainer, "fit", fit)
+    trainer = SequenceTrainer(spark.range(1), None, 1.0, SequenceSpec(passes=42), seed=0)
+    assert [model.network.weights for model in trainer.snapshots(2)] == list(range(1, 43))
+    assert sum(asked) <= 3 * 42
+
+
 def test_both_families_are_judged_on_the_same_rows(spark, data_root):
     log = train_log(spark, data_root / "sf0.1")
     trees, network = comparison.compare_model_families(log, QUICK).orderBy("family").collect()
