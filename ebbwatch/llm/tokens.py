@@ -12,6 +12,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from ebbwatch.errors import SettingsError
@@ -23,8 +24,8 @@ ID_TYPE = np.dtype("<u4")
 
 # More text per call means fewer distinct words to look up per byte.
 ENCODING_PIECE_BYTES = 4 << 20
-# The words whose ids a Python worker remembers: about 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# How much a Python worker remembers of words and their ids: about 800,000 words.
+REMEMBERED_BYTES = 36 << 20
 _STRINGS_PER_CALL = 4096
 
 # The first UTF-8 bytes of control characters and of Unicode white space.
@@ -83,17 +84,17 @@ class _Vocabulary:
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._remembered: dict[bytes, bytes] = {}
+        self._words = self._ids = pa.array([], pa.large_binary())
         definition = json.loads(self._tokenizer.to_str())
-        self._wordwise = _is_wordwise(definition)
-        self._opens_word = np.full(256, self._wordwise)
+        wordwise = _is_wordwise(definition)
+        self._opens_word = np.full(256, wordwise)
         self._opens_word[list(_MAYBE_BLANK)] = False
         self._closes_word = np.zeros(256, bool)
-        self._closes_word[list(string.punctuation.encode())] = self._wordwise
+        self._closes_word[list(string.punctuation.encode())] = wordwise
         for added in definition["added_tokens"]:
             content = list(added["content"].encode())
             self._opens_word[content[0]] = self._closes_word[content] = False
-        self._spelling = self._spell_letters() if self._wordwise else {}
+        self._spelling = self._spell_letters() if wordwise else {}
         letters = "".join(map(chr, self._spelling)).strip()
         self._is_plain = re.compile(f" ?[{letters}]+" if letters else "(?!)").fullmatch
 
@@ -104,8 +105,7 @@ class _Vocabulary:
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         data, cuts = texts.data, self._cuts(texts)
         words = binary_array(data, cuts).dictionary_encode()
-        distinct = pa.array(self._ids_of(words.dictionary), pa.large_binary())
-        encoded = Texts.of(distinct.take(words.indices))
+        encoded = Texts.of(self._ids_of(words.dictionary).take(words.indices))
         bounds = encoded.bounds[np.searchsorted(cuts, texts.bounds)] // ID_TYPE.itemsize
         return encoded.data.view(ID_TYPE), bounds
 
@@ -136,23 +136,24 @@ class _Vocabulary:
         found = {ord(letter): parts(f"{letter}a") for letter in [" ", *letters]}
         return {code: spelled[0][:-1] for code, spelled in found.items() if len(spelled) == 1}
 
-    def _ids_of(self, distinct: pa.Array) -> np.ndarray:
-        words = distinct.to_numpy(zero_copy_only=False)
-        ids = np.fromiter(map(self._remembered.get, words), object, len(words))
-        unknown = np.flatnonzero(np.equal(ids, None))
-        for first in range(0, len(unknown), _STRINGS_PER_CALL):
-            some = unknown[first : first + _STRINGS_PER_CALL]
-            ids[some] = self._tokenize(words[some])
-        if self._wordwise:
-            if len(self._remembered) > REMEMBERED_WORDS:
-                self._remembered.clear()
-            short = unknown[np.diff(Texts.of(distinct).bounds)[unknown] <= 64]
-            self._remembered.update(zip(words[short], ids[short]))
-        return ids
-
-    def _tokenize(self, words: np.ndarray) -> np.ndarray:
-        """Each word's ids as bytes. Plain words go straight to the model, which is much faster."""
-        strings = [word.decode(errors="replace") for word in words]
+    def _ids_of(self, distinct: pa.Array) -> pa.Array:
+        """Each word's ids as bytes, from memory where it has been seen before."""
+        wanted = pc.index_in(self._words, distinct).fill_null(-1).to_numpy()
+        known, place = np.flatnonzero(wanted >= 0), np.full(len(distinct), -1)
+        place[wanted[known]] = known
+        new = distinct.filter(place < 0)
+        place[place < 0] = len(wanted) + np.arange(len(new))
+        calls = (new.slice(i, _STRINGS_PER_CALL) for i in range(0, len(new), _STRINGS_PER_CALL))
+        words = pa.concat_arrays([self._words, new])
+        ids = pa.concat_arrays([self._ids, *map(self._tokenize, calls)])
+        # Frequent words are met early, so the older half is the one to keep.
+        keep = len(words) if words.nbytes + ids.nbytes <= REMEMBERED_BYTES else len(wanted) // 2
+        self._words, self._ids = words[:keep], ids[:keep]
+        return ids.take(place)
+
+    def _tokenize(self, words: pa.Array) -> pa.Array:
+        """Words of plain letters go straight to the model, which is several times faster."""
+        strings = [word.decode(errors="replace") for word in words.to_numpy(zero_copy_only=False)]
         plain = list(map(self._is_plain, strings))
         others = [text for text, is_plain in zip(strings, plain) if not is_plain]
         encoded = iter(self._tokenizer.encode_batch_fast(others, add_special_tokens=False))
@@ -162,7 +163,7 @@ class _Vocabulary:
             for text, is_plain in zip(strings, plain)
         ]
         ids = np.fromiter(itertools.chain.from_iterable(lists), ID_TYPE)
-        return binary_array(ids, bounds_of(list(map(len, lists)))).to_numpy(zero_copy_only=False)
+        return binary_array(ids, bounds_of(list(map(len, lists))))
 
 
 _vocabulary = functools.lru_cache(maxsize=2)(_Vocabulary)

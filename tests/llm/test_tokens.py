@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer, pre_tokenizers
 
 from ebbwatch.errors import SettingsError
-from ebbwatch.llm import queries
+from ebbwatch.llm import queries, tokens
 from ebbwatch.llm.token_counts import length_histogram, length_quantiles, truncated_totals
 from ebbwatch.llm.token_files import SequenceFile, read_token_files, write_token_files
 from ebbwatch.llm.tokens import ID_TYPE, Encoder
@@ -46,6 +46,12 @@ def test_encoding_word_by_word_changes_no_id(name, texts):
     assert_encodes_like_the_tokenizer(Encoder.named(name, end_id=1), texts)
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokens, "REMEMBERED_BYTES", 5000)
+    for seed in (1, 2, 3, 1, 2, 1):
+        assert_encodes_like_the_tokenizer(queries.training_encoder(), [prose(seed, 80)])
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts(tmp_path):
     tokenizer = Tokenizer.from_file(queries.training_encoder().path)
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
