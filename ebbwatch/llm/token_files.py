@@ -67,9 +67,10 @@ def write_token_files(
     spark = docs.sparkSession
     if files.exists(spark, f"{folder}/manifest/_SUCCESS"):
         raise SettingsError(f"{folder} already holds a corpus")
+    # The start of the text lets a range end inside an id that very many rows have, such as null.
     ordered = (
         docs.select(doc_id(), whole_text())
-        .repartitionByRange("doc_id")
+        .repartitionByRange("doc_id", F.substring("text", 1, 32))
         .sortWithinPartitions("doc_id", "text")
     )
     write = functools.partial(
