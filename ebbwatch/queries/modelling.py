@@ -1,4 +1,7 @@
-"""Fitting and applying the models at full size. The two queries that tune take a short search."""
+"""Fitting and applying the models at full size.
+
+The two queries that tune default to a smaller budget; pass ``DEFAULTS`` for the whole search.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,7 @@ from ebbwatch.operators.windows import WINDOW_KEYS
 from ebbwatch.plans import backtest, comparison, scoring, sequence_training, training
 from ebbwatch.plans.examples import Examples, choose_features
 from ebbwatch.queries.windows import scoring_frame
-from ebbwatch.settings import DEFAULTS, SHORT_SEARCH, Settings
+from ebbwatch.settings import DEFAULTS, SHORT_SEARCH, SHORT_TRAINING, Settings
 from ebbwatch.sources.catalog import table_path, train_log
 from ebbwatch.sources.scratch import materialize, scratch_folder
 
@@ -89,7 +92,7 @@ def feature_importance(
 
 
 def train_and_score(
-    spark: SparkSession, data_dir: str, settings: Settings = SHORT_SEARCH
+    spark: SparkSession, data_dir: str, settings: Settings = SHORT_TRAINING
 ) -> DataFrame:
     """The main job: which scoring users a tuned ensemble expects to cancel within ten days."""
     out_dir = scratch_folder(spark, "ensemble-job")

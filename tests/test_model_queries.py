@@ -91,9 +91,10 @@ def training(odd_dir):
 
 
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
-def test_trees_are_of_full_size_unless_told_otherwise(query):
+def test_only_the_whole_job_defaults_to_fewer_trees(query):
     smallest = TreeParams.untuned(inspect.signature(query).parameters["settings"].default.search)
-    assert smallest.trees >= 150 and smallest.max_depth >= 5
+    assert smallest.trees == (60 if query is modelling.train_and_score else 150)
+    assert smallest.max_depth == 5
 
 
 def test_a_fifth_is_held_out_and_folds_cover_all_positives(result, training):
