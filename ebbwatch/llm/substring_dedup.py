@@ -30,6 +30,7 @@ from ebbwatch.llm.tasks import (
     map_partitions,
     map_text_groups,
     map_texts,
+    materialize_narrow,
     pieces,
     spread_narrow,
 )
@@ -102,7 +103,7 @@ def _repeated_spans(
     inner = _repeated_spans(distinct.drop("count"), length, longer, home_copies).union(copied)
     shifted = (F.col("origin.start") + F.col(edge) for edge in ("start", "end"))
     traced_back = places.join(inner, _KEY).select("origin.key", "origin.checksum", *shifted)
-    return spans.union(spread_narrow(traced_back, crowded_count))
+    return spans.union(materialize_narrow(traced_back, crowded_count))
 
 
 def _shared_stretches(
