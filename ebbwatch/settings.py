@@ -180,8 +180,5 @@ DEFAULTS = Settings()
 # Two trials of the smallest full-size model, instead of a search that takes 40 minutes.
 SHORT_SEARCH = Settings(search=SearchSpec(trials=2, trees=(150,), max_depth=(5, 5)))
 
-# The same with fewer trees, for the whole job, which fits six more models after the search.
-SHORT_TRAINING = Settings(search=replace(SHORT_SEARCH.search, trees=(60,)))
-
 # A small search over small trees, for trial runs and interactive use.
 QUICK = Settings(search=SearchSpec(trials=2, trees=(15,), max_depth=(3, 3)))
