@@ -6,8 +6,9 @@
 3. A task verifies a neighbourhood, or a block of a large one together with the hub, and returns
    only enough links to connect what it found. Connected components turn links into classes.
 4. In a neighbourhood of several blocks, a node outside the largest class may have missed a partner
-   in another block. Unless too few of its shingles occur in any other class, it is verified against
-   every block. No candidate is dropped, and no task sees more than two blocks at a time.
+   in another block. It is verified against every node that an upper bound on their similarity
+   does not rule out. So no link is lost, no task sees more than two blocks at a time, and pages
+   that share only a template are not compared with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from ebbwatch.sources.scratch import materialize
 
 # Lets a similarity that equals the threshold pass despite rounding.
 _ROUNDING = 1e-9
+# The finer the tiers of novelty, the fewer pairs are verified that the bound could have ruled out.
+_MAX_TIERS = 64
 
 
 @dataclass(frozen=True)
@@ -163,37 +166,20 @@ def _join_strays(
         return roots
     members = materialize_narrow(_with_roots(members.drop("blocks"), roots), about)
     nodes = members.select("node", "root").distinct()
-    linkable = _linkable(nodes.join(texts, "node"), settings)
-    members = materialize_narrow(members.join(linkable, "node", "left_semi"), about)
-    merges = connected_components(_verify(_remaining_cells(members, about), texts, settings), about)
+    members = members.join(_novelties(nodes.join(texts, "node"), settings), "node")
+    cells = _remaining_cells(materialize_narrow(members, about), about)
+    merges = connected_components(_verify(cells, texts, settings), about)
     moved = roots.join(merges.toDF("root", "merged"), "root", "left")
     return moved.select("node", F.coalesce("merged", "root").alias("root")).union(merges)
 
 
-def _remaining_cells(members: DataFrame, about: int) -> DataFrame:
-    """Cells in which the nodes outside a neighbourhood's largest class meet all of its blocks."""
-    load = F.col("load")
-    classes = members.groupBy("hub", "root").agg(F.sum(load).alias("load"))
-    grid = classes.groupBy("hub").agg(
-        F.max_by("root", load).alias("main"),
-        F.greatest(F.ceil(F.sum(load) - F.max(load)), F.lit(1)).alias("down"),
-        F.ceil(F.sum(load)).alias("across"),
-        F.count("*").alias("classes"),
-    )
-    grid = materialize_narrow(grid.where(F.col("classes") > 1), about)
-    members = members.join(grid, "hub")
-    strays = members.where(F.col("root") != F.col("main"))
-
-    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
-        placed = side.withColumn(own, _own_block(own))
-        copied = placed.withColumn(other, F.explode(_all_blocks(other)))
-        return copied.select(F.xxhash64("hub", "down", "across").alias("cell"), "node", "root")
-
-    return spread(strays, "down", "across").union(spread(members, "across", "down"))
+def _novelties(texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """Each node's ``novelty``: its weight on shingles that no other class has, over the rest.
 
-
-def _linkable(texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """The nodes with enough weight on shingles of other classes to reach the threshold at all."""
+    With such ratios ``a`` and ``b``, two texts of different classes have a similarity of at most
+    ``1 / (1 + a + b)``. The ratio is scaled so that a pair can reach the threshold only if its
+    novelties add up to at most 1, and nodes that exceed 1 by themselves are left out.
+    """
 
     def list_shingles(piece: pa.RecordBatch) -> list:
         shingles = Shingles.of(Texts.of(piece["text"]), settings.shingle_words)
@@ -204,12 +190,46 @@ def _linkable(texts: DataFrame, settings: NearSettings) -> DataFrame:
     listed = materialize(map_texts(texts, list_shingles, schema))
     holders = listed.groupBy("shingle").agg((F.min("root") < F.max("root")).alias("is_shared"))
     shared = spread_narrow(holders.where("is_shared"), listed.count())
+    allowed = (1 + _ROUNDING) / settings.threshold - 1
     return (
         listed.join(shared, "shingle", "left_semi")
         .groupBy("node")
-        .agg(F.sum("share").alias("share"))
-        .where(F.col("share") >= settings.threshold - _ROUNDING)
+        .agg(((1 / F.sum("share") - 1) / allowed).alias("novelty"))
+        .where(F.col("novelty") <= 1)
+    )
+
+
+def _strays(members: DataFrame, about: int) -> DataFrame:
+    """The members outside their neighbourhood's largest class, each in a ``tier`` of novelty."""
+    classes = members.groupBy("hub", "root").agg(
+        F.count("*").alias("nodes"), F.sum("load").alias("load")
     )
+    hubs = classes.groupBy("hub").agg(
+        F.max_by("root", F.struct("nodes", "root")).alias("main"),
+        F.least(F.ceil(F.sum("load") - F.max("load")), F.lit(_MAX_TIERS)).alias("tiers"),
+    )
+    return (
+        members.join(spread_narrow(hubs, about), "hub")
+        .where(F.col("root") != F.col("main"))
+        .select(*members.columns, F.floor(F.col("novelty") * F.col("tiers")).alias("tier"))
+    )
+
+
+def _remaining_cells(members: DataFrame, about: int) -> DataFrame:
+    """Cells in which each tier of strays meets all members that its least novel one could match."""
+    tier, blocks = ["hub", "tier"], F.ceil(F.sum("load"))
+    strays = materialize_narrow(_strays(members, about), about)
+    tiers = strays.groupBy(tier).agg(F.min("novelty").alias("least"), blocks.alias("down"))
+    offered = members.join(spread_narrow(tiers, about), "hub")
+    partners = materialize_narrow(offered.where(F.col("novelty") + F.col("least") <= 1), about)
+    grid = materialize_narrow(partners.groupBy(*tier, "down").agg(blocks.alias("across")), about)
+
+    def spread(side: DataFrame, own: str, other: str) -> DataFrame:
+        placed = side.drop("down").join(grid, tier).withColumn(own, _own_block(own))
+        copied = placed.withColumn(other, F.explode(_all_blocks(other)))
+        return copied.select(F.xxhash64(*tier, "down", "across").alias("cell"), "node", "root")
+
+    return spread(strays, "down", "across").union(spread(partners, "across", "down"))
 
 
 def _verify(cells: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:

@@ -10,7 +10,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ebbwatch.llm import queries
+from ebbwatch.llm import near_dedup, queries
 from ebbwatch.llm.components import connected_components
 from ebbwatch.llm.near_dedup import NearSettings, drop_near_duplicates, near_duplicate_classes
 from ebbwatch.llm.prob_minhash import Shingles
@@ -116,6 +116,27 @@ def test_no_link_is_lost_or_invented_however_small_the_blocks(spark, block_texts
     assert bag(found) == plain_classes(rows)
 
 
+def test_pages_that_share_only_a_template_are_not_all_compared(spark, monkeypatch):
+    template = prose(0, 200)
+    bodies = [prose(seed, 30 + seed % 15) for seed in range(1, 301)]
+    texts = [f"{template} {body}" for body in bodies]
+    # One page has almost nothing of its own, and one is short enough to match a few of the others.
+    texts += [" ".join([template, *bodies[:4]]), f"{template} {prose(301, 19)}"]
+    verify, verified = near_dedup._verify, []
+
+    def counting(cells, *others):
+        verified.append(cells.count())
+        return verify(cells, *others)
+
+    monkeypatch.setattr(near_dedup, "_verify", counting)
+    rows = list(enumerate(texts))
+    found = bag(near_duplicate_classes(documents(spark, rows), NearSettings(block_texts=4)))
+    assert found == plain_classes(rows)
+    assert {size for _, _, size in found} == {1, 21}
+    within_blocks, across_blocks = verified
+    assert across_blocks < 6 * within_blocks
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_and_no_rows(spark, rows):
     table = with_clashing_columns(documents(spark, rows))
