@@ -1,9 +1,9 @@
 """Exact top-k search by integer inner product, with block-at-a-time pruning.
 
-A dimension plays the part of a term. The candidates are dealt to segments, and each segment is cut
-into blocks of consecutive ids. A block keeps each term's largest and smallest weight, and its
-vectors as a forward index. A query visits blocks in descending order of the bound that those
-extremes give, and stops when the next bound is below its k-th best score (Mallia et al., 2024).
+A dimension plays the part of a term. The candidates are cut into equal segments of consecutive ids,
+and each segment into blocks. A block keeps each term's largest and smallest weight, and its vectors
+as a forward index. A query visits blocks in descending order of the bound that those extremes give,
+and stops when the next bound is below its k-th best score (Mallia et al., 2024).
 """
 
 from __future__ import annotations
@@ -20,13 +20,17 @@ from ebbwatch.errors import SettingsError
 from ebbwatch.functions.numbers import finite
 from ebbwatch.llm.arrays import run_bounds
 from ebbwatch.llm.tasks import ship_library
+from ebbwatch.operators.ranking import with_row_number
 from ebbwatch.sources.scratch import materialize
 
 BLOCK_ROWS = 64
 # A task holds one segment and one batch of queries: at most so many rows, and so many components.
+# Every batch meets every segment, so the fewest rows are copied when the two are equally large.
 SEGMENT_ROWS = 65_536
-QUERY_BATCH_ROWS = 2048
+QUERY_BATCH_ROWS = 65_536
 TASK_COMPONENTS = 1 << 21
+# So many queries of a batch advance together, each with a bound for every block.
+QUERIES_AT_ONCE = 2048
 
 _INT64 = np.iinfo(np.int64)
 
@@ -57,25 +61,26 @@ def top_k_search(
     if k < 1 or block_rows < 1:
         raise SettingsError("k and block_rows must be at least 1")
     spark = candidates.sparkSession
-    candidates = _numbered(candidates)
+    candidates = _in_id_order(_numbered(candidates))
     if isinstance(queries, DataFrame):
         queries = _numbered(queries).withColumn("row", -1 - F.col("row"))
     else:
         queries = candidates.where(queries)
-    segments = _parts(candidates, SEGMENT_ROWS, spark.sparkContext.defaultParallelism)
-    batches = _parts(queries, QUERY_BATCH_ROWS, 1)
+    segments, segment_rows = _parts(candidates, SEGMENT_ROWS, spark.sparkContext.defaultParallelism)
+    batches, _ = _parts(queries, QUERY_BATCH_ROWS, 1)
 
-    def dealt(rows: DataFrame, own: str, parts: int, other: str, copies: int) -> DataFrame:
-        placed = rows.withColumn(own, F.pmod(F.xxhash64("row"), F.lit(parts)))
-        return placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    def copied(rows: DataFrame, name: str, copies: int) -> DataFrame:
+        return rows.withColumn(name, F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
 
     def search(tile: pa.Table) -> pa.Table:
         asking = tile["is_query"]
         return _search_tile(tile.filter(asking), tile.filter(pc.invert(asking)), k, block_rows)
 
     ship_library(spark)
-    asked = dealt(queries, "batch", batches, "segment", segments)
-    offered = dealt(candidates, "segment", segments, "batch", batches)
+    batch = F.pmod(F.xxhash64("row"), F.lit(batches))
+    segment = F.call_function("div", F.col("row"), F.lit(segment_rows))
+    asked = copied(queries.withColumn("batch", batch), "segment", segments)
+    offered = copied(candidates.withColumn("segment", segment), "batch", batches)
     best_first = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     return (
         asked.withColumn("is_query", F.lit(True))
@@ -154,11 +159,18 @@ def _numbered(vectors: DataFrame) -> DataFrame:
     )
 
 
-def _parts(vectors: DataFrame, part_rows: int, wanted: int) -> int:
-    """Enough parts to bound each one, and ``wanted`` of them if the rows are worth the tasks."""
+def _in_id_order(vectors: DataFrame) -> DataFrame:
+    """Renumber the rows from 0 by id. The old numbers break ties, so one id may span segments."""
+    placed = with_row_number(vectors, "place", ["vec_id", "row"])
+    return materialize(placed.select("vec_id", "vector", (F.col("place") - 1).alias("row")))
+
+
+def _parts(vectors: DataFrame, part_rows: int, wanted: int) -> tuple[int, int]:
+    """The number and size of parts: enough to bound each, and ``wanted`` if worth the tasks."""
     count, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     part_rows = max(1, min(part_rows, TASK_COMPONENTS // (width or 1)))
-    return max(1, math.ceil(count / part_rows), min(wanted, count // (16 * BLOCK_ROWS)))
+    parts = max(1, math.ceil(count / part_rows), min(wanted, count // (16 * BLOCK_ROWS)))
+    return parts, max(1, math.ceil(count / parts))
 
 
 def _matrix(vectors: pa.ChunkedArray, width: int) -> np.ndarray:
@@ -183,7 +195,9 @@ def _search_tile(queries: pa.Table, segment: pa.Table, k: int, block_rows: int)
 
     own = pc.index_in(queries["row"], segment["row"]).fill_null(-1).to_numpy()
     index = BlockIndex(offered.astype(number_type), block_rows)
-    rows, scores = index.search(asked.astype(number_type), own, k)
+    chunks = (slice(at, at + QUERIES_AT_ONCE) for at in range(0, len(own), QUERIES_AT_ONCE))
+    best = [index.search(asked[chunk].astype(number_type), own[chunk], k) for chunk in chunks]
+    rows, scores = map(np.concatenate, zip(*best))
     query, place = np.nonzero(scores > -np.inf)
     found = np.clip(scores[query, place], _INT64.min, _INT64.max).astype(np.int64)
     neighbours = segment["vec_id"].take(rows[query, place])

@@ -5,6 +5,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -40,7 +41,7 @@ def test_most_blocks_of_clustered_vectors_are_never_scored():
     assert index.blocks_scored < 0.05 * 100 * len(own)
 
 
-def test_ties_copies_and_uneven_vectors_over_many_tiles(spark, monkeypatch):
+def test_ties_copies_and_uneven_vectors_over_many_tiles(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(top_k, "SEGMENT_ROWS", 90)
     monkeypatch.setattr(top_k, "QUERY_BATCH_ROWS", 16)
     rng = random.Random(1)
@@ -52,6 +53,22 @@ def test_ties_copies_and_uneven_vectors_over_many_tiles(spark, monkeypatch):
     assert bag(found) == brute_force(asking, rows, 5)
 
 
+def test_rows_are_numbered_by_id_however_they_are_stored(spark, as_if_large):
+    ids = random.Random(2).sample([*range(200), *[77] * 100], 300)
+    table = spark.createDataFrame([(name, [name]) for name in ids], VECTORS)
+    numbered = top_k._in_id_order(top_k._numbered(table))
+    assert bag(numbered, "row", "vec_id") == Counter(enumerate(sorted(ids)))
+
+
+def test_a_large_batch_of_queries_is_searched_in_chunks(monkeypatch):
+    monkeypatch.setattr(top_k, "QUERIES_AT_ONCE", 7)
+    rows = list(enumerate(np.random.default_rng(3).integers(-4, 5, (40, 3)).tolist()))
+    table = pa.Table.from_pylist([{"row": i, "vec_id": i, "vector": vector} for i, vector in rows])
+    found = top_k._search_tile(table, table, 3, 4).drop_columns("row").to_pydict().values()
+    expected = brute_force([(i, i, vector) for i, vector in rows], rows, 3)
+    assert list(zip(*found)) == [(query, name, score) for query, _, name, score in expected]
+
+
 def test_separate_queries_get_all_candidates_if_there_are_few(spark):
     rows = [(1, [1, 2]), (2, [-3, 1])]
     table, none = spark.createDataFrame(rows, VECTORS), spark.createDataFrame([], VECTORS)
