@@ -14,7 +14,8 @@
 from __future__ import annotations
 
 import functools
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -56,6 +57,16 @@ class NearSettings:
         if min(sizes) < 1 or not 0 < self.threshold <= 1:
             raise SettingsError("sizes must be at least 1, and the threshold above 0 and at most 1")
 
+    @classmethod
+    def for_threshold(cls, threshold: float) -> NearSettings:
+        """Settings whose bands miss a pair at this threshold no more often than the default's."""
+        settings, agreement = cls(threshold=threshold), cls.threshold**cls.rows
+        if threshold >= cls.threshold:
+            return settings
+        rows = max(1, round(math.log(agreement, threshold)))
+        bands = math.ceil(cls.bands * math.log(1 - agreement, 1 - threshold**rows))
+        return replace(settings, bands=bands, rows=rows)
+
 
 def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
     """One row per input row: ``doc_id``, ``class_id`` and ``class_size``.

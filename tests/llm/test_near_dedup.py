@@ -92,6 +92,13 @@ def test_signatures_agree_as_often_as_the_texts_are_similar(texts):
     assert (shingled(["other words", texts[0]], 1).signatures(8000)[1] == first).all()
 
 
+@pytest.mark.parametrize("threshold", [0.1, 0.3, 0.5, 0.7, 0.79, 0.8, 0.95, 1.0])
+def test_a_lower_threshold_gets_bands_that_miss_as_few_pairs(threshold):
+    chosen = NearSettings.for_threshold(threshold)
+    assert chosen.threshold == threshold and chosen.bands * chosen.rows < 200
+    assert (1 - threshold**chosen.rows) ** chosen.bands < 3.1e-6
+
+
 def test_components_of_chains_stars_and_random_links(spark):
     rng = random.Random(0)
     chain = rng.sample(range(60), 60)
