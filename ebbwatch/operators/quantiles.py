@@ -47,20 +47,26 @@ def _sharded_values(
     return with_cuts_passed(with_cuts, SHARD, "value", "cuts", shards - 1).drop("cuts")
 
 
-def _tally_holding_shards(sharded: DataFrame, group: list[str], wanted: Column) -> DataFrame:
-    """Rows per value in the shards that hold a wanted position, with the rows ``below`` those."""
+def _tally_holding_shards(
+    values: DataFrame, sharded: DataFrame, group: list[str], wanted: Column
+) -> DataFrame:
+    """Rows per value in the shards that hold a wanted position, with the rows ``below`` those.
+
+    Counting also finds each shard's range, so the values need not be assigned to shards again.
+    """
     across = Window.partitionBy(group).orderBy(SHARD)
-    below, count = F.col("below"), F.col("count")
+    below, count, value = F.col("below"), F.col("count"), F.col("value")
     holders = (
         sharded.groupBy(*group, SHARD)
-        .count()
+        .agg(F.count("*").alias("count"), F.min(value).alias("low"), F.max(value).alias("high"))
         .withColumn("below", or_zero(F.sum(count).over(before(across))))
         .withColumn("n", F.sum(count).over(throughout(across)))
         .where(F.exists(wanted, lambda position: position.between(below + 1, below + count)))
         .drop("count")
     )
-    held = sharded.join(F.broadcast(holders), [*group, SHARD])
-    return held.groupBy(*holders.columns, "value").count()
+    inside = value.between(F.col("low"), F.col("high"))
+    held = values.join(F.broadcast(holders), group).where(inside)
+    return held.groupBy(*group, SHARD, below, "n", value).count()
 
 
 def _tally_single_shard(values: DataFrame, group: list[str]) -> DataFrame:
@@ -82,11 +88,12 @@ def order_statistics(
     group, wanted = [COLUMN_NO, *by], F.array(*positions(F.col("n")))
     size = rows.count()
     shards = shard_count(size, FINE_SHARDS)
+    values = melt_present(rows, columns, by)
     if shards == 1:
-        tallies = _tally_single_shard(melt_present(rows, columns, by), group)
+        tallies = _tally_single_shard(values, group)
     else:
         sharded = _sharded_values(rows, columns, by, size, shards)
-        tallies = _tally_holding_shards(sharded, group, wanted)
+        tallies = _tally_holding_shards(values, sharded, group, wanted)
     within = Window.partitionBy(*group, SHARD).orderBy("value")
     reach, count = F.col("reach"), F.col("count")
     return (
