@@ -11,10 +11,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ebbwatch.llm import queries
+from ebbwatch.llm import queries, substring_dedup
 from ebbwatch.llm.substring_dedup import remove_repeated_substrings
-from ebbwatch.llm.suffix_array import repeated_windows, suffix_array
+from ebbwatch.llm.suffix_array import repeated_and_first_windows, repeated_windows, suffix_array
 from ebbwatch.llm.texts import Texts
+from ebbwatch.sources.scratch import materialize
 from tests.llm.corpus import bag, documents, edited, odd_rows, prose, with_clashing_columns
 
 
@@ -54,6 +55,15 @@ def test_repeated_windows_are_those_counted_twice(texts, length):
     assert repeated_windows(Texts.of(pa.array(texts)), length).tolist() == expected
 
 
+@settings(max_examples=500, deadline=None)
+@given(st.lists(st.text("ab \x00", max_size=50), min_size=1, max_size=5), st.integers(1, 20))
+def test_each_distinct_window_has_one_first_occurrence(texts, length):
+    windows = [text[i : i + length] for text in texts for i in range(len(text))]
+    expected = [len(w) == length and windows.index(w) == i for i, w in enumerate(windows)]
+    _, firsts = repeated_and_first_windows(Texts.of(pa.array(texts)), length)
+    assert firsts.tolist() == expected
+
+
 def test_exactly_the_window_length_is_needed_and_matches_stay_inside_documents(spark):
     first, second, third = (prose(i, 200).encode("ascii", "ignore").decode() for i in range(3))
     rows = [
@@ -86,6 +96,32 @@ def test_copies_passages_and_periodic_text_also_where_anchors_are_frequent(
     assert_like_brute_force(documents(spark, rows), rows, length, home_copies=home_copies)
 
 
+def test_a_frequent_passage_does_not_cost_a_row_for_each_of_its_bytes(spark, monkeypatch):
+    passage, anchor_rows = prose(1, 300), []
+    rows = [(i, f"{prose(10 + i, 30)} {passage} {prose(500 + i, 30)}") for i in range(200)]
+
+    def counting(table):
+        stored = materialize(table)
+        if "anchor" in stored.columns:
+            anchor_rows.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(substring_dedup, "materialize", counting)
+    assert_like_brute_force(documents(spark, rows), rows, 400)
+    assert sum(anchor_rows) < len(rows) * len(passage) / 10
+
+
+def test_repeats_are_found_between_the_pieces_of_a_crowd(spark):
+    rng, passage = random.Random(0), prose(1, 70)
+    sides = [prose(10 + i, 30) for i in range(40)]
+    rows = [(i, f"{rng.choice(sides)} {passage} {rng.choice(sides)}") for i in range(40)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 2)
+    try:
+        assert_like_brute_force(documents(spark, rows), rows, 400, home_copies=3)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
 @pytest.mark.parametrize("rows", [odd_rows(), []], ids=["odd", "empty"])
 def test_odd_rows_and_no_rows(spark, rows):
     assert_like_brute_force(with_clashing_columns(documents(spark, rows)), rows, 400)
