@@ -7,7 +7,8 @@ from __future__ import annotations
 
 import operator
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,6 +20,11 @@ from ebbwatch.sources import files
 from ebbwatch.sources.frames import small_frame
 from ebbwatch.sources.scratch import materialize
 
+# A writer sorts its rows by partition, and in memory they take about ten times their stored size.
+SORTED_SPLIT_BYTES = 32 << 20
+# Rows are gathered by partition before writing if the average file would have fewer than these.
+MIN_FILE_ROWS = 5_000
+
 
 def replace_output(rows: DataFrame, path: str, partition: str | None = None) -> None:
     """Write ``rows`` as they are laid out, in place of an earlier run's output."""
@@ -41,6 +47,19 @@ def partition_values(rows: DataFrame, partition: str) -> list[str]:
     return sorted(value for (value,) in distinct.collect())
 
 
+@contextmanager
+def _sortable_splits(spark: SparkSession) -> Iterator[None]:
+    """Inside the block, a task reads no more of its files than it can sort without spilling."""
+    setting = "spark.sql.files.maxPartitionBytes"
+    given = spark.conf.get(setting)
+    given_bytes = spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    spark.conf.set(setting, min(given_bytes, SORTED_SPLIT_BYTES))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, given)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet table with one folder per value of a date or integer column."""
@@ -58,8 +77,10 @@ class Table:
         return self._read_matching(self._folder(f"{{{alternatives}}}"))
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table."""
-        replace_output(self._balanced(rows), self.path, self.partition)
+        """Replace the whole table. ``rows`` are read twice, and shuffled only if scattered."""
+        with _sortable_splits(rows.sparkSession):
+            laid_out = self._balanced(rows) if self._is_scattered(rows) else rows
+            replace_output(laid_out.select(self.schema.names), self.path, self.partition)
 
     def extend(self, rows: DataFrame) -> None:
         """Add rows to those that are there."""
@@ -86,6 +107,12 @@ class Table:
         reader = self.spark.read.schema(self.schema).option("basePath", self.path)
         return reader.parquet(pattern).select(self.schema.names)
 
+    def _is_scattered(self, rows: DataFrame) -> bool:
+        """Whether writing ``rows`` from the tasks that read them would give many tiny files."""
+        pieces = rows.select(F.spark_partition_id().alias("_task"), self.partition)
+        sizes = pieces.groupBy(pieces.columns).count()
+        return (sizes.agg(F.avg("count")).first()[0] or 0) < MIN_FILE_ROWS
+
     def _balanced(self, rows: DataFrame) -> DataFrame:
         """Gather each small partition into one file, and split a large one over many tasks."""
         return rows.select(self.schema.names).hint("rebalance", self.partition)

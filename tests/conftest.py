@@ -7,7 +7,7 @@ from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from ebbwatch.session import build_session
 from tests.large_paths import large_input_paths
@@ -45,6 +45,20 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@pytest.fixture
+def shuffled_writes(monkeypatch: pytest.MonkeyPatch) -> dict[str, list[bool]]:
+    """For each folder that the test writes Parquet to, whether each write's plan has a shuffle."""
+    parquet, writes = DataFrameWriter.parquet, {}
+
+    def recording(writer: DataFrameWriter, path: str, *arguments, **options) -> None:
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        writes.setdefault(path, []).append("Exchange hashpartitioning" in plan)
+        parquet(writer, path, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", recording)
+    return writes
+
+
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     """A data folder of made-up tables full of nulls, ties, repeats and boundary values."""

@@ -50,3 +50,17 @@ def test_windows_are_added_updated_moved_and_otherwise_left_alone(spark, tmp_pat
         patch.setattr(Table, "set_partitions", stop_halfway)
         deliver(4, 22, -2)
     deliver(4, 22, -2)
+
+
+@pytest.mark.parametrize(("dates", "shuffled"), [(2, False), (40, True)])
+def test_the_log_is_shuffled_for_storing_only_to_avoid_tiny_files(
+    spark, tmp_path, shuffled_writes, dates, shuffled
+):
+    events = numbered(event(1, day(number % dates)) for number in range(12_000))
+    log, out = write(tmp_path / "log.parquet", events, LOG), f"{tmp_path}/out"
+    split_bytes = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    refresh_training_set(spark, log, write(tmp_path / "feed.parquet", [], FEED), out)
+    assert shuffled_writes[f"{out}/events"] == [shuffled]
+    stored = spark.read.parquet(f"{out}/events")
+    assert (stored.count(), len(stored.inputFiles())) == (12_000, dates)
+    assert spark.conf.get("spark.sql.files.maxPartitionBytes") == split_bytes
