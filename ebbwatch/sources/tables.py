@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import operator
 import uuid
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,6 +20,8 @@ from ebbwatch.sources import files
 from ebbwatch.sources.frames import small_frame
 from ebbwatch.sources.scratch import materialize
 
+# An upsert sends at most this many replaced keys at a time to the rows that it keeps.
+KEYS_AT_ONCE = 1_000_000
 # A writer sorts its rows by partition, and in memory they take about ten times their stored size.
 SORTED_SPLIT_BYTES = 32 << 20
 # Rows are gathered by partition before writing if the average file would have fewer than these.
@@ -146,8 +148,8 @@ class KeyedTable(Table):
     ) -> None:
         """Insert or replace rows by key. ``changes`` holds at most one row per key.
 
-        ``resolve(changes, stored)`` may drop or complete changes in view of the stored rows of
-        the partitions that they touch. A row must stay in its change's or its stored partition.
+        ``resolve(changes, stored)`` may drop or complete changes in view of the stored rows that
+        have their keys. A row must keep its key, and stay in its change's or its stored partition.
         """
         if not self.is_loaded():
             self.replace_partitions(changes)
@@ -159,18 +161,20 @@ class KeyedTable(Table):
         if not arriving:
             return
         known = self._partitions() if self.movable else {}
-        touched = sorted({*arriving, *self._holding(changes, known, _spanning(arriving.values()))})
-        stored = self.read(touched)
+        possible = _reaching(known, _spanning(arriving.values())) if self.movable else arriving
+        replaced, counts = self._stored_keys(changes, possible)
+        key, touched = list(self.key), sorted({*arriving, *counts})
         if resolve:
-            changes = materialize(resolve(changes, stored))
-
-        kept = stored.join(changes, list(self.key), "left_anti")
-        staged = kept.withColumn("changed", F.lit(0)).unionByName(
-            changes.withColumn("changed", F.lit(1))
-        )
-        folders = ["changed", self.partition]
-        writer = staged.hint("rebalance", *folders).write.option("partitionOverwriteMode", "static")
-        writer.parquet(self._pending, mode="overwrite", partitionBy=folders)
+            few = sum(counts.values()) <= KEYS_AT_ONCE
+            stored = self.read(counts).join(F.broadcast(replaced) if few else replaced, key, "semi")
+            changes = resolve(changes, stored)
+
+        flagged = changes.select(*self.schema.names, F.lit(1).alias("changed"))
+        writer = flagged.write.option("partitionOverwriteMode", "static")
+        writer.parquet(self._pending, mode="overwrite", partitionBy="changed")
+        if resolve:
+            replaced = materialize(replaced.join(self._staged(1).read(), key, "left_semi"))
+        self._stage_unchanged(replaced, {value: counts.get(value, 0) for value in touched})
         for value in touched if self.movable else ():
             known[value] = _spanning(side[value] for side in (known, arriving) if value in side)
         self._note(touched, known)
@@ -181,10 +185,7 @@ class KeyedTable(Table):
         state = self._state()
         if not state.get("pending"):
             return
-        kept, changed = (
-            Table(self.spark, f"{self._pending}/changed={flag}", self.schema, self.partition)
-            for flag in (0, 1)
-        )
+        kept, changed = self._staged(0), self._staged(1)
         overwritten = f"{self._pending}/_overwritten.json"
         if not files.exists(self.spark, overwritten):
             self.set_partitions(changed.read(), state["pending"])
@@ -205,6 +206,9 @@ class KeyedTable(Table):
     def _state_path(self) -> str:
         return f"{self.path}/_state.json"
 
+    def _staged(self, changed: int) -> Table:
+        return Table(self.spark, f"{self._pending}/changed={changed}", self.schema, self.partition)
+
     def _state(self) -> dict:
         return files.read_json(self.spark, self._state_path) or {}
 
@@ -229,17 +233,50 @@ class KeyedTable(Table):
             for value, *keys in found
         }
 
-    def _holding(self, changes: DataFrame, known: dict[str, dict], wanted: dict) -> list[str]:
-        """The partitions that hold changed keys. Only those whose ranges reach them are opened."""
-        possible = [
-            value
-            for value, facts in known.items()
-            if all(map(operator.le, facts["low"] + wanted["low"], wanted["high"] + facts["high"]))
-        ]
-        if not possible:
-            return []
-        replaced = self.read(possible).join(changes, list(self.key), "left_semi")
-        return partition_values(replaced, self.partition)
+    def _stored_keys(
+        self, changes: DataFrame, partitions: Iterable[str]
+    ) -> tuple[DataFrame, dict[str, int]]:
+        """The changed keys that the partitions hold, and their number in each that has any."""
+        keys = self.read(partitions).select(*dict.fromkeys([*self.key, self.partition]))
+        found = materialize(keys.join(changes, list(self.key), "left_semi"))
+        return found, dict(found.groupBy(F.col(self.partition).cast("string")).count().collect())
+
+    def _stage_unchanged(self, replaced: DataFrame, counts: Mapping[str, int]) -> None:
+        """Copy partitions without their ``replaced`` keys, of which they have at most ``counts``.
+
+        The keys travel to the rows, which are laid out by partition already. Only a partition that
+        alone loses too many keys for that is shuffled.
+        """
+        key, folder = list(self.key), self._staged(0).path
+        for values, count in _batches(counts, KEYS_AT_ONCE):
+            gone = replaced.where(F.col(self.partition).cast("string").isin(values)).select(key)
+            if count <= KEYS_AT_ONCE:
+                kept = self.read(values).join(F.broadcast(gone), key, "left_anti")
+            else:
+                kept = self._balanced(self.read(values).join(gone, key, "left_anti"))
+            with _sortable_splits(self.spark):
+                kept.write.parquet(folder, mode="append", partitionBy=self.partition)
+
+
+def _batches(counts: Mapping[str, int], limit: int) -> Iterator[tuple[list[str], int]]:
+    """Consecutive names with the sum of their counts. Only a single name may exceed ``limit``."""
+    names, total = [], 0
+    for name, count in counts.items():
+        if names and total + count > limit:
+            yield names, total
+            names, total = [], 0
+        names.append(name)
+        total += count
+    yield names, total
+
+
+def _reaching(known: Mapping[str, dict], wanted: dict) -> list[str]:
+    """The partitions whose key ranges overlap the ``wanted`` ones."""
+    return [
+        value
+        for value, facts in known.items()
+        if all(map(operator.le, facts["low"] + wanted["low"], wanted["high"] + facts["high"]))
+    ]
 
 
 def _spanning(descriptions: Iterable[dict]) -> dict:

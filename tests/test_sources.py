@@ -13,7 +13,7 @@ from ebbwatch.errors import SchemaError, SettingsError
 from ebbwatch.operators.behaviour import user_feature_matrix
 from ebbwatch.operators.lookback import Cohort
 from ebbwatch.queries import logs, windows
-from ebbwatch.sources import files
+from ebbwatch.sources import files, tables
 from ebbwatch.sources.frames import small_frame
 from ebbwatch.sources.logs import LOG_SCHEMA, conform_log, read_log, stream_log
 from ebbwatch.sources.scratch import checkpoint, materialize, shared_folder, temporary_tables
@@ -195,6 +195,24 @@ def test_unchanged_rows_are_written_once_and_survive_a_stop_while_moving_in(tabl
     assert sorted(table.read().collect()) == expected
 
 
+def test_unchanged_rows_are_not_shuffled(table, as_if_large, shuffled_writes):
+    table.upsert(rows_for(table, (2, 1, "new"), (7, 2, "added")))
+    assert shuffled_writes[f"{table.path}/_pending/rows/changed=0"] == [False]
+    expected = [(1, 1, "old"), (2, 1, "new"), (3, 2, "old"), (4, 3, "old"), (7, 2, "added")]
+    assert sorted(table.read().collect()) == expected
+
+
+def test_more_replaced_keys_than_fit_at_once(table, as_if_large, shuffled_writes, monkeypatch):
+    def all_but_the_last(changes, stored):
+        return changes.join(stored.where("id < 4"), "id", "left_semi")
+
+    monkeypatch.setattr(tables, "KEYS_AT_ONCE", 1)
+    table.upsert(rows_for(table, *((key, 5, "moved") for key in (1, 2, 3, 4))), all_but_the_last)
+    assert shuffled_writes[f"{table.path}/_pending/rows/changed=0"] == [True, False, False]
+    expected = [(1, 5, "moved"), (2, 5, "moved"), (3, 5, "moved"), (4, 3, "old")]
+    assert sorted(table.read().collect()) == expected
+
+
 def test_an_upsert_opens_no_partition_whose_keys_lie_elsewhere(table):
     before = table.versions()
     # A made-up file that Spark could not read.
