@@ -85,6 +85,49 @@ def test_the_training_set_reads_the_log_twice_and_sorts_no_events(spark, odd_dir
     assert "session_id" in by_value and "window_id" not in by_value
 
 
+def rows_shuffled_by_window(plan):
+    """The number of rows that each shuffle by window wrote in a finished plan."""
+    kind = plan.nodeName()
+    if kind == "AdaptiveSparkPlan":
+        return rows_shuffled_by_window(plan.executedPlan())
+    if kind.endswith("QueryStage"):
+        return rows_shuffled_by_window(plan.plan())
+    children, found = plan.children(), []
+    if kind == "Exchange" and "window_id" in plan.outputPartitioning().toString():
+        found.append(plan.metrics().apply("shuffleRecordsWritten").value())
+    for place in range(children.size()):
+        found += rows_shuffled_by_window(children.apply(place))
+    return found
+
+
+@pytest.mark.parametrize("build", [training_set, window_features])
+def test_a_users_window_is_shuffled_once_however_many_tasks_there_are(spark, build):
+    visits = itertools.product(range(10), range(59))
+    log = log_of(spark, (event(user, day(n), session_id=n, song=str(n)) for user, n in visits))
+    features = build(log, WindowGrid.over(log))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        rows = features.collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert [(row.total_sessions, row.unique_songs_7d) for row in rows] == [(20, 7)] * 50
+    assert rows_shuffled_by_window(features._jdf.queryExecution().executedPlan()) == [50, 50]
+
+
+def test_a_heavy_accounts_songs_are_counted_by_several_tasks(spark):
+    log = log_of(spark, (event(1, day(n % 59), song=str(n)) for n in range(5_900)))
+    songs = window_features(log, WindowGrid.over(log)).select("unique_songs_7d")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert songs.collect() == [(700,)] * 5
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    _, partial_counts = rows_shuffled_by_window(songs._jdf.queryExecution().executedPlan())
+    assert partial_counts >= 4 * 5
+
+
 @pytest.mark.parametrize("spec", [WindowSpec(9, 2, 1), WindowSpec(70, 1, 3), WindowSpec(2, 1, 5)])
 def test_distinct_counts_on_many_long_or_spaced_windows(spark, odd_dir, spec):
     log = train_log(spark, odd_dir).dropna(subset="user_id")
