@@ -54,7 +54,7 @@ def _schema(template: str, log: DataFrame) -> StructType:
 def _digest(events: DataFrame, grid: WindowGrid, pages: Pages) -> DataFrame:
     """All that must be remembered of some events: per day, sums per session and the songs heard."""
     days = grid.observed_days(events)
-    sessions = days.groupBy("user_id", "day", "session_id").agg(*day_measures(pages))
+    sessions = day_measures(days, ["user_id", "day", "session_id"], pages)
     songs = days.select("user_id", "day", "song").where(F.col("song").isNotNull()).distinct()
     return stack([sessions, songs])
 

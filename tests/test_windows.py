@@ -85,6 +85,38 @@ def test_the_training_set_reads_the_log_twice_and_sorts_no_events(spark, odd_dir
     assert "session_id" in by_value and "window_id" not in by_value
 
 
+@pytest.mark.parametrize("build", [training_set, window_features])
+def test_an_events_position_is_computed_once(spark, odd_dir, build):
+    log = train_log(spark, odd_dir)
+    plan = build(log, WindowGrid.over(log))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count(str(2**64)) == 1
+
+
+def test_the_training_sets_code_is_short_enough_to_be_compiled(spark, odd_dir, as_if_large, capsys):
+    log = train_log(spark, odd_dir)
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        training_set(log, WindowGrid.over(log)).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    # The JVM only interprets methods with more bytes than this.
+    assert max(map(int, sizes)) <= 8_000
+
+
+def test_ids_break_ties_for_the_last_tier_and_the_first_registration(spark):
+    ids, tiers = (-(2**63), 0, 2**63 - 1), ("paid", "free", None)
+    events, expected = [], {}
+    for user, levels in enumerate(itertools.product(tiers, repeat=len(ids))):
+        known = [(place, level) for place, level in enumerate(levels) if level]
+        expected[user] = (int(known[-1][1] == "paid"), 20 - known[0][0]) if known else (0, 0)
+        for place in (1, 2, 0):
+            given = {"level": levels[place], "registration": day(place)} if levels[place] else {}
+            events.append(event(user, day(5), event_id=ids[place], **given))
+    found = window_features(log_of(spark, events), WindowGrid.ending_at(day(20))).collect()
+    assert {row.user_id: (row.level, row.days_since_reg) for row in found} == expected
+
+
 def rows_shuffled_by_window(plan):
     """The number of rows that each shuffle by window wrote in a finished plan."""
     kind = plan.nodeName()
